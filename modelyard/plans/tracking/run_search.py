@@ -1,0 +1,148 @@
+"""Finding runs: by id, by filters, or by rank.
+
+Filters and sorts name an attribute of a run: ``metrics.<key>``, ``params.<key>``, ``tags.<key>``,
+or one of ``run_id``, ``experiment_id``, ``run_name``, ``status``, ``start_time`` and ``end_time``.
+"""
+
+from __future__ import annotations
+
+import operator
+from collections.abc import Callable, Sequence
+from functools import reduce
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from modelyard.entry_points import entry_point
+from modelyard.errors import InvalidInput
+from modelyard.functions.text import ascii_lower
+from modelyard.functions.times import display_time, from_known_millis
+from modelyard.operators.joins import join_many_to_one
+from modelyard.operators.ordered import top_rows
+from modelyard.plans.requests import is_action
+from modelyard.plans.tracking.records import metric, once_per_run, param, start_time, tag
+from modelyard.sources.tables import read_table, read_tables
+
+
+def _contains(value: Column, text: str) -> Column:
+    return ascii_lower(value).contains(ascii_lower(F.lit(text))).eqNullSafe(True)
+
+
+# A missing value fails every comparison except "not contains" and "is missing".
+COMPARISONS: dict[str, Callable[[Column, Any], Column]] = {
+    "=": operator.eq,
+    "!=": operator.ne,
+    "<": operator.lt,
+    "<=": operator.le,
+    ">": operator.gt,
+    ">=": operator.ge,
+    "in": lambda value, choices: value.isin(list(choices)),
+    "contains": _contains,
+    "not contains": lambda value, text: ~_contains(value, text),
+    "is missing": lambda value, missing: value.isNull() == missing,
+}
+
+PROMISING_RUNS = (
+    ("status", "=", "FINISHED"),
+    ("start_time", ">=", "2025-02-01"),
+    ("start_time", "<", "2025-06-01"),
+    ("run_name", "not contains", "baseline"),
+    ("metrics.val_loss", "<", 0.6),
+    ("params.learning_rate", "in", ("0.003", "0.01", "0.03")),
+)
+
+_FIELDS: dict[str, Callable[[], Column]] = {
+    "run_id": lambda: F.col("run_id"),
+    "experiment_id": lambda: F.col("experiment_id"),
+    "run_name": lambda: F.col("info.run_name"),
+    "status": lambda: F.col("info.status"),
+    "start_time": start_time,
+    "end_time": lambda: from_known_millis(F.col("info.end_time")),
+}
+_LISTS: dict[str, Callable[[str], Column]] = {
+    "metrics": lambda key: F.nanvl(metric(key), F.lit(None)),
+    "params": param,
+    "tags": tag,
+}
+
+
+def attribute(name: str) -> Column:
+    """The value of a named attribute of a nested run. A metric that is NaN counts as missing."""
+    kind, dot, key = name.partition(".")
+    if dot and kind in _LISTS:
+        return _LISTS[kind](key)
+    if name in _FIELDS:
+        return _FIELDS[name]()
+    raise InvalidInput(f"runs have no attribute {name!r}")
+
+
+def _headers(attributes: Sequence[str]) -> list[str]:
+    """Name columns by their bare key, unless two would then be named alike."""
+    keys = [name.split(".", 1)[-1] for name in attributes]
+    return [key if keys.count(key) == 1 else name for key, name in zip(keys, attributes)]
+
+
+def _distinct_attributes(runs: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    values = (attribute(name).alias(f"value_{index}") for index, name in enumerate(attributes))
+    return once_per_run(runs.select("run_id", *values))
+
+
+def filter_runs(runs: DataFrame, filters: Sequence[Sequence[Any]]) -> DataFrame:
+    """The runs that pass every ``(attribute, comparison, operand)``, with the list values that were tested."""
+    if unknown := [comparison for _, comparison, _ in filters if comparison not in COMPARISONS]:
+        raise InvalidInput(f"unknown comparison {unknown[0]!r}; use one of {', '.join(COMPARISONS)}")
+    tests = (COMPARISONS[comparison](attribute(name), operand) for name, comparison, operand in filters)
+    tested = dict.fromkeys(name for name, _, _ in filters if name not in _FIELDS)
+    shown = ["experiment_id", "run_name", "start_time", *tested]
+    passing = runs.where(reduce(operator.and_, tests, F.lit(True)))
+    return _distinct_attributes(passing, shown).toDF(*_headers(["run_id", *shown]))
+
+
+def rank_runs(runs: DataFrame, by: str, count: int, descending: bool = False) -> DataFrame:
+    """The first ``count`` runs that have the attribute, in its order and then by run id."""
+    shown = ["experiment_id", "run_name", by]
+    candidates = _distinct_attributes(runs, shown)
+    value = F.col(candidates.columns[-1])
+    order = [value.desc() if descending else value.asc(), "run_id"]
+    best = top_rows(candidates.where(value.isNotNull()), order, count, "place")
+    headers = _headers(["place", "run_id", *shown])
+    if headers[-1] in headers[:-1]:
+        headers[-1] = "sort_value"
+    return best.select("place", *candidates.columns).toDF(*headers)
+
+
+def fetch_runs(runs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The records, as stored, of the runs whose ``run_id`` is among those ``wanted``."""
+    found = join_many_to_one(runs, wanted.select("run_id").distinct(), ["run_id"], "left_semi")
+    return once_per_run(found).select("run_id", "experiment_id", "info.*", "data.*")
+
+
+@entry_point
+def runs_filter(spark: SparkSession, data_dir: str, *, filters: Sequence[Sequence[Any]] = PROMISING_RUNS) -> DataFrame:
+    """Search all runs with filters on fields, metrics, parameters and tags."""
+    return filter_runs(read_table(spark, data_dir, "experiment_runs"), filters)
+
+
+@entry_point
+def runs_top_k(
+    spark: SparkSession, data_dir: str, *, by: str = "metrics.val_loss", descending: bool = False, count: int = 1000
+) -> DataFrame:
+    """Sort all runs by a field, metric, parameter or tag, and return the first ones."""
+    return rank_runs(read_table(spark, data_dir, "experiment_runs"), by, count, descending)
+
+
+@entry_point
+def runs_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch the stored records of the runs that pending write requests touch."""
+    runs, requests = read_tables(spark, data_dir, "experiment_runs", "write_requests")
+    return fetch_runs(runs, requests.where(is_action("update_run", "log_param")))
+
+
+@entry_point
+def timestamp_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render the start and end of every run as display text."""
+    runs = read_table(spark, data_dir, "experiment_runs")
+    return once_per_run(runs.select("run_id", "info.start_time", "info.end_time")).select(
+        "run_id", display_time(F.col("start_time")).alias("started"), display_time(F.col("end_time")).alias("ended")
+    )
