@@ -47,9 +47,12 @@ def utc_day(millis: Column) -> Column:
 
 
 def to_millis(timestamp: Column) -> Column:
-    """A zone-less UTC timestamp as epoch milliseconds, rounded down."""
-    micros = F.timestamp_diff("MICROSECOND", _epoch(), timestamp)
-    return whole_quotient(floor_to(micros, 1000), F.lit(1000))
+    """A zone-less UTC timestamp as epoch milliseconds, rounded down.
+
+    It is subtracted from the epoch because ``timestamp_diff`` goes through the session's time zone.
+    """
+    seconds = (timestamp - _epoch()).cast("decimal(19, 6)")
+    return F.floor(seconds * SECOND_MILLIS).cast("bigint")
 
 
 def seconds_between(start_millis: Column, end_millis: Column) -> Column:
