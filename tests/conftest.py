@@ -9,6 +9,8 @@ import pytest
 
 from modelyard.operators.joins import ROWS_PER_SLICE_SETTING
 from modelyard.session import build_session
+from modelyard.sources.schemas import SCHEMAS
+from tests.odd_workspace import fill_with_odd_rows
 from tests.support import Workspace, session_settings
 
 # Makes small tables take the paths of large ones: no broadcasts, many slices, and hot keys everywhere.
@@ -52,7 +54,22 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    """The folder of a workspace full of nulls, ties, repeats and dangling links."""
+    return fill_with_odd_rows(Workspace(tmp_path_factory.mktemp("odd")), seed=1).data
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    """The folder of a workspace whose tables have no rows."""
+    empty = Workspace(tmp_path_factory.mktemp("empty"))
+    for table in SCHEMAS:
+        empty.add(table, [])
+    return empty.data
+
+
 @pytest.fixture
-def workspace(tmp_path) -> Workspace:
+def workspace(spark, tmp_path) -> Workspace:
     """An empty workspace that a test fills with its own rows."""
     return Workspace(tmp_path)

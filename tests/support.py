@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import io
+import itertools
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from datetime import datetime
 from pathlib import Path
 from typing import Any
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from modelyard.sources import files
 from modelyard.sources.schemas import SCHEMAS
 
 
@@ -100,3 +107,44 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | pa.Tabl
     for got, wanted in zip(actual_rows, expected_rows):
         assert _alike(got, wanted), f"got {got}\nwanted {wanted}"
     assert len(actual_rows) == len(expected_rows), f"got {len(actual_rows)} rows, wanted {len(expected_rows)}"
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark would start executing, as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+class Stopped(Exception):
+    """Stands in for the application being killed. No job handles it."""
+
+
+@contextmanager
+def stopping_at_commit(number: int = 1) -> Iterator[None]:
+    """Stop a job when the data of its ``number``-th commit is written but not yet published."""
+    create_text, calls = files.create_text, itertools.count(1)
+
+    def create_or_stop(*arguments: Any) -> None:
+        if next(calls) >= number:
+            raise Stopped
+        create_text(*arguments)
+
+    with mock.patch.object(files, "create_text", create_or_stop), pytest.raises((Stopped, StreamingQueryException)):
+        yield
+
+
+def request(request_id: int, action: str, **arguments: Any) -> dict[str, Any]:
+    """A row of ``write_requests``."""
+    return {"request_id": request_id, "requested_at": datetime(2025, 7, 1), "action": action, **arguments}
+
+
+def project_fields(name: str, schema: str = "team") -> dict[str, str]:
+    """The six fields of a project."""
+    blank = dict.fromkeys(("description", "git_url", "training_notebook"), "")
+    return {"name": name, "catalog": "spark_catalog", "schema": schema, **blank}
+
+
+def run_record(run_id: str, experiment_id: str = "1", status: str = "FINISHED", **lists: Any) -> dict[str, Any]:
+    """A row of ``experiment_runs``, with ``metrics``, ``params`` or ``tags`` given as lists of pairs."""
+    return {"run_id": run_id, "experiment_id": experiment_id, "info": {"status": status}, "data": lists}

@@ -2,26 +2,16 @@
 
 from __future__ import annotations
 
-import inspect
-
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from modelyard.entry_points import all_entry_points
 from modelyard.expected_sql import expected_sql
 from modelyard.plans.training.training_sets import multi_table_training_set
-from modelyard.sources.schemas import SCHEMAS
-from modelyard.streaming.projects import stream_project_changes
-from tests.odd_workspace import fill_with_odd_rows
-from tests.support import Workspace, assert_same_rows, run_duckdb
+from tests.support import assert_same_rows, run_duckdb
 
 JOBS = [job for job in all_entry_points().values() if expected_sql(job)]
 WORKSPACE_JOBS = [job for job in JOBS if job is not multi_table_training_set]
-STREAMS = [job for job in JOBS if "files_per_batch" in inspect.signature(job).parameters]
-
-
-def job_name(job):
-    return job.__name__
 
 
 def check(spark, job, data_dir):
@@ -31,39 +21,16 @@ def check(spark, job, data_dir):
     return expected.num_rows
 
 
-@pytest.fixture(scope="module")
-def odd_dir(spark, tmp_path_factory):
-    return fill_with_odd_rows(Workspace(tmp_path_factory.mktemp("odd")), seed=1).data
-
-
-@pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    empty = Workspace(tmp_path_factory.mktemp("empty"))
-    for table in SCHEMAS:
-        empty.add(table, [])
-    return empty.data
-
-
-@pytest.mark.parametrize("job", JOBS, ids=job_name)
+@pytest.mark.parametrize("job", JOBS)
 def test_on_the_sample_workspace(spark, sample_dir, job):
     assert check(spark, job, sample_dir) > 0
 
 
-@pytest.mark.parametrize("job", WORKSPACE_JOBS, ids=job_name)
+@pytest.mark.parametrize("job", WORKSPACE_JOBS)
 def test_on_odd_rows_with_the_plans_of_large_tables(spark, odd_dir, as_if_large, job):
     assert check(spark, job, odd_dir) > 0
 
 
-@pytest.mark.parametrize("job", STREAMS, ids=job_name)
-def test_streams_on_odd_rows_that_arrive_late_and_twice(spark, odd_dir, job):
-    result, expected = job(spark, odd_dir, files_per_batch=1), run_duckdb(odd_dir, expected_sql(job))
-    if job is stream_project_changes:
-        # New ids are given in order of arrival: the same ids are used, but for other projects.
-        assert_same_rows(result.select("id"), expected.select(["id"]))
-        result, expected = result.drop("id"), expected.drop_columns("id")
-    assert_same_rows(result, expected)
-
-
-@pytest.mark.parametrize("job", WORKSPACE_JOBS, ids=job_name)
+@pytest.mark.parametrize("job", WORKSPACE_JOBS)
 def test_on_empty_tables(spark, empty_dir, job):
     check(spark, job, empty_dir)
