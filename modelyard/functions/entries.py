@@ -25,7 +25,7 @@ def last_value(entries: Column, key: str) -> Column:
 
 
 def last_entries(entries: Column) -> Column:
-    """The last entry of every non-null key, sorted by key. Null is an empty list."""
+    """The last entry of every non-null key, in no particular order. Null is an empty list."""
     numbered = F.transform(
         entries,
         lambda entry, index: F.struct(entry["key"].alias("key"), (-index).alias("age"), entry["value"].alias("value")),
@@ -37,7 +37,9 @@ def last_entries(entries: Column) -> Column:
     # Wrapping the sorted list binds it to a lambda variable, so it is sorted once, not per entry.
     # Null keys sort first, where they equal the absent predecessor and are dropped with the repeats.
     kept = F.flatten(F.transform(F.array(F.sort_array(numbered)), newest_of_each_key))
-    return F.coalesce(F.transform(kept, lambda entry: entry.dropFields("age")), F.array())
+    keys = F.array_except(entries["key"], F.array(F.lit(None)))
+    cleaned = F.transform(kept, lambda entry: entry.dropFields("age"))
+    return F.when(F.array_size(keys) < F.array_size(entries), cleaned).otherwise(F.coalesce(entries, F.array()))
 
 
 def last_values_map(entries: Column, prefix: str = "") -> Column:

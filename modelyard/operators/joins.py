@@ -1,9 +1,9 @@
 """Equi-joins in which no key can overload a task.
 
-A side that Spark estimates below ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. Otherwise
-the keys are counted, the rows of each hot key are divided into slices, and their partners are
-repeated once per slice. Adaptive skew handling alone is not enough: it gives up when a side is
-itself an aggregate, or when the next step reuses the join's partitioning.
+If a side is within ``spark.sql.autoBroadcastJoinThreshold``, the join is left to Spark, which
+broadcasts it. Otherwise the keys are counted, the rows of each hot key are divided into slices, and
+their partners are repeated once per slice. Adaptive skew handling alone is not enough: it gives up
+when a side is itself an aggregate, or when the next step reuses the join's partitioning.
 """
 
 from __future__ import annotations
@@ -73,11 +73,9 @@ def join_many_to_one(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated partners of hot keys")
-    if fits_broadcast(other):
-        return rows.join(F.broadcast(other), list(on), how)
-    if key_counts is None:
-        key_counts = rows.groupBy(*on).count()
-    hot = None if fits_broadcast(rows) else _hot_keys(key_counts, on)
+    if fits_broadcast(other) or fits_broadcast(rows):
+        return rows.join(other, list(on), how)
+    hot = _hot_keys(rows.groupBy(*on).count() if key_counts is None else key_counts, on)
     if hot is None:
         return rows.join(other, list(on), how)
     sliced, repeated = _slice_rows(rows, hot, on, "_salt"), _repeat_per_slice(other, hot, on, "_salt")
@@ -86,10 +84,8 @@ def join_many_to_one(
 
 def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join where either side may be skewed: every slice of one meets every slice of the other."""
-    if fits_broadcast(right):
-        return left.join(F.broadcast(right), list(on))
-    if fits_broadcast(left):
-        return F.broadcast(left).join(right, list(on))
+    if fits_broadcast(right) or fits_broadcast(left):
+        return left.join(right, list(on))
     hot_left, hot_right = (_hot_keys(side.groupBy(*on).count(), on) for side in (left, right))
     salts = []
     if hot_left is not None:

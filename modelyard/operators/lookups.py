@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import operator
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -13,13 +15,11 @@ from pyspark.sql import functions as F
 
 from modelyard.errors import InvalidInput
 from modelyard.functions.names import column
-from modelyard.operators.joins import join_many_to_one
+from modelyard.operators.joins import fits_broadcast, join_many_to_one
 from modelyard.operators.sets import union_all
 
 TableSource = Callable[[str], DataFrame]
 
-_FOUND = "_found"
-
 
 def _names(names: str | Sequence[str]) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
@@ -79,10 +79,18 @@ def require_columns(rows: DataFrame, names: Sequence[str], what: str) -> None:
 
 def repeated_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys, without nulls, that are on more than one row."""
-    keyed = table.select(*(column(key).alias(f"key_{index}") for index, key in enumerate(keys))).dropna()
+    keyed = table.select(*_as_join_keys(keys)).dropna()
     return keyed.groupBy(*keyed.columns).count().where(F.col("count") > 1).drop("count").toDF(*keys)
 
 
+def _as_join_keys(keys: Sequence[str]) -> list[Column]:
+    return [column(key).alias(f"_key_{index}") for index, key in enumerate(keys)]
+
+
+def _found(lookup_index: int) -> str:
+    return f"_found_{lookup_index}"
+
+
 class Enrichment:
     """Lookups that were checked against their tables once, and can then enrich any number of spines.
 
@@ -99,9 +107,48 @@ class Enrichment:
     def apply(self, spine: DataFrame) -> DataFrame:
         """The spine's rows, none lost or multiplied, with the features of each lookup in turn."""
         self._check_spine(spine)
-        for lookup, table in self._sources:
-            spine = _look_up(spine, lookup, table)
-        return spine
+        try:
+            enriched = spine
+            for spine_keys, features in self._feature_sides():
+                key_counts = spine.groupBy(*_as_join_keys(spine_keys)).count()
+                on = key_counts.columns[:-1]
+                keyed = enriched.select(*_as_join_keys(spine_keys), "*")
+                enriched = join_many_to_one(keyed, features, on, key_counts=key_counts).drop(*on)
+            return enriched.select(*map(column, spine.columns), *self._added_columns())
+        except AnalysisException as error:
+            raise InvalidInput(f"a key or a default does not fit its column: {error.getCondition()}") from error
+
+    def _feature_sides(self) -> list[tuple[Sequence[str], DataFrame]]:
+        """What to join to the spine, and by which of its columns.
+
+        Large tables with the same spine key are joined to each other first. They have one row per
+        key, so that is cheap, and the spine is then shuffled once for all of them.
+        """
+        small, large = [], {}
+        for index, (lookup, table) in enumerate(self._sources):
+            features = map(column, lookup.features_of(table))
+            side = table.select(*_as_join_keys(lookup.table_keys), *features, F.lit(True).alias(_found(index)))
+            spine_keys = tuple(lookup.spine_keys)
+            on = side.columns[: len(spine_keys)]
+            side = side.where(reduce(operator.and_, map(F.isnotnull, on)))
+            if fits_broadcast(side):
+                small.append((spine_keys, side))
+            else:
+                large[spine_keys] = large[spine_keys].join(side, on, "full") if spine_keys in large else side
+        return [*large.items(), *small]
+
+    def _added_columns(self) -> Iterator[Column]:
+        for index, (lookup, table) in enumerate(self._sources):
+            found = F.isnotnull(_found(index))
+            for feature in table.select(*map(column, lookup.features_of(table))).schema:
+                value = column(feature.name)
+                if feature.name in lookup.default_values:
+                    value = F.when(found, value).otherwise(
+                        F.lit(lookup.default_values[feature.name]).cast(feature.dataType)
+                    )
+                yield value.alias(feature.name)
+            if lookup.found_column:
+                yield found.alias(lookup.found_column)
 
     @staticmethod
     def _check_columns(lookup: FeatureLookup, table: DataFrame) -> None:
@@ -129,25 +176,3 @@ class Enrichment:
             names += [*lookup.features_of(table), *filter(None, [lookup.found_column])]
         if clashes := [name for name, uses in Counter(name.lower() for name in names).items() if uses > 1]:
             raise InvalidInput(f"more than one column would be named {', '.join(clashes)}")
-
-
-def _look_up(spine: DataFrame, lookup: FeatureLookup, table: DataFrame) -> DataFrame:
-    features = table.select(*map(column, lookup.features_of(table)))
-    join_keys = [f"_key_{index}" for index in range(len(lookup.spine_keys))]
-
-    def keyed(rows: DataFrame, keys: Sequence[str], kept: Sequence[str]) -> DataFrame:
-        return rows.select(*(column(key).alias(name) for key, name in zip(keys, join_keys)), *map(column, kept))
-
-    def with_default(name: str) -> Column:
-        if name not in lookup.default_values:
-            return column(name)
-        default = F.lit(lookup.default_values[name]).cast(features.schema[name].dataType)
-        return F.when(F.isnull(_FOUND), default).otherwise(column(name)).alias(name)
-
-    known = keyed(table, lookup.table_keys, features.columns).withColumn(_FOUND, F.lit(True))
-    flag = [F.isnotnull(_FOUND).alias(lookup.found_column)] if lookup.found_column else []
-    try:
-        joined = join_many_to_one(keyed(spine, lookup.spine_keys, spine.columns), known, join_keys)
-        return joined.select(*map(column, spine.columns), *map(with_default, features.columns), *flag)
-    except AnalysisException as error:
-        raise InvalidInput(f"a key or default does not fit {lookup.table_name}: {error.getCondition()}") from error

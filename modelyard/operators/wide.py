@@ -17,8 +17,11 @@ from modelyard.session import move_to, sibling_session
 
 
 def case_sensitive(spark: SparkSession) -> SparkSession:
-    """A sibling session in which columns may differ only in case."""
-    return sibling_session(spark, {"spark.sql.caseSensitive": "true"})
+    """A sibling session in which columns may differ only in case.
+
+    It also splits up the generated code for very wide rows, since the JVM compiles no method above 8,000 bytes.
+    """
+    return sibling_session(spark, {"spark.sql.caseSensitive": "true", "spark.sql.codegen.hugeMethodLimit": "8000"})
 
 
 def column_headers(headers: DataFrame, order: Sequence[Column | str]) -> list[Row]:

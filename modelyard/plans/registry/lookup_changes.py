@@ -35,7 +35,8 @@ def merge_lookups(lookups: DataFrame, requests: DataFrame, last_id: int) -> Data
         }
     )
     changes = cleaned.where(is_action("update_lookup", "delete_lookup")).withColumnRenamed("lookup_id", "id")
-    kept = update_and_delete(with_created_by(lookups), changes, is_action("delete_lookup"), _FIELDS)
+    stored = with_created_by(lookups).drop("edits_applied")
+    kept = update_and_delete(stored, changes, is_action("delete_lookup"), _FIELDS)
     creations = once_per_request(cleaned.where(is_action("create_lookup")))
     created = creations.select(F.col("request_id").alias("created_by"), "project_id", *_FIELDS)
     return union_all([kept, with_new_ids(created, last_id)])
@@ -59,8 +60,8 @@ def _edit_once(state: Column, edit: Column) -> Column:
 def _fold_edits(lookups: DataFrame, edits: DataFrame) -> DataFrame:
     """Apply a bounded number of edits to each lookup, and mark the lookups that had any as ``touched``."""
     in_order = F.sort_array(F.collect_list(F.struct("request_id", "table", "list_index")))
-    before = F.struct("features", "edits_applied")
-    after = F.coalesce(F.aggregate("edits", before, _edit_once), before)
+    before = F.struct(F.coalesce("features", F.array()).alias("features"), "edits_applied")
+    after = F.coalesce(F.aggregate("edits", before, _edit_once), F.struct("features", "edits_applied"))
     others = [name for name in lookups.columns if name not in ("features", "edits_applied", "touched")]
     return (
         lookups.join(edits.groupBy("id").agg(in_order.alias("edits")), "id", "left")
@@ -81,9 +82,7 @@ def edit_table_lists(lookups: DataFrame, requests: DataFrame, edits_per_pass: in
         F.when(is_action("add_table"), qualified_name("catalog", "schema", "table_name")).alias("table"),
         F.when(is_action("remove_table"), F.col("list_index")).alias("list_index"),
     )
-    start = lookups.withColumns(
-        {"features": F.coalesce("features", F.array()), "edits_applied": F.lit(0).cast("bigint")}
-    )
+    start = lookups.withColumn("edits_applied", F.lit(0).cast("bigint"))
     most_edits = edits.groupBy("id").count().agg(F.max("count")).first()[0] or 0
     if most_edits <= edits_per_pass:
         return _fold_edits(start, edits).select(*start.columns)
@@ -132,5 +131,6 @@ def lookup_tables_edit(spark: SparkSession, data_dir: str, *, output_dir: str |
     folder = output_folder(spark, output_dir, "feature_lookups")
     lookups, requests = read_tables(spark, data_dir, "feature_lookups", "write_requests")
     edited = apply_once(folder, "feature_lookups", lookups, accepted(requests, *LIST_ACTIONS), edit_table_lists)
-    applied = F.col("edits_applied") if "edits_applied" in edited.columns else F.lit(None).cast("bigint")
-    return edited.select("id", "features", F.coalesce(applied, F.lit(0)).alias("edits_applied"))
+    # The count is gone if another job has rewritten the table since the last edits.
+    applied = F.col("edits_applied") if "edits_applied" in edited.columns else F.lit(0).cast("bigint")
+    return edited.select("id", F.coalesce("features", F.array()).alias("features"), applied.alias("edits_applied"))

@@ -22,8 +22,8 @@ def run_families(runs: DataFrame, parent_tag: str) -> DataFrame:
     known = named.select(F.col("run_id").alias("named_parent"), F.col("run_id").alias("parent"))
     links = join_many_to_one(named, known, ["named_parent"]).select(F.col("run_id").alias("node"), "parent")
     families = with_group_totals(trace_roots(links), ["root"], F.count("*").alias("family_size"))
-    return named.join(families, F.col("run_id") == F.col("node"), "left").select(
-        "run_id", F.col("root").alias("root_run_id"), F.col("depth").cast("int"), "family_size"
+    return families.select(
+        F.col("node").alias("run_id"), F.col("root").alias("root_run_id"), F.col("depth").cast("int"), "family_size"
     )
 
 

@@ -73,7 +73,7 @@ def best_runs(runs: DataFrame, experiments: DataFrame, key: str) -> DataFrame:
             "best.run_name",
             F.col("best.score").alias(key),
             (F.col("runner_up") - F.col("best.score")).alias("margin"),
-            last_entries(F.col("best.params")).alias("params"),
+            F.sort_array(last_entries(F.col("best.params"))).alias("params"),
         )
     )
 

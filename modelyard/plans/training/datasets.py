@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from modelyard.entry_points import entry_point
 from modelyard.errors import InvalidInput
@@ -18,6 +21,7 @@ from modelyard.operators.splits import check_percentage, is_held_out
 from modelyard.plans import defaults
 from modelyard.plans.registry.views import first_named
 from modelyard.plans.training.stored_lookups import RecipeBuilder, recipes
+from modelyard.session import PARALLEL_ACTIONS, in_parallel
 from modelyard.sources.catalog import Namespace
 from modelyard.sources.folders import MergedTable, TableFolder, divide, output_folder
 from modelyard.sources.scratch import materialize
@@ -83,17 +87,22 @@ def materialize_open_datasets(folder: TableFolder, all_recipes: DataFrame, build
 
     A dataset whose SQL, tables or target are unusable stays open and doesn't stop the others.
     """
-    request_columns = literal_table(folder.spark, [], _REQUEST).columns
-    still_open = DATASETS.read(folder).where(~F.col("materialized"))
-    requests = still_open.select(F.col("lookup_id").alias("id"), F.struct(*request_columns).alias("request"))
-    for recipe in all_recipes.join(requests, "id").toLocalIterator():
+    one_at_a_time = threading.Lock()
+
+    def finish(recipe: Row) -> None:
         try:
             outcome = _write_sides(folder, recipe.request, builder.build(recipe))
         except (InvalidInput, PySparkException) as error:
             log.warning("dataset %r (lookup %d) was not materialized: %s", recipe.name, recipe.id, error)
-            continue
+            return
         entry = literal_table(folder.spark, [(*recipe.request, *outcome)], f"{_REQUEST}, {_OUTCOME}")
-        folder.commit(DATASETS.upsert(folder, entry))
+        with one_at_a_time:
+            folder.commit(DATASETS.upsert(folder, entry))
+
+    request = F.struct(*StructType.fromDDL(_REQUEST).names).alias("request")
+    still_open = DATASETS.read(folder).where(~F.col("materialized")).select(F.col("lookup_id").alias("id"), request)
+    for some_recipes in batched(all_recipes.join(still_open, "id").toLocalIterator(), PARALLEL_ACTIONS):
+        in_parallel(folder.spark, finish, some_recipes)
 
 
 @entry_point

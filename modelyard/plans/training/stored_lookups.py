@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from modelyard.plans import defaults
 from modelyard.plans.registry.definitions import with_view_names
 from modelyard.plans.registry.views import first_named
 from modelyard.sources.catalog import Namespace
+from modelyard.sources.scratch import materialize
 from modelyard.sources.stored_sql import StoredSql
 from modelyard.sources.tables import literal_table, read_tables
 
@@ -70,7 +72,8 @@ class RecipeBuilder:
                 return table
             if view_sql[name] is None:
                 raise InvalidInput(f"{name!r} is neither a table nor a definition's view")
-            return self.stored_sql.query(view_sql[name])
+            # The rows are needed twice, for the check of their keys and for the join, and must be the same.
+            return materialize(self.stored_sql.query(view_sql[name]))
 
         spine = self.stored_sql.query(recipe.spine_sql)
         return Enrichment([FeatureLookup(table.name, self.key) for table in listed], open_listed).apply(spine)
@@ -106,6 +109,6 @@ def stored_lookup_training_set(
     builder = RecipeBuilder(StoredSql.over(spark, data_dir, Namespace.parse(source_schema), source_tables), key)
     try:
         return builder.build(_find_recipe(spark, data_dir, project, lookup))
-    except InvalidInput as error:
+    except (InvalidInput, PySparkException) as error:
         log.warning("lookup %r of project %r gives no rows: %s", lookup, project, error)
         return literal_table(spark, [], _DEFAULT_LOOKUP_COLUMNS)

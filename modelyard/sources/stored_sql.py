@@ -6,6 +6,7 @@ where Spark's grammar admits exactly one query, so a stored command is refused i
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
@@ -46,9 +47,10 @@ class StoredSql:
 
     def query(self, text: str) -> DataFrame:
         """The lazy result of one query, as a DataFrame of the caller's session."""
+        view = f"stored_{uuid.uuid4().hex}"
         with _refusing_invalid_sql():
-            self._session.sql(f"CREATE OR REPLACE TEMPORARY VIEW _stored_query AS {text}")
-            return move_to(self._caller, self._session.table("_stored_query"))
+            self._session.sql(f"CREATE TEMPORARY VIEW {view} AS {text}")
+            return move_to(self._caller, self._session.table(view))
 
     def table(self, name: str) -> DataFrame | None:
         """The catalog table with this three-level name; None if there is none, or only a view."""

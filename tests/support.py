@@ -121,14 +121,14 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopping_at_commit(number: int = 1) -> Iterator[None]:
-    """Stop a job when the data of its ``number``-th commit is written but not yet published."""
+def stopping_at_commit(number: int = 1, folder: str = "") -> Iterator[None]:
+    """Stop a job when the data of its ``number``-th commit to a matching folder is written but not yet published."""
     create_text, calls = files.create_text, itertools.count(1)
 
-    def create_or_stop(*arguments: Any) -> None:
-        if next(calls) >= number:
+    def create_or_stop(spark: SparkSession, path: str, text: str) -> None:
+        if folder in path and next(calls) >= number:
             raise Stopped
-        create_text(*arguments)
+        create_text(spark, path, text)
 
     with mock.patch.object(files, "create_text", create_or_stop), pytest.raises((Stopped, StreamingQueryException)):
         yield

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from modelyard.entry_points import all_entry_points
 from modelyard.expected_sql import expected_sql
 from modelyard.plans.training.training_sets import multi_table_training_set
-from tests.support import assert_same_rows, run_duckdb
+from tests.support import assert_same_rows, physical_plan, run_duckdb
 
 JOBS = [job for job in all_entry_points().values() if expected_sql(job)]
 WORKSPACE_JOBS = [job for job in JOBS if job is not multi_table_training_set]
@@ -17,6 +19,7 @@ WORKSPACE_JOBS = [job for job in JOBS if job is not multi_table_training_set]
 def check(spark, job, data_dir):
     result, expected = job(spark, data_dir), run_duckdb(data_dir, expected_sql(job))
     assert result.schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
+    assert not re.search("Python|InPandas|InArrow|CartesianProduct|NestedLoopJoin", physical_plan(result))
     assert_same_rows(result, expected)
     return expected.num_rows
 

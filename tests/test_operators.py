@@ -95,14 +95,14 @@ def test_a_count_below_one_is_refused(skewed):
         ordered.top_rows(skewed, ["id"], 0, "place")
 
 
-def test_roots_are_found_along_a_long_chain_in_few_passes(spark, monkeypatch):
+def test_roots_are_found_along_a_long_chain_in_few_passes(spark, either_size, monkeypatch):
     passes = []
     write_down = graphs.materialize
     monkeypatch.setattr(graphs, "materialize", lambda rows: passes.append(1) or write_down(rows))
     chain = [(0, None), *((node, node - 1) for node in range(1, 1000))]
     cycles = [(-1, -1), (-2, -3), (-3, -4), (-4, -2), (-5, -4)]
     found = graphs.trace_roots(literal_table(spark, chain + cycles, "node INT, parent INT"))
-    assert_same_rows(found, [(node, 0, node) for node in range(1000)])
+    assert_same_rows(found, [(node, 0, node) for node, _ in chain] + [(node, None, None) for node, _ in cycles])
     assert len(passes) <= 12
 
 
@@ -115,7 +115,7 @@ def tangled_graph() -> dict[int, list[int]]:
     return {0: [], **chain, **ladder, **hub, 80: [81, 5], 81: [82], 82: [80], 83: [0, 82], 84: [84], 85: []}
 
 
-def test_levels_are_longest_paths(spark):
+def test_levels_are_longest_paths(spark, either_size):
     sources = tangled_graph()
 
     @cache
@@ -123,7 +123,7 @@ def test_levels_are_longest_paths(spark):
         return max((level(source) + 1 for source in sources[node]), default=0)
 
     found = graphs.longest_path_levels(literal_table(spark, sources.items(), "node INT, sources ARRAY<INT>"))
-    assert_same_rows(found, [(node, level(node)) for node in sources if not 80 <= node <= 84])
+    assert_same_rows(found, [(node, None if 80 <= node <= 84 else level(node)) for node in sources])
 
 
 def test_distances_equal_a_breadth_first_search(spark):

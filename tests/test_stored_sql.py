@@ -149,8 +149,7 @@ def test_the_two_tables_of_a_dataset_hold_its_rows_and_share_no_observation(spar
 
 def test_after_a_stop_only_open_datasets_are_written(spark, registry):
     workspace = registry("stopped", [("spine", SPINE)], [(1, []), (1, [FEATURES])])
-    # The commits are: both entries, the first dataset's tables, its entry, and the second one's tables.
-    with stopping_at_commit(4):
+    with stopping_at_commit(folder="lookup_2"):
         dataset_materialize(spark, workspace.data, project="p", percentage=50, output_dir=workspace.output)
     entries = DATASETS.read(TableFolder(spark, f"{workspace.output}/datasets"))
     assert_same_rows(entries.select("materialized", "target", "percentage"), [(True, "label", 50.0), (False, "label", 50.0)])
