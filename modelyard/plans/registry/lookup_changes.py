@@ -2,25 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.entry_points import entry_point
 from modelyard.functions.names import clean_table_list, qualified_name
-from modelyard.functions.numbers import whole_quotient
 from modelyard.functions.text import parse_id
 from modelyard.operators.changes import apply_once, update_and_delete, with_created_by, with_new_ids, with_origin
 from modelyard.operators.joins import join_many_to_one
-from modelyard.operators.ordered import with_group_ordinal
+from modelyard.operators.list_edits import edit_lists
 from modelyard.operators.sets import union_all
 from modelyard.plans.requests import accepted, is_action, once_per_request
 from modelyard.sources.folders import TableFolder, output_folder
-from modelyard.sources.scratch import materialize
 from modelyard.sources.tables import read_tables
 
 ROW_ACTIONS = ("create_lookup", "update_lookup", "delete_lookup")
 LIST_ACTIONS = ("add_table", "remove_table")
-EDITS_PER_PASS = 50_000
 
 _FIELDS = ("eol_id", "name", "features")
 
@@ -42,59 +39,15 @@ def merge_lookups(lookups: DataFrame, requests: DataFrame, last_id: int) -> Data
     return union_all([kept, with_new_ids(created, last_id)])
 
 
-def _edit_once(state: Column, edit: Column) -> Column:
-    """Append the edit's table unless it is listed, or drop the entry at its index if there is one."""
-    tables, table, index = state["features"], edit["table"], edit["list_index"]
-
-    def changed(to: Column) -> Column:
-        return F.struct(to.alias("features"), (state["edits_applied"] + 1).alias("edits_applied"))
-
-    without_entry = F.concat(F.slice(tables, 1, index), F.slice(tables, index + 2, F.size(tables)))
-    return (
-        F.when(F.array_position(tables, table) == 0, changed(F.concat(tables, F.array(table))))
-        .when((index >= 0) & (index < F.size(tables)), changed(without_entry))
-        .otherwise(state)
-    )
-
-
-def _fold_edits(lookups: DataFrame, edits: DataFrame) -> DataFrame:
-    """Apply a bounded number of edits to each lookup, and mark the lookups that had any as ``touched``."""
-    in_order = F.sort_array(F.collect_list(F.struct("request_id", "table", "list_index")))
-    before = F.struct(F.coalesce("features", F.array()).alias("features"), "edits_applied")
-    after = F.coalesce(F.aggregate("edits", before, _edit_once), F.struct("features", "edits_applied"))
-    others = [name for name in lookups.columns if name not in ("features", "edits_applied", "touched")]
-    return (
-        lookups.join(edits.groupBy("id").agg(in_order.alias("edits")), "id", "left")
-        .withColumn("after", after)
-        .select(*others, "after.*", F.isnotnull("edits").alias("touched"))
-    )
-
-
-def edit_table_lists(lookups: DataFrame, requests: DataFrame, edits_per_pass: int = EDITS_PER_PASS) -> DataFrame:
-    """The lookups after accepted additions and removals, with the number of ``edits_applied`` to each.
-
-    What an edit does depends on all earlier ones, so a lookup's edits are folded in order. A lookup
-    with more than ``edits_per_pass`` takes further passes, which bounds what one task has to hold.
-    """
+def edit_table_lists(lookups: DataFrame, requests: DataFrame) -> DataFrame:
+    """The lookups after accepted additions and removals, with the number of ``edits_applied`` to each."""
     edits = once_per_request(requests.where(is_action(*LIST_ACTIONS))).select(
         F.col("lookup_id").alias("id"),
-        "request_id",
-        F.when(is_action("add_table"), qualified_name("catalog", "schema", "table_name")).alias("table"),
-        F.when(is_action("remove_table"), F.col("list_index")).alias("list_index"),
+        F.col("request_id").alias("order"),
+        F.when(is_action("add_table"), qualified_name("catalog", "schema", "table_name")).alias("entry"),
+        F.when(is_action("remove_table"), F.col("list_index")).alias("index"),
     )
-    start = lookups.withColumn("edits_applied", F.lit(0).cast("bigint"))
-    most_edits = edits.groupBy("id").count().agg(F.max("count")).first()[0] or 0
-    if most_edits <= edits_per_pass:
-        return _fold_edits(start, edits).select(*start.columns)
-
-    numbered = with_group_ordinal(edits, ["id"], ["request_id"], "number")
-    edits = materialize(numbered.withColumn("pass", whole_quotient(F.col("number") - 1, F.lit(edits_per_pass))))
-    finished, unfinished = [], start
-    for number in range(-(-most_edits // edits_per_pass)):
-        folded = materialize(_fold_edits(unfinished, edits.where(F.col("pass") == number)))
-        finished.append(folded.where(~F.col("touched")))
-        unfinished = folded.where("touched")
-    return union_all([*finished, unfinished]).select(*start.columns)
+    return edit_lists(lookups, "features", edits)
 
 
 def replay_lookup_requests(lookups: DataFrame, requests: DataFrame, last_id: int) -> DataFrame:

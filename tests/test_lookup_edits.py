@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from modelyard.operators import list_edits
 from modelyard.plans.registry.lookup_changes import LIST_ACTIONS, edit_table_lists, replay_lookup_requests
 from modelyard.sources.tables import read_tables
 from tests.support import assert_same_rows, request
@@ -53,10 +54,12 @@ def stored(spark, workspace, requests):
     return read_tables(spark, workspace.data, "feature_lookups", "write_requests")
 
 
-@pytest.mark.parametrize("edits_per_pass", [1000, 20])
-def test_list_edits_in_one_pass_or_many(spark, workspace, edits_per_pass):
+@pytest.mark.parametrize("few_edits, edits_per_pass", [(500, 500), (5, 500), (5, 20)])
+def test_list_edits_by_either_fold_in_one_pass_or_many(spark, workspace, monkeypatch, few_edits, edits_per_pass):
+    monkeypatch.setattr(list_edits, "FEW_EDITS", few_edits)
+    monkeypatch.setattr(list_edits, "EDITS_PER_PASS", edits_per_pass)
     requests = random_requests(LIST_ACTIONS)
-    edited = edit_table_lists(*stored(spark, workspace, requests), edits_per_pass)
+    edited = edit_table_lists(*stored(spark, workspace, requests))
     assert_same_rows(edited.select("id", "features", "edits_applied"), one_at_a_time(requests))
 
 
