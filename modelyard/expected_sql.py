@@ -12,7 +12,10 @@ from importlib import resources
 from pyspark.sql import DataFrame
 
 
-def expected_sql(job: Callable[..., DataFrame]) -> str | None:
-    """The SQL for a job run with its default options; None if SQL cannot state its result."""
-    statement = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+def expected_sql(job: Callable[..., DataFrame], name: str | None = None) -> str | None:
+    """The SQL for a job run with its default options; None if SQL cannot state its result.
+
+    ``name`` picks another statement beside the job, such as the exact values behind an estimate.
+    """
+    statement = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{name or job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

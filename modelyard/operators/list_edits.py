@@ -96,7 +96,8 @@ def edit_lists(rows: DataFrame, name: str, edits: DataFrame) -> DataFrame:
     edits = materialize(edits)
     most_edits = edits.groupBy("id").count().agg(F.max("count")).first()[0] or 0
     if most_edits <= EDITS_PER_PASS:
-        return _one_pass(start, name, edits, _fold_few if most_edits <= FEW_EDITS else _fold_many).select(*start.columns)
+        fold = _fold_few if most_edits <= FEW_EDITS else _fold_many
+        return _one_pass(start, name, edits, fold).select(*start.columns)
 
     numbered = with_group_ordinal(edits, ["id"], ["order"], "number")
     edits = materialize(numbered.withColumn("pass", whole_quotient(F.col("number") - 1, F.lit(EDITS_PER_PASS))))

@@ -69,19 +69,17 @@ def failure_streaks(polls: DataFrame, shortest: int) -> DataFrame:
 def concurrency_peaks(jobs: DataFrame, polls: DataFrame) -> DataFrame:
     """The most runs each job had active at once, when that first happened, and whether it broke the job's limit.
 
-    Starts and ends at the same instant are netted first, so a run that ends as another starts doesn't overlap it.
+    At the same instant, ends are counted before starts, so a run that ends as another starts doesn't overlap it.
     """
     runs = current_runs(polls).where(has_sound_times() & (F.col("end_time") > F.col("start_time")))
-    changes = (
-        runs.select("job_id", F.stack(F.lit(2), "start_time", F.lit(1), "end_time", F.lit(-1)).alias("at", "change"))
-        .groupBy("job_id", "at")
-        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts"))
-    )
+    both_ends = F.stack(F.lit(2), "start_time", F.lit(1), "end_time", F.lit(-1)).alias("at", "change")
+    changes = runs.select("job_id", "run_id", both_ends)
     peaks = (
-        with_running_sum(changes, ["job_id"], ["at"], F.col("change"), "active")
+        with_running_sum(changes, ["job_id"], ["at", "change", "run_id"], F.col("change"), "active")
+        .where(F.col("change") > 0)
         .groupBy("job_id")
         .agg(
-            F.sum("starts").alias("runs"),
+            F.count("*").alias("runs"),
             F.max("active").alias("peak"),
             from_millis(F.min_by("at", F.struct(-F.col("active"), "at"))).alias("first_peak_at"),
         )

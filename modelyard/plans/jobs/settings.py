@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.entry_points import entry_point
 from modelyard.functions.text import filled_or, sorted_json, yes_no
 from modelyard.functions.times import from_known_millis
+from modelyard.operators.search import Filters, Search
 from modelyard.sources.folders import output_folder, replace
 from modelyard.sources.tables import read_table, read_tables
 
+UNWATCHED_JOBS = (("schedule", "!=", ""), ("email_notifications", "=", False), ("webhook_notifications", "=", False))
 
-def flat_jobs(jobs: DataFrame) -> DataFrame:
+
+def flat_jobs(jobs: DataFrame, *more: Column) -> DataFrame:
     """One flat row per job. A notification flag means that the setting is present, whatever it holds."""
     return jobs.select(
         "job_id",
@@ -27,6 +30,7 @@ def flat_jobs(jobs: DataFrame) -> DataFrame:
         F.isnotnull("settings.webhook_notifications").alias("webhook_notifications"),
         F.col("settings.continuous.enabled").eqNullSafe(True).alias("continuous"),
         sorted_json(F.col("settings.tags")).alias("tags"),
+        *more,
     )
 
 
@@ -64,6 +68,14 @@ def fetch_jobs(jobs: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
+def job_search(jobs: DataFrame) -> Search:
+    """Nested jobs, searchable by the columns of ``flat_jobs`` and by ``tags.<key>``."""
+    records = flat_jobs(jobs, F.col("settings.tags").alias("tag_map"))
+    lists = {"tags": lambda key: F.try_element_at("tag_map", F.lit(key))}
+    shown = ["job_id", "job_name", "creator_user_name", "schedule"]
+    return Search(records, records.drop("tag_map").columns, lists, shown)
+
+
 @entry_point
 def jobs_refresh(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write all jobs and their settings as one flat table, and return it."""
@@ -82,3 +94,21 @@ def job_details(spark: SparkSession, data_dir: str, *, result_state: str = "FAIL
     """Fetch name, creator and settings of the jobs for which any poll has reported a given result."""
     jobs, polls = read_tables(spark, data_dir, "jobs", "job_runs")
     return fetch_jobs(jobs, polls.where(F.col("state.result_state") == result_state))
+
+
+@entry_point
+def jobs_filter(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    filters: Filters = UNWATCHED_JOBS,
+    by: str | None = None,
+    descending: bool = False,
+    count: int = 1000,
+) -> DataFrame:
+    """Search all jobs with filters on settings and tags; by default, for scheduled jobs that notify nobody.
+
+    With ``by``, the matches are sorted by that attribute and the first ``count`` are returned.
+    """
+    search = job_search(read_table(spark, data_dir, "jobs"))
+    return search.first(by, count, descending, filters) if by else search.matching(filters)

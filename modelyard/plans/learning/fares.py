@@ -89,4 +89,6 @@ def fare_prediction(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Learn taxi fares from past trips, save the model, and predict the fares of held-out trips."""
-    return learn_and_test(open_table(spark, data_dir, table), output_folder(spark, output_dir, "fare_model"), percentage)
+    return learn_and_test(
+        open_table(spark, data_dir, table), output_folder(spark, output_dir, "fare_model"), percentage
+    )

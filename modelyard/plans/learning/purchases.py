@@ -18,7 +18,14 @@ from modelyard.operators.lookups import Enrichment
 from modelyard.plans import defaults
 from modelyard.plans.learning.evaluation import classification_metrics
 from modelyard.plans.learning.linear import PENALTY, Encoding, fit
-from modelyard.plans.learning.model_log import FinishedRun, load_model, model_record, now_millis, run_records, save_model
+from modelyard.plans.learning.model_log import (
+    FinishedRun,
+    load_model,
+    model_record,
+    now_millis,
+    run_records,
+    save_model,
+)
 from modelyard.plans.learning.ridge import evaluate_path, fit_ridge_path
 from modelyard.plans.training.training_sets import CUSTOMER_LOOKUP
 from modelyard.sources.folders import append, output_folder, replace

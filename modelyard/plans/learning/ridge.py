@@ -38,8 +38,8 @@ def fit_ridge_path(
     correlation = covariance[:-1, :-1] / np.outer(scale, scale)
 
     def solve(alpha: float) -> LinearModel:
-        standardized = np.linalg.lstsq(correlation + alpha * np.eye(len(scale)), covariance[:-1, -1] / scale, rcond=1e-12)
-        weights = standardized[0] / scale
+        penalized = correlation + alpha * np.eye(len(scale))
+        weights = np.linalg.lstsq(penalized, covariance[:-1, -1] / scale, rcond=1e-12)[0] / scale
         return LinearModel(list(lookups), encoding, weights.tolist(), float(means[-1] - weights @ means[:-1]))
 
     return {alpha: solve(float(alpha)) for alpha in alphas}

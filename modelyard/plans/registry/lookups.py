@@ -49,7 +49,9 @@ def check_listed_tables(lookups: DataFrame, catalog_inventory: DataFrame, views:
     )
     defined = views.select(F.col("view_key").alias("key"), F.lit(False).alias("is_table"))
     known = tables.unionByName(defined).groupBy("key").agg(F.bool_or("is_table").alias("is_table"))
-    entries = lookups.select(F.col("id").alias("lookup_id"), F.posexplode("features").alias("entry_index", "table_name"))
+    entries = lookups.select(
+        F.col("id").alias("lookup_id"), F.posexplode("features").alias("entry_index", "table_name")
+    )
     status = (
         F.when(~is_filled(F.col("key")), "blank")
         .when(~F.col("key").rlike(_THREE_LEVELS), "malformed")

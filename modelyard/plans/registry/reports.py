@@ -87,9 +87,11 @@ def requested_rows(requests: DataFrame, projects: DataFrame, lookups: DataFrame)
 
 
 @entry_point
-def definitions_and_lookups_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List definitions and lookups in name order, over the whole registry and within each project."""
-    return in_name_order(*read_tables(spark, data_dir, "eol_definitions", "feature_lookups"))
+def definitions_and_lookups_list(spark: SparkSession, data_dir: str, *, project_id: int | None = None) -> DataFrame:
+    """List definitions and lookups in name order, over the whole registry, or one project, and per project."""
+    in_scope = F.lit(True) if project_id is None else F.col("project_id") == project_id
+    definitions, lookups = read_tables(spark, data_dir, "eol_definitions", "feature_lookups")
+    return in_name_order(definitions.where(in_scope), lookups.where(in_scope))
 
 
 @entry_point

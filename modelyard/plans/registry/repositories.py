@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.entry_points import entry_point
-from modelyard.functions.entries import last_value
 from modelyard.functions.text import without_prefix
 from modelyard.operators.joins import join_many_to_many
 from modelyard.plans import defaults
+from modelyard.plans.tracking.records import tag
 from modelyard.sources.tables import read_table, read_tables
 
 DEFAULT_FOLDER = "notebooks"
@@ -28,8 +28,7 @@ def with_repository(projects: DataFrame, host: str) -> DataFrame:
 
 def files_seen_in_runs(runs: DataFrame) -> DataFrame:
     """A listing of ``repository`` and ``path``, taken from the tags that say which file a run executed."""
-    tags = F.col("data.tags")
-    return runs.select(last_value(tags, "repository").alias("repository"), last_value(tags, "source_path").alias("path"))
+    return runs.select(tag("repository").alias("repository"), tag("source_path").alias("path"))
 
 
 def notebooks(projects: DataFrame, listing: DataFrame, host: str, folder: str = DEFAULT_FOLDER) -> DataFrame:

@@ -14,12 +14,12 @@ from modelyard.operators.changes import LAST_ID
 from modelyard.operators.profiles import column_profile
 from modelyard.operators.sets import union_all
 from modelyard.session import in_parallel
-from modelyard.sources import catalog, scratch
+from modelyard.sources import catalog, files, scratch
 from modelyard.sources.catalog import Namespace
 from modelyard.sources.config import read_section
 from modelyard.sources.folders import TableFolder, divide
 from modelyard.sources.schemas import SCHEMAS
-from modelyard.sources.tables import read_table
+from modelyard.sources.tables import Location, read_table
 
 # The catalog name of each registry table.
 CATALOG_NAMES = {"projects": "project", "eol_definitions": "eol_definition", "feature_lookups": "feature_lookups"}
@@ -67,7 +67,9 @@ class Registry:
         """Create the schema and the tables where absent. The first statement that fails stops the rest."""
         catalog.create_schema(self.spark, self.namespace, self.location)
         for table in CATALOG_NAMES:
-            catalog.create_table(self.spark, self.identifier(table), SCHEMAS[table], f"{self.location}/{table}/empty")
+            empty = Location(f"{self.location}/{table}/empty")
+            files.make_folder(self.spark, empty.path)
+            catalog.create_table(self.spark, self.identifier(table), SCHEMAS[table], empty)
 
     def load(self, table: str, rows: DataFrame) -> None:
         """Add the rows whose id is new. Those with a null in a required column go to the table ``refused``."""
@@ -85,8 +87,8 @@ class Registry:
 
     def publish(self, table: str) -> None:
         """Point the catalog at the table's newest version."""
-        (location,) = self.folder(table).locations(table)
-        catalog.point_table(self.spark, self.identifier(table), location)
+        (path,) = self.folder(table).locations(table)
+        catalog.point_table(self.spark, self.identifier(table), Location(path))
 
 
 @entry_point

@@ -16,7 +16,7 @@ from modelyard.functions.sketches import distinct_sketch, quantiles
 from modelyard.functions.times import SECOND_MILLIS, from_millis, known_millis, month_text, parse_millis, utc_day
 from modelyard.operators.joins import join_group_totals, join_many_to_one
 from modelyard.plans.tracking.metric_log import CURVE, point_order
-from modelyard.plans.tracking.records import once_per_run
+from modelyard.plans.tracking.records import experiment_of_run, once_per_run
 from modelyard.sources.tables import read_table, read_tables
 
 
@@ -102,16 +102,11 @@ def silent_runs(runs: DataFrame, points: DataFrame, as_of_millis: int, patience_
     )
 
 
-def with_experiment(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """The rows whose ``run_id`` is known, with the run's ``experiment_id``."""
-    return join_many_to_one(rows, once_per_run(runs.select("run_id", "experiment_id")), ["run_id"], "inner")
-
-
 def metric_quantiles(points: DataFrame, runs: DataFrame) -> DataFrame:
     """The 5th, 50th and 95th percentile of each experiment's finite points per metric, within 0.1% in rank."""
     values = points.where(is_finite(F.col("value"))).select(*CURVE, "value")
     return (
-        with_experiment(values, runs)
+        join_many_to_one(values, experiment_of_run(runs), ["run_id"], "inner")
         .groupBy("experiment_id", "key")
         .agg(F.count("*").alias("points"), *quantiles(F.col("value"), 0.001, p05=0.05, p50=0.5, p95=0.95))
     )

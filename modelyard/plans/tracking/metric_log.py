@@ -9,7 +9,7 @@ from modelyard.entry_points import entry_point
 from modelyard.functions.entries import last_entries
 from modelyard.functions.times import from_millis
 from modelyard.operators.joins import join_many_to_one
-from modelyard.plans.tracking.records import once_per_run
+from modelyard.plans.tracking.records import once_per_run, run_ids
 from modelyard.sources import files
 from modelyard.sources.folders import TableFolder, Write, divide, output_folder, replace
 from modelyard.sources.tables import read_tables, table_location
@@ -30,7 +30,7 @@ def latest_points(points: DataFrame) -> DataFrame:
 
 def store_points(points: DataFrame, runs: DataFrame) -> Write:
     """The write that appends points to ``history``, or to ``quarantine`` with the ``reason`` they are unfit."""
-    known = runs.select("run_id", F.lit(True).alias("run_is_known")).distinct()
+    known = run_ids(runs).withColumn("run_is_known", F.lit(True))
     reason = (
         F.when(F.isnull("run_is_known"), "unknown_run")
         .when(F.col("key") == "", "empty_key")
@@ -70,7 +70,7 @@ def upsert_metrics(current: DataFrame, points: DataFrame, runs: DataFrame) -> Da
     batches may be repeated or come out of order. ``outcome`` compares with the run record.
     """
     latest = latest_points(points).select(*CURVE, point_order().alias("logged"))
-    logged = join_many_to_one(latest, runs.select("run_id").distinct(), ["run_id"], "left_semi")
+    logged = latest.join(run_ids(runs), "run_id", "left_semi")
     before = F.col("outcome")
     winner = F.coalesce(F.greatest("logged", F.when(before != "kept", point_order())), point_order())
     outcome = F.when(before.isNull(), "inserted").when(F.isnotnull("logged") & (before == "kept"), "updated")
@@ -90,7 +90,7 @@ def metric_log_append(
     A rerun recognizes the batch by its name, which by default follows from the input's path, size and age.
     """
     folder = output_folder(spark, output_dir, "metric_history")
-    batch = batch or files.fingerprint(spark, table_location(spark, data_dir, "metric_points"))
+    batch = batch or files.fingerprint(spark, table_location(spark, data_dir, "metric_points").path)
     append_batch(folder, batch, *read_tables(spark, data_dir, "metric_points", "experiment_runs"))
     stored = F.isnull("reason")
     return (

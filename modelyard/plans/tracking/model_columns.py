@@ -25,27 +25,30 @@ CLAIM = ("kind", "dataset_name", "key", "column_name")
 
 
 def metric_claims(models: DataFrame) -> DataFrame:
-    """One row per metric entry with a key: its model, its experiment and its ``CLAIM`` to a column."""
-    entries = models.select("model_id", "experiment_id", F.inline("info.metrics"))
-    dataset = filled_or(F.col("dataset_name"), "")
-    return _claims(entries, "metric", dataset, metric_column_name(dataset, F.col("key")))
+    """One row per model and distinct dataset and key of its metrics: its experiment and its ``CLAIM`` to a column."""
+
+    def pair(entry: Column) -> Column:
+        return F.struct(filled_or(entry["dataset_name"], "").alias("dataset_name"), entry["key"].alias("key"))
+
+    pairs = models.select("experiment_id", F.inline(F.array_distinct(F.transform("info.metrics", pair))))
+    return _claims(pairs, "metric", metric_column_name(F.col("dataset_name"), F.col("key")))
 
 
 def column_claims(models: DataFrame) -> DataFrame:
-    """The ``metric_claims``, and the same for the parameter entries."""
-    entries = models.select("model_id", "experiment_id", F.explode("info.parameters.key").alias("key"))
-    return metric_claims(models).unionByName(_claims(entries, "param", F.lit(""), F.concat(F.lit(PARAM_PREFIX), "key")))
+    """The ``metric_claims``, and the same for each model's distinct parameter keys."""
+    key = F.explode(F.array_distinct("info.parameters.key")).alias("key")
+    keys = models.select("experiment_id", F.lit("").alias("dataset_name"), key)
+    return metric_claims(models).unionByName(_claims(keys, "param", F.concat(F.lit(PARAM_PREFIX), "key")))
 
 
-def _claims(entries: DataFrame, kind: str, dataset: Column, name: Column) -> DataFrame:
-    values = (F.lit(kind), dataset, F.col("key"), name)
-    claim = (value.alias(field) for field, value in zip(CLAIM, values))
-    return entries.where(F.isnotnull("key")).select("model_id", "experiment_id", *claim)
+def _claims(entries: DataFrame, kind: str, name: Column) -> DataFrame:
+    named = entries.where(F.isnotnull("key")).withColumns({"kind": F.lit(kind), "column_name": name})
+    return named.select("experiment_id", *CLAIM)
 
 
 def occurring_keys(models: DataFrame) -> DataFrame:
     """Each metric pair and parameter that occurs, its models, and whether something else wants its column name."""
-    claims = column_claims(models).groupBy(*CLAIM).agg(F.count_distinct("model_id").alias("models"))
+    claims = column_claims(models).groupBy(*CLAIM).agg(F.count("*").alias("models"))
     # A name can be split into dataset and key only at its underscores, so few claims share a window.
     rivals = F.count("*").over(Window.partitionBy("column_name")) > 1
     return claims.withColumn("clashes", rivals | F.col("column_name").isin(*STANDARD_COLUMNS))
@@ -69,7 +72,8 @@ def metrics_by_dataset(models: DataFrame) -> DataFrame:
         .select("experiment_id", F.col("column_name").alias("full_name"))
         .distinct()
         .where(column_group(name).isin("dataset", "general"))
-        .withColumns({"dataset": F.coalesce(dataset_prefix(name), F.lit("general")), "metric_name": without_dataset(name)})
+        .withColumn("dataset", F.coalesce(dataset_prefix(name), F.lit("general")))
+        .withColumn("metric_name", without_dataset(name))
     )
     sized = with_group_totals(grouped, ["experiment_id", "dataset"], F.count("*").alias("dataset_size"))
     return sized.select(*grouped.columns, "dataset_size")

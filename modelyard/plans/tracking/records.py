@@ -46,6 +46,16 @@ def once_per_run(runs: DataFrame) -> DataFrame:
     return runs.dropDuplicates(["run_id"])
 
 
+def run_ids(runs: DataFrame) -> DataFrame:
+    """The distinct ``run_id`` values."""
+    return runs.select("run_id").distinct()
+
+
+def experiment_of_run(runs: DataFrame) -> DataFrame:
+    """One row per ``run_id``, with its ``experiment_id``."""
+    return runs.select("run_id", "experiment_id").distinct()
+
+
 def metric(key: str) -> Column:
     """A run's value for a metric."""
     return last_value(F.col("data.metrics"), key)
@@ -66,14 +76,14 @@ def start_time() -> Column:
     return from_millis(F.col("info.start_time")).alias("start_time")
 
 
+def end_time() -> Column:
+    """When a run ended, if it has."""
+    return from_known_millis(F.col("info.end_time")).alias("end_time")
+
+
 def run_fields() -> list[Column]:
     """A run's flat ``run_name``, ``status``, ``start_time`` and ``end_time``."""
-    return [
-        F.col("info.run_name"),
-        filled_or(F.col("info.status"), None).alias("status"),
-        start_time(),
-        from_known_millis(F.col("info.end_time")).alias("end_time"),
-    ]
+    return [F.col("info.run_name"), filled_or(F.col("info.status"), None).alias("status"), start_time(), end_time()]
 
 
 def model_metric(dataset: str, key: str) -> Column:

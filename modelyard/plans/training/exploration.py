@@ -43,7 +43,9 @@ def _bindable(value: Any) -> Any:
     return value
 
 
-def run_sql(spark: SparkSession, text: str, parameters: Mapping[str, Any], tables: Mapping[str, DataFrame]) -> DataFrame:
+def run_sql(
+    spark: SparkSession, text: str, parameters: Mapping[str, Any], tables: Mapping[str, DataFrame]
+) -> DataFrame:
     """Run SQL over the catalog and over ``tables`` by name, binding ``:name`` markers as values.
 
     The names exist only for this statement, and the caller's temporary views stay as they are.

@@ -79,7 +79,7 @@ def workspace_refresh(
             source = tables(entity.source)
             folder = output_folder(spark, output_dir, f"flat_{name}")
             folder.commit(replace(name, entity.flatten(source, tables)))
-        except (PySparkException, Py4JJavaError):
+        except (InvalidInput, PySparkException, Py4JJavaError):
             log.exception("the %s were not refreshed", name)
             return literal_table(spark, [(name, None, None, None)], _TOTALS)
         return _account_for(name, source.select(entity.id_column), folder.read(name))

@@ -19,6 +19,7 @@ PARALLEL_ACTIONS = 4
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

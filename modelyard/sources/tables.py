@@ -1,13 +1,14 @@
 """Reading the tables of a data folder.
 
-A table ``name`` is the Parquet file or directory ``name.parquet``. Once a job has written a newer
-version of it into the same folder (``output_dir`` equal to ``data_dir``), that version is read.
+A table ``name`` is the file or directory ``name.parquet``, or ``name.json`` with one record per line,
+as the tracking and job services list them. Once a job has written a newer version of the table into
+the same folder (``output_dir`` equal to ``data_dir``), that version is read instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -21,25 +22,40 @@ from modelyard.sources import files
 from modelyard.sources.folders import TableFolder
 from modelyard.sources.schemas import SCHEMAS
 
-_SUFFIX = ".parquet"
+FORMATS = ("parquet", "json")
+
+
+class Location(NamedTuple):
+    """Where a table's files are, and which of ``FORMATS`` they have."""
+
+    path: str
+    file_format: str = "parquet"
 
 
 def table_names(spark: SparkSession, data_dir: str) -> list[str]:
     """The names of the tables in a data folder."""
-    return [name.removesuffix(_SUFFIX) for name in files.list_names(spark, data_dir) if name.endswith(_SUFFIX)]
+    entries = (entry.rpartition(".") for entry in files.list_names(spark, data_dir))
+    return sorted({name for name, _, suffix in entries if suffix in FORMATS})
 
 
-def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
+def _exported(spark: SparkSession, data_dir: str, name: str) -> Location:
+    for file_format in FORMATS:
+        if files.exists(spark, path := f"{data_dir}/{name}.{file_format}"):
+            return Location(path, file_format)
+    raise InvalidInput(f"{data_dir} has no table {name!r}")
+
+
+def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
     """Where the current rows of a table are."""
     maintained = TableFolder(spark, f"{data_dir}/{name}").locations(name)
     if len(maintained) > 1:
         raise InvalidInput(f"{data_dir}/{name} is written in parts and must be read as a TableFolder")
-    return maintained[0] if maintained else f"{data_dir}/{name}{_SUFFIX}"
+    return Location(*maintained) if maintained else _exported(spark, data_dir, name)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A workspace table, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_location(spark, data_dir, name))
+    """A workspace table, read with its declared schema. A malformed JSON record is an error, not a row of nulls."""
+    return spark.read.load(*table_location(spark, data_dir, name), schema=SCHEMAS[name], mode="FAILFAST")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -48,22 +64,29 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Any table, with the columns it really has. A dotted name is looked up in the catalog."""
+    """Any table, with the columns it really has. A dotted name is looked up in the catalog.
+
+    JSON carries no types, so a workspace table in JSON has its declared schema.
+    """
     try:
         if "." in name:
             return spark.table(quoted(*name.split(".")))
-        return spark.read.parquet(table_location(spark, data_dir, name))
+        location = table_location(spark, data_dir, name)
+        declared = SCHEMAS.get(name) if location.file_format == "json" else None
+        return spark.read.load(*location, schema=declared, mode="FAILFAST")
     except AnalysisException as error:
         raise InvalidInput(f"table {name!r} cannot be read: {error.getCondition()}") from error
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The files of a workspace table as a stream, read with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    file_format = _exported(spark, data_dir, name).file_format
+    # By default Spark would skip a file that is a week older than the newest it has seen.
+    reader = spark.readStream.schema(SCHEMAS[name]).options(mode="FAILFAST", maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a glob, the path may be a single file as well as a directory that files arrive in.
-    return reader.parquet(f"{data_dir}/{{{name}{_SUFFIX}}}")
+    return reader.load(f"{data_dir}/{{{name}.{file_format}}}", file_format)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

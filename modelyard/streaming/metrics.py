@@ -11,8 +11,8 @@ from modelyard.entry_points import entry_point
 from modelyard.errors import InvalidInput
 from modelyard.functions.numbers import finite, floor_to
 from modelyard.functions.times import HOUR_MILLIS, MINUTE_MILLIS, from_millis
-from modelyard.plans.tracking.metric_curves import with_experiment
 from modelyard.plans.tracking.metric_log import CURVE, latest_points, received_points, store_points
+from modelyard.plans.tracking.records import experiment_of_run
 from modelyard.sources.folders import MergedTable, Write, output_folder
 from modelyard.sources.tables import read_stream, read_table
 from modelyard.streaming.sinks import drain, keep_current, unseen
@@ -49,7 +49,7 @@ def hourly_parts(points: DataFrame, runs: DataFrame) -> DataFrame:
         value.isNotNull().cast("int").alias("finite_points"),
         *(value.alias(name) for name in ("min_value", "max_value", "value_sum")),
     )
-    return _add_up_hours(with_experiment(_add_up(single_points, *CURVE, "hour"), runs))
+    return _add_up_hours(_add_up(single_points, *CURVE, "hour").join(experiment_of_run(runs), "run_id"))
 
 
 def _span(periods: DataFrame, group: str) -> DataFrame:

@@ -31,7 +31,10 @@ STATUSES = ["FINISHED", "FINISHED", "FINISHED", "FAILED", "RUNNING", "RUNNING",
 NAMES = ["a", "b", "c", "d", "e", "A", " a", "é", "É", "😀", "ｚ", "o'brien", ""]
 SCHEMA_NAMES = ["north", "North", "south"]
 EXPERIMENT_NAMES = ["/Teams/basket/ranker", "/Teams/basket/Ranker", "/gone", "/idle", "/new", "/newer", ""]
-URL_PATHS = ["acme/shop", "acme/shop//", "acme/shop/tree/main", "acme/shop.git", "acme", "acme/", "/shop", "acme//x", ""]
+URL_STARTS = ["https://git.example.com/"] * 5 + ["https://GIT.example.com/"]
+URL_PATHS = [
+    "acme/shop", "acme/shop//", "acme/shop/tree/main", "acme/shop.git", "acme", "acme/", "/shop", "acme//x", ""
+]
 FILE_PATHS = ["notebooks/a", "notebooks/b", "notebooks/old/a", "notebooks/", "Notebooks/a", "src/a", None]
 LISTED_TABLES = [
     "spark_catalog.shop.customer_features",
@@ -81,7 +84,7 @@ class _Maker:
             "description": self.pick(["", 'says "hi"']),
             "catalog": "lake",
             "schema": self.pick(SCHEMA_NAMES),
-            "git_url": self.pick(["https://git.example.com/"] * 5 + ["https://GIT.example.com/"]) + self.pick(URL_PATHS),
+            "git_url": self.pick(URL_STARTS) + self.pick(URL_PATHS),
             "training_notebook": self.pick(["a", "B"]),
         }
 
@@ -132,7 +135,9 @@ class _Maker:
         return {"model_id": f"model{number}", "experiment_id": self.pick("000129"), "info": info}
 
     def job(self, number: int) -> dict:
-        tags = [(key, self.pick(["x", 'a"\\\n', "é😀", "", None])) for key in self.random.sample(NAMES, self.pick([0, 1, 4]))]
+        tags = [
+            (key, self.pick(["x", 'a"\\\n', "é😀", "", None])) for key in self.random.sample(NAMES, self.pick([0, 1, 4]))
+        ]
         settings = {
             "name": self.pick(["nightly", " ", "", None]),
             "run_as": self.maybe({"user_name": self.maybe("robot")}),
@@ -235,7 +240,7 @@ class _Maker:
             "experiment_runs": self.with_copies([self.run(number) for number in range(120)]),
             "metric_points": self.with_copies([self.point() for _ in range(600)]),
             "logged_models": [self.model(number) for number in range(80)],
-            "jobs": [self.job(number) for number in range(1, 25) if number != 13],
+            "jobs": [self.job(number) for number in range(1, 90) if number != 13],
             "job_runs": self.with_copies(polls),
             "customer_features": [self.customer(number) for number in range(1, 21)],
             "observations": self.with_copies([self.observation(number) for number in range(300)]),

@@ -9,11 +9,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from modelyard.entry_points import all_entry_points
 from modelyard.expected_sql import expected_sql
+from modelyard.plans.training.stored_lookups import stored_lookup_training_set
 from modelyard.plans.training.training_sets import multi_table_training_set
 from tests.support import assert_same_rows, physical_plan, run_duckdb
 
 JOBS = [job for job in all_entry_points().values() if expected_sql(job)]
-WORKSPACE_JOBS = [job for job in JOBS if job is not multi_table_training_set]
+
+# These two need the order tables and the stored lookup that only the sample workspace has.
+WORKSPACE_JOBS = [job for job in JOBS if job not in (multi_table_training_set, stored_lookup_training_set)]
 
 
 def check(spark, job, data_dir):

@@ -24,7 +24,8 @@ def test_every_job_explains_itself(capsys):
 
 def test_options_reach_the_job_with_their_types(spark, sample_dir, tmp_path):
     result = str(tmp_path / "best")
-    assert cli.main(["runs_top_k", sample_dir, "--by", "metrics.rmse", "--descending", "--count", "3", "--save-to", result]) == 0
+    options = ["--by", "metrics.rmse", "--descending", "--count", "3", "--save-to", result]
+    assert cli.main(["runs_top_k", sample_dir, *options]) == 0
     values = [row.rmse for row in spark.read.parquet(result).orderBy("place").collect()]
     assert len(values) == 3 and values == sorted(values, reverse=True)
 

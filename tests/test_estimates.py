@@ -7,8 +7,14 @@ from bisect import bisect_left, bisect_right
 import pytest
 from pyspark.sql import functions as F
 
+from modelyard.expected_sql import expected_sql
 from modelyard.plans.jobs.health import approx_job_duration_quantiles
-from modelyard.plans.tracking.metric_curves import active_runs, approx_active_runs, approx_metric_quantiles, metric_quantiles
+from modelyard.plans.tracking.metric_curves import (
+    active_runs,
+    approx_active_runs,
+    approx_metric_quantiles,
+    metric_quantiles,
+)
 from modelyard.plans.training.feature_tables import approx_feature_profile, hot_lookup_keys
 from tests.support import assert_same_rows, rows_of, run_duckdb
 
@@ -18,9 +24,13 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+def exact_rows(data_dir, job, statement):
+    return rows_of(run_duckdb(data_dir, expected_sql(job, statement)))
+
+
 def check_quantiles(estimates, exact, shares, error):
     """``estimates`` has keys, a count and a value per share; ``exact`` has the same keys and the sorted values."""
-    for estimate, (*keys, values) in zip(rows_of(estimates), rows_of(exact), strict=True):
+    for estimate, (*keys, values) in zip(rows_of(estimates), exact, strict=True):
         assert estimate[: -len(shares)] == (*keys, len(values))
         for share, value in zip(shares, estimate[-len(shares) :]):
             assert value in values
@@ -29,43 +39,24 @@ def check_quantiles(estimates, exact, shares, error):
 
 
 def test_metric_quantiles(spark, data_dir):
-    exact = """
-        SELECT experiment_id, key, list(value ORDER BY value)
-        FROM metric_points JOIN (SELECT DISTINCT run_id, experiment_id FROM experiment_runs) USING (run_id)
-        WHERE isfinite(value) GROUP BY ALL"""
-    check_quantiles(approx_metric_quantiles(spark, data_dir), run_duckdb(data_dir, exact), (0.05, 0.5, 0.95), 0.01)
+    exact = exact_rows(data_dir, approx_metric_quantiles, "sorted_metric_values")
+    check_quantiles(approx_metric_quantiles(spark, data_dir), exact, (0.05, 0.5, 0.95), 0.01)
 
 
 def test_job_duration_quantiles(spark, data_dir):
-    exact = """
-        SELECT job_id, list_sort(list((end_time - start_time) / 1000))
-        FROM (FROM job_runs QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY fetched_at DESC) = 1)
-        WHERE state.result_state = 'SUCCESS' AND start_time > 0 AND end_time >= start_time GROUP BY ALL"""
-    check_quantiles(approx_job_duration_quantiles(spark, data_dir), run_duckdb(data_dir, exact), (0.5, 0.9, 0.99), 0.002)
-
-
-def test_active_runs(spark, data_dir):
-    exact = """
-        SELECT grain, period, count(*), count(DISTINCT run_id)
-        FROM (SELECT run_id, strftime(epoch_ms("timestamp"), '%Y-%m-%d') AS date,
-                     unnest(['day', 'month', 'all']) AS grain, unnest([date, date[:7], 'all']) AS period
-              FROM metric_points WHERE "timestamp" IS NOT NULL)
-        GROUP BY ALL"""
-    for (*period, estimate), (*same_period, runs) in zip(
-        rows_of(approx_active_runs(spark, data_dir)), rows_of(run_duckdb(data_dir, exact)), strict=True
-    ):
-        assert period == same_period
-        assert abs(estimate - runs) <= max(2, 0.05 * runs)
-
-
-def test_feature_profile(spark, data_dir):
-    profile = approx_feature_profile(spark, data_dir).collect()
-    assert len(profile) == 6
-    for name, row_count, null_count, estimate in profile:
-        exact = f"SELECT count(*), count(*) - count({name}), count(DISTINCT {name}) FROM customer_features"
-        ((rows, nulls, distinct),) = rows_of(run_duckdb(data_dir, exact))
-        assert (row_count, null_count) == (rows, nulls)
-        assert abs(estimate - distinct) <= (max(1, 0.05 * distinct) if distinct else 0)
+    exact = exact_rows(data_dir, approx_job_duration_quantiles, "sorted_job_durations")
+    check_quantiles(approx_job_duration_quantiles(spark, data_dir), exact, (0.5, 0.9, 0.99), 0.002)
+
+
+@pytest.mark.parametrize(
+    "job, statement, slack",
+    [(approx_active_runs, "exact_active_runs", 2), (approx_feature_profile, "exact_feature_profile", 1)],
+)
+def test_distinct_counts(spark, data_dir, job, statement, slack):
+    estimates, exact = rows_of(job(spark, data_dir)), exact_rows(data_dir, job, statement)
+    assert [row[:-1] for row in estimates] == [row[:-1] for row in exact]
+    for (*_, estimate), (*_, distinct) in zip(estimates, exact):
+        assert abs(estimate - distinct) <= (max(slack, 0.05 * distinct) if distinct else 0)
 
 
 @pytest.fixture

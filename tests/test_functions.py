@@ -31,7 +31,11 @@ def test_millis_convert_both_ways_inside_a_daylight_saving_gap(check):
     check(times.from_millis, "BIGINT", [(1_741_487_400_123, gap), (0, datetime(1970, 1, 1)), (None, None)])
     check(times.from_known_millis, "BIGINT", [(1_741_487_400_123, gap), (0, None)])
     just_before_1970 = datetime(1969, 12, 31, 23, 59, 59, 999_999)
-    check(times.to_millis, "TIMESTAMP_NTZ", [(gap.replace(microsecond=123_999), 1_741_487_400_123), (just_before_1970, -1)])
+    check(
+        times.to_millis,
+        "TIMESTAMP_NTZ",
+        [(gap.replace(microsecond=123_999), 1_741_487_400_123), (just_before_1970, -1)],
+    )
 
 
 def test_display_time_cuts_fractions_off(check):
@@ -87,7 +91,11 @@ def test_table_lists_keep_order_and_repeats(check):
 def test_the_last_entry_of_a_key_wins_even_if_null(check):
     listed = [("b", 1), None, ("a", 2), (None, 3), ("b", None), ("A", 4), (None, 5), ("a", 0)]
     check(entries.last_entries, ENTRIES, [(listed, [("A", 4), ("a", 0), ("b", None)]), ([None], []), (None, [])])
-    check(lambda given: entries.last_value(given, "a"), ENTRIES, [(listed, 0), ([("b", 1)], None), ([], None), (None, None)])
+    check(
+        lambda given: entries.last_value(given, "a"),
+        ENTRIES,
+        [(listed, 0), ([("b", 1)], None), ([], None), (None, None)],
+    )
     check(lambda given: entries.last_value(given, "b"), ENTRIES, [(listed, None)])
 
 

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from modelyard.errors import InvalidInput
+from modelyard.expected_sql import expected_sql
 from modelyard.plans.learning.fares import FareModel, fare_prediction
 from modelyard.plans.learning.model_log import load_model
 from modelyard.plans.learning.purchases import NUMERIC_FEATURES, batch_scoring, regression_sweep, train_classifier
@@ -20,17 +21,10 @@ from modelyard.sources.folders import TableFolder
 from modelyard.sources.tables import literal_table, open_table, read_table
 from tests.support import assert_same_rows, run_duckdb
 
-EXAMPLES = """
-    SELECT DISTINCT o.*, observed_at < TIMESTAMP '2025-06-01' AS early,
-           if(f.customer_id IS NULL, 'bronze', membership_tier) AS membership_tier,
-           if(f.customer_id IS NULL, 18, age) AS age, page_views_count_30days
-    FROM observations o LEFT JOIN customer_features f ON f.customer_id = o.customer_id
-    WHERE observed_at IS NOT NULL AND {usable} ORDER BY observation_id"""
-
 
 def examples(data_dir, usable, with_categories):
     """The usable rows, which of them train, and their standardized features after a column of ones."""
-    rows = run_duckdb(data_dir, EXAMPLES.format(usable=usable)).to_pandas()
+    rows = run_duckdb(data_dir, expected_sql(batch_scoring, "dated_examples")).to_pandas().loc[usable]
     early = rows["early"].to_numpy(dtype=bool)
     numbers = rows[list(NUMERIC_FEATURES)].astype(float).replace([math.inf, -math.inf], math.nan)
     numbers = numbers.fillna(numbers[early].mean())
@@ -40,13 +34,17 @@ def examples(data_dir, usable, with_categories):
     return rows, early, np.hstack(parts).astype(float)
 
 
+def has_finite_spend(rows):
+    return np.isfinite(rows["next_spend"])
+
+
 def roc_auc(labels, scores):
     ranks, ones = pd.Series(scores).rank().to_numpy(), labels == 1
     return (ranks[ones].mean() - (ones.sum() + 1) / 2) / (~ones).sum()
 
 
 def test_the_classifier_matches_newtons_method_and_logs_its_metrics(spark, sample_dir, tmp_path):
-    rows, early, features = examples(sample_dir, "repurchased IN (0, 1)", with_categories=True)
+    rows, early, features = examples(sample_dir, lambda rows: rows["repurchased"].isin([0, 1]), with_categories=True)
     labels, weights, train = rows["repurchased"].to_numpy(), np.zeros(features.shape[1]), features[early]
     for _ in range(12):
         p = 1 / (1 + np.exp(-train @ weights))
@@ -59,7 +57,9 @@ def test_the_classifier_matches_newtons_method_and_logs_its_metrics(spark, sampl
     assert auc >= roc_auc(labels[~early], features[~early] @ weights) - 0.002 > 0.6
 
     record = TableFolder(spark, f"{tmp_path}/repurchase_classifier").read("logged_models")
-    logged = record.select(model_metric("eval", "roc_auc"), model_metric("eval", "accuracy"), model_metric("train", "log_loss"))
+    logged = record.select(
+        model_metric("eval", "roc_auc"), model_metric("eval", "accuracy"), model_metric("train", "log_loss")
+    )
     logged_auc, accuracy, training_loss = logged.first()
     assert logged_auc == pytest.approx(auc, abs=1e-3)
     assert accuracy == pytest.approx((result["predicted"] == result["repurchased"]).mean())
@@ -69,7 +69,7 @@ def test_the_classifier_matches_newtons_method_and_logs_its_metrics(spark, sampl
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
 def test_the_sweep_equals_ridge_regression_solved_directly(spark, request, tmp_path, folder):
     data_dir = request.getfixturevalue(folder)
-    rows, early, features = examples(data_dir, "isfinite(next_spend)", with_categories=False)
+    rows, early, features = examples(data_dir, has_finite_spend, with_categories=False)
     target, train, expected = rows["next_spend"].to_numpy(), features[early], []
     for alpha in ("0", "0.1", "0.5", "1"):
         penalty = float(alpha) * len(train) * np.diag([0, 1, 1, 1])
@@ -83,14 +83,16 @@ def test_the_sweep_equals_ridge_regression_solved_directly(spark, request, tmp_p
     saved = TableFolder(spark, f"{tmp_path}/spend_sweep")
     test_errors = [(alpha, rmse) for alpha, dataset, _, rmse, *_ in expected if dataset == "test"]
     assert_same_rows(saved.read("experiment_runs").select(param("alpha"), metric("test_rmse")), test_errors)
-    held_out = read_table(spark, data_dir, "observations").where(F.col("observation_id").isin(rows["observation_id"][~early].tolist()))
+    held_out = read_table(spark, data_dir, "observations").where(
+        F.col("observation_id").isin(rows["observation_id"][~early].tolist())
+    )
     scored = load_model(saved).score(held_out.distinct(), lambda name: open_table(spark, data_dir, name))
     rmse = scored.agg(F.sqrt(F.avg((F.col("prediction") - F.col("next_spend")) ** 2))).first()[0]
     assert rmse == pytest.approx(min(error for _, error in test_errors))
 
 
 def test_scores_match_least_squares(spark, sample_dir):
-    rows, early, features = examples(sample_dir, "isfinite(next_spend)", with_categories=True)
+    rows, early, features = examples(sample_dir, has_finite_spend, with_categories=True)
     expected = features @ np.linalg.lstsq(features[early], rows["next_spend"][early], rcond=1e-10)[0]
     scored = batch_scoring(spark, sample_dir).toPandas().set_index("observation_id")
     assert len(scored) == read_table(spark, sample_dir, "observations").distinct().count()
@@ -124,7 +126,9 @@ def test_later_rows_never_influence_the_model_and_a_saved_one_scores_them(spark,
 
 def test_one_class_or_no_training_rows_give_a_constant_model(spark, workspace):
     workspace.add("customer_features", [])
-    workspace.add("observations", [visit(n, 1, repurchased=1) for n in range(8)] + [visit(9, 6, repurchased=0, next_spend=1.0)])
+    workspace.add(
+        "observations", [visit(n, 1, repurchased=1) for n in range(8)] + [visit(9, 6, repurchased=0, next_spend=1.0)]
+    )
     assert_same_rows(train_classifier(spark, workspace.data), [(9, 0, 0.9, 1)])
     assert_same_rows(batch_scoring(spark, workspace.data).select("prediction").distinct(), [(0.0,)])
     assert regression_sweep(spark, workspace.data).isEmpty()
@@ -133,9 +137,13 @@ def test_one_class_or_no_training_rows_give_a_constant_model(spark, workspace):
 def test_a_sweep_without_varying_features_predicts_the_mean(spark, workspace):
     workspace.add("customer_features", [])
     spends = [(1, 1.0), (1, 3.0), (6, 5.0)]
-    workspace.add("observations", [visit(n, month, basket_value=0.1, next_spend=spend) for n, (month, spend) in enumerate(spends)])
+    workspace.add(
+        "observations", [visit(n, month, basket_value=0.1, next_spend=spend) for n, (month, spend) in enumerate(spends)]
+    )
     assert_same_rows(
-        regression_sweep(spark, workspace.data, alphas=["0"]), [("0", "train", 2, 1.0, 1.0, 0.0), ("0", "test", 1, 3.0, 3.0, None)]
+        regression_sweep(spark, workspace.data, alphas=["0"]), [
+            ("0", "train", 2, 1.0, 1.0, 0.0), ("0", "test", 1, 3.0, 3.0, None)
+        ]
     )
 
 
@@ -148,7 +156,9 @@ def test_fares_of_held_out_trips_follow_the_route(spark, workspace):
     pick = random.Random(2)
     routes = [(pick.randrange(6), pick.randrange(6)) for _ in range(4000)]
     trips = [(n, a, b, 3 + 2 * abs(a - b) + 10 * (a == 0) + pick.uniform(-0.5, 0.5)) for n, (a, b) in enumerate(routes)]
-    odd = [(-n, *route) for n, route in enumerate([(1, 1, None), (1, 1, math.nan), (1, 1, -1e6), (None, 1, 5.0)] * 5, 1)]
+    odd = [
+        (-n, *route) for n, route in enumerate([(1, 1, None), (1, 1, math.nan), (1, 1, -1e6), (None, 1, 5.0)] * 5, 1)
+    ]
     columns = ("trip_id", "pickup_zone", "dropoff_zone", "fare")
     schema = "trip_id INT, pickup_zone INT, dropoff_zone INT, fare DOUBLE"
     workspace.add("trips", [dict(zip(columns, trip)) for trip in trips + odd + trips[:50]], schema)

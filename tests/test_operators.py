@@ -20,7 +20,9 @@ from tests.support import assert_same_rows, physical_plan, session_settings
 def skewed(spark):
     """600 rows, of which a third share one key and a sixth have none."""
     pick = random.Random(5)
-    rows = [(number, pick.choice([7, 7, None, *pick.sample(range(40), 3)]), pick.randint(-9, 9)) for number in range(600)]
+    rows = [
+        (number, pick.choice([7, 7, None, *pick.sample(range(40), 3)]), pick.randint(-9, 9)) for number in range(600)
+    ]
     return literal_table(spark, rows, "id INT, key INT, amount INT")
 
 

@@ -13,7 +13,7 @@ from modelyard.plans.registry.projects import projects_list
 from modelyard.plans.registry.reports import definitions_and_lookups_list
 from modelyard.plans.tracking.experiments import experiment_summary
 from modelyard.plans.tracking.run_analysis import experiment_best_run, metrics_plot_data
-from modelyard.plans.tracking.run_search import runs_filter, runs_top_k
+from modelyard.plans.tracking.searches import runs_filter, runs_top_k
 from modelyard.plans.tracking.wide_models import model_comparison, models_refresh, models_top_k
 from modelyard.plans.training.stored_lookups import stored_lookup_training_set
 from modelyard.plans.training.training_sets import training_set
@@ -42,7 +42,12 @@ def test_lists_are_not_numbered_in_one_task(plan_of, job):
 
 @pytest.mark.parametrize(
     "job, unread",
-    [(experiment_summary, "metrics"), (job_stats, "tags"), (job_runtime_by_tag, "state"), (training_set, "account_note")],
+    [
+        (experiment_summary, "metrics"),
+        (job_stats, "tags"),
+        (job_runtime_by_tag, "state"),
+        (training_set, "account_note"),
+    ],
 )
 def test_unused_fields_are_not_read(plan_of, job, unread):
     schemas = re.findall(r"ReadSchema: (.*)", plan_of(job))

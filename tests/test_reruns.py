@@ -19,7 +19,15 @@ from modelyard.plans.tracking.metric_log import metric_log_append, run_metrics_u
 from modelyard.plans.tracking.run_changes import param_log_merge, run_changes_merge
 from modelyard.plans.workspace import workspace_refresh
 from modelyard.sources.folders import TableFolder
-from tests.support import assert_same_rows, project_fields, request, run_duckdb, run_record, stopping_at_commit
+from tests.support import (
+    Workspace,
+    assert_same_rows,
+    project_fields,
+    request,
+    run_duckdb,
+    run_record,
+    stopping_at_commit,
+)
 
 WRITING_JOBS = [
     project_changes_merge,
@@ -61,10 +69,14 @@ def test_ids_of_deleted_projects_are_never_given_again(spark, workspace):
 
 def test_renames_gather_rows_and_deletes_reach_only_those_there_by_then(spark, workspace):
     def save(request_id, old_name, name):
-        return request(request_id, "save_eol", project_id=1, old_name=old_name, name=name, sql_definition=f"q{request_id}")
+        return request(
+            request_id, "save_eol", project_id=1, old_name=old_name, name=name, sql_definition=f"q{request_id}"
+        )
 
     stored = [(1, 1, "a"), (2, 1, "b"), (3, 1, "c"), (4, 2, "a")]
-    workspace.add("eol_definitions", [dict(id=n, project_id=owner, name=name, sql_definition="q") for n, owner, name in stored])
+    workspace.add(
+        "eol_definitions", [dict(id=n, project_id=owner, name=name, sql_definition="q") for n, owner, name in stored]
+    )
     deletion = request(3, "delete_eol", project_id=1, name="c")
     requests = [save(1, "a", "b"), save(2, "b", "b"), deletion, save(4, "b", "c"), save(5, "", "b"), save(6, "a", "z")]
     workspace.add("write_requests", requests[::-1])
@@ -76,7 +88,10 @@ def test_renames_gather_rows_and_deletes_reach_only_those_there_by_then(spark, w
 
 def test_conflicts_add_up_over_batches(spark, workspace):
     workspace.add("experiment_runs", [run_record("r", params=[("stored", None)])])
-    batches = [[(1, "stored", None), (2, "stored", "x"), (3, "new", "1")], [(2, "stored", "x"), (4, "new", "2"), (5, "stored", "y")]]
+    batches = [
+        [(1, "stored", None), (2, "stored", "x"), (3, "new", "1")],
+        [(2, "stored", "x"), (4, "new", "2"), (5, "stored", "y")],
+    ]
     for batch in batches:
         logged = [request(n, "log_param", run_id="r", param_key=key, param_value=value) for n, key, value in batch]
         merged = param_log_merge(spark, workspace.add("write_requests", logged).data, output_dir=workspace.output)
@@ -85,7 +100,8 @@ def test_conflicts_add_up_over_batches(spark, workspace):
 
 def test_a_later_batch_with_an_earlier_point_replaces_nothing(spark, workspace, tmp_path):
     for step in (9, 3):
-        batch = type(workspace)(tmp_path / f"batch{step}").add("experiment_runs", [run_record("r", metrics=[("loss", 1.0)])])
+        batch = Workspace(tmp_path / f"batch{step}")
+        batch.add("experiment_runs", [run_record("r", metrics=[("loss", 1.0)])])
         batch.add("metric_points", [{"run_id": "r", "key": "loss", "value": step / 10, "step": step}])
         merged = run_metrics_upsert(spark, batch.data, output_dir=workspace.output)
         history = metric_log_append(spark, batch.data, output_dir=workspace.output)
@@ -97,14 +113,20 @@ def test_quarantined_rows_keep_their_content_and_reason(spark, workspace):
     points = [("r", "loss", 0.0), ("gone", "loss", 1.0), ("r", "", 2.0), ("r", "loss", None)]
     workspace.add("experiment_runs", [run_record("r")] * 2)
     workspace.add("metric_points", [dict(zip(("run_id", "key", "value"), point)) for point in points])
-    workspace.add("write_requests", [request(1, "delete_eol", project_id=1, name=""), request(2, "delete_project", project_id=4)])
+    workspace.add(
+        "write_requests", [request(1, "delete_eol", project_id=1, name=""), request(2, "delete_project", project_id=4)]
+    )
     metric_log_append(spark, workspace.data, output_dir=workspace.output)
     registry_request_validation(spark, workspace.data, output_dir=workspace.output)
 
-    metrics, requests = (TableFolder(spark, f"{workspace.output}/{name}") for name in ("metric_history", "checked_requests"))
+    metrics, requests = (
+        TableFolder(spark, f"{workspace.output}/{name}") for name in ("metric_history", "checked_requests")
+    )
     assert_same_rows(metrics.read("history").select("run_id", "key", "value"), points[:1])
     assert_same_rows(
-        metrics.read("quarantine").select("value", "reason"), [(1.0, "unknown_run"), (2.0, "empty_key"), (None, "null_value")]
+        metrics.read("quarantine").select("value", "reason"), [
+            (1.0, "unknown_run"), (2.0, "empty_key"), (None, "null_value")
+        ]
     )
     assert_same_rows(requests.read("accepted").select("request_id", "project_id"), [(2, 4)])
     assert_same_rows(requests.read("quarantine").select("request_id", "project_id", "lacking"), [(1, 1, "name")])
@@ -112,7 +134,8 @@ def test_quarantined_rows_keep_their_content_and_reason(spark, workspace):
 
 def test_a_failing_source_stops_no_other_refresh(spark, workspace):
     workspace.add("experiments", [{"experiment_id": "1", "name": "e", "lifecycle_stage": "active"}])
-    workspace.add("experiment_runs", [run_record("r"), run_record("r"), run_record("s", "2")]).add("jobs", [{"job_id": 1}])
+    workspace.add("experiment_runs", [run_record("r"), run_record("r"), run_record("s", "2")])
+    workspace.add("jobs", [{"job_id": 1}])
     assert_same_rows(
         workspace_refresh(spark, workspace.data), [("runs", 1, 1, 1), ("models", None, None, None), ("jobs", 1, 0, 0)]
     )
@@ -123,7 +146,9 @@ def test_a_failing_source_stops_no_other_refresh(spark, workspace):
 def registry_config(tmp_path):
     def write(catalog, schema):
         config = tmp_path / "registry.json"
-        config.write_text(json.dumps({"database": {"catalog": catalog, "schema": schema, "location": str(tmp_path / schema)}}))
+        config.write_text(
+            json.dumps({"database": {"catalog": catalog, "schema": schema, "location": str(tmp_path / schema)}})
+        )
         return str(config)
 
     return write

@@ -6,15 +6,19 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from modelyard.errors import ConcurrentWrite, InvalidInput
+from modelyard.plans.jobs.settings import jobs_refresh
+from modelyard.plans.tracking.run_analysis import metrics_plot_data
 from modelyard.sources import catalog, scratch
 from modelyard.sources.catalog import Namespace
 from modelyard.sources.config import read_section
 from modelyard.sources.folders import MergedTable, TableFolder, append, divide, replace
 from modelyard.sources.tables import open_table, read_table
+from modelyard.streaming.job_runs import stream_job_run_states
 from tests.support import assert_same_rows, session_settings
 
 
@@ -77,6 +81,21 @@ def test_a_maintained_table_takes_the_place_of_its_export(spark, workspace):
     assert ids(read_table(spark, workspace.data, "eol_definitions")) == [5, 6]
 
 
+@pytest.mark.parametrize(
+    "table, job", [("experiment_runs", metrics_plot_data), ("jobs", jobs_refresh), ("job_runs", stream_job_run_states)]
+)
+def test_json_exports_give_the_same_results_as_parquet(spark, odd_dir, tmp_path, table, job):
+    read_table(spark, odd_dir, table).write.json(str(tmp_path / f"{table}.json"))
+    assert_same_rows(job(spark, str(tmp_path)), job(spark, odd_dir))
+
+
+def test_a_malformed_json_record_is_an_error(spark, tmp_path):
+    # The broken record is made up for the test.
+    (tmp_path / "jobs.json").write_text('{"job_id": 1}\n{"job_id": "on\n')
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+        read_table(spark, str(tmp_path), "jobs").collect()
+
+
 @pytest.mark.parametrize("name", ["absent", "spark_catalog.default.absent"])
 def test_a_missing_table_is_reported_by_name(spark, workspace, name):
     with pytest.raises(InvalidInput, match="absent"):

@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from modelyard.expected_sql import expected_sql
 from modelyard.plans.registry.views import eol_view_publish
 from modelyard.plans.training.datasets import DATASETS, dataset_materialize
 from modelyard.plans.training.stored_lookups import stored_lookup_training_set
@@ -16,14 +17,6 @@ SPINE = "SELECT observation_id, customer_id, repurchased AS label FROM observati
 VISITS = "SELECT customer_id, count(*) AS visits FROM observations GROUP BY customer_id"
 FEATURES = "spark_catalog.shop.customer_features"
 
-REPEAT_PURCHASE_INPUTS = """
-    SELECT s.*, f.* EXCLUDE (customer_id), visit_count, largest_basket
-    FROM (SELECT DISTINCT observation_id, customer_id, observed_at, repurchased AS label
-          FROM observations WHERE repurchased IS NOT NULL) s
-    LEFT JOIN customer_features f USING (customer_id)
-    LEFT JOIN (SELECT customer_id, count(DISTINCT observation_id) AS visit_count, max(basket_value) AS largest_basket
-               FROM observations GROUP BY ALL) USING (customer_id)"""
-
 
 @pytest.fixture
 def registry(spark, workspace):
@@ -33,7 +26,10 @@ def registry(spark, workspace):
         workspace.add("projects", [{"id": 1, **project_fields("p", schema)}, {"id": 2, **project_fields("p", "twin")}])
         workspace.add(
             "eol_definitions",
-            ({"id": n, "project_id": 1, "name": name, "sql_definition": sql} for n, (name, sql) in enumerate(definitions, 1)),
+            (
+                {"id": n, "project_id": 1, "name": name, "sql_definition": sql}
+                for n, (name, sql) in enumerate(definitions, 1)
+            ),
         )
         workspace.add(
             "feature_lookups",
@@ -102,8 +98,9 @@ def test_published_views_of_the_sample_project_have_the_rows_of_their_sql(spark,
         assert_same_rows(spark.table(view.view_name), expected)
 
 
-def test_the_sample_lookup_equals_its_joins_written_out(spark, sample_dir, either_size):
-    assert_same_rows(stored_lookup_training_set(spark, sample_dir), run_duckdb(sample_dir, REPEAT_PURCHASE_INPUTS))
+def test_the_sample_lookup_with_the_plan_of_large_tables(spark, sample_dir, as_if_large):
+    expected = run_duckdb(sample_dir, expected_sql(stored_lookup_training_set))
+    assert_same_rows(stored_lookup_training_set(spark, sample_dir), expected)
 
 
 def test_a_listed_view_is_its_newest_definition(spark, registry):
@@ -111,7 +108,9 @@ def test_a_listed_view_is_its_newest_definition(spark, registry):
     workspace = registry("newest", definitions, [(1, [" spark_catalog.newest.VISITS", FEATURES])])
     built = stored_lookup_training_set(spark, workspace.data, project="p", lookup="lookup 1")
     assert_same_rows(
-        built.groupBy("customer_id", "visits", "age").count(), [(1, 20, 30, 20), (2, 20, None, 20), (None, None, None, 20)]
+        built.groupBy("customer_id", "visits", "age").count(), [
+            (1, 20, 30, 20), (2, 20, None, 20), (None, None, None, 20)
+        ]
     )
 
 
@@ -139,7 +138,7 @@ def test_unusable_datasets_stay_open_and_stop_no_other(spark, registry):
 def test_the_two_tables_of_a_dataset_hold_its_rows_and_share_no_observation(spark, sample_dir):
     dataset = dataset_materialize(spark, sample_dir).where("name = 'repeat purchase inputs'").first()
     training, evaluation = spark.table(dataset.training_table_name), spark.table(dataset.eval_table_name)
-    expected = run_duckdb(sample_dir, REPEAT_PURCHASE_INPUTS)
+    expected = run_duckdb(sample_dir, expected_sql(stored_lookup_training_set))
     assert_same_rows(training.unionByName(evaluation), expected)
     assert training.join(evaluation, "observation_id").isEmpty()
     assert (dataset.column_names, dataset.total_rows) == (expected.column_names, expected.num_rows)
@@ -152,7 +151,9 @@ def test_after_a_stop_only_open_datasets_are_written(spark, registry):
     with stopping_at_commit(folder="lookup_2"):
         dataset_materialize(spark, workspace.data, project="p", percentage=50, output_dir=workspace.output)
     entries = DATASETS.read(TableFolder(spark, f"{workspace.output}/datasets"))
-    assert_same_rows(entries.select("materialized", "target", "percentage"), [(True, "label", 50.0), (False, "label", 50.0)])
+    assert_same_rows(
+        entries.select("materialized", "target", "percentage"), [(True, "label", 50.0), (False, "label", 50.0)]
+    )
 
     report = dataset_materialize(spark, workspace.data, project="p", percentage=50, output_dir=workspace.output)
     assert_same_rows(report.select("lookup_id", "materialized", "total_rows"), [(1, True, 60), (2, True, 60)])

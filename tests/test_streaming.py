@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 from datetime import datetime
 from pathlib import Path
@@ -50,10 +51,21 @@ def test_a_late_point_unites_two_sessions(spark, workspace):
 
     start, hour = datetime(1970, 1, 1), datetime(1970, 1, 1, 1)
     after_pause = datetime(1970, 1, 1, 1, 30, 0, 1000)
-    assert_same_rows(sessions_after(0, 60 * MINUTE_MILLIS, 90 * MINUTE_MILLIS + 1), [(start, 1), (hour, 1), (after_pause, 1)])
+    assert_same_rows(
+        sessions_after(0, 60 * MINUTE_MILLIS, 90 * MINUTE_MILLIS + 1), [(start, 1), (hour, 1), (after_pause, 1)]
+    )
     assert_same_rows(sessions_after(30 * MINUTE_MILLIS), [(start, 3), (after_pause, 1)])
 
 
+def test_a_file_with_an_old_date_is_still_read(spark, workspace):
+    for key in ("new", "backfilled"):
+        workspace.add("metric_points", [{"run_id": "r", "key": key, "value": 1.0}])
+        if key == "backfilled":
+            os.utime(max(Path(workspace.data, "metric_points.parquet").iterdir()), (1e9, 1e9))
+        latest = stream_latest_metrics(spark, workspace.data, output_dir=workspace.output)
+    assert_same_rows(latest.select("key"), [("new",), ("backfilled",)])
+
+
 def test_project_ids_never_change_and_deleted_projects_stay_deleted(spark, workspace):
     def projects_after(*requests):
         workspace.add("write_requests", requests)
@@ -70,7 +82,9 @@ def test_project_ids_never_change_and_deleted_projects_stay_deleted(spark, works
     )
     late_creation = request(10, "create_project", **project_fields("second"))
     assert_same_rows(
-        projects_after(creation, late_creation, update(20, 1, "stale"), update(60, 2, "revived"), update(70, 3, "guessed")),
+        projects_after(
+            creation, late_creation, update(20, 1, "stale"), update(60, 2, "revived"), update(70, 3, "guessed")
+        ),
         [(1, "newest"), (3, "first"), (4, "second")],
     )
 

@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from modelyard.errors import InvalidInput
+from modelyard.expected_sql import expected_sql
 from modelyard.functions.model_columns import STANDARD_COLUMNS
 from modelyard.operators.wide import case_sensitive, columns_with_prefix, lengthen
-from modelyard.plans.jobs.settings import job_details
+from modelyard.plans.jobs.settings import job_details, jobs_filter
 from modelyard.plans.registry.repositories import project_notebooks
 from modelyard.plans.tracking.flat_tables import models_flatten, runs_flatten
 from modelyard.plans.tracking.run_analysis import metrics_plot_data
-from modelyard.plans.tracking.run_search import runs_filter, runs_top_k
+from modelyard.plans.tracking.searches import models_filter, runs_filter, runs_top_k
 from modelyard.plans.tracking.wide_models import models_refresh
 from modelyard.plans.tracking.wide_runs import RUN_COLUMNS, plot_rows_of_wide_table, runs_refresh, runs_wide
 from modelyard.sources.folders import TableFolder
@@ -35,7 +36,9 @@ def test_the_written_wide_run_table_holds_exactly_the_returned_cells(spark, odd_
             cells.select("run_id", "column_name", f"{kind}_value").where(f"{kind}_value IS NOT NULL"),
         )
     from_wide = plot_rows_of_wide_table(wide)
-    assert_same_rows(from_wide, metrics_plot_data(spark, odd_dir).where("experiment_id = '0'").select(*from_wide.columns))
+    assert_same_rows(
+        from_wide, metrics_plot_data(spark, odd_dir).where("experiment_id = '0'").select(*from_wide.columns)
+    )
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
 
 
@@ -47,7 +50,9 @@ def test_a_deleted_or_unknown_experiment_has_empty_wide_tables(spark, odd_dir, t
 
 
 def test_model_columns_are_ordered_and_clashes_reported(spark, workspace):
-    pairs = [(None, "train_rmse"), ("train", "rmse"), ("", "description"), (None, "param_depth"), ("", "auc"), ("Val", "x")]
+    pairs = [
+        (None, "train_rmse"), ("train", "rmse"), ("", "description"), (None, "param_depth"), ("", "auc"), ("Val", "x")
+    ]
     metrics = [{"dataset_name": dataset, "key": key, "value": float(n)} for n, (dataset, key) in enumerate(pairs)]
     info = {"description": "text", "metrics": metrics, "parameters": [("depth", "3")]}
     workspace.add("logged_models", [{"model_id": "m", "experiment_id": "1", "info": info}])
@@ -64,7 +69,12 @@ def test_model_columns_are_ordered_and_clashes_reported(spark, workspace):
 @pytest.mark.parametrize(
     "job, folder, source, lists",
     [
-        (runs_flatten, "run_tables", "experiment_runs", {name: f"data.{name}" for name in ("metrics", "params", "tags")}),
+        (
+            runs_flatten,
+            "run_tables",
+            "experiment_runs",
+            {name: f"data.{name}" for name in ("metrics", "params", "tags")},
+        ),
         (models_flatten, "model_tables", "logged_models", {"metrics": "info.metrics", "params": "info.parameters"}),
     ],
 )
@@ -106,7 +116,7 @@ def test_run_filters(spark, four_runs, filters, run_ids):
     assert_same_rows(runs_filter(spark, four_runs, filters=filters).select("run_id"), zip(run_ids))
 
 
-@pytest.mark.parametrize("unsound", [("colour", "=", 1), ("status", "like", "F%")])
+@pytest.mark.parametrize("unsound", [("colour", "=", 1), ("status", "like", "F%"), ("status", "=")])
 def test_unknown_attributes_and_comparisons_are_refused(spark, four_runs, unsound):
     with pytest.raises(InvalidInput):
         runs_filter(spark, four_runs, filters=[unsound])
@@ -119,6 +129,21 @@ def test_runs_sort_by_any_attribute_in_either_direction(spark, four_runs):
     assert runs_top_k(spark, four_runs, by="run_id", descending=True, count=1).select("run_id").first().run_id == "d"
 
 
+def test_models_and_jobs_are_filtered_before_they_are_ranked(spark, workspace):
+    scores = {"a": (0.2, "1"), "b": (0.9, "2"), "c": (0.5, "1"), "d": (math.nan, "1")}
+    models = [
+        {"model_id": name, "info": {"metrics": [("auc", auc, "test")], "parameters": [("alpha", alpha)]}}
+        for name, (auc, alpha) in scores.items()
+    ]
+    jobs = [{"job_id": n, "settings": {"timeout_seconds": -n, "tags": [("env", env)]}} for n, env in enumerate("ppd")]
+    data = workspace.add("logged_models", models).add("jobs", jobs).data
+
+    best = models_filter(spark, data, filters=[("params.alpha", "=", "1")], by="metrics.test_auc", descending=True)
+    assert_same_rows(best.select("place", "model_id", "test_auc"), [(1, "c", 0.5), (2, "a", 0.2)])
+    shortest = jobs_filter(spark, data, filters=[("tags.env", "=", "p")], by="timeout_seconds", count=1)
+    assert_same_rows(shortest.select("job_id", "env"), [(1, "p")])
+
+
 def test_chosen_keys_may_hold_dots_and_differ_only_in_case(spark, four_runs):
     compared = runs_wide(spark, four_runs, metrics=["top.1", "TOP.1"], params=[])
     assert compared.columns[3:] == ["metric_top.1", "metric_TOP.1"]
@@ -129,7 +154,9 @@ def test_chosen_keys_may_hold_dots_and_differ_only_in_case(spark, four_runs):
 def test_notebooks_come_from_the_given_host_and_folder(spark, workspace, folder, files):
     paths = ["notebooks/a.py", "src/jobs/b.py"]
     workspace.add("projects", [{"id": 1, **project_fields("p"), "git_url": "https://code.example.org/o/r/"}])
-    workspace.add("experiment_runs", [run_record(path, tags=[("repository", "o/r"), ("source_path", path)]) for path in paths])
+    workspace.add(
+        "experiment_runs", [run_record(path, tags=[("repository", "o/r"), ("source_path", path)]) for path in paths]
+    )
     found = project_notebooks(spark, workspace.data, host="code.example.org", folder=folder)
     assert_same_rows(found.select("file_name"), zip(files))
 
@@ -141,18 +168,15 @@ def test_job_settings_survive_the_trip_through_json(spark, odd_dir):
         return value
 
     def comparable(table):
-        parsed = [{**row, "settings": without_nulls(json.loads(row["settings"] or "null"))} for row in table.to_pylist()]
+        parsed = [
+            {**row, "settings": without_nulls(json.loads(row["settings"] or "null"))} for row in table.to_pylist()
+        ]
         return sorted(parsed, key=lambda row: row["job_id"])
 
-    expected = run_duckdb(
-        odd_dir,
-        """SELECT job_id, settings.name AS job_name, epoch_ms(nullif(created_time, 0)) AS created_time,
-                  creator_user_name, to_json(settings) AS settings
-           FROM jobs WHERE job_id IN (SELECT job_id FROM job_runs WHERE state.result_state = 'FAILED')""",
-    )
+    expected = run_duckdb(odd_dir, expected_sql(job_details, "settings_of_failed_jobs"))
     assert comparable(job_details(spark, odd_dir).toArrow()) == comparable(expected) != []
 
 
 def test_too_many_keys_for_a_wide_table_are_refused(spark, odd_dir):
-    with session_settings(spark, {"spark.sql.pivotMaxValues": "3"}), pytest.raises(InvalidInput, match="pivotMaxValues"):
+    with session_settings(spark, {"spark.sql.pivotMaxValues": "3"}), pytest.raises(InvalidInput, match="more than 3"):
         runs_refresh(spark, odd_dir)

@@ -70,9 +70,12 @@ def test_unsound_lookups_are_refused(spine, tables, lookups, complaint):
 
 
 def test_lookups_come_back_from_a_configuration_file(spark, workspace, tmp_path):
-    workspace.add("visits", [{"shop": 1}, {"shop": 2}], "shop INT").add("shops", [{"id": 1, "size": 9}], "id INT, size INT")
+    workspace.add("visits", [{"shop": 1}, {"shop": 2}], "shop INT")
+    workspace.add("shops", [{"id": 1, "size": 9}], "id INT, size INT")
     config = tmp_path / "lookups.json"
-    config.write_text(json.dumps({"feature_lookups": [FeatureLookup("shops", "shop", None, {"size": 0}, "id").to_dict()]}))
+    config.write_text(
+        json.dumps({"feature_lookups": [FeatureLookup("shops", "shop", None, {"size": 0}, "id").to_dict()]})
+    )
     built = training_set(spark, workspace.data, spine_table="visits", spine_columns=["shop"], config_file=str(config))
     assert_same_rows(built, [(1, 9), (2, 0)])
 
@@ -108,7 +111,9 @@ def test_sql_parameters_are_data(spark, workspace):
     hostile = "web' OR '1'='1 \\ ${env:HOME}"
     moment = datetime(2025, 3, 9, 2, 30)
     channels = enumerate([hostile, "web"])
-    workspace.add("observations", [{"observation_id": n, "channel": channel, "observed_at": moment} for n, channel in channels])
+    workspace.add(
+        "observations", [{"observation_id": n, "channel": channel, "observed_at": moment} for n, channel in channels]
+    )
     text = "SELECT observation_id FROM Observations WHERE channel = :channel AND observed_at = :at"
     assert_same_rows(sql_query(spark, workspace.data, text=text, parameters={"channel": hostile, "at": moment}), [(0,)])
     assert not spark.catalog.tableExists("observations")
