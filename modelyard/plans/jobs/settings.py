@@ -16,7 +16,7 @@ UNWATCHED_JOBS = (("schedule", "!=", ""), ("email_notifications", "=", False), (
 
 
 def flat_jobs(jobs: DataFrame, *more: Column) -> DataFrame:
-    """One flat row per job. A notification flag means that the setting is present, whatever it holds."""
+    """One flat row per job, then any ``more`` columns. A notification flag only means that the setting is present."""
     return jobs.select(
         "job_id",
         filled_or(F.col("settings.name"), "Unnamed Job").alias("job_name"),

@@ -10,12 +10,13 @@ from modelyard.functions.entries import last_entries
 from modelyard.functions.times import from_millis
 from modelyard.operators.joins import join_many_to_one
 from modelyard.plans.tracking.records import once_per_run, run_ids
-from modelyard.sources import files
-from modelyard.sources.folders import TableFolder, Write, divide, output_folder, replace
-from modelyard.sources.tables import read_tables, table_location
+from modelyard.sources.folders import TableFolder, Write, append, divide, output_folder, replace
+from modelyard.sources.tables import read_files, read_table, read_tables, table_files
 
 CURVE = ("run_id", "key")
 
+_APPENDED_FILES = "appended_files"
+
 
 def point_order() -> Column:
     """What orders the points of a curve: step, then time, then value. Null is lowest, NaN the highest value."""
@@ -45,11 +46,19 @@ def received_points(folder: TableFolder) -> DataFrame:
     return folder.read("history").unionByName(folder.read("quarantine"))
 
 
-def append_batch(folder: TableFolder, batch: str, points: DataFrame, runs: DataFrame) -> None:
-    """Store a named batch of points, repeats included, unless a batch of that name is stored already."""
-    stored_batches = folder.notes.get("batches", [])
-    if batch not in stored_batches:
-        folder.commit(store_points(points, runs), batches=[*stored_batches, batch])
+def append_new_files(folder: TableFolder, data_dir: str, runs: DataFrame) -> None:
+    """Store the points, repeats included, of the input files that the folder doesn't have yet.
+
+    The files are noted in the same commit as their points, by path, size and time.
+    """
+    spark = folder.spark
+    listing = table_files(spark, data_dir, "metric_points")
+    if folder.has(_APPENDED_FILES):
+        listing = listing.exceptAll(folder.read(_APPENDED_FILES))
+    new_files = listing.toArrow()
+    if new_files.num_rows or not folder.version:
+        points = read_files(spark, data_dir, "metric_points", new_files["path"].to_pylist())
+        folder.commit(store_points(points, runs), append(_APPENDED_FILES, spark.createDataFrame(new_files)))
 
 
 def stored_metrics(runs: DataFrame) -> DataFrame:
@@ -82,16 +91,10 @@ def upsert_metrics(current: DataFrame, points: DataFrame, runs: DataFrame) -> Da
 
 
 @entry_point
-def metric_log_append(
-    spark: SparkSession, data_dir: str, *, batch: str | None = None, output_dir: str | None = None
-) -> DataFrame:
-    """Append the logged points to the metric history as one batch, and report per run and metric.
-
-    A rerun recognizes the batch by its name, which by default follows from the input's path, size and age.
-    """
+def metric_log_append(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Append the logged points to the metric history, each file once, and report per run and metric."""
     folder = output_folder(spark, output_dir, "metric_history")
-    batch = batch or files.fingerprint(spark, table_location(spark, data_dir, "metric_points").path)
-    append_batch(folder, batch, *read_tables(spark, data_dir, "metric_points", "experiment_runs"))
+    append_new_files(folder, data_dir, read_table(spark, data_dir, "experiment_runs"))
     stored = F.isnull("reason")
     return (
         received_points(folder)

@@ -35,7 +35,8 @@ def run_search(runs: DataFrame) -> Search:
     """Nested runs, searchable by their fields and by ``metrics.<key>``, ``params.<key>`` and ``tags.<key>``."""
     records = runs.select("run_id", "experiment_id", "info.run_name", "info.status", start_time(), end_time(), "data")
     lists = {"metrics": lambda key: _without_nan(metric(key)), "params": param, "tags": tag}
-    return Search(records, records.drop("data").columns, lists, ["run_id", "experiment_id", "run_name"], True)
+    shown = ["run_id", "experiment_id", "run_name"]
+    return Search(records, records.drop("data").columns, lists, shown, has_copies=True)
 
 
 def model_search(models: DataFrame) -> Search:

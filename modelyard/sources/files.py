@@ -41,14 +41,6 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """Text that changes when the file or folder is replaced by another."""
-    file_system, location = _locate(spark, path)
-    status = file_system.getFileStatus(location)
-    size = file_system.getContentSummary(location).getLength()
-    return f"{status.getPath().toString()}:{size}:{status.getModificationTime()}"
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

@@ -13,6 +13,7 @@ from typing import Any, NamedTuple
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -78,6 +79,17 @@ def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         raise InvalidInput(f"table {name!r} cannot be read: {error.getCondition()}") from error
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modified`` time of each of a table's files. Their content is not read."""
+    listing = spark.read.load(_exported(spark, data_dir, name).path, "binaryFile")
+    return listing.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
+
+
+def read_files(spark: SparkSession, data_dir: str, name: str, paths: Sequence[str]) -> DataFrame:
+    """Some of the files of a workspace table, read with its declared schema."""
+    return spark.read.load(list(paths), _exported(spark, data_dir, name).file_format, SCHEMAS[name], mode="FAILFAST")
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The files of a workspace table as a stream, read with its declared schema."""
     file_format = _exported(spark, data_dir, name).file_format

@@ -71,7 +71,10 @@ def _record_batch(folder: TableFolder, updates: DataFrame) -> list[Write]:
 def stream_experiment_summary(
     spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each live experiment's run counts by status current as updates of its stored runs arrive."""
+    """Keep each live experiment's run counts by status current as updates of its runs arrive.
+
+    The runs are those that were stored when the stream first started.
+    """
     folder = output_folder(spark, output_dir, "experiment_counts")
     runs, experiments = read_tables(spark, data_dir, "experiment_runs", "experiments")
     if not folder.version:

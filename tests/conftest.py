@@ -7,18 +7,10 @@ from pathlib import Path
 
 import pytest
 
-from modelyard.operators.joins import ROWS_PER_SLICE_SETTING
 from modelyard.session import build_session
 from modelyard.sources.schemas import SCHEMAS
 from tests.odd_workspace import fill_with_odd_rows
-from tests.support import Workspace, session_settings
-
-# Makes small tables take the paths of large ones: no broadcasts, many slices, and hot keys everywhere.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    ROWS_PER_SLICE_SETTING: "3",
-}
+from tests.support import AS_IF_LARGE, Workspace, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -29,8 +21,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
-        # Test queries are over before the optimizing compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

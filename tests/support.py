@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import io
 import itertools
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from typing import Any
@@ -21,9 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from modelyard.operators.joins import ROWS_PER_SLICE_SETTING
 from modelyard.sources import files
 from modelyard.sources.schemas import SCHEMAS
 
+# Makes small tables take the paths of large ones: no broadcasts, many slices, and hot keys everywhere.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    ROWS_PER_SLICE_SETTING: "3",
+}
+
 
 class Workspace:
     """A data folder whose tables are directories of files, and an output folder beside it."""
@@ -111,9 +118,7 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | pa.Tabl
 
 def physical_plan(rows: DataFrame) -> str:
     """The plan that Spark would start executing, as text."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 class Stopped(Exception):

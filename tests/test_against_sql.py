@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -11,7 +12,8 @@ from modelyard.entry_points import all_entry_points
 from modelyard.expected_sql import expected_sql
 from modelyard.plans.training.stored_lookups import stored_lookup_training_set
 from modelyard.plans.training.training_sets import multi_table_training_set
-from tests.support import assert_same_rows, physical_plan, run_duckdb
+from modelyard.session import sibling_session
+from tests.support import AS_IF_LARGE, assert_same_rows, physical_plan, run_duckdb
 
 JOBS = [job for job in all_entry_points().values() if expected_sql(job)]
 
@@ -27,16 +29,38 @@ def check(spark, job, data_dir):
     return expected.num_rows
 
 
+@pytest.fixture(scope="module")
+def started():
+    """A pool of threads, and the checks started on it by test name."""
+    pool = ThreadPoolExecutor(4)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def checked_rows(request, started):
+    """Checks this test's job. Small queries mostly wait, so the test's other selected jobs are started with it."""
+    pool, checks = started
+
+    def outcome(session, data_dir):
+        for case in request.session.items:
+            if case.function is request.function and case.name not in checks:
+                checks[case.name] = pool.submit(check, session, case.callspec.params["job"], data_dir)
+        return checks[request.node.name].result()
+
+    return outcome
+
+
 @pytest.mark.parametrize("job", JOBS)
-def test_on_the_sample_workspace(spark, sample_dir, job):
-    assert check(spark, job, sample_dir) > 0
+def test_on_the_sample_workspace(spark, sample_dir, checked_rows, job):
+    assert checked_rows(spark, sample_dir) > 0
 
 
 @pytest.mark.parametrize("job", WORKSPACE_JOBS)
-def test_on_odd_rows_with_the_plans_of_large_tables(spark, odd_dir, as_if_large, job):
-    assert check(spark, job, odd_dir) > 0
+def test_on_odd_rows_with_the_plans_of_large_tables(spark, odd_dir, checked_rows, job):
+    assert checked_rows(sibling_session(spark, AS_IF_LARGE), odd_dir) > 0
 
 
 @pytest.mark.parametrize("job", WORKSPACE_JOBS)
-def test_on_empty_tables(spark, empty_dir, job):
-    check(spark, job, empty_dir)
+def test_on_empty_tables(spark, empty_dir, checked_rows, job):
+    checked_rows(spark, empty_dir)

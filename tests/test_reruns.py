@@ -109,6 +109,13 @@ def test_a_later_batch_with_an_earlier_point_replaces_nothing(spark, workspace,
     assert_same_rows(history.select("stored", "first_step", "last_step"), [(2, 3, 9)])
 
 
+def test_only_new_files_are_appended_to_the_history(spark, workspace):
+    workspace.add("experiment_runs", [run_record("r")])
+    for files in (1, 2):
+        workspace.add("metric_points", [{"run_id": "r", "key": "loss", "value": 1.0}])
+        assert metric_log_append(spark, workspace.data, output_dir=workspace.output).first().stored == files
+
+
 def test_quarantined_rows_keep_their_content_and_reason(spark, workspace):
     points = [("r", "loss", 0.0), ("gone", "loss", 1.0), ("r", "", 2.0), ("r", "loss", None)]
     workspace.add("experiment_runs", [run_record("r")] * 2)
