@@ -10,39 +10,46 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.sources.scratch import materialize
 
+# A key with no more rows than this is never divided.
 ROWS_PER_SLICE_SETTING = "spark.modelyard.rowsPerSlice"
-DEFAULT_ROWS_PER_SLICE = 20_000
+DEFAULT_ROWS_PER_SLICE = 5_000
 
-# Bounds the list of hot keys. A key beyond it holds less than 1/10,000 of the rows and joins unsliced.
+# Bounds the list of hot keys. A key beyond it holds less than 1/10,000 of the rows and joins undivided.
 MAX_HOT_KEYS = 10_000
 
+# Bounds the repeated partners. Slices are hashed to partitions, so a few for each even out the load.
+SLICES_PER_PARTITION = 8
+
 _SLICES = "_slices"
 
 
+def _sql_settings(rows: DataFrame) -> JavaObject:
+    return rows.sparkSession._jsparkSession.sessionState().conf()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    threshold = _sql_settings(rows).autoBroadcastJoinThreshold()
     return threshold >= 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def _hot_keys(key_counts: DataFrame, on: Sequence[str]) -> DataFrame | None:
-    """The keys with too many rows for one slice, and how many slices each needs; None if there are none."""
+def _hot_keys(key_counts: DataFrame) -> DataFrame | None:
+    """The keys with too many rows for one slice, and how many slices each gets; None if there are none."""
     spark = key_counts.sparkSession
-    rows_per_slice = int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+    fewest_rows = int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+    hottest = key_counts.where(F.col("count") > fewest_rows).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).toArrow()
+    if not hottest.num_rows:
+        return None
+    useful_slices = SLICES_PER_PARTITION * _sql_settings(key_counts).numShufflePartitions()
+    rows_per_slice = max(fewest_rows, sum(hottest["count"].to_pylist()) / useful_slices)
     slices = F.ceil(F.col("count") / rows_per_slice).cast("int")
-    hottest = (
-        key_counts.where(F.col("count") > rows_per_slice)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-        .select(*on, slices.alias(_SLICES))
-    )
-    found = hottest.toArrow()
-    return spark.createDataFrame(found, hottest.schema) if found.num_rows else None
+    return spark.createDataFrame(hottest, key_counts.schema).withColumn(_SLICES, slices).drop("count")
 
 
 def _slice_rows(rows: DataFrame, hot: DataFrame, on: Sequence[str], salt: str) -> DataFrame:
@@ -75,7 +82,7 @@ def join_many_to_one(
         raise ValueError(f"a {how} join would return the repeated partners of hot keys")
     if fits_broadcast(other) or fits_broadcast(rows):
         return rows.join(other, list(on), how)
-    hot = _hot_keys(rows.groupBy(*on).count() if key_counts is None else key_counts, on)
+    hot = _hot_keys(rows.groupBy(*on).count() if key_counts is None else key_counts)
     if hot is None:
         return rows.join(other, list(on), how)
     sliced, repeated = _slice_rows(rows, hot, on, "_salt"), _repeat_per_slice(other, hot, on, "_salt")
@@ -86,7 +93,7 @@ def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> D
     """An inner join where either side may be skewed: every slice of one meets every slice of the other."""
     if fits_broadcast(right) or fits_broadcast(left):
         return left.join(right, list(on))
-    hot_left, hot_right = (_hot_keys(side.groupBy(*on).count(), on) for side in (left, right))
+    hot_left, hot_right = (_hot_keys(side.groupBy(*on).count()) for side in (left, right))
     salts = []
     if hot_left is not None:
         salts.append("_left_salt")

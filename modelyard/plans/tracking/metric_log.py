@@ -11,6 +11,7 @@ from modelyard.functions.times import from_millis
 from modelyard.operators.joins import join_many_to_one
 from modelyard.plans.tracking.records import once_per_run, run_ids
 from modelyard.sources.folders import TableFolder, Write, append, divide, output_folder, replace
+from modelyard.sources.scratch import materialize
 from modelyard.sources.tables import read_files, read_table, read_tables, table_files
 
 CURVE = ("run_id", "key")
@@ -29,15 +30,24 @@ def latest_points(points: DataFrame) -> DataFrame:
     return usable.groupBy(*CURVE).agg(F.max(point_order()).alias("latest")).select(*CURVE, "latest.*")
 
 
-def store_points(points: DataFrame, runs: DataFrame) -> Write:
+def unknown_runs(points: DataFrame, runs: DataFrame) -> DataFrame:
+    """The run ids that points name and ``runs`` lacks.
+
+    They are usually few, even when the runs are many. Written down, they can then be broadcast, and
+    the points are stored without ever being shuffled.
+    """
+    return materialize(run_ids(points).join(run_ids(runs), "run_id", "left_anti"))
+
+
+def store_points(points: DataFrame, unknown: DataFrame) -> Write:
     """The write that appends points to ``history``, or to ``quarantine`` with the ``reason`` they are unfit."""
-    known = run_ids(runs).withColumn("run_is_known", F.lit(True))
+    marked = unknown.withColumn("run_is_unknown", F.lit(True))
     reason = (
-        F.when(F.isnull("run_is_known"), "unknown_run")
+        F.when(F.col("run_is_unknown"), "unknown_run")
         .when(F.col("key") == "", "empty_key")
         .when(F.isnull("value"), "null_value")
     )
-    checked = join_many_to_one(points, known, ["run_id"]).select(*points.columns, reason.alias("reason"))
+    checked = join_many_to_one(points, marked, ["run_id"]).select(*points.columns, reason.alias("reason"))
     return divide(checked, F.isnull("reason"), matching="history", others="quarantine", keep_existing=True)
 
 
@@ -58,7 +68,8 @@ def append_new_files(folder: TableFolder, data_dir: str, runs: DataFrame) -> Non
     new_files = listing.toArrow()
     if new_files.num_rows or not folder.version:
         points = read_files(spark, data_dir, "metric_points", new_files["path"].to_pylist())
-        folder.commit(store_points(points, runs), append(_APPENDED_FILES, spark.createDataFrame(new_files)))
+        noted = append(_APPENDED_FILES, spark.createDataFrame(new_files))
+        folder.commit(store_points(points, unknown_runs(points, runs)), noted)
 
 
 def stored_metrics(runs: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from modelyard.entry_points import entry_point
 from modelyard.errors import InvalidInput
 from modelyard.functions.numbers import finite, floor_to
 from modelyard.functions.times import HOUR_MILLIS, MINUTE_MILLIS, from_millis
-from modelyard.plans.tracking.metric_log import CURVE, latest_points, received_points, store_points
+from modelyard.plans.tracking.metric_log import CURVE, latest_points, received_points, store_points, unknown_runs
 from modelyard.plans.tracking.records import experiment_of_run
 from modelyard.sources.folders import MergedTable, Write, output_folder
 from modelyard.sources.tables import read_stream, read_table
@@ -99,7 +99,7 @@ def stream_metric_ingest(
         fresh = batch.distinct()
         if folder.version:
             fresh = unseen(fresh, received_points(folder), batch.columns, "timestamp")
-        return [store_points(fresh, runs)]
+        return [store_points(fresh, unknown_runs(batch, runs))]
 
     drain(read_stream(spark, data_dir, "metric_points", files_per_batch), folder, store_new_points)
     stored = F.isnull("reason")

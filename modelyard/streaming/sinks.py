@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.errors import InvalidInput
+from modelyard.operators.joins import fits_broadcast
 from modelyard.sources.folders import MergedTable, TableFolder, Write, append
 from modelyard.sources.tables import literal_table
 
@@ -50,12 +51,16 @@ def unseen(rows: DataFrame, earlier: DataFrame, keys: Sequence[str], rising: str
     """The distinct ``rows`` whose keys are not among the ``earlier`` ones; null equals null.
 
     ``rising`` is a key that tends to grow over time. Only earlier rows within the batch's range of
-    it can match, so Parquet's statistics skip most of a long history.
+    it can match, so the scan leaves out most of a long history. A small batch then picks out its
+    matches by broadcast, and only those are shuffled.
     """
     lowest, highest, has_nulls = rows.agg(F.min(rising), F.max(rising), F.bool_or(F.isnull(rising))).first()
     in_range = F.col(rising).between(lowest, highest) | (F.isnull(rising) & F.lit(has_nulls))
     candidates = earlier.where(in_range).select(*(F.col(key).alias(f"earlier_{key}") for key in keys))
-    return rows.join(candidates, [F.equal_null(key, f"earlier_{key}") for key in keys], "left_anti")
+    same_keys = [F.equal_null(key, f"earlier_{key}") for key in keys]
+    if fits_broadcast(rows):
+        candidates = candidates.join(rows, same_keys, "left_semi")
+    return rows.join(candidates, same_keys, "left_anti")
 
 
 def append_once(

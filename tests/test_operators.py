@@ -52,6 +52,12 @@ def test_exact_copies_of_one_row_are_spread_over_tasks(spark, as_if_large, key):
     assert max(rows_per_task.values()) < 1000
 
 
+def test_partners_are_not_repeated_beyond_what_the_partitions_can_use(spark):
+    counts = literal_table(spark, [(1, 3 * 10**11), (2, 10**11), (3, 10**6), (4, 10)], "key INT, count BIGINT")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        assert_same_rows(joins._hot_keys(counts), [(1, 6000), (2, 2000), (3, 1)])
+
+
 def test_only_a_side_within_the_threshold_is_broadcast(spark):
     rows, other = spark.range(50_000), spark.range(10_000)
     assert "BroadcastHashJoin" in physical_plan(joins.join_many_to_one(rows, other, ["id"]))
