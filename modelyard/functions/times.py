@@ -14,6 +14,9 @@ MINUTE_MILLIS = 60 * SECOND_MILLIS
 HOUR_MILLIS = 60 * MINUTE_MILLIS
 DAY_MILLIS = 24 * HOUR_MILLIS
 
+# A timestamp is 64 bits of microseconds.
+_LAST_MILLIS = (2**63 - 1) // 1000
+
 
 def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
@@ -26,9 +29,14 @@ def parse_millis(iso_time: str) -> int:
     return (moment - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(milliseconds=1)
 
 
+def is_time(millis: Column) -> Column:
+    """Whether epoch milliseconds fit a timestamp. A time that was logged in nanoseconds doesn't."""
+    return millis.between(-_LAST_MILLIS, _LAST_MILLIS)
+
+
 def from_millis(millis: Column) -> Column:
-    """Epoch milliseconds as a zone-less UTC timestamp; 0 is the start of 1970."""
-    return F.timestamp_add("MILLISECOND", millis, _epoch())
+    """Epoch milliseconds as a zone-less UTC timestamp; 0 is the start of 1970, and what doesn't fit is null."""
+    return F.timestamp_add("MICROSECOND", F.try_multiply(millis, F.lit(1000)), _epoch())
 
 
 def known_millis(millis: Column) -> Column:

@@ -1,9 +1,10 @@
 """Equi-joins in which no key can overload a task.
 
-If a side is within ``spark.sql.autoBroadcastJoinThreshold``, the join is left to Spark, which
-broadcasts it. Otherwise the keys are counted, the rows of each hot key are divided into slices, and
-their partners are repeated once per slice. Adaptive skew handling alone is not enough: it gives up
-when a side is itself an aggregate, or when the next step reuses the join's partitioning.
+A side within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, by hint, so that adaptive
+execution cannot fall back on a shuffle that is unprepared for skew. Otherwise the keys are counted,
+the rows of each hot key are divided into slices, and their partners are repeated once per slice.
+Adaptive skew handling alone is not enough: it gives up when a side is itself an aggregate, or when
+the next step reuses the join's partitioning.
 """
 
 from __future__ import annotations
@@ -39,8 +40,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return threshold >= 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def _hot_keys(key_counts: DataFrame) -> DataFrame | None:
-    """The keys with too many rows for one slice, and how many slices each gets; None if there are none."""
+def hot_keys(key_counts: DataFrame) -> DataFrame | None:
+    """The keys with too many rows for one slice, and how many slices each gets; None if there are none.
+
+    ``key_counts`` has a ``count`` per key. The result has at most ``MAX_HOT_KEYS`` rows, so it may be broadcast.
+    """
     spark = key_counts.sparkSession
     fewest_rows = int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
     hottest = key_counts.where(F.col("count") > fewest_rows).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).toArrow()
@@ -80,9 +84,11 @@ def join_many_to_one(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated partners of hot keys")
-    if fits_broadcast(other) or fits_broadcast(rows):
+    if fits_broadcast(rows):
         return rows.join(other, list(on), how)
-    hot = _hot_keys(rows.groupBy(*on).count() if key_counts is None else key_counts)
+    if fits_broadcast(other):
+        return rows.join(F.broadcast(other), list(on), how)
+    hot = hot_keys(rows.groupBy(*on).count() if key_counts is None else key_counts)
     if hot is None:
         return rows.join(other, list(on), how)
     sliced, repeated = _slice_rows(rows, hot, on, "_salt"), _repeat_per_slice(other, hot, on, "_salt")
@@ -91,9 +97,11 @@ def join_many_to_one(
 
 def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join where either side may be skewed: every slice of one meets every slice of the other."""
-    if fits_broadcast(right) or fits_broadcast(left):
-        return left.join(right, list(on))
-    hot_left, hot_right = (_hot_keys(side.groupBy(*on).count()) for side in (left, right))
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), list(on))
+    if fits_broadcast(left):
+        return F.broadcast(left).join(right, list(on))
+    hot_left, hot_right = (hot_keys(side.groupBy(*on).count()) for side in (left, right))
     salts = []
     if hot_left is not None:
         salts.append("_left_salt")

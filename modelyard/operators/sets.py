@@ -21,3 +21,13 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFr
     """
     others = [name for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*(F.max_by(name, version).alias(name) for name in others)).select(*rows.columns)
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match none of the distinct ``keys``, joined on all columns of those.
+
+    This is for rows that were just aggregated. The optimizer may move an anti join in front of the
+    aggregation, where it shuffles the raw, skewed rows; it leaves an outer join in place.
+    """
+    marked = keys.withColumn("_matched", F.lit(True))
+    return rows.join(marked, keys.columns, "left").where(F.isnull("_matched")).select(*rows.columns)

@@ -53,7 +53,7 @@ def accepted(requests: DataFrame, *actions: str) -> DataFrame:
 
 def check_requests(requests: DataFrame) -> DataFrame:
     """The distinct registry requests, with the first argument each is ``lacking``, or null."""
-    registry_requests = once_per_request(requests.where(is_action(*REQUIRED_ARGUMENTS)))
+    registry_requests = requests.where(is_action(*REQUIRED_ARGUMENTS)).distinct()
     return registry_requests.withColumn("lacking", _lacking_argument(*REQUIRED_ARGUMENTS))
 
 

@@ -1,8 +1,4 @@
-"""Reading the logged history of metrics.
-
-One long run can hold much of the history, so nothing here sorts or collects a curve: every step
-is an aggregate that tasks can compute in parts.
-"""
+"""Reading the logged history of metrics. A curve is the points of one run and key, and may be very long."""
 
 from __future__ import annotations
 
@@ -13,7 +9,16 @@ from modelyard.entry_points import entry_point
 from modelyard.errors import InvalidInput
 from modelyard.functions.numbers import equal_width_bucket, finite, is_finite, value_range
 from modelyard.functions.sketches import distinct_sketch, quantiles
-from modelyard.functions.times import SECOND_MILLIS, from_millis, known_millis, month_text, parse_millis, utc_day
+from modelyard.functions.times import (
+    SECOND_MILLIS,
+    from_millis,
+    is_time,
+    known_millis,
+    month_text,
+    parse_millis,
+    utc_day,
+)
+from modelyard.operators.groups import summarize_distinct
 from modelyard.operators.joins import join_group_totals, join_many_to_one
 from modelyard.plans.tracking.metric_log import CURVE, point_order
 from modelyard.plans.tracking.records import experiment_of_run, once_per_run
@@ -27,38 +32,34 @@ def _plottable(points: DataFrame) -> DataFrame:
 def summarize_curves(points: DataFrame) -> DataFrame:
     """Size, range, mean, and first and latest value of each curve, counting equal points once."""
     value = finite(F.col("value"))
-    return (
-        points.distinct()
-        .groupBy(*CURVE)
-        .agg(
+
+    def summarize(distinct: DataFrame) -> DataFrame:
+        return distinct.groupBy(*CURVE).agg(
             F.count("*").alias("points"),
             F.count(value).alias("finite_points"),
             *value_range(value, "value"),
             F.min(point_order())["value"].alias("first_value"),
             F.max(point_order())["value"].alias("latest_value"),
         )
-    )
+
+    return summarize_distinct(points, CURVE, summarize)
 
 
 def downsample_curves(points: DataFrame, buckets: int) -> DataFrame:
     """Cut each curve's steps into equal ranges, and keep the extremes and the mean of each range."""
     if buckets < 1:
         raise InvalidInput(f"the number of buckets must be positive, not {buckets}")
-    plottable = _plottable(points)
-    extents = plottable.groupBy(*CURVE).agg(
-        F.count("*").alias("count"), F.min("step").alias("lowest"), F.max("step").alias("highest")
-    )
     bucket = equal_width_bucket(F.col("step"), F.col("lowest"), F.col("highest"), buckets)
-    return (
-        join_group_totals(plottable.distinct(), extents, CURVE)
-        .groupBy(*CURVE, bucket.alias("bucket"))
-        .agg(
+
+    def summarize(distinct: DataFrame) -> DataFrame:
+        return distinct.groupBy(*CURVE, bucket.alias("bucket")).agg(
             F.count("*").alias("points"),
             F.min("step").alias("first_step"),
             F.max("step").alias("last_step"),
             *value_range(F.col("value"), "value"),
         )
-    )
+
+    return summarize_distinct(_plottable(points), CURVE, summarize, lowest=F.min("step"), highest=F.max("step"))
 
 
 def best_steps(points: DataFrame, validation_key: str, training_key: str) -> DataFrame:
@@ -118,7 +119,7 @@ def active_runs(points: DataFrame) -> DataFrame:
     The points are read once into daily sketches, and the longer periods are unions of those.
     """
     daily = (
-        points.where(F.isnotnull("timestamp"))
+        points.where(is_time(F.col("timestamp")))
         .groupBy(utc_day(F.col("timestamp")).alias("day"))
         .agg(F.count("*").alias("points"), distinct_sketch(F.col("run_id")).alias("runs"))
     )

@@ -9,6 +9,7 @@ from modelyard.entry_points import entry_point
 from modelyard.functions.entries import last_entries
 from modelyard.functions.times import from_millis
 from modelyard.operators.joins import join_many_to_one
+from modelyard.operators.sets import without_keys
 from modelyard.plans.tracking.records import once_per_run, run_ids
 from modelyard.sources.folders import TableFolder, Write, append, divide, output_folder, replace
 from modelyard.sources.scratch import materialize
@@ -36,7 +37,7 @@ def unknown_runs(points: DataFrame, runs: DataFrame) -> DataFrame:
     They are usually few, even when the runs are many. Written down, they can then be broadcast, and
     the points are stored without ever being shuffled.
     """
-    return materialize(run_ids(points).join(run_ids(runs), "run_id", "left_anti"))
+    return materialize(without_keys(run_ids(points), run_ids(runs)))
 
 
 def store_points(points: DataFrame, unknown: DataFrame) -> Write:
@@ -90,7 +91,7 @@ def upsert_metrics(current: DataFrame, points: DataFrame, runs: DataFrame) -> Da
     batches may be repeated or come out of order. ``outcome`` compares with the run record.
     """
     latest = latest_points(points).select(*CURVE, point_order().alias("logged"))
-    logged = latest.join(run_ids(runs), "run_id", "left_semi")
+    logged = latest.join(run_ids(runs), "run_id")
     before = F.col("outcome")
     winner = F.coalesce(F.greatest("logged", F.when(before != "kept", point_order())), point_order())
     outcome = F.when(before.isNull(), "inserted").when(F.isnotnull("logged") & (before == "kept"), "updated")

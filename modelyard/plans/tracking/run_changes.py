@@ -13,7 +13,7 @@ from modelyard.functions.text import filled_or, is_filled
 from modelyard.functions.times import to_millis
 from modelyard.operators.changes import apply_once
 from modelyard.operators.joins import join_many_to_one
-from modelyard.operators.sets import union_all
+from modelyard.operators.sets import union_all, without_keys
 from modelyard.plans.requests import is_action, once_per_request
 from modelyard.plans.tracking.records import live_names, once_per_run, run_ids
 from modelyard.sources.folders import output_folder
@@ -56,7 +56,7 @@ def merge_runs(runs: DataFrame, requests: DataFrame, experiments: DataFrame) ->
         .groupBy("run_id")
         .agg(*(last_given(value).alias(name) for name, value in given.items()))
     )
-    created = _created_runs(requests, experiments).join(run_ids(runs), "run_id", "left_anti")
+    created = without_keys(_created_runs(requests, experiments), run_ids(runs))
     info = F.col("info")
     for name in given:
         in_time = F.isnull("created_by") | (F.col(name)["request_id"] > F.col("created_by"))

@@ -104,7 +104,8 @@ def stored_lookup_training_set(
 ) -> DataFrame:
     """Run a stored lookup's spine query and enrich it from every table it lists.
 
-    A lookup that is missing or unusable gives no rows, and the reason is logged.
+    A lookup that is missing or unusable gives no rows, and the reason is logged. Listed views needn't
+    be published, but views that the SQL itself reads must be.
     """
     builder = RecipeBuilder(StoredSql.over(spark, data_dir, Namespace.parse(source_schema), source_tables), key)
     try:

@@ -1,7 +1,8 @@
 """Jobs that keep tables current while files arrive.
 
 Each job takes in the files that have arrived since it last ran, ``files_per_batch`` at a time, and
-returns the table afterwards. Run it again with the same ``output_dir`` to go on.
+returns the table afterwards. Run it again with the same ``output_dir`` to go on, or set
+``spark.modelyard.pollInterval`` to keep it running.
 
 No row is ever too late, so there is no watermark, and a state store would grow without limit
 beside a table that holds the same rows. The output table therefore is the state: each micro-batch

@@ -14,9 +14,12 @@ from modelyard.sources.tables import literal_table
 
 BatchHandler = Callable[[DataFrame], Sequence[Write]]
 
+# Set to an interval such as "1 minute" to keep streams running and looking for new files.
+POLL_INTERVAL_SETTING = "spark.modelyard.pollInterval"
+
 
 def drain(stream: DataFrame, folder: TableFolder, handle: BatchHandler) -> None:
-    """Commit the writes that ``handle`` makes of each waiting micro-batch, then stop.
+    """Commit the writes that ``handle`` makes of each micro-batch, until none is waiting or the query is stopped.
 
     Spark delivers a batch again if it stopped before noting its end. The batch's number is
     committed with its rows, so that delivery is skipped. The stream's checkpoint lives in the folder.
@@ -30,7 +33,8 @@ def drain(stream: DataFrame, folder: TableFolder, handle: BatchHandler) -> None:
             folder.commit(*handle(batch), stream_id=stream_id, batch_id=batch_id)
 
     writer = stream.writeStream.foreachBatch(commit_batch).option("checkpointLocation", f"{folder.path}/checkpoint")
-    query = writer.trigger(availableNow=True).start()
+    interval = folder.spark.conf.get(POLL_INTERVAL_SETTING, None)
+    query = (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
     try:
         query.awaitTermination()
     finally:

@@ -45,7 +45,9 @@ class Workspace:
         folder.mkdir(parents=True, exist_ok=True)
         arrow_schema = to_arrow_schema(StructType.fromDDL(schema or SCHEMAS[table]))
         file = folder / f"{len(list(folder.iterdir())):04d}.parquet"
-        pq.write_table(pa.Table.from_pylist(list(rows), arrow_schema), file)
+        # Written under a hidden name first, so that a running stream never sees half a file.
+        pq.write_table(pa.Table.from_pylist(list(rows), arrow_schema), folder / "_arriving")
+        (folder / "_arriving").rename(file)
         return self
 
 

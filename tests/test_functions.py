@@ -29,7 +29,7 @@ def check(spark):
 def test_millis_convert_both_ways_inside_a_daylight_saving_gap(check):
     gap = datetime(2025, 3, 9, 2, 30, 0, 123_000)
     check(times.from_millis, "BIGINT", [(1_741_487_400_123, gap), (0, datetime(1970, 1, 1)), (None, None)])
-    check(times.from_known_millis, "BIGINT", [(1_741_487_400_123, gap), (0, None)])
+    check(times.from_known_millis, "BIGINT", [(1_741_487_400_123, gap), (0, None), (1_741_487_400 * 10**9, None)])
     just_before_1970 = datetime(1969, 12, 31, 23, 59, 59, 999_999)
     check(
         times.to_millis,

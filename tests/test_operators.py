@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 from functools import cache
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from modelyard.errors import InvalidInput
 from modelyard.operators import graphs, joins, ordered
+from modelyard.operators.groups import summarize_distinct
 from modelyard.sources.tables import literal_table
 from tests.support import assert_same_rows, physical_plan, session_settings
 
@@ -55,7 +57,7 @@ def test_exact_copies_of_one_row_are_spread_over_tasks(spark, as_if_large, key):
 def test_partners_are_not_repeated_beyond_what_the_partitions_can_use(spark):
     counts = literal_table(spark, [(1, 3 * 10**11), (2, 10**11), (3, 10**6), (4, 10)], "key INT, count BIGINT")
     with session_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
-        assert_same_rows(joins._hot_keys(counts), [(1, 6000), (2, 2000), (3, 1)])
+        assert_same_rows(joins.hot_keys(counts), [(1, 6000), (2, 2000), (3, 1)])
 
 
 def test_only_a_side_within_the_threshold_is_broadcast(spark):
@@ -71,6 +73,15 @@ def test_group_totals_equal_a_window(skewed, either_size):
     assert_same_rows(joins.with_group_totals(keyed, ["key"], F.sum("amount").alias("total")), expected)
 
 
+@pytest.mark.parametrize("rows_per_slice", ["1", "12", "1000"], ids=["all_hot", "some_hot", "none_hot"])
+def test_distinct_rows_are_the_same_in_hot_and_ordinary_groups(spark, skewed, rows_per_slice):
+    odd = F.when(F.col("amount") > 5, math.nan).when(F.col("amount") > -5, F.col("amount"))
+    rows = skewed.dropna().select("key", odd.alias("amount"))
+    expected = rows.distinct().withColumn("lowest", F.min("amount").over(Window.partitionBy("key")))
+    with session_settings(spark, {joins.ROWS_PER_SLICE_SETTING: rows_per_slice}):
+        assert_same_rows(summarize_distinct(rows, ["key"], lambda same: same, lowest=F.min("amount")), expected)
+
+
 def test_running_totals_equal_a_window(skewed, either_size):
     keyed, order = skewed.dropna(), [F.desc("id")]
     so_far = Window.partitionBy("key").orderBy(*order)

@@ -179,6 +179,17 @@ def test_the_registry_refuses_nulls_and_loads_each_row_once(spark, workspace, re
     assert_same_rows(spark.table("lifecycle.feature_lookups"), [(1, 1, None, "", None)])
 
 
+def test_the_synced_catalog_tables_equal_the_single_merges(spark, odd_dir, registry_config):
+    registry_sync(spark, odd_dir, config_file=registry_config("spark_catalog", "synced"))
+    merges = {
+        "project": project_changes_merge, "eol_definition": eol_changes_merge, "feature_lookups": lookup_changes_merge
+    }
+    for table, job in merges.items():
+        # The table lists also take the list edits here, which the tests of lookup edits cover.
+        synced = spark.table(f"synced.{table}").drop("features")
+        assert_same_rows(synced, run_duckdb(odd_dir, expected_sql(job)).select(synced.columns))
+
+
 def test_set_up_stops_at_the_first_failing_statement(spark, sample_dir, registry_config, tmp_path):
     with pytest.raises(AnalysisException):
         registry_init(spark, sample_dir, config_file=registry_config("no_such_catalog", "never"))

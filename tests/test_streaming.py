@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -13,9 +15,11 @@ from pyspark.errors import StreamingQueryException
 from modelyard.entry_points import all_entry_points
 from modelyard.expected_sql import expected_sql
 from modelyard.functions.times import MINUTE_MILLIS
+from modelyard.session import sibling_session
 from modelyard.sources.folders import TableFolder
 from modelyard.streaming.metrics import stream_latest_metrics, stream_run_sessions
 from modelyard.streaming.projects import stream_project_changes
+from modelyard.streaming.sinks import POLL_INTERVAL_SETTING
 from tests.support import assert_same_rows, project_fields, request, run_duckdb, stopping_at_commit
 
 STREAMS = [job for job in all_entry_points().values() if job.__module__.startswith("modelyard.streaming")]
@@ -57,6 +61,27 @@ def test_a_late_point_unites_two_sessions(spark, workspace):
     assert_same_rows(sessions_after(30 * MINUTE_MILLIS), [(start, 3), (after_pause, 1)])
 
 
+def test_with_a_poll_interval_a_stream_runs_until_it_is_stopped(spark, workspace):
+    def wait_for_version(version):
+        deadline = time.monotonic() + 60
+        while TableFolder(spark, f"{workspace.output}/latest_metrics").version < version:
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    polling = sibling_session(spark, {POLL_INTERVAL_SETTING: "200 milliseconds"})
+    workspace.add("metric_points", [{"run_id": "r", "key": "loss", "value": 1.0, "step": 1}])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_latest_metrics, polling, workspace.data, output_dir=workspace.output)
+        try:
+            wait_for_version(1)
+            workspace.add("metric_points", [{"run_id": "r", "key": "loss", "value": 0.5, "step": 2}])
+            wait_for_version(2)
+        finally:
+            for query in polling.streams.active:
+                query.stop()
+    assert_same_rows(running.result().select("value"), [(0.5,)])
+
+
 def test_a_file_with_an_old_date_is_still_read(spark, workspace):
     for key in ("new", "backfilled"):
         workspace.add("metric_points", [{"run_id": "r", "key": key, "value": 1.0}])

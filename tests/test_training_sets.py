@@ -80,9 +80,10 @@ def test_lookups_come_back_from_a_configuration_file(spark, workspace, tmp_path)
     assert_same_rows(built, [(1, 9), (2, 0)])
 
 
-def test_the_split_is_even_within_months_and_labels(spark, sample_dir):
-    observations = read_table(spark, sample_dir, "observations")
-    split = dataset_split(spark, sample_dir)
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
+def test_the_split_is_even_within_months_and_labels(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    observations, split = read_table(spark, data_dir, "observations"), dataset_split(spark, data_dir)
     assert_same_rows(split.drop("split"), observations.groupBy("observation_id").count())
     sides = observations.distinct().join(split, "observation_id")
     for group in (F.lit("all"), F.month("observed_at"), F.col("repurchased")):
