@@ -12,6 +12,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from modelyard.entry_points import all_entry_points
@@ -60,7 +61,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
         result = job(build_session(master), **options)
-    except InvalidInput as error:
+    except (InvalidInput, AnalysisException) as error:
         print(f"modelyard: {error}", file=sys.stderr)
         return 2
     if save_to:

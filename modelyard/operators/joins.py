@@ -84,8 +84,8 @@ def join_many_to_one(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated partners of hot keys")
-    if fits_broadcast(rows):
-        return rows.join(other, list(on), how)
+    if how == "inner" and fits_broadcast(rows):
+        return rows.join(other, list(on))
     if fits_broadcast(other):
         return rows.join(F.broadcast(other), list(on), how)
     hot = hot_keys(rows.groupBy(*on).count() if key_counts is None else key_counts)

@@ -54,6 +54,22 @@ def test_exact_copies_of_one_row_are_spread_over_tasks(spark, as_if_large, key):
     assert max(rows_per_task.values()) < 1000
 
 
+def test_a_sliced_join_gives_the_same_rows_after_shuffle_outputs_are_lost(spark, skewed, as_if_large):
+    names = spark.range(40).select(F.col("id").alias("key"), F.lit("known").alias("name"))
+    environment = spark._jsc.sc().env()
+    outputs = environment.mapOutputTracker()
+    joined = joins.join_many_to_one(skewed.repartition(6, "id"), names, ["key"])
+    earlier_shuffles = set(outputs.shuffleStatuses().keys().mkString(" ").split())
+    before = joined.collect()
+
+    # Forgetting the first task's output of each shuffle makes Spark compute only those tasks again.
+    own_shuffles = set(outputs.shuffleStatuses().keys().mkString(" ").split()) - earlier_shuffles
+    for shuffle in own_shuffles:
+        outputs.unregisterMapOutput(int(shuffle), 0, environment.blockManager().shuffleServerId())
+    assert own_shuffles
+    assert_same_rows(joined.collect(), before)
+
+
 def test_partners_are_not_repeated_beyond_what_the_partitions_can_use(spark):
     counts = literal_table(spark, [(1, 3 * 10**11), (2, 10**11), (3, 10**6), (4, 10)], "key INT, count BIGINT")
     with session_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
