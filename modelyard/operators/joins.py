@@ -14,7 +14,9 @@ from collections.abc import Sequence
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, TimestampNTZType, TimestampType
 
+from modelyard.functions.names import column
 from modelyard.sources.scratch import materialize
 
 # A key with no more rows than this is never divided.
@@ -28,6 +30,7 @@ MAX_HOT_KEYS = 10_000
 SLICES_PER_PARTITION = 8
 
 _SLICES = "_slices"
+_EXACT_TYPES = (IntegerType, LongType, StringType, DateType, TimestampType, TimestampNTZType)
 
 
 def _sql_settings(rows: DataFrame) -> JavaObject:
@@ -52,20 +55,28 @@ def hot_keys(key_counts: DataFrame) -> DataFrame | None:
         return None
     useful_slices = SLICES_PER_PARTITION * _sql_settings(key_counts).numShufflePartitions()
     rows_per_slice = max(fewest_rows, sum(hottest["count"].to_pylist()) / useful_slices)
-    slices = F.ceil(F.col("count") / rows_per_slice).cast("int")
+    slices = F.ceil(F.col("count") / rows_per_slice)
     return spark.createDataFrame(hottest, key_counts.schema).withColumn(_SLICES, slices).drop("count")
 
 
+def _repeatable_columns(rows: DataFrame) -> list[str]:
+    """The columns whose values come out the same when a task is run again; ``uuid()`` or a sum of doubles may not."""
+    if not rows._jdf.queryExecution().analyzed().deterministic():
+        return []
+    return [field.name for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
+
+
 def _slice_rows(rows: DataFrame, hot: DataFrame, on: Sequence[str], salt: str) -> DataFrame:
     """Put each row of a hot key into one slice.
 
-    The slice follows from the input partition rather than from chance or the row's content. A
-    recomputed task therefore sends its rows the same way again, and exact copies still spread out.
-    Null keys match nothing, so they spread without needing partners.
+    The slice follows from the row's input partition and its first other columns, never from chance,
+    so a recomputed task sends its rows the same way again. The partition spreads exact copies, and
+    the columns spread the rows of one partition. Null keys match nothing, so they need no partners.
     """
-    partition = F.spark_partition_id()
-    has_null_key = F.array_contains(F.array(*(F.isnull(key) for key in on)), True)
-    number = F.when(has_null_key, partition).otherwise(F.pmod(partition, F.coalesce(_SLICES, F.lit(1))))
+    others = [name for name in _repeatable_columns(rows) if name not in on]
+    spread = F.spark_partition_id().cast("bigint") + F.hash(*map(column, [*on, *others[:2]]))
+    has_null_key = F.array_contains(F.array(*map(F.isnull, on)), True)
+    number = F.when(has_null_key, spread).otherwise(F.pmod(spread, F.coalesce(_SLICES, F.lit(1))))
     return rows.join(F.broadcast(hot), list(on), "left").withColumn(salt, number).drop(_SLICES)
 
 

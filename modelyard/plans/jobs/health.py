@@ -17,7 +17,7 @@ from modelyard.sources.tables import read_table, read_tables
 def reliability(jobs: DataFrame, polls: DataFrame) -> DataFrame:
     """Each job's successes and failures, its run durations, and the runs that outlasted its timeout."""
     timeouts = jobs.select("job_id", "settings.timeout_seconds").where(F.col("timeout_seconds") > 0)
-    runs = current_runs(polls).select("job_id", "succeeded", "failed", duration().alias("duration"))
+    runs = current_runs(polls).select("job_id", "run_id", "succeeded", "failed", duration().alias("duration"))
     succeeded, failed = F.count_if("succeeded"), F.count_if("failed")
     per_job = (
         join_many_to_one(runs, timeouts, ["job_id"], key_counts=polls.groupBy("job_id").count())

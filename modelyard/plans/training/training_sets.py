@@ -49,23 +49,29 @@ def configured_enrichment(
 
 
 def coverage(spine: DataFrame, month: Column, lookup: FeatureLookup, tables: TableSource) -> DataFrame:
-    """Per feature and month, how many spine rows have no key, an unknown key, a stored null or a value."""
-    keyed = spine.select(*map(column, lookup.spine_keys), month.alias("month"))
+    """Per feature and month, how many spine rows have no key, an unknown key, a stored null or a value.
+
+    The rows are counted per key and month first, so a key is looked up once a month however often it occurs.
+    """
+    keyed = spine.groupBy(*map(column, lookup.spine_keys), month.alias("month")).agg(F.count("*").alias("_rows"))
     looked_up = Enrichment([replace(lookup, default_values={}, found_column="key_found")], tables).apply(keyed)
     features = looked_up.columns[len(keyed.columns) : -1]
     found = F.col("key_found")
     null_key = F.array_contains(F.array(*(column(key).isNull() for key in lookup.spine_keys)), True)
 
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("_rows")).otherwise(0))
+
     def counts(feature: str) -> Column:
         return F.struct(
             F.lit(feature).alias("feature"),
             "month",
-            F.count("*").alias("spine_rows"),
-            F.count_if(null_key).alias("null_key"),
-            F.count_if(~found & ~null_key).alias("key_missing"),
-            F.count_if(found & column(feature).isNull()).alias("found_null"),
-            F.count(column(feature)).alias("found_value"),
-            F.count_if(~found & F.lit(feature in lookup.default_values)).alias("defaulted"),
+            F.sum("_rows").alias("spine_rows"),
+            rows_where(null_key).alias("null_key"),
+            rows_where(~found & ~null_key).alias("key_missing"),
+            rows_where(found & column(feature).isNull()).alias("found_null"),
+            rows_where(column(feature).isNotNull()).alias("found_value"),
+            rows_where(~found & F.lit(feature in lookup.default_values)).alias("defaulted"),
         )
 
     monthly = looked_up.groupBy("month").agg(F.array(*map(counts, features)).alias("counts"))

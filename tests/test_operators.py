@@ -46,11 +46,13 @@ def test_many_to_many_join_equals_a_plain_join(skewed, either_size):
 
 
 @pytest.mark.parametrize("key", [1, None])
-def test_exact_copies_of_one_row_are_spread_over_tasks(spark, as_if_large, key):
-    copies = spark.range(0, 3200, numPartitions=32).select(F.lit(key).cast("bigint").alias("id"))
-    joined = joins.join_many_to_one(copies.unionByName(spark.range(2, 10)), spark.range(10), ["id"])
+@pytest.mark.parametrize("partitions, content", [(32, "0"), (1, "id")], ids=["exact_copies", "one_partition"])
+def test_the_rows_of_a_hot_key_are_spread_over_tasks(spark, as_if_large, key, partitions, content):
+    same_key = F.when(F.col("id") >= 0, F.lit(key)).otherwise(F.col("id")).alias("id")
+    rows = spark.range(0, 3200, numPartitions=partitions).select(same_key, F.expr(content).alias("content"))
+    joined = joins.join_many_to_one(rows, spark.range(9), ["id"])
     rows_per_task = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
-    assert rows_per_task.total() == 3208
+    assert rows_per_task.total() == 3200
     assert max(rows_per_task.values()) < 1000
 
 
