@@ -163,6 +163,12 @@ def test_levels_are_longest_paths(spark, either_size):
     assert_same_rows(found, [(node, None if 80 <= node <= 84 else level(node)) for node in sources])
 
 
+def test_levels_of_nodes_with_long_lists_of_sources(spark):
+    sources = [(node, list(range(max(node - 20, 0), node, 1 if node < 24 else 19))) for node in range(90)]
+    found = graphs.longest_path_levels(literal_table(spark, sources, "node INT, sources ARRAY<INT>"))
+    assert_same_rows(found, [(node, node) for node in range(90)])
+
+
 def test_distances_equal_a_breadth_first_search(spark):
     targets, expected = tangled_graph(), []
     for start in targets:
