@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.errors import InvalidInput
+from modelyard.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -17,20 +17,20 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
+    # The warehouse defaults to a folder of one machine, so only a session on one machine may fall back on it.
     if context.master.partition("[")[0] != "local":
         raise InvalidInput(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="modelyard-"))
-    return context.getCheckpointDir()
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/modelyard-scratch"
 
 
 def new_path(spark: SparkSession, label: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``, within a folder of this application."""
+    """An unused path on shared storage, within a folder of this application."""
     application = spark.sparkContext.applicationId
     return f"{_shared_folder(spark).rstrip('/')}/modelyard-{application}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage.
+    """Compute the rows once and cut their lineage. The table is removed when the application ends.
 
     Unlike a checkpoint, the written table tells the optimizer its true size and lets later steps
     read only the columns and row groups they need.
@@ -38,4 +38,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_path(spark, "stage")
     rows.write.parquet(path)
+    file_system, location = files.locate(spark, path)
+    file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
