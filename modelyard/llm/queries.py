@@ -6,16 +6,28 @@ and ``pages`` (page_id, url, html).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.llm.chunk_recipes import find_exact_copies
 from modelyard.llm.decontamination import WINDOW, find_contamination
+from modelyard.llm.jaccard_join import find_near_copies
 from modelyard.llm.line_templates import TemplateTree, drop_recurring_lines
+from modelyard.llm.main_text import MAX_TRAINING_PAGES, extract_main_text, train_extractor
+from modelyard.llm.pii import MAX_EXAMPLES, find_personal_data, train_span_model
+from modelyard.llm.pii_candidates import BASE_KINDS
 from modelyard.llm.rows import whole_text
+from modelyard.llm.segmentation import sample_segmentations
 from modelyard.llm.sharding import shuffle_into_shards
+from modelyard.llm.token_store import write_token_store
+from modelyard.llm.tokenizing import tokenizer_file
+from modelyard.llm.toxicity import MAX_TRAINING_ROWS, THRESHOLD, ToxicityModel, score_toxicity, train_toxicity
+from modelyard.sources.scratch import new_path
 from modelyard.sources.tables import open_table
 
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+
 
 def line_dedup(spark: SparkSession, data_dir: str, *, min_documents: int = TemplateTree.min_documents) -> DataFrame:
     """Every document without the lines whose template recurs across documents."""
@@ -58,3 +70,68 @@ def uniform_shards(spark: SparkSession, data_dir: str, *, shards: int = 24, seed
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def token_ids(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents as token ids into a new store, and report what its index and shards give back."""
+    docs, path = open_table(spark, data_dir, "documents"), store_dir or new_path(spark, "tokens")
+    store = write_token_store(docs, path, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
+    return store.fetch(store.keys(spark)).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str, max_training_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
+    """A model of the folder's labels that has not seen a fixed quarter of them, held out by id."""
+    docs, labels = (open_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return train_toxicity(docs, labels.where(~_held_out()), max_training_rows)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, *, max_training_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
+    """How likely each document is to be toxic, and whether its label, if any, was held out from training."""
+    model = toxicity_model(spark, data_dir, max_training_rows)
+    return score_toxicity(open_table(spark, data_dir, "documents"), model).select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    )
+
+
+def jaccard_join(spark: SparkSession, data_dir: str, *, shingle_words: int = 3, percent: int = 90) -> DataFrame:
+    """The group of near copies that each document belongs to, and how many documents it links with directly."""
+    return find_near_copies(open_table(spark, data_dir, "documents"), shingle_words, percent).drop("row_key")
+
+
+def sampled_pieces(
+    spark: SparkSession, data_dir: str, *, samples: int = 2, seed: int = 0, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Different sampled SentencePiece encodings of every document, each checked by decoding it."""
+    docs = open_table(spark, data_dir, "documents")
+    return sample_segmentations(docs, tokenizer_file(PIECE_MODEL, tokenizer_dir), samples, seed=seed)
+
+
+def personal_data(spark: SparkSession, data_dir: str, *, max_examples: int = MAX_EXAMPLES) -> DataFrame:
+    """The personal data in each document as ``kind:start:end`` spans, with counts and a digest of the base kinds."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    docs = open_table(spark, data_dir, "documents")
+    return find_personal_data(docs, train_span_model(docs, max_examples)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str, *, max_training_pages: int = MAX_TRAINING_PAGES) -> DataFrame:
+    """The article of each web page, without menus, adverts, comments and the like."""
+    pages = open_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, train_extractor(pages, max_training_pages))
+    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
