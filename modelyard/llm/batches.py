@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -25,21 +26,24 @@ BATCH_BYTES = 2**20
 
 # Counted for every row besides its text, so that a batch of empty texts is bounded too.
 _ROW_BYTES = 64
+
 _ARCHIVE = "modelyard-sources.zip"
+_shipping = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, once per application, unless it already runs from an archive."""
     package, context = Path(__file__).resolve().parents[1], spark.sparkContext
-    if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for source in package.rglob("*.py"):
-            archive.write(source, source.relative_to(package.parent))
-    path = files.absolute(spark, f"{new_path(spark, 'code')}/{_ARCHIVE}")
-    files.create_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
+    with _shipping:
+        if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for source in package.rglob("*.py"):
+                archive.write(source, source.relative_to(package.parent))
+        path = files.absolute(spark, f"{new_path(spark, 'code')}/{_ARCHIVE}")
+        files.create_bytes(spark, path, content.getvalue())
+        context.addPyFile(path)
 
 
 def bounded(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:

@@ -135,3 +135,17 @@ def page_texts(spark: SparkSession, data_dir: str, *, max_training_pages: int =
     pages = open_table(spark, data_dir, "pages")
     extracted = extract_main_text(pages, train_extractor(pages, max_training_pages))
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+JOBS = (
+    page_texts,
+    personal_data,
+    toxicity_scores,
+    exact_dedup,
+    jaccard_join,
+    line_dedup,
+    benchmark_decontamination,
+    sampled_pieces,
+    token_ids,
+    uniform_shards,
+)
