@@ -85,6 +85,21 @@ def _repeat_per_slice(rows: DataFrame, hot: DataFrame, on: Sequence[str], salt:
     return rows.join(F.broadcast(hot), list(on), "left").withColumn(salt, F.explode(numbers)).drop(_SLICES)
 
 
+def _check_kind(how: str) -> None:
+    if how not in ("left", "inner", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would return the repeated partners of hot keys")
+
+
+def _sliced_sides(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], key_counts: DataFrame | None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides with their hot keys divided, and the columns that this adds to the join key."""
+    hot = hot_keys(rows.groupBy(*on).count() if key_counts is None else key_counts)
+    if hot is None:
+        return rows, other, []
+    return _slice_rows(rows, hot, on, "_salt"), _repeat_per_slice(other, hot, on, "_salt"), ["_salt"]
+
+
 def join_many_to_one(
     rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "left", key_counts: DataFrame | None = None
 ) -> DataFrame:
@@ -93,17 +108,25 @@ def join_many_to_one(
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Where ``rows`` is costly to compute
     twice, ``key_counts`` can give a cheaper estimate of its ``count`` per key; it affects only speed.
     """
-    if how not in ("left", "inner", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would return the repeated partners of hot keys")
+    _check_kind(how)
     if how == "inner" and fits_broadcast(rows):
         return rows.join(other, list(on))
     if fits_broadcast(other):
         return rows.join(F.broadcast(other), list(on), how)
-    hot = hot_keys(rows.groupBy(*on).count() if key_counts is None else key_counts)
-    if hot is None:
-        return rows.join(other, list(on), how)
-    sliced, repeated = _slice_rows(rows, hot, on, "_salt"), _repeat_per_slice(other, hot, on, "_salt")
-    return sliced.join(repeated, [*on, "_salt"], how).drop("_salt")
+    sliced, repeated, salts = _sliced_sides(rows, other, on, key_counts)
+    return sliced.join(repeated, [*on, *salts], how).drop(*salts)
+
+
+def join_wide_to_narrow(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "left", key_counts: DataFrame | None = None
+) -> DataFrame:
+    """As ``join_many_to_one``, where ``other`` grows with ``rows`` but is always far smaller.
+
+    Such a side is never broadcast. Each task hashes its share of it, so the wide rows are not sorted.
+    """
+    _check_kind(how)
+    sliced, repeated, salts = _sliced_sides(rows, other, on, key_counts)
+    return sliced.join(repeated.hint("shuffle_hash"), [*on, *salts], how).drop(*salts)
 
 
 def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
