@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.operators.joins import join_many_to_one
+from modelyard.operators.joins import join_wide_to_narrow
 from modelyard.sources.scratch import materialize
 
 
@@ -37,7 +37,7 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose key is not among the distinct ``row_key`` values."""
-    return join_many_to_one(_packed(docs), keys.select("row_key"), ["row_key"], "left_anti").select("row.*")
+    return join_wide_to_narrow(_packed(docs), keys.select("row_key"), ["row_key"], "left_anti").select("row.*")
 
 
 def keep_chosen(docs: DataFrame, choices: DataFrame) -> DataFrame:
@@ -50,5 +50,5 @@ def keep_chosen(docs: DataFrame, choices: DataFrame) -> DataFrame:
     unaffected, repeated = without_rows(docs, affected), affected.where("some").select("row_key")
     if repeated.isEmpty():
         return unaffected
-    repeats = join_many_to_one(_packed(docs), repeated, ["row_key"], "left_semi")
+    repeats = join_wide_to_narrow(_packed(docs), repeated, ["row_key"], "left_semi")
     return unaffected.union(repeats.dropDuplicates(["row_key"]).select("row.*"))

@@ -17,14 +17,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.errors import InvalidInput
-from modelyard.llm.batches import map_texts, offsets_of
+from modelyard.llm.batches import bounded, map_texts, offsets_of, ship_library
 from modelyard.llm.factorization import FactorizationMachine, SparseRows, fit_machine
 from modelyard.llm.hashing import Words
-from modelyard.llm.rows import keyed_texts, whole_text, without_rows
+from modelyard.llm.rows import whole_text
 from modelyard.sources.scratch import materialize
 
 THRESHOLD = 0.3
@@ -145,17 +145,27 @@ def train_toxicity(
     return ToxicityModel(vocabulary, fit_machine(features, encoded["label"].to_numpy(), len(vocabulary), rank, seed))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The ``doc_id``, ``score`` between 0 and 1, and ``row_key`` of every row.
+def toxicity_score(spark: SparkSession, model: ToxicityModel) -> Column:
+    """The score of the ``text`` column, between 0 and 1.
 
     A text without known terms, such as a null or empty one, gets the score of the model's bias.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    scored = map_texts(keyed_texts(docs), lambda batch: [shared.value.scores(batch["text"])], "score double")
-    return scored.select("row_key.doc_id", "score", "row_key")
+    ship_library(spark)
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        batches = bounded([pa.record_batch({"text": texts})])
+        return pa.array(np.concatenate([[], *(shared.value.scores(batch["text"]) for batch in batches)]))
+
+    return score(F.make_valid_utf8(whole_text()))
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The ``doc_id`` of every row, with its ``toxicity_score`` as ``score``."""
+    return docs.select("doc_id", toxicity_score(docs.sparkSession, model).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs``, with all their columns, that score below ``threshold``."""
-    toxic = score_toxicity(docs, model).where(F.col("score") >= threshold)
-    return without_rows(docs, materialize(toxic.select("row_key").distinct()))
+    return docs.where(toxicity_score(docs.sparkSession, model) < threshold)
