@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_PROBABILITY_BINS = 10_000
+from modelyard.operators.ordered import with_running_sum
+
 _SMALLEST_LIKELIHOOD = 1e-15
 
 
@@ -23,20 +24,20 @@ def regression_errors(target: Column, prediction: Column) -> list[Column]:
 def classification_metrics(scored: DataFrame, target: str) -> DataFrame:
     """``roc_auc``, ``accuracy`` and ``log_loss`` of the ``probability`` of a 1, for each ``dataset``.
 
-    The ROC curve is drawn through a fixed number of probability bins, so the rows are never sorted.
+    The area is exact, with ties counting half. Rows are counted per distinct probability before they are ranked.
     """
     positive, probability = F.col(target) == 1, F.col("probability")
     likelihood = F.greatest(F.when(positive, probability).otherwise(1 - probability), F.lit(_SMALLEST_LIKELIHOOD))
-    bins = scored.groupBy("dataset", F.floor(probability * _PROBABILITY_BINS).alias("bin")).agg(
+    ties = scored.groupBy("dataset", "probability").agg(
         F.count_if(positive).cast("double").alias("ones"),
         F.count_if(~positive).cast("double").alias("zeros"),
         F.count_if(positive == (probability >= 0.5)).alias("correct"),
         F.sum(-F.log(likelihood)).alias("loss"),
     )
-    zeros_below = F.sum("zeros").over(Window.partitionBy("dataset").orderBy("bin")) - F.col("zeros") / 2
     rows = F.sum(F.col("ones") + F.col("zeros"))
     return (
-        bins.withColumn("ordered_pairs", F.col("ones") * zeros_below)
+        with_running_sum(ties, ["dataset"], ["probability"], F.col("zeros"), "zeros_so_far")
+        .withColumn("ordered_pairs", F.col("ones") * (F.col("zeros_so_far") - F.col("zeros") / 2))
         .groupBy("dataset")
         .agg(
             F.try_divide(F.sum("ordered_pairs"), F.sum("ones") * F.sum("zeros")).alias("roc_auc"),

@@ -1,7 +1,8 @@
 """Linear and logistic models that carry their own feature lookups.
 
-Spark ML does the fitting. The result is a few numbers, saved as JSON and applied as one column
-expression, so scoring needs no vectors and no Python on the executors.
+Spark ML does the fitting, on sparse vectors with an entry for every category. The result is a few
+numbers and a table of category weights, so scoring takes a join per text feature, and needs no
+vectors and no Python on the executors.
 """
 
 from __future__ import annotations
@@ -9,26 +10,30 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.names import column
 from modelyard.functions.numbers import finite
+from modelyard.operators.joins import join_many_to_one
 from modelyard.operators.lookups import Enrichment, FeatureLookup, TableSource
-from modelyard.operators.ordered import top_rows_per_group
+from modelyard.operators.ordered import with_ordinal
+from modelyard.session import in_parallel
 from modelyard.sources import files
-
-# The most frequent values of a text feature get a weight each; any others share the baseline.
-MAX_CATEGORIES = 100
+from modelyard.sources.scratch import materialize
 
 # Just enough to make the fit unique although a feature's categories add up to the intercept.
 PENALTY = 1e-6
 
+_CONVERGENCE = {"maxIter": 300, "tol": 1e-8}
+
 
 def _number(name: str) -> Column:
     return finite(column(name).cast("double"))
@@ -39,82 +44,135 @@ def _category(name: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), column(name).cast("string")), F.lit("null"))
 
 
+def _with_category_value(rows: DataFrame, feature: str, table: DataFrame, name: str) -> DataFrame:
+    """Add, as ``name``, what a table of a category and a value holds for the feature; null for a new category."""
+    keyed = rows.withColumn("_category", _category(feature))
+    return join_many_to_one(keyed, table.toDF("_category", name), ["_category"]).drop("_category")
+
+
 @dataclass(frozen=True)
 class Encoding:
-    """How features become numbers: a fill value per numeric feature, and the known categories of the others."""
+    """The numeric features, each with the value that stands in where it isn't finite."""
 
     means: dict[str, float]
-    categories: dict[str, list[str]]
 
     @classmethod
-    def learn(cls, rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = ()) -> Encoding:
-        """Take both from training rows. A numeric feature that is constant or has no finite value is dropped."""
+    def learn(cls, rows: DataFrame, numeric: Sequence[str]) -> Encoding:
+        """Take the means from training rows. A feature that is constant or has no finite value is dropped."""
         varying_means = [F.when(F.min(value) < F.max(value), F.avg(value)) for value in map(_number, numeric)]
-        means = dict(zip(numeric, rows.agg(*varying_means).first())) if numeric else {}
-        categories: dict[str, list[str]] = {}
-        if categorical:
-            values = F.posexplode(F.array(*map(_category, categorical))).alias("feature", "value")
-            counted = rows.select(values).groupBy("feature", "value").count()
-            frequent = top_rows_per_group(counted, ["feature"], [F.desc("count"), "value"], MAX_CATEGORIES, "place")
-            for feature, value in sorted(frequent.select("feature", "value").collect()):
-                categories.setdefault(categorical[feature], []).append(value)
-        return cls({name: mean for name, mean in means.items() if mean is not None}, categories)
+        means = zip(numeric, rows.agg(*varying_means).first()) if numeric else []
+        return cls({name: mean for name, mean in means if mean is not None})
 
     def terms(self) -> list[Column]:
-        """One number per weight: each numeric feature, with its mean where it isn't finite, then each category."""
-        numbers = [F.coalesce(_number(name), F.lit(mean)) for name, mean in self.means.items()]
-        labels = {name: _category(name) for name in self.categories}
-        flags = [labels[name] == value for name, values in self.categories.items() for value in values]
-        return [*numbers, *(flag.cast("double") for flag in flags)]
+        """One finite number per feature."""
+        return [F.coalesce(_number(name), F.lit(mean)) for name, mean in self.means.items()]
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A weight per term of ``encoding``. A ``logistic`` model predicts the probability of a 1."""
+    """A weight per term of ``encoding``, and per text feature a table of each ``category`` and its ``weight``.
+
+    A category that training never saw weighs nothing. A ``logistic`` model predicts the probability of a 1.
+    """
 
     lookups: list[FeatureLookup]
     encoding: Encoding
     weights: list[float]
     intercept: float
     logistic: bool = False
+    categories: dict[str, DataFrame] = field(default_factory=dict)
 
-    def prediction(self) -> Column:
-        """The prediction for rows that already have all features."""
+    def numeric_part(self) -> Column:
+        """The intercept plus the weighted numeric features."""
         weighted = (term * weight for term, weight in zip(self.encoding.terms(), self.weights, strict=True))
-        margin = sum(weighted, start=F.lit(self.intercept))
-        return 1 / (1 + F.exp(-margin)) if self.logistic else margin
+        return sum(weighted, start=F.lit(self.intercept))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add a ``prediction`` to rows that already have all features."""
+        weighted, margin = rows, self.numeric_part()
+        for number, (feature, weights) in enumerate(self.categories.items()):
+            weighted = _with_category_value(weighted, feature, weights, f"_weight_{number}")
+            margin += F.coalesce(f"_weight_{number}", F.lit(0.0))
+        prediction = 1 / (1 + F.exp(-margin)) if self.logistic else margin
+        return weighted.select(*map(column, rows.columns), prediction.alias("prediction"))
 
     def score(self, spine: DataFrame, tables: TableSource) -> DataFrame:
         """Add a ``prediction`` to a spine, looking features up with the keys and defaults used in training."""
         enriched = Enrichment(self.lookups, tables).apply(spine)
-        return enriched.select(*map(column, spine.columns), self.prediction().alias("prediction"))
+        return self.predict(enriched).select(*map(column, spine.columns), "prediction")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model, with its lookups, to a new JSON file."""
-        files.create_text(spark, path, json.dumps(asdict(self), indent=2))
+        """Write the model, with its lookups, to a new folder."""
+        for number, weights in enumerate(self.categories.values()):
+            weights.write.parquet(f"{path}/categories_{number}")
+        summary = {
+            **vars(self),
+            "lookups": [lookup.to_dict() for lookup in self.lookups],
+            "encoding": self.encoding.means,
+            "categories": list(self.categories),
+        }
+        files.create_text(spark, f"{path}/model.json", json.dumps(summary, indent=2))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LinearModel:
         """Read a model that ``save`` wrote."""
-        saved = json.loads(files.read_text(spark, path))
+        saved = json.loads(files.read_text(spark, f"{path}/model.json"))
         lookups = [FeatureLookup.from_dict(entry) for entry in saved["lookups"]]
-        return cls(**{**saved, "lookups": lookups, "encoding": Encoding(**saved["encoding"])})
+        categories = {
+            feature: spark.read.schema("category STRING, weight DOUBLE").parquet(f"{path}/categories_{number}")
+            for number, feature in enumerate(saved["categories"])
+        }
+        return cls(**{**saved, "lookups": lookups, "encoding": Encoding(saved["encoding"]), "categories": categories})
+
+
+def _numbered_categories(rows: DataFrame, feature: str) -> DataFrame:
+    return with_ordinal(rows.select(_category(feature).alias("category")).distinct(), ["category"], "number", start=0)
+
+
+def _vectors(
+    rows: DataFrame, label: Column, terms: Sequence[Column], categories: dict[str, DataFrame]
+) -> tuple[DataFrame, list[int]]:
+    """The ``label`` and ``features`` of each row, terms first, and how many entries each text feature takes."""
+    numbers = {f"_term_{index}": term for index, term in enumerate(terms)}
+    indexes, flags = ([f"_{kind}_{index}" for index in range(len(categories))] for kind in ("index", "flags"))
+    for (feature, numbered), name in zip(categories.items(), indexes):
+        rows = _with_category_value(rows, feature, numbered, name)
+    encoded, sizes = materialize(rows.withColumns(numbers).select(label.alias("label"), *numbers, *indexes)), []
+    if categories:
+        encoder = OneHotEncoder(inputCols=indexes, outputCols=flags, dropLast=False).fit(encoded)
+        encoded, sizes = encoder.transform(encoded), encoder.categorySizes
+    return VectorAssembler(inputCols=[*numbers, *flags], outputCol="features").transform(encoded), sizes
 
 
 def fit(
-    rows: DataFrame, target: str, encoding: Encoding, lookups: Sequence[FeatureLookup], logistic: bool = False
+    rows: DataFrame,
+    target: str,
+    numeric: Sequence[str],
+    categorical: Sequence[str],
+    lookups: Sequence[FeatureLookup],
+    logistic: bool = False,
 ) -> LinearModel:
     """Fit least squares, or a logistic regression, on enriched rows whose target is usable.
 
     With nothing to learn from, because the target or all features are constant, the model is a constant.
     """
-    label = column(target).cast("double")
-    count, total, varies = rows.agg(F.count("*"), F.sum(label), F.min(label) < F.max(label)).first()
-    terms = encoding.terms()
-    if not (varies and terms):
+    spark, label = rows.sparkSession, column(target).cast("double")
+    variation = (F.min(value) < F.max(value) for value in (label, *map(_category, categorical)))
+    count, total, target_varies, *varies = rows.agg(F.count("*"), F.sum(label), *variation).first()
+    encoding, varying = Encoding.learn(rows, numeric), [name for name, flag in zip(categorical, varies) if flag]
+    if not (target_varies and (encoding.means or varying)):
         total = total or 0.0
         constant = math.log((total + 1) / (count - total + 1)) if logistic else total / max(count, 1)
-        return LinearModel(list(lookups), Encoding({}, {}), [], constant, logistic)
-    estimator = LogisticRegression(regParam=PENALTY) if logistic else LinearRegression(regParam=PENALTY)
-    fitted = estimator.fit(rows.select(label.alias("label"), array_to_vector(F.array(*terms)).alias("features")))
-    return LinearModel(list(lookups), encoding, fitted.coefficients.toArray().tolist(), fitted.intercept, logistic)
+        return LinearModel(list(lookups), Encoding({}), [], constant, logistic)
+
+    categories = dict(zip(varying, in_parallel(spark, lambda feature: _numbered_categories(rows, feature), varying)))
+    vectors, sizes = _vectors(rows, label, encoding.terms(), categories)
+    fitted = (LogisticRegression if logistic else LinearRegression)(regParam=PENALTY, **_CONVERGENCE).fit(vectors)
+    weights, *by_feature = np.split(fitted.coefficients.toArray(), np.cumsum([len(encoding.means), *sizes]))
+
+    def weight_table(numbered: DataFrame, own: np.ndarray) -> DataFrame:
+        learned = spark.createDataFrame(pa.table({"number": np.arange(len(own)), "weight": own}))
+        return materialize(numbered.join(learned, "number").select("category", "weight"))
+
+    tables = dict(zip(categories, map(weight_table, categories.values(), by_feature)))
+    return LinearModel(list(lookups), encoding, weights.tolist(), fitted.intercept, logistic, tables)

@@ -58,13 +58,13 @@ def model_record(experiment_id: str, name: str, params: Mapping[str, Any], metri
 
 def save_model(folder: TableFolder, model: LinearModel, *logged: Write) -> None:
     """Make this the folder's current model, in one commit with its logged records. Earlier models stay."""
-    model_file = f"models/{uuid.uuid4().hex}.json"
-    model.save(folder.spark, f"{folder.path}/{model_file}")
-    folder.commit(*logged, model_file=model_file)
+    model_folder = f"models/{uuid.uuid4().hex}"
+    model.save(folder.spark, f"{folder.path}/{model_folder}")
+    folder.commit(*logged, model_folder=model_folder)
 
 
 def load_model(folder: TableFolder) -> LinearModel:
     """The folder's current model."""
-    if "model_file" not in folder.notes:
+    if "model_folder" not in folder.notes:
         raise InvalidInput(f"{folder.path} holds no model")
-    return LinearModel.load(folder.spark, f"{folder.path}/{folder.notes['model_file']}")
+    return LinearModel.load(folder.spark, f"{folder.path}/{folder.notes['model_folder']}")

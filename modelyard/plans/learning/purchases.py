@@ -40,17 +40,19 @@ _ERRORS = ("rmse", "mae", "r2_score")
 _SWEEP_RESULTS = "alpha STRING, dataset STRING, row_count BIGINT, rmse DOUBLE, mae DOUBLE, r2_score DOUBLE"
 
 
-def _distinct_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "observations").distinct()
+def _distinct_observations(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Each observation once, with what every model needs of it and the given columns."""
+    needed = ("observation_id", "customer_id", "observed_at", "basket_value", *columns)
+    return read_table(spark, data_dir, "observations").select(*needed).dropDuplicates(["observation_id"])
 
 
 def _is_before(time: str) -> Column:
     return F.col("observed_at") < F.lit(time).cast("timestamp_ntz")
 
 
-def _examples(spark: SparkSession, data_dir: str, usable: Column) -> DataFrame:
+def _examples(spark: SparkSession, data_dir: str, usable: Column, *columns: str) -> DataFrame:
     """The usable observations with their features, written down once for the passes that training makes."""
-    spine = _distinct_observations(spark, data_dir).where(usable & F.isnotnull("observed_at"))
+    spine = _distinct_observations(spark, data_dir, *columns).where(usable & F.isnotnull("observed_at"))
     return materialize(Enrichment(LOOKUPS, partial(open_table, spark, data_dir)).apply(spine))
 
 
@@ -70,12 +72,11 @@ def train_classifier(
 ) -> DataFrame:
     """Train, save and log a classifier of repeat purchases, and return its predictions for the held-out rows."""
     dataset = F.when(_is_before(train_before), "train").otherwise("eval")
-    examples = _examples(spark, data_dir, F.col("repurchased").isin(0, 1))
+    examples = _examples(spark, data_dir, F.col("repurchased").isin(0, 1), "channel", "repurchased")
     training = examples.where(_is_before(train_before))
-    encoding = Encoding.learn(training, NUMERIC_FEATURES, CATEGORICAL_FEATURES)
-    model = fit(training, "repurchased", encoding, LOOKUPS, logistic=True)
+    model = fit(training, "repurchased", NUMERIC_FEATURES, CATEGORICAL_FEATURES, LOOKUPS, logistic=True)
 
-    scored = examples.withColumns({"dataset": dataset, "probability": model.prediction()})
+    scored = model.predict(examples.withColumn("dataset", dataset)).withColumnRenamed("prediction", "probability")
     params = {"algorithm": "logistic_regression", "penalty": PENALTY, "train_before": train_before}
     record = model_record(experiment_id, "repurchase_classifier", params, classification_metrics(scored, "repurchased"))
     save_model(output_folder(spark, output_dir, "repurchase_classifier"), model, append("logged_models", record))
@@ -95,7 +96,7 @@ def regression_sweep(
 ) -> DataFrame:
     """Fit the next spend once per penalty, log each fit as a run, and save the one with the lowest test error."""
     started = now_millis()
-    examples = _examples(spark, data_dir, is_finite(F.col("next_spend")))
+    examples = _examples(spark, data_dir, is_finite(F.col("next_spend")), "next_spend")
     training = examples.where(_is_before(train_before))
     encoding = Encoding.learn(training, NUMERIC_FEATURES)
     models = fit_ridge_path(training, "next_spend", encoding, LOOKUPS, [str(alpha) for alpha in alphas])
@@ -127,10 +128,10 @@ def batch_scoring(
     folder = output_folder(spark, output_dir, "spend_model")
     trainable = _is_before(train_before).eqNullSafe(True) & is_finite(F.col("next_spend"))
     if retrain:
-        training = _examples(spark, data_dir, trainable)
-        encoding = Encoding.learn(training, NUMERIC_FEATURES, CATEGORICAL_FEATURES)
-        save_model(folder, fit(training, "next_spend", encoding, LOOKUPS))
+        training = _examples(spark, data_dir, trainable, "channel", "next_spend")
+        save_model(folder, fit(training, "next_spend", NUMERIC_FEATURES, CATEGORICAL_FEATURES, LOOKUPS))
 
-    scored = load_model(folder).score(_distinct_observations(spark, data_dir), partial(open_table, spark, data_dir))
+    spine = _distinct_observations(spark, data_dir, "channel", "next_spend")
+    scored = load_model(folder).score(spine, partial(open_table, spark, data_dir))
     predictions = scored.select("observation_id", "next_spend", trainable.alias("used_for_training"), "prediction")
     return folder.commit(replace("predictions", predictions)).read("predictions")

@@ -52,7 +52,7 @@ def evaluate_path(rows: DataFrame, target: str, models: Mapping[str, LinearModel
             F.lit(alpha).alias("alpha"),
             "dataset",
             F.count("*").alias("row_count"),
-            *regression_errors(column(target), model.prediction()),
+            *regression_errors(column(target), model.numeric_part()),
         )
         for alpha, model in models.items()
     ]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from modelyard.errors import InvalidInput
 from modelyard.expected_sql import expected_sql
+from modelyard.plans.learning.evaluation import classification_metrics
 from modelyard.plans.learning.fares import FareModel, fare_prediction
 from modelyard.plans.learning.model_log import load_model
 from modelyard.plans.learning.purchases import NUMERIC_FEATURES, batch_scoring, regression_sweep, train_classifier
@@ -61,7 +62,7 @@ def test_the_classifier_matches_newtons_method_and_logs_its_metrics(spark, sampl
         model_metric("eval", "roc_auc"), model_metric("eval", "accuracy"), model_metric("train", "log_loss")
     )
     logged_auc, accuracy, training_loss = logged.first()
-    assert logged_auc == pytest.approx(auc, abs=1e-3)
+    assert logged_auc == pytest.approx(auc, abs=1e-12)
     assert accuracy == pytest.approx((result["predicted"] == result["repurchased"]).mean())
     assert 0 < training_loss < math.log(2)
 
@@ -110,6 +111,29 @@ def visit(number, month, **values):
     return {"observation_id": number, "customer_id": 1, "observed_at": datetime(2025, month, 1), **values}
 
 
+@pytest.mark.parametrize("channels", [400, 5000])
+def test_every_category_gets_a_weight_however_many_there_are(spark, workspace, channels):
+    def outcome(number):
+        level = number % channels * 37 % 101
+        return {"channel": f"c{number % channels}", "next_spend": level + number % 3 / 10, "repurchased": level % 2}
+
+    workspace.add("customer_features", [])
+    workspace.add("observations", [visit(n, 1 if n < 3 * channels else 6, **outcome(n)) for n in range(4 * channels)])
+    scored = batch_scoring(spark, workspace.data).where("NOT used_for_training").toPandas()
+    assert len(scored) == channels and (scored["prediction"] - scored["next_spend"]).abs().max() < 0.11
+    classified = train_classifier(spark, workspace.data).toPandas()
+    assert len(classified) == channels and (classified["predicted"] == classified["repurchased"]).all()
+
+
+def test_the_area_under_the_curve_is_exact_for_tiny_and_tied_scores(spark, as_if_large):
+    tiny = [("tiny", number * 1e-7, int(number >= 50)) for number in range(100)]
+    tied = [("tied", 0.5, 0), ("tied", 0.5, 1), ("tied", 0.2, 0), ("tied", 0.1, 1)]
+    scored = literal_table(spark, tiny + tied, "dataset STRING, probability DOUBLE, label INT")
+    assert_same_rows(
+        classification_metrics(scored, "label").select("dataset", "roc_auc"), [("tiny", 1.0), ("tied", 0.375)]
+    )
+
+
 def test_later_rows_never_influence_the_model_and_a_saved_one_scores_them(spark, workspace):
     workspace.add("customer_features", [{"customer_id": 1, "age": 30}])
     workspace.add("observations", [visit(n, 1, basket_value=float(n), next_spend=2.0 * n + 1) for n in range(20)])
