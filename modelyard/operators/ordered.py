@@ -6,7 +6,9 @@ slices. Each slice is processed alone, and then corrected by what the slices bef
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import operator
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,44 +24,45 @@ _POSITION = "_position"
 _CARRY = "_carry"
 
 
-def _running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Order,
-    value: Column,
-    name: str,
-    aggregate: Callable[[Column], Column],
-    combine: Callable[[Column, Column], Column],
+def _add(own: Column, carried: Column) -> Column:
+    return F.coalesce(own + carried, own, carried)
+
+
+def with_running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Order, sums: Mapping[str, Column], minima: Mapping[str, Column]
 ) -> DataFrame:
+    """Add, under their names, sums and lowest non-null values over each row and those before it in its group.
+
+    Here and below, ``keys`` must not be null and ``order`` must leave no ties within a group.
+    """
+    totals = {name: (value, F.sum, _add) for name, value in sums.items()}
+    totals |= {name: (value, F.min, F.least) for name, value in minima.items()}
     # Range boundaries are sampled anew by every action, so the slices are written down once.
     sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
     earlier_slices = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carries = {_CARRY + name: aggregate(name).over(earlier_slices) for name, (_, aggregate, _) in totals.items()}
     # Only the first group of a slice can have begun earlier, so this has at most one row per slice.
     carried = (
         sliced.groupBy(*keys, _SLICE)
-        .agg(aggregate(value).alias(_CARRY))
-        .withColumn(_CARRY, aggregate(F.col(_CARRY)).over(earlier_slices))
-        .where(F.col(_CARRY).isNotNull())
+        .agg(*(aggregate(value).alias(name) for name, (value, aggregate, _) in totals.items()))
+        .withColumns(carries)
+        .select(*keys, _SLICE, *carries)
+        .where(reduce(operator.or_, map(F.isnotnull, carries)))
     )
     within_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        sliced.withColumn(name, aggregate(value).over(within_slice))
-        .join(F.broadcast(carried), [*keys, _SLICE], "left")
-        .select(*rows.columns, combine(F.col(name), F.col(_CARRY)).alias(name))
-    )
+    own = {name: aggregate(value).over(within_slice) for name, (value, aggregate, _) in totals.items()}
+    corrected = (combine(F.col(name), F.col(_CARRY + name)).alias(name) for name, (_, _, combine) in totals.items())
+    return sliced.withColumns(own).join(F.broadcast(carried), [*keys, _SLICE], "left").select(*rows.columns, *corrected)
 
 
 def with_running_sum(rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
-    """Add the sum of ``value`` over each row and those before it in its group.
-
-    Here and below, ``keys`` must not be null and ``order`` must leave no ties within a group.
-    """
-    return _running(rows, keys, order, value, name, F.sum, lambda own, carry: F.coalesce(own + carry, own, carry))
+    """Add the sum of ``value`` over each row and those before it in its group."""
+    return with_running_totals(rows, keys, order, {name: value}, {})
 
 
 def with_running_min(rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
     """Add the lowest non-null ``value`` among each row and those before it in its group."""
-    return _running(rows, keys, order, value, name, F.min, F.least)
+    return with_running_totals(rows, keys, order, {}, {name: value})
 
 
 def with_group_ordinal(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:

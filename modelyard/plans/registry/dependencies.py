@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from modelyard.entry_points import entry_point
 from modelyard.functions.text import ascii_lower
-from modelyard.operators.graphs import longest_path_levels, shortest_distances
+from modelyard.operators.dependents import count_dependents
+from modelyard.operators.graphs import longest_path_levels
 from modelyard.operators.joins import join_many_to_one
 from modelyard.operators.sets import newest_per_key
 from modelyard.plans.registry.definitions import with_view_names
@@ -48,14 +49,21 @@ def publish_order(definitions: DataFrame, projects: DataFrame) -> DataFrame:
 def change_impact(definitions: DataFrame, projects: DataFrame) -> DataFrame:
     """For each view, the other views and the projects that read it, directly or not, and the farthest of them."""
     views, links = view_graph(definitions, projects)
-    dependents = join_many_to_one(shortest_distances(links), views.select("node", "project_id"), ["node"], "inner")
-    reach = dependents.groupBy(F.col("target").alias("view_name")).agg(
-        F.count_if(F.col("distance") == 1).alias("direct_dependents"),
-        F.count("*").alias("all_dependents"),
-        F.count_distinct("project_id").alias("affected_projects"),
-        F.max("distance").alias("farthest"),
+    links = materialize(links.where(F.col("node") != F.col("target")))
+    direct = links.groupBy(F.col("target").alias("node")).count()
+    reach = count_dependents(views.select("node", F.col("project_id").alias("group")), links)
+    return (
+        views.join(reach, "node")
+        .join(direct, "node", "left")
+        .select(
+            F.col("node").alias("view_name"),
+            "eol_id",
+            F.zeroifnull("count").alias("direct_dependents"),
+            F.col("dependents").alias("all_dependents"),
+            F.col("groups").alias("affected_projects"),
+            F.col("farthest").cast("int"),
+        )
     )
-    return views.select(F.col("node").alias("view_name"), "eol_id").join(reach, "view_name", "left").fillna(0)
 
 
 @entry_point

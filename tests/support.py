@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -123,6 +123,19 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def watching_writes(inspect: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Show ``inspect`` every DataFrame that is about to be written, by any thread."""
+    write = DataFrameWriter.parquet
+
+    def inspect_then_write(writer: DataFrameWriter, path: str) -> None:
+        inspect(writer._df)
+        write(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", inspect_then_write):
+        yield
+
+
 class Stopped(Exception):
     """Stands in for the application being killed. No job handles it."""
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from modelyard.errors import InvalidInput
 from modelyard.operators import graphs, joins, ordered
+from modelyard.operators.dependents import count_dependents
 from modelyard.operators.groups import summarize_distinct
 from modelyard.sources.tables import literal_table
-from tests.support import assert_same_rows, physical_plan, session_settings
+from tests.support import assert_same_rows, physical_plan, session_settings, watching_writes
 
 
 @pytest.fixture(scope="module")
@@ -169,12 +170,58 @@ def test_levels_of_nodes_with_long_lists_of_sources(spark):
     assert_same_rows(found, [(node, node) for node in range(90)])
 
 
-def test_distances_equal_a_breadth_first_search(spark):
-    targets, expected = tangled_graph(), []
+def test_levels_of_a_wide_band_take_few_passes(spark):
+    band = [(node, list(range(max(node - 16, 0), node))) for node in range(120)]
+    clique = [(node, [200, 201, 202]) for node in range(200, 204)]
+    passes = []
+    with watching_writes(passes.append):
+        found = graphs.longest_path_levels(literal_table(spark, band + clique, "node INT, sources ARRAY<INT>"))
+    assert_same_rows(found, [(node, node) for node, _ in band] + [(node, None) for node, _ in clique])
+    assert len(passes) <= 9
+
+
+def breadth_first_distances(targets):
     for start in targets:
         seen, frontier, distance = {start}, {start}, 0
         while frontier := {target for node in frontier for target in targets[node]} - seen:
             seen, distance = seen | frontier, distance + 1
-            expected += [(start, target, distance) for target in frontier]
-    links = [(node, target) for node in targets for target in targets[node]]
-    assert_same_rows(graphs.shortest_distances(literal_table(spark, links, "node INT, target INT")), expected)
+            yield from ((start, target, distance) for target in frontier)
+
+
+def links_of(spark, targets):
+    return literal_table(
+        spark, [(node, target) for node in targets for target in targets[node]], "node INT, target INT"
+    )
+
+
+def test_distances_equal_a_breadth_first_search(spark):
+    assert_same_rows(
+        graphs.shortest_distances(links_of(spark, tangled_graph())), breadth_first_distances(tangled_graph())
+    )
+
+
+def test_dependents_equal_a_breadth_first_search(spark):
+    pick, targets = random.Random(8), tangled_graph()
+    # Many small graphs of chains with branches, shortcuts and links back.
+    for first in range(100, 1300, 12):
+        for node in range(first, first + 12):
+            anywhere = pick.sample(range(first, first + 12), pick.choice([0, 0, 0, 0, 1, 2]))
+            targets[node] = {*anywhere, *[node - 1] * (node > first and pick.random() < 0.85)}
+    groups, reaching = {node: pick.randrange(9) for node in targets}, {node: {} for node in targets}
+    for node, target, distance in breadth_first_distances(targets):
+        reaching[target][node] = distance
+    assert_same_rows(
+        count_dependents(literal_table(spark, groups.items(), "node INT, group INT"), links_of(spark, targets)),
+        [
+            (node, len(own), len(set(map(groups.get, own))), max(own.values(), default=0))
+            for node, own in reaching.items()
+        ],
+    )
+
+
+def test_dependents_of_a_long_chain_are_counted_without_a_row_per_pair(spark):
+    nodes, sizes = spark.range(5000, numPartitions=2).selectExpr("id AS node", "id DIV 2 AS group"), []
+    with watching_writes(lambda rows: sizes.append(rows.count())):
+        found = count_dependents(nodes, nodes.where("node > 0").selectExpr("node", "node - 1 AS target"))
+    assert_same_rows(found, [(node, 4999 - node, (5000 - node) // 2, 4999 - node) for node in range(5000)])
+    assert max(sizes) <= 5000
