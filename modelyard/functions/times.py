@@ -29,11 +29,6 @@ def parse_millis(iso_time: str) -> int:
     return (moment - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(milliseconds=1)
 
 
-def is_time(millis: Column) -> Column:
-    """Whether epoch milliseconds fit a timestamp. A time that was logged in nanoseconds doesn't."""
-    return millis.between(-_LAST_MILLIS, _LAST_MILLIS)
-
-
 def from_millis(millis: Column) -> Column:
     """Epoch milliseconds as a zone-less UTC timestamp; 0 is the start of 1970, and what doesn't fit is null."""
     return F.timestamp_add("MICROSECOND", F.try_multiply(millis, F.lit(1000)), _epoch())
@@ -50,8 +45,9 @@ def from_known_millis(millis: Column) -> Column:
 
 
 def utc_day(millis: Column) -> Column:
-    """The UTC date of epoch milliseconds."""
-    return F.date_from_unix_date(whole_quotient(floor_to(millis, DAY_MILLIS), F.lit(DAY_MILLIS)).cast("int"))
+    """The UTC date of epoch milliseconds; null for a time that fits no timestamp, such as one in nanoseconds."""
+    days = whole_quotient(floor_to(millis, DAY_MILLIS), F.lit(DAY_MILLIS))
+    return F.when(millis.between(-_LAST_MILLIS, _LAST_MILLIS), F.date_from_unix_date(days.cast("int")))
 
 
 def to_millis(timestamp: Column) -> Column:

@@ -89,12 +89,17 @@ def concurrency_peaks(jobs: DataFrame, polls: DataFrame) -> DataFrame:
 
 
 def runtime_by_tag(jobs: DataFrame, polls: DataFrame) -> DataFrame:
-    """Monthly run time under every tag of a run's job; untagged jobs count under an empty key and value."""
+    """Monthly run time under every tag of a run's job; untagged jobs count under an empty key and value.
+
+    A run whose start fits no timestamp counts under a null month.
+    """
     per_job = (
         current_runs(polls)
         .where(has_sound_times())
         .groupBy("job_id", F.trunc(utc_day(F.col("start_time")), "month").alias("month"))
-        .agg(F.count("*").alias("runs"), F.sum(F.col("end_time") - F.col("start_time")).alias("millis"))
+        .agg(
+            F.count("*").alias("runs"), F.sum((F.col("end_time") - F.col("start_time")).cast("double")).alias("millis")
+        )
     )
     return (
         per_job.join(jobs.select("job_id", "settings.tags"), "job_id")

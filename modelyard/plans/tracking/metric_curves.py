@@ -12,7 +12,6 @@ from modelyard.functions.sketches import distinct_sketch, quantiles
 from modelyard.functions.times import (
     SECOND_MILLIS,
     from_millis,
-    is_time,
     known_millis,
     month_text,
     parse_millis,
@@ -116,10 +115,11 @@ def metric_quantiles(points: DataFrame, runs: DataFrame) -> DataFrame:
 def active_runs(points: DataFrame) -> DataFrame:
     """Points and estimated distinct runs per day, per month and overall.
 
-    The points are read once into daily sketches, and the longer periods are unions of those.
+    The points are read once into daily sketches, and the longer periods are unions of those. A point
+    whose time fits no timestamp has no day or month, and counts only overall.
     """
     daily = (
-        points.where(is_time(F.col("timestamp")))
+        points.where(F.isnotnull("timestamp"))
         .groupBy(utc_day(F.col("timestamp")).alias("day"))
         .agg(F.count("*").alias("points"), distinct_sketch(F.col("run_id")).alias("runs"))
     )
@@ -127,6 +127,7 @@ def active_runs(points: DataFrame) -> DataFrame:
     grains = F.array(*(F.struct(F.lit(grain).alias("grain"), text.alias("period")) for grain, text in periods.items()))
     return (
         daily.select(F.inline(grains), "points", "runs")
+        .where(F.isnotnull("period"))
         .groupBy("grain", "period")
         .agg(F.sum("points").alias("points"), F.hll_sketch_estimate(F.hll_union_agg("runs")).alias("active_runs"))
     )
