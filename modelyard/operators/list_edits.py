@@ -2,56 +2,33 @@
 
 An edit has the ``id`` of its list, its ``order``, and either an ``entry`` to append unless the list
 holds it, or the ``index`` of an entry to drop if there is one. What it does depends on all earlier
-edits of its list, so those cannot be applied in parallel; different lists are.
+edits of its list, so those cannot be applied in parallel; different lists are. Spark sorts the
+edits, spilling if need be, and a task streams through them while it holds only the current list.
 """
 
 from __future__ import annotations
 
 from collections import Counter, deque
-from collections.abc import Callable
+from collections.abc import Iterable, Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.numbers import whole_quotient
-from modelyard.operators.ordered import with_group_ordinal
 from modelyard.operators.sets import union_all
 from modelyard.sources.scratch import materialize
 
-# Spark's own fold copies the list for every edit, which is only quick for a few of them.
-FEW_EDITS = 500
+_LISTS_PER_BATCH = 1_000
 
-# Bounds what one task holds of a single list's edits.
-EDITS_PER_PASS = 200_000
 
-Fold = Callable[[Column, Column], Column]
+def _fold(steps: DataFrame) -> DataFrame:
+    """The lists that changed. In ``steps``, a row without an ``order`` holds a list's ``entries`` at the start."""
 
-
-def _fold_few(entries: Column, edits: Column) -> Column:
-    def edit_once(state: Column, edit: Column) -> Column:
-        before, entry, index = state["entries"], edit["entry"], edit["index"]
-
-        def changed(*pieces: Column) -> Column:
-            return F.struct(F.concat(*pieces).alias("entries"), (state["applied"] + 1).alias("applied"))
-
-        around_index = F.slice(before, 1, index), F.slice(before, index + 2, F.size(before))
-        return (
-            F.when(F.array_position(before, entry) == 0, changed(before, F.array(entry)))
-            .when((index >= 0) & (index < F.size(before)), changed(*around_index))
-            .otherwise(state)
-        )
-
-    return F.aggregate(edits, F.struct(entries.alias("entries"), F.lit(0).alias("applied")), edit_once)
-
-
-def _fold_many(entries: Column, edits: Column) -> Column:
-    """The same as ``_fold_few``, editing the list in place and counting its entries to find them."""
-
-    def replay(task: dict) -> dict:
-        current, held, applied = deque(task["entries"]), Counter(task["entries"]), 0
-        for edit in task["edits"]:
-            entry, index = edit["entry"], edit["index"]
+    def replay(entries: list[str | None], edits: Iterable[tuple]) -> tuple[list[str | None], int]:
+        current, held, applied = deque(entries), Counter(entries), 0
+        for _, _, entry, index in edits:
             if entry is not None and not held[entry]:
                 held[entry] += 1
                 current.append(entry)
@@ -60,50 +37,33 @@ def _fold_many(entries: Column, edits: Column) -> Column:
                 held[current[index]] -= 1
                 del current[index]
                 applied += 1
-        return {"entries": list(current), "applied": applied}
+        return list(current), applied
 
-    @F.arrow_udf("entries ARRAY<STRING>, applied INT")
-    def replay_batch(tasks: pa.Array) -> pa.Array:
-        result_type = pa.struct({"entries": pa.list_(pa.string()), "applied": pa.int32()})
-        return pa.array([replay(task.as_py()) if task.is_valid else None for task in tasks], result_type)
+    def changed_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for list_id, own in groupby(rows, itemgetter(0)):
+            if (entries := next(own)[1]) is not None and (outcome := replay(entries, own))[1]:
+                yield list_id, *outcome
 
-    return replay_batch(F.when(edits.isNotNull(), F.struct(entries.alias("entries"), edits.alias("edits"))))
+    def fold_edits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema({"id": pa.int64(), "_edited": pa.list_(pa.string()), "edits_applied": pa.int64()})
+        for lists in batched(changed_lists(batches), _LISTS_PER_BATCH):
+            yield pa.record_batch(list(zip(*lists)), schema=schema)
 
-
-def _one_pass(rows: DataFrame, name: str, edits: DataFrame, fold: Fold) -> DataFrame:
-    """Apply a bounded number of edits to each list, and mark the rows that had any as ``_touched``."""
-    in_order = F.sort_array(F.collect_list(F.struct("order", "entry", "index")))
-    return (
-        rows.join(edits.groupBy("id").agg(in_order.alias("_edits")), "id", "left")
-        .withColumn("_after", fold(F.coalesce(name, F.array()), F.col("_edits")))
-        .withColumns(
-            {
-                name: F.coalesce("_after.entries", name),
-                "edits_applied": F.col("edits_applied") + F.coalesce("_after.applied", F.lit(0)),
-                "_touched": F.isnotnull("_edits"),
-            }
-        )
-        .drop("_edits", "_after")
-    )
+    in_order = steps.repartition("id").sortWithinPartitions("id", "order").select("id", "entries", "entry", "index")
+    return in_order.mapInArrow(fold_edits, "id BIGINT, _edited ARRAY<STRING>, edits_applied BIGINT")
 
 
 def edit_lists(rows: DataFrame, name: str, edits: DataFrame) -> DataFrame:
     """Apply distinct edits to the list column ``name``, and count those that changed it as ``edits_applied``.
 
-    A null list is edited as an empty one, and stays null without edits.
+    A null list is edited as an empty one, and stays null unless an edit changes it.
     """
-    start = rows.withColumn("edits_applied", F.lit(0).cast("bigint"))
-    edits = materialize(edits)
-    most_edits = edits.groupBy("id").count().agg(F.max("count")).first()[0] or 0
-    if most_edits <= EDITS_PER_PASS:
-        fold = _fold_few if most_edits <= FEW_EDITS else _fold_many
-        return _one_pass(start, name, edits, fold).select(*start.columns)
-
-    numbered = with_group_ordinal(edits, ["id"], ["order"], "number")
-    edits = materialize(numbered.withColumn("pass", whole_quotient(F.col("number") - 1, F.lit(EDITS_PER_PASS))))
-    finished, unfinished = [], start
-    for number in range((most_edits - 1) // EDITS_PER_PASS + 1):
-        folded = materialize(_one_pass(unfinished, name, edits.where(F.col("pass") == number), _fold_many))
-        finished.append(folded.where(~F.col("_touched")))
-        unfinished = folded.where("_touched")
-    return union_all([*finished, unfinished]).select(*start.columns)
+    rows, edits = rows.drop("edits_applied"), materialize(edits)
+    edited = rows.join(edits.select("id").distinct(), "id")
+    starts = edited.select("id", F.coalesce(name, F.array()).alias("entries"))
+    return (
+        rows.join(_fold(union_all([starts, edits])), "id", "left")
+        .withColumn(name, F.coalesce("_edited", name))
+        .select(*rows.columns, F.coalesce("edits_applied", F.lit(0)).alias("edits_applied"))
+    )

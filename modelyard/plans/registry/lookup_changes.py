@@ -87,3 +87,15 @@ def lookup_tables_edit(spark: SparkSession, data_dir: str, *, output_dir: str |
     # The count is gone if another job has rewritten the table since the last edits.
     applied = F.col("edits_applied") if "edits_applied" in edited.columns else F.lit(0).cast("bigint")
     return edited.select("id", F.coalesce("features", F.array()).alias("features"), applied.alias("edits_applied"))
+
+
+@entry_point
+def lookup_requests_replay(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Apply all five kinds of lookup request in one order, and return the next lookup table.
+
+    An update overwrites the list edits before it, and later edits build on it.
+    """
+    folder = output_folder(spark, output_dir, "feature_lookups")
+    lookups, requests = read_tables(spark, data_dir, "feature_lookups", "write_requests")
+    replayed = apply_lookup_requests(folder, lookups, requests)
+    return with_origin(with_created_by(replayed).select(*lookups.columns, "created_by"))

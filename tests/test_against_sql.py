@@ -13,7 +13,7 @@ from modelyard.expected_sql import expected_sql
 from modelyard.plans.training.stored_lookups import stored_lookup_training_set
 from modelyard.plans.training.training_sets import multi_table_training_set
 from modelyard.session import sibling_session
-from tests.support import AS_IF_LARGE, assert_same_rows, physical_plan, run_duckdb
+from tests.support import AS_IF_LARGE, assert_same_rows, physical_plan, run_duckdb, watching_writes
 
 JOBS = [job for job in all_entry_points().values() if expected_sql(job)]
 
@@ -21,20 +21,26 @@ JOBS = [job for job in all_entry_points().values() if expected_sql(job)]
 WORKSPACE_JOBS = [job for job in JOBS if job not in (multi_table_training_set, stored_lookup_training_set)]
 
 
+def check_plan(rows):
+    """No product of two tables, and no Python but the fold over the edits of a list."""
+    assert not re.search("Python|InPandas|InArrow(?! fold_edits)|CartesianProduct|NestedLoopJoin", physical_plan(rows))
+
+
 def check(spark, job, data_dir):
     result, expected = job(spark, data_dir), run_duckdb(data_dir, expected_sql(job))
     assert result.schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
-    assert not re.search("Python|InPandas|InArrow|CartesianProduct|NestedLoopJoin", physical_plan(result))
+    check_plan(result)
     assert_same_rows(result, expected)
     return expected.num_rows
 
 
 @pytest.fixture(scope="module")
 def started():
-    """A pool of threads, and the checks started on it by test name."""
+    """A pool of threads, and the checks started on it by test name. The plans that they write are checked too."""
     pool = ThreadPoolExecutor(4)
-    yield pool, {}
-    pool.shutdown(cancel_futures=True)
+    with watching_writes(check_plan):
+        yield pool, {}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture

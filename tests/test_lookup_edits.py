@@ -6,15 +6,14 @@ import random
 
 import pytest
 
-from modelyard.operators import list_edits
 from modelyard.plans.registry.lookup_changes import LIST_ACTIONS, edit_table_lists, replay_lookup_requests
 from modelyard.sources.tables import read_tables
-from tests.support import assert_same_rows, request
+from tests.support import assert_same_rows, request, session_settings
 
 STORED = {1: ["c.s.a", None, "c.s.a", " c.s.b"], 2: [], 3: ["c.s.b"], 4: ["c.s.c"]}
 
 
-def random_requests(actions):
+def random_requests(actions, count=150):
     pick = random.Random(11)
     return [
         request(
@@ -29,7 +28,7 @@ def random_requests(actions):
             eol_id_text="",
             features=[f"c.s.{letter}" for letter in pick.sample("abcd", 2)],
         )
-        for request_id in range(150)
+        for request_id in range(count)
     ]
 
 
@@ -54,13 +53,12 @@ def stored(spark, workspace, requests):
     return read_tables(spark, workspace.data, "feature_lookups", "write_requests")
 
 
-@pytest.mark.parametrize("few_edits, edits_per_pass", [(500, 500), (5, 500), (5, 20)])
-def test_list_edits_by_either_fold_in_one_pass_or_many(spark, workspace, monkeypatch, few_edits, edits_per_pass):
-    monkeypatch.setattr(list_edits, "FEW_EDITS", few_edits)
-    monkeypatch.setattr(list_edits, "EDITS_PER_PASS", edits_per_pass)
-    requests = random_requests(LIST_ACTIONS)
-    edited = edit_table_lists(*stored(spark, workspace, requests))
-    assert_same_rows(edited.select("id", "features", "edits_applied"), one_at_a_time(requests))
+@pytest.mark.parametrize("count, batch_rows", [(150, "10000"), (150, "7"), (30_000, "10000")])
+def test_few_or_many_list_edits_in_one_batch_or_several(spark, workspace, count, batch_rows):
+    requests = random_requests(LIST_ACTIONS, count)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        edited = edit_table_lists(*stored(spark, workspace, requests))
+        assert_same_rows(edited.select("id", "features", "edits_applied"), one_at_a_time(requests))
 
 
 def test_updates_and_list_edits_interleave_in_request_order(spark, workspace):
