@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,6 +21,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -64,3 +67,15 @@ def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: It
     with ThreadPoolExecutor(PARALLEL_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def as_they_finish(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> Iterator[Result]:
+    """Like ``in_parallel`` for any number of items: the next is fetched when a thread is free, and order is lost."""
+    with ThreadPoolExecutor(PARALLEL_ACTIONS) as pool:
+        running = set()
+        for item in items:
+            running.add(pool.submit(inheritable_thread_target(spark)(action), item))
+            if len(running) > PARALLEL_ACTIONS:
+                finished, running = wait(running, return_when=FIRST_COMPLETED)
+                yield from (future.result() for future in finished)
+        yield from (future.result() for future in running)

@@ -4,7 +4,6 @@ Each job takes in the files that have arrived since it last ran, ``files_per_bat
 returns the table afterwards. Run it again with the same ``output_dir`` to go on, or set
 ``spark.modelyard.pollInterval`` to keep it running.
 
-No row is ever too late, so there is no watermark, and a state store would grow without limit
-beside a table that holds the same rows. The output table therefore is the state: each micro-batch
-is reduced on its own and merged into it.
+No row is ever too late, so there is no watermark. Where repeats must be dropped, Spark's state store
+remembers the keys seen so far. Everything else is reduced per micro-batch and merged into the output table.
 """

@@ -19,18 +19,30 @@ from modelyard.streaming.sinks import drain
 
 _COUNTS = ("total_runs", *STATUS_COUNTS.values(), "updated_runs")
 
+# A batch reads only the statuses in the buckets of its own runs. This also bounds the list of them.
+_BUCKETS = 2**16
+
 
 def _add_up(counts: DataFrame) -> DataFrame:
     return counts.groupBy("experiment_id").agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("run_id"), F.lit(_BUCKETS)).cast("int").alias("bucket")
+
+
+def _by_bucket(statuses: DataFrame) -> DataFrame:
+    """Ordered so that Parquet's statistics let a scan skip the files and pages of other buckets."""
+    return statuses.select("*", _bucket()).repartitionByRange("bucket").sortWithinPartitions("bucket")
+
+
 def _newest_status(statuses: DataFrame) -> DataFrame:
     """Each run's status from its highest request; the stored one, which has none, is the oldest."""
     newest = F.max(F.struct("request_id", "status")).alias("newest")
     return statuses.groupBy("run_id", "experiment_id").agg(newest).select("run_id", "experiment_id", "newest.*")
 
 
-RUN_STATUSES = MergedTable("run_statuses", _newest_status)
+RUN_STATUSES = MergedTable("run_statuses", lambda statuses: _by_bucket(_newest_status(statuses)))
 RUN_COUNTS = MergedTable("run_counts", _add_up)
 
 
@@ -51,7 +63,8 @@ def _counted(statuses: DataFrame, sign: int) -> DataFrame:
 def _start_from(folder: TableFolder, runs: DataFrame) -> None:
     stored = once_per_run(runs.select("run_id", "experiment_id", "info.status"))
     statuses = stored.withColumn("request_id", F.lit(None).cast("bigint"))
-    folder.commit(RUN_STATUSES.upsert(folder, statuses), RUN_COUNTS.upsert(folder, _add_up(_counted(statuses, 1))))
+    counts = _add_up(_counted(statuses, 1))
+    folder.commit(RUN_STATUSES.upsert(folder, _by_bucket(statuses)), RUN_COUNTS.upsert(folder, counts))
 
 
 def _record_batch(folder: TableFolder, updates: DataFrame) -> list[Write]:
@@ -59,12 +72,14 @@ def _record_batch(folder: TableFolder, updates: DataFrame) -> list[Write]:
     newest = newest_per_key(updates, ["run_id"], "request_id").select(
         "run_id", F.struct("request_id", "status").alias("update")
     )
-    touched = _newest_status(folder.read(RUN_STATUSES.name).join(newest, "run_id", "left_semi"))
+    buckets = ", ".join(str(bucket) for (bucket,) in updates.select(_bucket()).distinct().collect())
+    nearby = folder.read(RUN_STATUSES.name).where(f"bucket IN ({buckets or 'NULL'})")
+    touched = _newest_status(nearby.join(newest, "run_id", "left_semi"))
     is_newer = F.isnull("request_id") | (F.col("update.request_id") > F.col("request_id"))
     before = materialize(touched.join(newest, "run_id").where(is_newer))
     after = before.select("run_id", "experiment_id", "update.*")
     difference = _add_up(_counted(before, -1).unionByName(_counted(after, 1)))
-    return [RUN_STATUSES.upsert(folder, after), RUN_COUNTS.upsert(folder, difference)]
+    return [RUN_STATUSES.upsert(folder, _by_bucket(after)), RUN_COUNTS.upsert(folder, difference)]
 
 
 @entry_point

@@ -47,4 +47,4 @@ def stream_job_failure_alerts(
     polls = read_stream(spark, data_dir, "job_runs", files_per_batch).select("run_id", "job_id", "state.result_state")
     failures = polls.where(F.col("result_state").isin(*FAILURE_STATES))
     address = partial(alerts, jobs=read_table(spark, data_dir, "jobs"))
-    return append_once(failures, output_folder(spark, output_dir, "job_alerts"), "alerts", _FAILURE, "run_id", address)
+    return append_once(failures, output_folder(spark, output_dir, "job_alerts"), "alerts", _FAILURE, address)

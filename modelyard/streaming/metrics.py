@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,7 +16,7 @@ from modelyard.plans.tracking.metric_log import CURVE, latest_points, received_p
 from modelyard.plans.tracking.records import experiment_of_run
 from modelyard.sources.folders import MergedTable, Write, output_folder
 from modelyard.sources.tables import read_stream, read_table
-from modelyard.streaming.sinks import drain, keep_current, unseen
+from modelyard.streaming.sinks import drain, keep_current
 
 
 def _add_up(parts: DataFrame, *keys: str) -> DataFrame:
@@ -94,14 +95,14 @@ def stream_metric_ingest(
     """Store each arriving point once in the metric history, or in quarantine, and report per run."""
     folder = output_folder(spark, output_dir, "ingested_metrics")
     runs = read_table(spark, data_dir, "experiment_runs")
+    points = read_stream(spark, data_dir, "metric_points", files_per_batch)
 
-    def store_new_points(batch: DataFrame) -> list[Write]:
-        fresh = batch.distinct()
-        if folder.version:
-            fresh = unseen(fresh, received_points(folder), batch.columns, "timestamp")
-        return [store_points(fresh, unknown_runs(batch, runs))]
+    def store_new_points(fresh: DataFrame) -> list[Write]:
+        return [store_points(fresh.select(*points.columns), unknown_runs(fresh, runs))]
 
-    drain(read_stream(spark, data_dir, "metric_points", files_per_batch), folder, store_new_points)
+    # The state store compares bits, in which the two zeros differ, and so may two NaNs.
+    compared = points.withColumn("plain_value", F.nanvl(F.col("value") + 0.0, F.lit(math.nan)))
+    drain(compared, folder, store_new_points, once_per=compared.drop("value").columns)
     stored = F.isnull("reason")
     return (
         received_points(folder)

@@ -24,4 +24,4 @@ def stream_feature_lookup(
     enrichment = configured_enrichment(spark, data_dir, config_file, [CUSTOMER_LOOKUP])
     spine = read_stream(spark, data_dir, "observations", files_per_batch).select(*SPINE_COLUMNS)
     folder = output_folder(spark, output_dir, "growing_training_set")
-    return append_once(spine, folder, "training_set", ["observation_id"], "observation_id", enrichment.apply)
+    return append_once(spine, folder, "training_set", ["observation_id"], enrichment.apply)

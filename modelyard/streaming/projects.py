@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.entry_points import entry_point
-from modelyard.operators.changes import highest_id, with_new_ids, with_origin
+from modelyard.operators.changes import LAST_ID, highest_id, with_new_ids, with_origin
 from modelyard.operators.sets import union_all
 from modelyard.plans.registry.projects import PROJECT_ACTIONS, requested_projects
 from modelyard.plans.requests import PROJECT_FIELDS, accepted, is_action
-from modelyard.sources.folders import MergedTable, TableFolder, Write, output_folder
+from modelyard.sources.folders import MergedTable, TableFolder, Write, output_folder, replace
 from modelyard.sources.tables import read_stream, read_table
-from modelyard.streaming.sinks import drain, unseen
+from modelyard.streaming.sinks import drain
 
 
 def _merge_states(states: DataFrame) -> DataFrame:
@@ -35,18 +37,19 @@ def _merge_states(states: DataFrame) -> DataFrame:
 PROJECT_STATES = MergedTable("project_states", _merge_states)
 
 
-def _record_batch(folder: TableFolder, projects: DataFrame, requests: DataFrame) -> Write:
-    """Upsert the batch's changes, after the stored projects if it is the first. Known creations keep their id."""
-    creations = requested_projects(requests)
-    if folder.has(PROJECT_STATES.name):
-        existing = folder.read(PROJECT_STATES.name).where(F.col("exists"))
-        added = with_new_ids(unseen(creations, existing, ["created_by"], "created_by"), highest_id(existing, "id"))
-    else:
-        added = union_all([projects, with_new_ids(creations, highest_id(projects, "id"))])
+def _record_batch(folder: TableFolder, projects: DataFrame, requests: DataFrame) -> list[Write]:
+    """Upsert a batch of requests that are all new, after the stored projects if it is the first."""
+    is_first = not folder.has(LAST_ID)
+    last_id = highest_id(projects if is_first else folder.read(LAST_ID), "id")
+    created = with_new_ids(requested_projects(requests), last_id)
+    added = (union_all([projects, created]) if is_first else created).withColumn("exists", F.lit(True))
     changes = requests.where(~is_action("create_project")).select(
         F.col("project_id").alias("id"), is_action("delete_project").alias("deleted"), "request_id", *PROJECT_FIELDS
     )
-    return PROJECT_STATES.upsert(folder, _merge_states(union_all([added.withColumn("exists", F.lit(True)), changes])))
+    return [
+        PROJECT_STATES.upsert(folder, _merge_states(union_all([added, changes]))),
+        replace(LAST_ID, created.agg((F.count("*") + last_id).alias("id"))),
+    ]
 
 
 def current_projects(folder: TableFolder) -> DataFrame:
@@ -64,5 +67,5 @@ def stream_project_changes(
     projects = read_table(spark, data_dir, "projects")
     requests = accepted(read_stream(spark, data_dir, "write_requests", files_per_batch), *PROJECT_ACTIONS)
     arguments = requests.select("request_id", "action", "project_id", *PROJECT_FIELDS)
-    drain(arguments, folder, lambda batch: [_record_batch(folder, projects, batch)])
+    drain(arguments, folder, partial(_record_batch, folder, projects), once_per=["request_id"])
     return with_origin(current_projects(folder))

@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from modelyard.errors import InvalidInput
-from modelyard.operators.joins import fits_broadcast
 from modelyard.sources.folders import MergedTable, TableFolder, Write, append
+from modelyard.sources.scratch import materialize
 from modelyard.sources.tables import literal_table
 
 BatchHandler = Callable[[DataFrame], Sequence[Write]]
@@ -18,22 +17,30 @@ BatchHandler = Callable[[DataFrame], Sequence[Write]]
 POLL_INTERVAL_SETTING = "spark.modelyard.pollInterval"
 
 
-def drain(stream: DataFrame, folder: TableFolder, handle: BatchHandler) -> None:
+def drain(
+    stream: DataFrame, folder: TableFolder, handle: BatchHandler, once_per: Sequence[str] = (), may_poll: bool = True
+) -> None:
     """Commit the writes that ``handle`` makes of each micro-batch, until none is waiting or the query is stopped.
 
     Spark delivers a batch again if it stopped before noting its end. The batch's number is
     committed with its rows, so that delivery is skipped. The stream's checkpoint lives in the folder.
+
+    With ``once_per``, only the first row ever to have each value of these columns is handled; null
+    equals null. Spark's state store remembers the values, so a batch reads no earlier output.
     """
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if folder.notes.get("stream_id", stream_id) != stream_id:
             raise InvalidInput(f"the checkpoint in {folder.path} is not the one that its tables were written with")
+        # The state advances when the batch is computed, which must happen once, also for a skipped delivery.
+        rows = materialize(batch) if once_per else batch
         if batch_id > folder.notes.get("batch_id", -1):
-            folder.commit(*handle(batch), stream_id=stream_id, batch_id=batch_id)
+            folder.commit(*handle(rows), stream_id=stream_id, batch_id=batch_id)
 
-    writer = stream.writeStream.foreachBatch(commit_batch).option("checkpointLocation", f"{folder.path}/checkpoint")
-    interval = folder.spark.conf.get(POLL_INTERVAL_SETTING, None)
+    source = stream.dropDuplicates(list(once_per)) if once_per else stream
+    writer = source.writeStream.foreachBatch(commit_batch).option("checkpointLocation", f"{folder.path}/checkpoint")
+    interval = may_poll and folder.spark.conf.get(POLL_INTERVAL_SETTING, None)
     query = (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
     try:
         query.awaitTermination()
@@ -51,37 +58,9 @@ def keep_current(
     return table.read(folder)
 
 
-def unseen(rows: DataFrame, earlier: DataFrame, keys: Sequence[str], rising: str) -> DataFrame:
-    """The distinct ``rows`` whose keys are not among the ``earlier`` ones; null equals null.
-
-    ``rising`` is a key that tends to grow over time. Only earlier rows within the batch's range of
-    it can match, so the scan leaves out most of a long history. A small batch then picks out its
-    matches by broadcast, and only those are shuffled.
-    """
-    lowest, highest, has_nulls = rows.agg(F.min(rising), F.max(rising), F.bool_or(F.isnull(rising))).first()
-    in_range = F.col(rising).between(lowest, highest) | (F.isnull(rising) & F.lit(has_nulls))
-    candidates = earlier.where(in_range).select(*(F.col(key).alias(f"earlier_{key}") for key in keys))
-    same_keys = [F.equal_null(key, f"earlier_{key}") for key in keys]
-    if fits_broadcast(rows):
-        candidates = candidates.join(rows, same_keys, "left_semi")
-    return rows.join(candidates, same_keys, "left_anti")
-
-
 def append_once(
-    stream: DataFrame,
-    folder: TableFolder,
-    table: str,
-    keys: Sequence[str],
-    rising: str,
-    complete: Callable[[DataFrame], DataFrame],
+    stream: DataFrame, folder: TableFolder, table: str, keys: Sequence[str], complete: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Append ``complete(rows)`` for the rows whose keys the table doesn't have yet, and return the table."""
-
-    def handle(batch: DataFrame) -> list[Write]:
-        fresh = batch.dropDuplicates(list(keys))
-        if folder.has(table):
-            fresh = unseen(fresh, folder.read(table), keys, rising)
-        return [append(table, complete(fresh))]
-
-    drain(stream, folder, handle)
+    """Append ``complete(rows)`` for the rows whose keys have not come before, and return the table."""
+    drain(stream, folder, lambda fresh: [append(table, complete(fresh))], once_per=keys)
     return folder.read(table)

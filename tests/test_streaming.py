@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import os
+import re
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -17,10 +19,22 @@ from modelyard.expected_sql import expected_sql
 from modelyard.functions.times import MINUTE_MILLIS
 from modelyard.session import sibling_session
 from modelyard.sources.folders import TableFolder
-from modelyard.streaming.metrics import stream_latest_metrics, stream_run_sessions
+from modelyard.streaming.experiments import stream_experiment_summary
+from modelyard.streaming.job_runs import stream_job_failure_alerts
+from modelyard.streaming.metrics import stream_latest_metrics, stream_metric_ingest, stream_run_sessions
+from modelyard.streaming.observations import stream_feature_lookup
 from modelyard.streaming.projects import stream_project_changes
 from modelyard.streaming.sinks import POLL_INTERVAL_SETTING
-from tests.support import assert_same_rows, project_fields, request, run_duckdb, stopping_at_commit
+from tests.support import (
+    assert_same_rows,
+    physical_plan,
+    project_fields,
+    request,
+    run_duckdb,
+    run_record,
+    stopping_at_commit,
+    watching_writes,
+)
 
 STREAMS = [job for job in all_entry_points().values() if job.__module__.startswith("modelyard.streaming")]
 
@@ -48,6 +62,40 @@ def test_stops_before_and_after_a_commit_change_nothing(spark, odd_dir, tmp_path
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize(
+    "job", [stream_metric_ingest, stream_feature_lookup, stream_job_failure_alerts, stream_project_changes]
+)
+def test_no_batch_reads_the_rows_of_earlier_ones(spark, odd_dir, tmp_path, job):
+    files_read = []
+    with watching_writes(lambda rows: files_read.extend(rows.inputFiles())):
+        job(spark, odd_dir, files_per_batch=1, output_dir=str(tmp_path))
+    assert TableFolder(spark, str(next(tmp_path.iterdir()))).version > 1
+    assert files_read and not [file for file in files_read if tmp_path.name in file and "last_id" not in file]
+
+
+def test_late_and_timeless_repeats_of_points_are_stored_once(spark, workspace):
+    def stored_after(*points):
+        workspace.add(
+            "metric_points", [{"run_id": "r", "key": "k", "timestamp": at, "value": value} for at, value in points]
+        )
+        return stream_metric_ingest(spark, workspace.data, output_dir=workspace.output).first().stored
+
+    workspace.add("experiment_runs", [run_record("r")])
+    assert stored_after((None, math.nan), (1, 0.0), (10**12, 1.0)) == 3
+    assert stored_after((None, -math.nan), (1, -0.0), (None, 1.0), (2, 1.0), (2, 1.0)) == 5
+
+
+def test_a_batch_of_updates_reads_only_the_buckets_of_its_runs(spark, workspace):
+    workspace.add("experiments", [{"experiment_id": "1", "name": "e", "lifecycle_stage": "active"}])
+    workspace.add("experiment_runs", [run_record(f"r{number}") for number in range(50)])
+    workspace.add("write_requests", [request(1, "update_run", run_id="r7", status="FAILED")])
+    plans = []
+    with watching_writes(lambda rows: plans.append(physical_plan(rows))):
+        assert_same_rows(stream_experiment_summary(spark, workspace.data), [("1", 50, 49, 1, 0, 1)])
+    (scan,) = re.findall(r"FileScan parquet .*bucket.*", "\n".join(plans))
+    assert "EqualTo(bucket," in scan
+
+
 def test_a_late_point_unites_two_sessions(spark, workspace):
     def sessions_after(*millis):
         workspace.add("metric_points", [{"run_id": "r", "key": "loss", "timestamp": at} for at in millis])
