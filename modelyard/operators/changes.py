@@ -55,6 +55,13 @@ def highest_id(table: DataFrame, id_column: str) -> int:
     return table.agg(F.greatest(F.max(F.col(id_column).try_cast("bigint")), F.lit(0))).first()[0]
 
 
+def not_yet_applied(folder: TableFolder, requests: DataFrame) -> DataFrame:
+    """The requests whose ids the folder's ``APPLIED_REQUESTS`` don't list."""
+    if not folder.has(APPLIED_REQUESTS):
+        return requests
+    return requests.dropDuplicates(["request_id"]).join(folder.read(APPLIED_REQUESTS), "request_id", "left_anti")
+
+
 def apply_once(
     folder: TableFolder,
     table: str,
@@ -70,11 +77,9 @@ def apply_once(
     highest id that the table has ever held, so that the id of a deleted row is not given out again.
     """
     current = folder.read(table) if folder.has(table) else initial
-    if folder.has(APPLIED_REQUESTS):
-        applied = folder.read(APPLIED_REQUESTS)
-        requests = requests.dropDuplicates(["request_id"]).join(applied, "request_id", "left_anti")
-        if requests.isEmpty():
-            return current
+    requests = not_yet_applied(folder, requests)
+    if folder.has(APPLIED_REQUESTS) and requests.isEmpty():
+        return current
     notes = {LAST_ID: max(folder.notes.get(LAST_ID, 0), highest_id(current, id_column))} if id_column else {}
     folder.commit(
         replace(table, merge(current, requests, **notes)),

@@ -31,3 +31,8 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """
     marked = keys.withColumn("_matched", F.lit(True))
     return rows.join(marked, keys.columns, "left").where(F.isnull("_matched")).select(*rows.columns)
+
+
+def with_new_keys(rows: DataFrame, more: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows``, which have one row per key, and those of ``more`` whose key they lack."""
+    return union_all([rows, without_keys(more, rows.select(*keys))])

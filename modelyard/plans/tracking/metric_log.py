@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.entry_points import entry_point
+from modelyard.errors import InvalidInput
 from modelyard.functions.entries import last_entries
 from modelyard.functions.times import from_millis
 from modelyard.operators.joins import join_many_to_one
@@ -13,11 +14,13 @@ from modelyard.operators.sets import without_keys
 from modelyard.plans.tracking.records import once_per_run, run_ids
 from modelyard.sources.folders import TableFolder, Write, append, divide, output_folder, replace
 from modelyard.sources.scratch import materialize
-from modelyard.sources.tables import read_files, read_table, read_tables, table_files
+from modelyard.sources.tables import read_stream, read_table, read_tables, table_files
+from modelyard.streaming.sinks import drain
 
 CURVE = ("run_id", "key")
 
 _APPENDED_FILES = "appended_files"
+_TOTALS = "batch_totals"
 
 
 def point_order() -> Column:
@@ -57,20 +60,40 @@ def received_points(folder: TableFolder) -> DataFrame:
     return folder.read("history").unionByName(folder.read("quarantine"))
 
 
+def _curve_totals(points: DataFrame) -> DataFrame:
+    """Per run and key, the number of ``points``, and totals of those that can be stored if the run is known."""
+    sound = (F.col("key") != "") & F.isnotnull("value")
+    return points.groupBy(*CURVE).agg(
+        F.count("*").alias("points"),
+        F.count_if(sound).alias("stored"),
+        F.count_if(sound & F.isnull("step")).alias("without_step"),
+        F.count_if(sound & F.isnull("timestamp")).alias("without_timestamp"),
+        F.min(F.when(sound, F.col("step"))).alias("first_step"),
+        F.max(F.when(sound, F.col("step"))).alias("last_step"),
+        F.max(F.when(sound, F.col("timestamp"))).alias("last_logged_at"),
+    )
+
+
 def append_new_files(folder: TableFolder, data_dir: str, runs: DataFrame) -> None:
-    """Store the points, repeats included, of the input files that the folder doesn't have yet.
+    """Store the points, repeats included, of the input files that the folder doesn't have yet, and their totals.
 
-    The files are noted in the same commit as their points, by path, size and time.
+    A file is known by its path, so one that is uploaded again adds nothing. If its size has
+    changed since it was appended, the job is refused.
     """
-    spark = folder.spark
-    listing = table_files(spark, data_dir, "metric_points")
+    listing = table_files(folder.spark, data_dir, "metric_points")
     if folder.has(_APPENDED_FILES):
-        listing = listing.exceptAll(folder.read(_APPENDED_FILES))
-    new_files = listing.toArrow()
-    if new_files.num_rows or not folder.version:
-        points = read_files(spark, data_dir, "metric_points", new_files["path"].to_pylist())
-        noted = append(_APPENDED_FILES, spark.createDataFrame(new_files))
-        folder.commit(store_points(points, unknown_runs(points, runs)), noted)
+        known = listing.join(folder.read(_APPENDED_FILES).toDF("path", "appended_length"), "path", "left")
+        if changed := known.where(F.col("length") != F.col("appended_length")).first():
+            raise InvalidInput(f"{changed.path} has changed since its points were appended")
+        listing = known.where(F.isnull("appended_length")).select(*listing.columns)
+
+    def store(points: DataFrame) -> list[Write]:
+        known_runs = run_ids(runs).withColumn("run_is_known", F.lit(True))
+        totals = materialize(_curve_totals(points).join(known_runs, "run_id", "left"))
+        unknown = materialize(run_ids(totals.where(F.isnull("run_is_known"))))
+        return [store_points(points, unknown), append(_TOTALS, totals), append(_APPENDED_FILES, listing)]
+
+    drain(read_stream(folder.spark, data_dir, "metric_points"), folder, store, may_poll=False)
 
 
 def stored_metrics(runs: DataFrame) -> DataFrame:
@@ -84,6 +107,16 @@ def stored_metrics(runs: DataFrame) -> DataFrame:
     )
 
 
+def with_stored_metrics(current: DataFrame, stored: DataFrame) -> DataFrame:
+    """The current metrics, with those of run records that have arrived or changed since. Logged values stay."""
+    fields = ("value", "step", "timestamp", "outcome")
+    outcome, record = F.col("outcome"), F.col("record")
+    logged = F.struct(*fields).withField("outcome", F.when(record.isNotNull(), "updated").otherwise(outcome))
+    merged = F.when(record.isNull() | (outcome != "kept"), logged).otherwise(record)
+    both = current.join(stored.select(*CURVE, F.struct(*fields).alias("record")), list(CURVE), "full")
+    return both.select(*CURVE, merged.alias("merged")).select(*CURVE, "merged.*")
+
+
 def upsert_metrics(current: DataFrame, points: DataFrame, runs: DataFrame) -> DataFrame:
     """The current metrics after the latest points of known runs.
 
@@ -107,18 +140,20 @@ def metric_log_append(spark: SparkSession, data_dir: str, *, output_dir: str | N
     """Append the logged points to the metric history, each file once, and report per run and metric."""
     folder = output_folder(spark, output_dir, "metric_history")
     append_new_files(folder, data_dir, read_table(spark, data_dir, "experiment_runs"))
-    stored = F.isnull("reason")
+
+    def of_known_run(name: str, otherwise: int | None = None) -> Column:
+        return F.when(F.col("run_is_known"), F.col(name)).otherwise(otherwise)
+
     return (
-        received_points(folder)
+        folder.read(_TOTALS)
         .groupBy(*CURVE)
         .agg(
-            F.count_if(stored).alias("stored"),
-            F.count("reason").alias("quarantined"),
-            F.count_if(stored & F.isnull("step")).alias("without_step"),
-            F.count_if(stored & F.isnull("timestamp")).alias("without_timestamp"),
-            F.min(F.when(stored, F.col("step"))).alias("first_step"),
-            F.max(F.when(stored, F.col("step"))).alias("last_step"),
-            from_millis(F.max(F.when(stored, F.col("timestamp")))).alias("last_logged_at"),
+            F.sum(of_known_run("stored", 0)).alias("stored"),
+            F.sum(F.col("points") - of_known_run("stored", 0)).alias("quarantined"),
+            *(F.sum(of_known_run(name, 0)).alias(name) for name in ("without_step", "without_timestamp")),
+            F.min(of_known_run("first_step")).alias("first_step"),
+            F.max(of_known_run("last_step")).alias("last_step"),
+            from_millis(F.max(of_known_run("last_logged_at"))).alias("last_logged_at"),
         )
     )
 
@@ -128,6 +163,8 @@ def run_metrics_upsert(spark: SparkSession, data_dir: str, *, output_dir: str |
     """Bring the runs' metrics up to date with the latest logged point of each, and return them."""
     points, runs = read_tables(spark, data_dir, "metric_points", "experiment_runs")
     folder = output_folder(spark, output_dir, "run_metrics")
-    current = folder.read("run_metrics") if folder.has("run_metrics") else stored_metrics(runs)
+    current = stored_metrics(runs)
+    if folder.has("run_metrics"):
+        current = with_stored_metrics(folder.read("run_metrics"), current)
     folder.commit(replace("run_metrics", upsert_metrics(current, points, runs)))
     return folder.read("run_metrics").drop("timestamp")

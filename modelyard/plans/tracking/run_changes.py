@@ -11,15 +11,15 @@ from modelyard.entry_points import entry_point
 from modelyard.functions.entries import entry_count, last_entries
 from modelyard.functions.text import filled_or, is_filled
 from modelyard.functions.times import to_millis
-from modelyard.operators.changes import apply_once
+from modelyard.operators.changes import APPLIED_REQUESTS, apply_once, not_yet_applied
 from modelyard.operators.joins import join_many_to_one
-from modelyard.operators.sets import union_all, without_keys
+from modelyard.operators.sets import union_all, with_new_keys, without_keys
 from modelyard.plans.requests import is_action, once_per_request
 from modelyard.plans.tracking.records import live_names, once_per_run, run_ids
-from modelyard.sources.folders import output_folder
+from modelyard.sources.folders import append, output_folder, replace
 from modelyard.sources.tables import read_tables
 
-_PARAMETER = ["run_id", "param_key"]
+PARAMETER = ["run_id", "param_key"]
 
 
 def _created_runs(requests: DataFrame, experiments: DataFrame) -> DataFrame:
@@ -79,17 +79,17 @@ def merge_params(params: DataFrame, requests: DataFrame) -> DataFrame:
     """The parameters after logging requests: the first value stays, and each other one is a conflict."""
     per_value = (
         once_per_request(requests)
-        .groupBy(*_PARAMETER, F.array("param_value").alias("boxed_value"))
+        .groupBy(*PARAMETER, F.array("param_value").alias("boxed_value"))
         .agg(F.count("*").alias("agreeing"), F.min("request_id").alias("request_id"))
     )
-    per_key = per_value.groupBy(*_PARAMETER).agg(
+    per_key = per_value.groupBy(*PARAMETER).agg(
         F.sum("agreeing").alias("logged"), F.min(F.struct("request_id", "boxed_value", "agreeing")).alias("first")
     )
     # Boxing the value in an array lets null meet null in an ordinary equi-join.
     merged = (
         params.withColumn("boxed_value", F.array("param_value"))
-        .join(per_value, [*_PARAMETER, "boxed_value"], "left")
-        .join(per_key, _PARAMETER, "full")
+        .join(per_value, [*PARAMETER, "boxed_value"], "left")
+        .join(per_key, PARAMETER, "full")
         .fillna(0, ["agreeing", "logged"])
     )
 
@@ -98,7 +98,7 @@ def merge_params(params: DataFrame, requests: DataFrame) -> DataFrame:
 
     disagreeing = F.col("logged") - if_new(F.col("first.agreeing"), F.col("agreeing"))
     return merged.select(
-        *_PARAMETER,
+        *PARAMETER,
         if_new(F.col("first.boxed_value")[0], F.col("param_value")).alias("param_value"),
         if_new(F.col("first.request_id"), F.col("set_by")).alias("set_by"),
         (F.coalesce("conflicts", F.lit(0)) + disagreeing).alias("conflicts"),
@@ -117,8 +117,19 @@ def run_changes_merge(spark: SparkSession, data_dir: str, *, output_dir: str | N
 
 @entry_point
 def param_log_merge(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Merge logged parameters into the stored ones, keeping the first value of each and counting conflicts."""
+    """Merge logged parameters into the stored ones, keeping the first value of each and counting conflicts.
+
+    The requests are kept with the table. So however run records and requests are spread over
+    several merges, the table is the one that a single merge of them all would give.
+    """
     runs, requests = read_tables(spark, data_dir, "experiment_runs", "write_requests")
-    pending = requests.where(is_action("log_param") & F.isnotnull("run_id") & is_filled(F.col("param_key")))
+    usable = requests.where(is_action("log_param") & F.isnotnull("run_id") & is_filled(F.col("param_key")))
     folder = output_folder(spark, output_dir, "run_params")
-    return apply_once(folder, "run_params", stored_params(runs), pending, merge_params)
+    pending = not_yet_applied(folder, usable.select("request_id", *PARAMETER, "param_value"))
+    stored, logged = stored_params(runs), pending
+    if folder.version:
+        stored_before = folder.read("run_params").where(F.isnull("set_by")).withColumn("conflicts", F.lit(0))
+        stored = with_new_keys(stored_before, stored, PARAMETER)
+        logged = folder.read(APPLIED_REQUESTS).unionByName(pending)
+    folder.commit(replace("run_params", merge_params(stored, logged)), append(APPLIED_REQUESTS, pending))
+    return folder.read("run_params")

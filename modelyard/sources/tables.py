@@ -8,23 +8,27 @@ the same folder (``output_dir`` equal to ``data_dir``), that version is read ins
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from itertools import batched
 from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from modelyard.errors import InvalidInput
 from modelyard.functions.names import quoted
+from modelyard.operators.sets import union_all
 from modelyard.sources import files
 from modelyard.sources.folders import TableFolder
 from modelyard.sources.schemas import SCHEMAS
+from modelyard.sources.scratch import materialize
 
 FORMATS = ("parquet", "json")
 
+_SPOOLED_ROWS = 20_000
+
 
 class Location(NamedTuple):
     """Where a table's files are, and which of ``FORMATS`` they have."""
@@ -80,14 +84,8 @@ def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The ``path``, ``length`` and ``modified`` time of each of a table's files. Their content is not read."""
-    listing = spark.read.load(_exported(spark, data_dir, name).path, "binaryFile")
-    return listing.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
-
-
-def read_files(spark: SparkSession, data_dir: str, name: str, paths: Sequence[str]) -> DataFrame:
-    """Some of the files of a workspace table, read with its declared schema."""
-    return spark.read.load(list(paths), _exported(spark, data_dir, name).file_format, SCHEMAS[name], mode="FAILFAST")
+    """The ``path`` and ``length`` of each of a table's files. Their content is not read."""
+    return spark.read.load(_exported(spark, data_dir, name).path, "binaryFile").select("path", "length")
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -106,3 +104,9 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: st
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, schema=to_arrow_schema(struct)), struct)
+
+
+def spool(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+    """Any number of rows as a DataFrame. They are written out as they come, so only some are in memory at a time."""
+    parts = (materialize(literal_table(spark, some, schema).coalesce(1)) for some in batched(rows, _SPOOLED_ROWS))
+    return union_all([literal_table(spark, [], schema), *parts])

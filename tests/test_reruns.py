@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from modelyard.errors import InvalidInput
 from modelyard.expected_sql import expected_sql
 from modelyard.plans.registry.definitions import eol_changes_merge
-from modelyard.plans.registry.lookup_changes import lookup_changes_merge, lookup_tables_edit
+from modelyard.plans.registry.lookup_changes import lookup_changes_merge, lookup_requests_replay, lookup_tables_edit
 from modelyard.plans.registry.projects import project_changes_merge, projects_list
 from modelyard.plans.registry.sync import registry_sync
 from modelyard.plans.registry.tables import registry_init
@@ -17,6 +19,7 @@ from modelyard.plans.requests import registry_request_validation
 from modelyard.plans.tracking.experiments import experiment_changes_merge
 from modelyard.plans.tracking.metric_log import metric_log_append, run_metrics_upsert
 from modelyard.plans.tracking.run_changes import param_log_merge, run_changes_merge
+from modelyard.plans.tracking.sync import tracking_sync
 from modelyard.plans.workspace import workspace_refresh
 from modelyard.sources.folders import TableFolder
 from tests.support import (
@@ -34,6 +37,8 @@ WRITING_JOBS = [
     eol_changes_merge,
     lookup_changes_merge,
     lookup_tables_edit,
+    lookup_requests_replay,
+    tracking_sync,
     experiment_changes_merge,
     run_changes_merge,
     param_log_merge,
@@ -116,6 +121,77 @@ def test_only_new_files_are_appended_to_the_history(spark, workspace):
         assert metric_log_append(spark, workspace.data, output_dir=workspace.output).first().stored == files
 
 
+def test_a_touched_file_adds_nothing_and_a_changed_one_is_refused(spark, workspace):
+    def stored():
+        return metric_log_append(spark, workspace.data, output_dir=workspace.output).first().stored
+
+    workspace.add("experiment_runs", [run_record("r")]).add(
+        "metric_points", [{"run_id": "r", "key": "k", "value": 1.0}]
+    )
+    (file,) = Path(workspace.data, "metric_points.parquet").iterdir()
+    assert stored() == 1
+    file.write_bytes(file.read_bytes())
+    assert stored() == 1
+    file.write_bytes(file.read_bytes() * 2)
+    with pytest.raises(InvalidInput, match="has changed"):
+        stored()
+
+
+def test_runs_that_arrive_between_merges_count_as_if_they_had_been_there(spark, workspace):
+    def log(request_id, run_id, key):
+        workspace.add(
+            "write_requests", [request(request_id, "log_param", run_id=run_id, param_key=key, param_value="logged")]
+        )
+        workspace.add("metric_points", [{"run_id": run_id, "key": key, "value": 2.0}])
+
+    def merged_after(run_id):
+        lists = {"params": [("p", "stored"), ("o", "x")], "metrics": [("p", 1.0), ("o", 1.0)]}
+        workspace.add("experiment_runs", [run_record(run_id, **lists)])
+        return [
+            job(spark, workspace.data, output_dir=workspace.output) for job in (param_log_merge, run_metrics_upsert)
+        ]
+
+    log(1, "first", "new")
+    log(2, "second", "o")
+    merged_after("first")
+    log(3, "second", "p")
+    merged_after("second")
+    for job, result in zip((param_log_merge, run_metrics_upsert), merged_after("without requests")):
+        assert_same_rows(result, run_duckdb(workspace.data, expected_sql(job)))
+
+
+def test_tracking_calls_see_earlier_ones_also_across_batches(spark, workspace):
+    def outcomes_after(*calls):
+        synced = tracking_sync(spark, workspace.add("write_requests", calls).data, output_dir=workspace.output)
+        return [row.outcome for row in synced.orderBy("request_id").collect()]
+
+    workspace.add("experiments", [{"experiment_id": "7", "name": "old", "lifecycle_stage": "active"}])
+    workspace.add("experiment_runs", [run_record("stored", "7", params=[("p", "1")])] * 2)
+    first = outcomes_after(
+        request(1, "log_param", run_id="r", param_key="p", param_value="early"),
+        request(2, "create_experiment", experiment_name="new"),
+        request(3, "create_run", experiment_name="new", run_id="r", tags=[("t", "v")]),
+        request(4, "delete_experiment", experiment_name="new"),
+        request(5, "log_param", run_id="r", param_key="p", param_value="2"),
+    )
+    assert first == ["not_found", "applied", "applied", "applied", "applied"]
+    assert outcomes_after(
+        request(6, "create_run", experiment_name="new", run_id="s"),
+        request(7, "log_param", run_id="r", param_key="p", param_value="3"),
+        request(8, "update_run", run_id="r", status="FAILED"),
+        request(9, "create_experiment", experiment_name=""),
+    ) == [*first, "not_found", "exists", "applied", "incomplete"]
+
+    folder = TableFolder(spark, f"{workspace.output}/tracking")
+    assert_same_rows(
+        folder.read("experiments").drop("artifact_location"), [("old", "7", "active"), ("new", "8", "deleted")]
+    )
+    runs = folder.read("experiment_runs").select("run_id", "experiment_id", "info.status", "data.tags")
+    assert_same_rows(runs, [("stored", "7", "FINISHED", None), ("r", "8", "FAILED", [("t", "v")])])
+    assert_same_rows(folder.read("run_params"), [("stored", "p", "1", None), ("r", "p", "2", 5)])
+    assert_same_rows(folder.read("quarantine").select("request_id"), zip([1, 6, 7, 9]))
+
+
 def test_quarantined_rows_keep_their_content_and_reason(spark, workspace):
     points = [("r", "loss", 0.0), ("gone", "loss", 1.0), ("r", "", 2.0), ("r", "loss", None)]
     workspace.add("experiment_runs", [run_record("r")] * 2)
