@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from modelyard.entry_points import entry_point
 from modelyard.functions.entries import last_value
-from modelyard.functions.model_columns import STANDARD_COLUMNS, metric_column_name
+from modelyard.functions.model_columns import STANDARD_COLUMNS
 from modelyard.functions.times import display_time
 from modelyard.operators.joins import join_many_to_one
 from modelyard.operators.search import Filters, Search
 from modelyard.plans.requests import is_action
 from modelyard.plans.tracking.records import end_time, metric, model_fields, once_per_run, param, start_time, tag
+from modelyard.plans.tracking.wide_models import award_columns, metrics_by_column, with_lost_pairs
 from modelyard.sources.tables import read_table, read_tables
 
 PROMISING_RUNS = (
@@ -40,15 +41,19 @@ def run_search(runs: DataFrame) -> Search:
 
 
 def model_search(models: DataFrame) -> Search:
-    """Nested models, searchable by their fields, by ``params.<key>``, and by ``metrics.<column name>``."""
+    """Nested models, searchable by their fields, by ``params.<key>``, and by ``metrics.<column name>``.
+
+    A metric has the value that its column shows in the wide table of the model's experiment.
+    """
 
     def named_metric(name: str) -> Column:
-        matching = F.filter("info.metrics", lambda entry: metric_column_name(entry.dataset_name, entry.key) == name)
+        matching = F.filter(metrics_by_column(), lambda entry: entry["key"] == name)
         return _without_nan(F.try_element_at(matching, F.lit(-1))["value"])
 
+    records = with_lost_pairs(models, award_columns(models)).select("*", *model_fields())
     lists = {"metrics": named_metric, "params": lambda key: last_value(F.col("info.parameters"), key)}
     shown = ["model_id", "experiment_id", "model_name", "creation_timestamp"]
-    return Search(models.select("*", *model_fields()), ["experiment_id", *STANDARD_COLUMNS], lists, shown)
+    return Search(records, ["experiment_id", *STANDARD_COLUMNS], lists, shown)
 
 
 def fetch_runs(runs: DataFrame, wanted: DataFrame) -> DataFrame:

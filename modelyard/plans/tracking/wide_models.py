@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from modelyard.entry_points import entry_point
@@ -13,13 +13,15 @@ from modelyard.functions.entries import last_value, last_values_map
 from modelyard.functions.model_columns import PARAM_PREFIX, STANDARD_COLUMNS, display_order, metric_column_name
 from modelyard.functions.numbers import finite, is_finite
 from modelyard.functions.text import filled_or
+from modelyard.operators.joins import join_many_to_one
 from modelyard.operators.ordered import top_rows_per_group
-from modelyard.operators.wide import column_headers, filled_cells, widen
 from modelyard.plans import defaults
 from modelyard.plans.tracking.model_columns import CLAIM, column_claims
 from modelyard.plans.tracking.records import in_experiment, live_names, model_fields, model_metric
-from modelyard.sources.folders import output_folder, replace
-from modelyard.sources.tables import literal_table, read_table, read_tables
+from modelyard.plans.tracking.wide_runs import stored_wide_table
+from modelyard.sources.folders import replace
+from modelyard.sources.scratch import materialize
+from modelyard.sources.tables import read_table, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -31,42 +33,48 @@ def _pair_name(dataset: str, key: str) -> str:
     return f"{dataset}_{key}" if dataset else key
 
 
-def award_columns(models: DataFrame) -> tuple[list[Row], list[Row]]:
-    """The claims that get a column, in display order, and those that lose theirs to another.
+def award_columns(models: DataFrame) -> DataFrame:
+    """Each experiment's distinct claims to a column, and whether the claim ``wins`` it.
 
     A name goes to the standard column, else to the parameter, else to the longest dataset name.
     """
     strongest_first = [F.col("kind") != "param", F.length("dataset_name").desc()]
-    claims = column_claims(models).select(*CLAIM).distinct()
-    taken, winners, losers = set(STANDARD_COLUMNS), [], []
-    for claim in column_headers(claims, [*display_order(F.col("column_name")), *strongest_first]):
-        (losers if claim.column_name in taken else winners).append(claim)
-        taken.add(claim.column_name)
-    return winners, losers
+    # A name has at most one claim per underscore in it, and two more.
+    rank = F.row_number().over(Window.partitionBy("experiment_id", "column_name").orderBy(*strongest_first))
+    return (
+        column_claims(models).distinct().withColumn("wins", (rank == 1) & ~F.col("column_name").isin(*STANDARD_COLUMNS))
+    )
+
+
+def with_lost_pairs(models: DataFrame, claims: DataFrame) -> DataFrame:
+    """Add the ``lost_pairs`` of dataset and key to which ``award_columns`` gave no column in the experiment."""
+    pairs = F.collect_list(F.array("dataset_name", "key")).alias("lost_pairs")
+    lost = materialize(claims.where(~F.col("wins")).groupBy("experiment_id").agg(pairs))
+    return join_many_to_one(models, lost, ["experiment_id"])
 
 
-def model_cells(models: DataFrame, losers: Sequence[Row]) -> DataFrame:
-    """One row per model: its standard columns, and the maps ``metrics`` and ``params`` by column name."""
-    lost_pairs = F.lit([[claim.dataset_name, claim.key] for claim in losers]).cast("array<array<string>>")
+def metrics_by_column() -> Column:
+    """The metric entries of a model ``with_lost_pairs``, with their column name as the key; null if they have none."""
 
     def cell(entry: Column) -> Column:
         dataset, key = filled_or(entry["dataset_name"], ""), entry["key"]
-        name = F.when(~F.array_contains(lost_pairs, F.array(dataset, key)), metric_column_name(dataset, key))
-        return F.struct(name.alias("key"), entry["value"].alias("value"))
+        is_lost = F.array_contains("lost_pairs", F.array(dataset, key)).eqNullSafe(True)
+        return F.struct(F.when(~is_lost, metric_column_name(dataset, key)).alias("key"), entry["value"].alias("value"))
 
-    return models.select(
+    return F.transform("info.metrics", cell)
+
+
+def model_cells(models: DataFrame, claims: DataFrame) -> DataFrame:
+    """One row per model: its experiment, standard columns, and the maps ``metrics`` and ``params`` by column name."""
+    return with_lost_pairs(models, claims).select(
+        "experiment_id",
         "model_id",
         *model_fields(),
-        last_values_map(F.transform("info.metrics", cell)).alias("metrics"),
+        last_values_map(metrics_by_column()).alias("metrics"),
         last_values_map(F.col("info.parameters"), PARAM_PREFIX).alias("params"),
     )
 
 
-def wide_model_table(cells: DataFrame, winners: Sequence[Row]) -> DataFrame:
-    """Spread ``model_cells`` over the awarded columns."""
-    return widen(cells, STANDARD_COLUMNS, {claim.column_name: f"{claim.kind}s" for claim in winners})
-
-
 def compare_models(models: DataFrame, metrics: Sequence[Sequence[str]], params: Sequence[str], error: str) -> DataFrame:
     """Chosen metrics and parameters of every model, and by how much its test error exceeds its training error."""
     gap = finite(model_metric("test", error)) - finite(model_metric("train", error))
@@ -95,22 +103,22 @@ def best_models(models: DataFrame, experiments: DataFrame, dataset: str, key: st
 def models_refresh(
     spark: SparkSession, data_dir: str, *, experiment: str = defaults.EXPERIMENT, output_dir: str | None = None
 ) -> DataFrame:
-    """Write one experiment's models as a wide table, and return its filled cells.
+    """Write one experiment's models as a wide table, and return its filled cells as read back.
 
     Metrics that lose their column name are logged, and written to the table ``clashes``.
     """
     models = in_experiment(*read_tables(spark, data_dir, "logged_models", "experiments"), experiment)
-    winners, losers = award_columns(models)
-    if losers:
-        log.warning("these metrics lost their column name: %s", [(claim.dataset_name, claim.key) for claim in losers])
-    cells = model_cells(models, losers)
-    output_folder(spark, output_dir, "wide_models").commit(
-        replace("models", wide_model_table(cells, winners)),
-        replace("clashes", literal_table(spark, losers, ", ".join(f"{field} STRING" for field in CLAIM))),
-        experiment=experiment,
+    # These are the table's schema, and the few names that lose out.
+    claims = award_columns(models).orderBy(*display_order(F.col("column_name"))).toArrow()
+    spread = {claim["column_name"]: f"{claim['kind']}s" for claim in claims.to_pylist() if claim["wins"]}
+    if lost := [(claim["dataset_name"], claim["key"]) for claim in claims.to_pylist() if not claim["wins"]]:
+        log.warning("these metrics lost their column name: %s", lost)
+    awarded, table = spark.createDataFrame(claims), stored_wide_table(spark, output_dir, "models", experiment)
+    clashes = replace("clashes", awarded.where(~F.col("wins")).select(*CLAIM))
+    table.write(
+        materialize(model_cells(models, awarded)), "model_id", STANDARD_COLUMNS, spread, clashes, experiment=experiment
     )
-    filled = filled_cells(cells, ["model_id", "model_name"])
-    return filled.select("model_id", "column_name", "model_name", "metric_value", "param_value")
+    return table.filled_cells().select("model_id", "column_name", "model_name", "metric_value", "param_value")
 
 
 @entry_point

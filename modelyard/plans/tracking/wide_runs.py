@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,22 +11,34 @@ from pyspark.sql import functions as F
 from modelyard.entry_points import entry_point
 from modelyard.functions.entries import last_entries, last_values_map
 from modelyard.functions.numbers import is_number
-from modelyard.operators.wide import column_headers, filled_cells, lengthen, widen
+from modelyard.operators.wide import lengthen
 from modelyard.plans import defaults
 from modelyard.plans.tracking.records import in_experiment, in_live_experiments, metric, once_per_run, param, run_fields
-from modelyard.sources.folders import output_folder, replace
+from modelyard.sources.folders import output_folder
 from modelyard.sources.scratch import materialize
 from modelyard.sources.tables import read_table, read_tables
+from modelyard.sources.wide_tables import WideTable
 
 METRIC_PREFIX = "metric_"
 PARAM_PREFIX = "param_"
 RUN_COLUMNS = ("run_name", "run_id", "status", "start_time", "end_time")
 
 
+def stored_wide_table(spark: SparkSession, output_dir: str | None, entity: str, experiment: str) -> WideTable:
+    """Where ``runs_refresh`` keeps an experiment's ``runs``, or ``models_refresh`` its ``models``.
+
+    An experiment's name may hold any character, so its folder is named by a digest.
+    """
+    return WideTable(
+        output_folder(spark, output_dir, f"wide_{entity}/{hashlib.sha256(experiment.encode()).hexdigest()[:32]}")
+    )
+
+
 def run_cells(runs: DataFrame) -> DataFrame:
-    """One row per run: its ``RUN_COLUMNS``, and the maps ``metrics`` and ``params`` by column name."""
-    distinct = once_per_run(runs.select("run_id", "info", "data.metrics", "data.params"))
+    """One row per run: its experiment, its ``RUN_COLUMNS``, and the maps ``metrics`` and ``params`` by column name."""
+    distinct = once_per_run(runs.select("run_id", "experiment_id", "info", "data.metrics", "data.params"))
     return distinct.select(
+        "experiment_id",
         "run_id",
         *run_fields(),
         last_values_map(F.col("metrics"), METRIC_PREFIX).alias("metrics"),
@@ -33,13 +46,10 @@ def run_cells(runs: DataFrame) -> DataFrame:
     )
 
 
-def wide_run_table(cells: DataFrame) -> DataFrame:
-    """Spread ``run_cells`` over a column for every key that occurs, metrics first."""
-    names = cells.select(F.explode(F.concat(F.map_keys("metrics"), F.map_keys("params"))).alias("name")).distinct()
-    sources = {
-        name: "metrics" if name.startswith(METRIC_PREFIX) else "params" for (name,) in column_headers(names, ["name"])
-    }
-    return widen(cells, RUN_COLUMNS, sources)
+def run_columns(cells: DataFrame) -> DataFrame:
+    """Each ``column_name`` that occurs in an experiment's ``run_cells``, and its ``kind``: metric or param."""
+    name = F.explode(F.concat(F.map_keys("metrics"), F.map_keys("params"))).alias("column_name")
+    return cells.select("experiment_id", name).distinct().withColumn("kind", F.substring_index("column_name", "_", 1))
 
 
 def plot_rows_of_wide_table(wide: DataFrame) -> DataFrame:
@@ -82,12 +92,13 @@ def column_fill(runs: DataFrame) -> DataFrame:
 def runs_refresh(
     spark: SparkSession, data_dir: str, *, experiment: str = defaults.EXPERIMENT, output_dir: str | None = None
 ) -> DataFrame:
-    """Write one experiment's runs as a wide table, and return its filled cells."""
+    """Write one experiment's runs as a wide table, and return its filled cells as read back."""
     runs, experiments = read_tables(spark, data_dir, "experiment_runs", "experiments")
     cells = materialize(run_cells(in_experiment(runs, experiments, experiment)))
-    folder = output_folder(spark, output_dir, "wide_runs")
-    folder.commit(replace("runs", wide_run_table(cells)), experiment=experiment)
-    return filled_cells(cells, RUN_COLUMNS).select(
+    spread = {name: f"{kind}s" for _, name, kind in sorted(run_columns(cells).collect())}
+    table = stored_wide_table(spark, output_dir, "runs", experiment)
+    table.write(cells, "run_id", RUN_COLUMNS, spread, experiment=experiment)
+    return table.filled_cells().select(
         "run_id", "column_name", "run_name", "status", "start_time", "end_time", "metric_value", "param_value"
     )
 

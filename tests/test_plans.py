@@ -17,7 +17,7 @@ from modelyard.plans.tracking.searches import runs_filter, runs_top_k
 from modelyard.plans.tracking.wide_models import model_comparison, models_refresh, models_top_k
 from modelyard.plans.training.stored_lookups import stored_lookup_training_set
 from modelyard.plans.training.training_sets import training_set
-from tests.support import physical_plan, session_settings
+from tests.support import physical_plan, session_settings, watching_writes
 
 
 @pytest.fixture
@@ -56,7 +56,11 @@ def test_unused_fields_are_not_read(plan_of, job, unread):
 
 @pytest.mark.parametrize("job, pushed", [(runs_filter, "info.status,FINISHED"), (models_refresh, "experiment_id,")])
 def test_filters_reach_the_scan(plan_of, job, pushed):
-    assert f"EqualTo({pushed}" in plan_of(job)
+    plans = []
+    with watching_writes(lambda rows: plans.append(physical_plan(rows))):
+        plans.append(plan_of(job))
+    scans = re.findall(r"FileScan.*(?:experiment_runs|logged_models)\.parquet.*", "\n".join(plans))
+    assert scans and all(f"EqualTo({pushed}" in scan for scan in scans)
 
 
 @pytest.mark.parametrize("job, shuffles", [(model_comparison, 0), (training_set, 0), (metrics_plot_data, 1)])

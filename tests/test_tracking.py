@@ -11,21 +11,29 @@ from pyspark.sql import functions as F
 from modelyard.errors import InvalidInput
 from modelyard.expected_sql import expected_sql
 from modelyard.functions.model_columns import STANDARD_COLUMNS
-from modelyard.operators.wide import case_sensitive, columns_with_prefix, lengthen
+from modelyard.operators.wide import columns_with_prefix, lengthen
+from modelyard.plans.defaults import EXPERIMENT
 from modelyard.plans.jobs.settings import job_details, jobs_filter
 from modelyard.plans.registry.repositories import project_notebooks
+from modelyard.plans.tracking.experiment_tables import experiment_tables_refresh, open_experiment_table
 from modelyard.plans.tracking.flat_tables import models_flatten, runs_flatten
 from modelyard.plans.tracking.run_analysis import metrics_plot_data
 from modelyard.plans.tracking.searches import models_filter, runs_filter, runs_top_k
 from modelyard.plans.tracking.wide_models import models_refresh
-from modelyard.plans.tracking.wide_runs import RUN_COLUMNS, plot_rows_of_wide_table, runs_refresh, runs_wide
+from modelyard.plans.tracking.wide_runs import (
+    RUN_COLUMNS,
+    plot_rows_of_wide_table,
+    runs_refresh,
+    runs_wide,
+    stored_wide_table,
+)
 from modelyard.sources.folders import TableFolder
-from tests.support import assert_same_rows, project_fields, run_duckdb, run_record, session_settings
+from tests.support import assert_same_rows, project_fields, run_duckdb, run_record, stopping_at_commit
 
 
 def test_the_written_wide_run_table_holds_exactly_the_returned_cells(spark, odd_dir, tmp_path):
     cells = runs_refresh(spark, odd_dir, output_dir=str(tmp_path))
-    wide = TableFolder(case_sensitive(spark), f"{tmp_path}/wide_runs").read("runs")
+    wide = stored_wide_table(spark, str(tmp_path), "runs", EXPERIMENT).read()
     assert wide.columns == [*RUN_COLUMNS, *columns_with_prefix(wide, "metric_"), *columns_with_prefix(wide, "param_")]
     assert {"metric_rmse", "metric_RMSE", "metric_a.b `c`", "metric_", "param_Max_Depth"} <= set(wide.columns)
     assert_same_rows(wide.select(*RUN_COLUMNS), cells.select(*RUN_COLUMNS).distinct())
@@ -46,7 +54,7 @@ def test_the_written_wide_run_table_holds_exactly_the_returned_cells(spark, odd_
 def test_a_deleted_or_unknown_experiment_has_empty_wide_tables(spark, odd_dir, tmp_path, experiment):
     assert runs_refresh(spark, odd_dir, experiment=experiment, output_dir=str(tmp_path)).isEmpty()
     assert models_refresh(spark, odd_dir, experiment=experiment).isEmpty()
-    assert plot_rows_of_wide_table(TableFolder(spark, f"{tmp_path}/wide_runs").read("runs")).isEmpty()
+    assert plot_rows_of_wide_table(stored_wide_table(spark, str(tmp_path), "runs", experiment).read()).isEmpty()
 
 
 def test_model_columns_are_ordered_and_clashes_reported(spark, workspace):
@@ -59,11 +67,11 @@ def test_model_columns_are_ordered_and_clashes_reported(spark, workspace):
     workspace.add("experiments", [{"experiment_id": "1", "name": "e", "lifecycle_stage": "active"}])
     models_refresh(spark, workspace.data, experiment="e", output_dir=workspace.output)
 
-    folder = TableFolder(spark, f"{workspace.output}/wide_models")
-    wide = folder.read("models")
+    table = stored_wide_table(spark, workspace.output, "models", "e")
+    wide = table.read()
     assert wide.columns == [*STANDARD_COLUMNS, "Val_x", "train_rmse", "auc", "param_depth"]
     assert tuple(wide.first())[-5:] == ("text", 5.0, 1.0, 4.0, "3")
-    assert_same_rows(folder.read("clashes").select("key"), [("train_rmse",), ("description",), ("param_depth",)])
+    assert_same_rows(table.folder.read("clashes").select("key"), [("train_rmse",), ("description",), ("param_depth",)])
 
 
 @pytest.mark.parametrize(
@@ -177,6 +185,61 @@ def test_job_settings_survive_the_trip_through_json(spark, odd_dir):
     assert comparable(job_details(spark, odd_dir).toArrow()) == comparable(expected) != []
 
 
-def test_too_many_keys_for_a_wide_table_are_refused(spark, odd_dir):
-    with session_settings(spark, {"spark.sql.pivotMaxValues": "3"}), pytest.raises(InvalidInput, match="more than 3"):
-        runs_refresh(spark, odd_dir)
+@pytest.fixture
+def two_experiments(workspace):
+    return workspace.add(
+        "experiments", [{"experiment_id": n, "name": f"/e/{n}", "lifecycle_stage": "active"} for n in "12"]
+    )
+
+
+def test_every_one_of_very_many_keys_is_written_and_experiments_keep_their_own_tables(spark, two_experiments):
+    metrics = [(f"k{number}", float(number)) for number in range(10_001)]
+    workspace = two_experiments.add("experiment_runs", [run_record("wide", metrics=metrics), run_record("other", "2")])
+    cells = runs_refresh(spark, workspace.data, experiment="/e/1", output_dir=workspace.output)
+    runs_refresh(spark, workspace.data, experiment="/e/2", output_dir=workspace.output)
+    assert_same_rows(cells.select("column_name", "metric_value"), [(f"metric_{key}", value) for key, value in metrics])
+    first, second = (stored_wide_table(spark, workspace.output, "runs", name) for name in ("/e/1", "/e/2"))
+    assert len(first.folder.notes["spread"]) == 10_001 and second.read().columns == list(RUN_COLUMNS)
+
+
+def test_columns_named_like_the_id_or_not_at_all_are_read_back(spark, two_experiments):
+    info = {"metrics": [("MODEL_ID", 1.0, None), ("Model_Id", 2.0, None), ("", 3.0, None)]}
+    workspace = two_experiments.add("logged_models", [{"model_id": "m", "experiment_id": "1", "info": info}])
+    models_refresh(spark, workspace.data, experiment="/e/1", output_dir=workspace.output)
+    row = stored_wide_table(spark, workspace.output, "models", "/e/1").read().first()
+    assert [row[name] for name in ("model_id", "MODEL_ID", "Model_Id", "")] == ["m", 1.0, 2.0, 3.0]
+
+
+def test_a_filter_sees_the_value_that_the_wide_table_shows_for_a_clashing_name(spark, two_experiments):
+    paired, bare = ("rmse", 1.0, "test"), ("test_rmse", 99.0, None)
+    lists = {"1a": [paired, bare], "1b": [bare, paired], "1c": [bare], "2d": [bare]}
+    models = [{"model_id": name, "experiment_id": name[0], "info": {"metrics": own}} for name, own in lists.items()]
+    data = two_experiments.add("logged_models", models).data
+    found = models_filter(spark, data, filters=[("metrics.test_rmse", ">", 0)]).select("model_id", "test_rmse")
+    assert_same_rows(found, [("1a", 1.0), ("1b", 1.0), ("2d", 99.0)])
+    shown = models_refresh(spark, data, experiment="/e/1").select("model_id", "metric_value")
+    assert_same_rows(shown, [("1a", 1.0), ("1b", 1.0), ("1c", None)])
+
+
+def test_refreshing_one_experiment_leaves_the_others_and_a_stop_leaves_all(spark, two_experiments):
+    def refresh(**options):
+        listed = experiment_tables_refresh(spark, workspace.data, output_dir=workspace.output, **options)
+        return listed.where("entity = 'runs'").drop("entity")
+
+    def opened(experiment):
+        return open_experiment_table(spark, workspace.output, "runs", experiment).drop(*set(RUN_COLUMNS) - {"run_id"})
+
+    workspace = two_experiments.add("logged_models", [])
+    workspace.add(
+        "experiment_runs",
+        [run_record("a", metrics=[("x", 1.0), ("X", 2.0)]), run_record("b", "2", params=[("p", "v")])],
+    )
+    refresh()
+    workspace.add("experiment_runs", [run_record("c", metrics=[("y", None)]), run_record("d", "2")])
+    with stopping_at_commit():
+        refresh()
+    assert_same_rows(
+        refresh(experiments=["/e/1"]), [("1", 2, ["metric_X", "metric_x", "metric_y"], 2), ("2", 1, ["param_p"], 1)]
+    )
+    assert_same_rows(opened("/e/1"), [("a", 2.0, 1.0, None), ("c", None, None, None)])
+    assert_same_rows(opened("/e/2"), [("b", "v")])
