@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Container, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import Any
@@ -95,14 +95,14 @@ class Enrichment:
     """Lookups that were checked against their tables once, and can then enrich any number of spines.
 
     A table must exist, have the key and the features, and hold each key at most once: a repeated
-    key would silently multiply training rows.
+    key would silently multiply training rows. Tables named in ``checked`` are known to pass that last test.
     """
 
-    def __init__(self, lookups: Sequence[FeatureLookup], tables: TableSource):
+    def __init__(self, lookups: Sequence[FeatureLookup], tables: TableSource, checked: Container[str] = ()):
         self._sources = [(lookup, tables(lookup.table_name)) for lookup in lookups]
         for lookup, table in self._sources:
             self._check_columns(lookup, table)
-        self._check_unique_keys()
+        self._check_unique_keys(checked)
 
     def apply(self, spine: DataFrame) -> DataFrame:
         """The spine's rows, none lost or multiplied, with the features of each lookup in turn."""
@@ -159,12 +159,13 @@ class Enrichment:
         if unused := sorted(set(lookup.default_values) - set(features)):
             raise InvalidInput(f"defaults for {', '.join(unused)}, which are not taken from {lookup.table_name}")
 
-    def _check_unique_keys(self) -> None:
+    def _check_unique_keys(self, checked: Container[str]) -> None:
         offenders = [
             repeated_keys(table, lookup.table_keys).select(
                 F.lit(lookup.table_name).alias("table_name"), F.to_json(F.struct("*")).alias("key")
             )
             for lookup, table in self._sources
+            if lookup.table_name not in checked
         ]
         if offenders and (example := union_all(offenders).agg(F.min(F.struct("*"))).first()[0]):
             raise InvalidInput(f"table {example.table_name} repeats the key {example.key}")

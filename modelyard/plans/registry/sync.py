@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.entry_points import entry_point
 from modelyard.operators.changes import APPLIED_REQUESTS
 from modelyard.operators.sets import union_all
+from modelyard.plans import defaults
 from modelyard.plans.registry.definitions import apply_definition_requests
 from modelyard.plans.registry.lookup_changes import apply_lookup_requests
 from modelyard.plans.registry.projects import apply_project_requests
+from modelyard.plans.registry.publishing import Publisher
 from modelyard.plans.registry.tables import CATALOG_NAMES, Registry
+from modelyard.plans.registry.views import publish_definitions
 from modelyard.session import in_parallel
+from modelyard.sources.catalog import Namespace
+from modelyard.sources.stored_sql import StoredSql
 from modelyard.sources.tables import read_table
 
 _APPLY_REQUESTS = {
@@ -33,10 +40,19 @@ def _totals(registry: Registry, table: str) -> DataFrame:
 
 
 @entry_point
-def registry_sync(spark: SparkSession, data_dir: str, *, config_file: str | None = None) -> DataFrame:
+def registry_sync(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    config_file: str | None = None,
+    publish_views: bool = False,
+    source_schema: str = defaults.SOURCE_SCHEMA,
+    source_tables: Sequence[str] = defaults.SOURCE_TABLES,
+) -> DataFrame:
     """Apply all pending registry requests, publish the three tables in the catalog, and report their totals.
 
-    A registry that doesn't exist yet is set up and loaded from ``data_dir`` first.
+    A registry that doesn't exist yet is set up and loaded from ``data_dir`` first. With
+    ``publish_views``, the definitions as saved are then published, each after the views it reads.
     """
     registry = Registry.configured(spark, config_file)
     registry.set_up()
@@ -50,4 +66,10 @@ def registry_sync(spark: SparkSession, data_dir: str, *, config_file: str | None
         registry.publish(table)
         return _totals(registry, table)
 
-    return union_all(in_parallel(spark, bring_up_to_date, CATALOG_NAMES))
+    totals = union_all(in_parallel(spark, bring_up_to_date, CATALOG_NAMES))
+    if publish_views:
+        publisher = Publisher(
+            StoredSql.over(spark, data_dir, Namespace.parse(source_schema), source_tables), count_rows=False
+        )
+        publish_definitions(publisher, registry.read("eol_definitions"), registry.read("projects"))
+    return totals

@@ -2,31 +2,34 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import threading
-from collections.abc import Sequence
-from itertools import batched
+from collections import deque
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from modelyard.entry_points import entry_point
-from modelyard.errors import InvalidInput
 from modelyard.functions.names import column, quoted
+from modelyard.operators.changes import highest_id
+from modelyard.operators.joins import join_many_to_one
 from modelyard.operators.lookups import require_columns
+from modelyard.operators.ordered import with_ordinal
 from modelyard.operators.sets import newest_per_key, union_all
 from modelyard.operators.splits import check_percentage, is_held_out
 from modelyard.plans import defaults
+from modelyard.plans.registry.tables import Registry
 from modelyard.plans.registry.views import first_named
-from modelyard.plans.training.stored_lookups import RecipeBuilder, recipes
-from modelyard.session import PARALLEL_ACTIONS, in_parallel
-from modelyard.sources.catalog import Namespace
-from modelyard.sources.folders import MergedTable, TableFolder, divide, output_folder
-from modelyard.sources.scratch import materialize
-from modelyard.sources.stored_sql import StoredSql
-from modelyard.sources.tables import literal_table, read_tables
+from modelyard.plans.training.stored_lookups import UNUSABLE, RecipeBuilder, listed_tables, registry_views
+from modelyard.session import as_they_finish
+from modelyard.sources.catalog import Namespace, create_schema, register_table
+from modelyard.sources.folders import MergedTable, TableFolder, divide, output_folder, replace
+from modelyard.sources.stored_sql import first_line
+from modelyard.sources.tables import Location, literal_table, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -34,24 +37,48 @@ log = logging.getLogger(__name__)
 DATASETS = MergedTable("datasets", lambda entries: newest_per_key(entries, ["lookup_id"], "materialized"))
 
 _REQUEST = """
-    lookup_id BIGINT, project_id BIGINT, name STRING, eol_id BIGINT, target STRING, evaluation_type STRING,
-    percentage DOUBLE, split_key STRING, seed BIGINT"""
+    id BIGINT, lookup_id BIGINT, project_id BIGINT, name STRING, eol_id BIGINT, feature_tables ARRAY<STRING>,
+    target STRING, evaluation_type STRING, percentage DOUBLE, split_key STRING, seed BIGINT"""
 _OUTCOME = """
     materialized BOOLEAN, column_names ARRAY<STRING>, total_rows BIGINT, label_sum DOUBLE, eval_rows BIGINT,
     training_table_name STRING, eval_table_name STRING"""
 _SIDES = ("training", "evaluation")
 
+# Given a dataset, the folder of its two tables and one of them, this returns a name by which SQL reads that one.
+TableNamer = Callable[[Row, TableFolder, str], str]
+
+
+def _path_name(request: Row, sides: TableFolder, side: str) -> str:
+    """A name that works in any session, without a metastore."""
+    return f"parquet.{quoted(*sides.locations(side))}"
+
+
+def _catalog_name(namespace: Namespace, request: Row, sides: TableFolder, side: str) -> str:
+    """Register the table. A digest of its folder keeps the tables of different registries apart."""
+    name = f"dataset_{request.id}_{hashlib.sha256(sides.path.encode()).hexdigest()[:8]}_{side}"
+    create_schema(sides.spark, namespace)
+    register_table(
+        sides.spark, namespace.identifier(name), sides.read(side).schema.toDDL(), Location(*sides.locations(side))
+    )
+    return ".".join([*namespace, name])
+
+
+def _with_spine_sql(rows: DataFrame, definitions: DataFrame) -> DataFrame:
+    spines = definitions.select(F.col("id").alias("eol_id"), F.col("sql_definition").alias("spine_sql"))
+    return join_many_to_one(rows, spines, ["eol_id"], "inner")
+
 
 def record_datasets(
     folder: TableFolder, lookups: DataFrame, target: str, percentage: float, split_key: str, seed: int
 ) -> None:
-    """Enter each lookup that isn't recorded yet as a dataset that is not materialized."""
+    """Enter each lookup that isn't recorded yet, with a new id and its table list, as not materialized."""
     check_percentage(percentage)
     entries = lookups.select(
         F.col("id").alias("lookup_id"),
         "project_id",
         "name",
         "eol_id",
+        F.coalesce("features", F.array()).alias("feature_tables"),
         F.lit(target).alias("target"),
         F.lit("holdout").alias("evaluation_type"),
         F.lit(float(percentage)).alias("percentage"),
@@ -59,50 +86,57 @@ def record_datasets(
         F.lit(seed).alias("seed"),
         F.lit(False).alias("materialized"),
     )
+    last_id = 0
     if folder.has(DATASETS.name):
-        entries = entries.join(folder.read(DATASETS.name), "lookup_id", "left_anti")
+        recorded = folder.read(DATASETS.name)
+        entries, last_id = entries.join(recorded, "lookup_id", "left_anti"), highest_id(recorded, "id")
     all_columns = literal_table(folder.spark, [], f"{_REQUEST}, {_OUTCOME}")
-    folder.commit(DATASETS.upsert(folder, union_all([all_columns, entries])))
+    numbered = with_ordinal(entries, ["lookup_id"], "id", start=last_id + 1)
+    folder.commit(DATASETS.upsert(folder, union_all([all_columns, numbered])))
 
 
-def _write_sides(folder: TableFolder, request: Row, rows: DataFrame) -> tuple:
-    """Write one dataset's two tables, and return the ``_OUTCOME`` values as read back from them."""
+def _write_sides(folder: TableFolder, request: Row, rows: DataFrame, name_table: TableNamer) -> tuple:
+    """Write and name one dataset's two tables, and return the ``_OUTCOME`` values as read back by those names."""
     require_columns(rows, [request.target, request.split_key], "the training set")
     held_out = is_held_out(column(request.split_key), request.percentage, request.seed)
     sides = TableFolder(folder.spark, f"{folder.path}/lookup_{request.lookup_id}").commit(
         divide(rows, held_out, matching="evaluation", others="training", keep_existing=False)
     )
+    names, label = [name_table(request, sides, side) for side in _SIDES], column(request.target).try_cast("double")
     labels = union_all(
-        sides.read(side).select(column(request.target).try_cast("double").alias("label"), F.lit(side).alias("side"))
-        for side in _SIDES
+        folder.spark.table(name).select(label.alias("label"), F.lit(side).alias("side"))
+        for name, side in zip(names, _SIDES)
     )
     totals = labels.agg(F.count("*"), F.sum("label"), F.count_if(F.col("side") == "evaluation")).first()
-    # Names of this form work in any session, without a metastore.
-    table_names = [f"parquet.{quoted(*sides.locations(side))}" for side in _SIDES]
-    return True, rows.columns, *totals, *table_names
+    return True, rows.columns, *totals, *names
 
 
-def materialize_open_datasets(folder: TableFolder, all_recipes: DataFrame, builder: RecipeBuilder) -> None:
-    """Write the recorded datasets that are still open, marking each as soon as both its tables are complete.
+def materialize_open_datasets(
+    folder: TableFolder, chosen: Column, definitions: DataFrame, builder: RecipeBuilder, name_table: TableNamer
+) -> None:
+    """Write the chosen datasets that are still open, marking each as soon as both its tables are complete.
 
     A dataset whose SQL, tables or target are unusable stays open and doesn't stop the others.
     """
     one_at_a_time = threading.Lock()
 
     def finish(recipe: Row) -> None:
+        request = recipe.request
         try:
-            outcome = _write_sides(folder, recipe.request, builder.build(recipe))
-        except (InvalidInput, PySparkException) as error:
-            log.warning("dataset %r (lookup %d) was not materialized: %s", recipe.name, recipe.id, error)
+            outcome = _write_sides(folder, request, builder.build(recipe.spine_sql, recipe.tables), name_table)
+        except UNUSABLE as error:
+            log.warning(
+                "dataset %r (lookup %d) was not materialized: %s", request.name, request.lookup_id, first_line(error)
+            )
             return
-        entry = literal_table(folder.spark, [(*recipe.request, *outcome)], f"{_REQUEST}, {_OUTCOME}")
+        entry = literal_table(folder.spark, [(*request, *outcome)], f"{_REQUEST}, {_OUTCOME}")
         with one_at_a_time:
             folder.commit(DATASETS.upsert(folder, entry))
 
+    still_open = _with_spine_sql(DATASETS.read(folder).where(chosen & ~F.col("materialized")), definitions)
     request = F.struct(*StructType.fromDDL(_REQUEST).names).alias("request")
-    still_open = DATASETS.read(folder).where(~F.col("materialized")).select(F.col("lookup_id").alias("id"), request)
-    for some_recipes in batched(all_recipes.join(still_open, "id").toLocalIterator(), PARALLEL_ACTIONS):
-        in_parallel(folder.spark, finish, some_recipes)
+    recipes = still_open.select(request, "spine_sql", listed_tables("feature_tables"))
+    deque(as_they_finish(folder.spark, finish, recipes.toLocalIterator()), maxlen=0)
 
 
 @entry_point
@@ -124,11 +158,56 @@ def dataset_materialize(
     projects, lookups, definitions = read_tables(spark, data_dir, "projects", "feature_lookups", "eol_definitions")
     owner = first_named(projects, project)
     in_project = F.col("project_id") == owner.id if owner else F.lit(False)
-    own_recipes = materialize(recipes(lookups.where(in_project), definitions, projects))
 
     folder = output_folder(spark, output_dir, "datasets")
-    record_datasets(folder, own_recipes, target, percentage, split_key, seed)
-    builder = RecipeBuilder(StoredSql.over(spark, data_dir, Namespace.parse(source_schema), source_tables), key)
-    materialize_open_datasets(folder, own_recipes, builder)
-    settings = ("project_id", "target", "evaluation_type", "percentage", "split_key", "seed")
-    return DATASETS.read(folder).where(in_project).drop(*settings)
+    record_datasets(
+        folder, _with_spine_sql(lookups.where(in_project), definitions), target, percentage, split_key, seed
+    )
+    builder = RecipeBuilder(registry_views(spark, data_dir, source_schema, source_tables), key)
+    materialize_open_datasets(folder, in_project, definitions, builder, _path_name)
+    return (
+        DATASETS.read(folder)
+        .where(in_project)
+        .select("lookup_id", "name", "eol_id", *StructType.fromDDL(_OUTCOME).names)
+    )
+
+
+@entry_point
+def dataset_catalog_publish(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    project: str = defaults.PROJECT,
+    target: str = "label",
+    percentage: float = defaults.EVAL_PERCENTAGE,
+    seed: int = defaults.SPLIT_SEED,
+    key: str = defaults.LOOKUP_KEY,
+    split_key: str = defaults.SPLIT_KEY,
+    source_schema: str = defaults.SOURCE_SCHEMA,
+    source_tables: Sequence[str] = defaults.SOURCE_TABLES,
+    config_file: str | None = None,
+) -> DataFrame:
+    """Keep the registry's table ``datasets``, publish one project's datasets as catalog tables, and list them all.
+
+    Every lookup whose project and definition exist is recorded once, with its table list. The tables
+    of the project go into its own catalog and schema. Other projects' entries and tables stay as they are.
+    """
+    projects, lookups, definitions = read_tables(spark, data_dir, "projects", "feature_lookups", "eol_definitions")
+    registry = Registry.configured(spark, config_file)
+    create_schema(spark, registry.namespace, registry.location)
+    folder = registry.folder(DATASETS.name)
+    owned = join_many_to_one(lookups, projects.select(F.col("id").alias("project_id")), ["project_id"], "left_semi")
+    record_datasets(folder, _with_spine_sql(owned, definitions), target, percentage, split_key, seed)
+    if owner := first_named(projects, project):
+        builder = RecipeBuilder(registry_views(spark, data_dir, source_schema, source_tables), key)
+        name_table = partial(_catalog_name, Namespace(owner.catalog, owner.schema))
+        materialize_open_datasets(folder, F.col("project_id") == owner.id, definitions, builder, name_table)
+
+    # A catalog table shows one directory, so the entries are merged into one.
+    folder.commit(replace(DATASETS.name, DATASETS.read(folder)))
+    identifier = registry.namespace.identifier(DATASETS.name)
+    register_table(spark, identifier, f"{_REQUEST}, {_OUTCOME}", Location(*folder.locations(DATASETS.name)))
+    return spark.table(identifier).select(
+        *("lookup_id", "project_id", "name", "eol_id", "feature_tables", "target", "percentage", "materialized"),
+        *("training_table_name", "eval_table_name", "total_rows", "eval_rows"),
+    )

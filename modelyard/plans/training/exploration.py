@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import Any
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.entry_points import entry_point
+from modelyard.errors import InvalidInput
 from modelyard.functions.names import quoted
 from modelyard.operators.sets import union_all
 from modelyard.session import move_to, sibling_session
@@ -46,14 +49,20 @@ def _bindable(value: Any) -> Any:
 def run_sql(
     spark: SparkSession, text: str, parameters: Mapping[str, Any], tables: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """Run SQL over the catalog and over ``tables`` by name, binding ``:name`` markers as values.
+    """Run one query over the catalog and over ``tables`` by name, binding ``:name`` markers as values.
 
     The names exist only for this statement, and the caller's temporary views stay as they are.
+    Anything but a query is refused unrun.
     """
     session = sibling_session(spark, {"spark.sql.variable.substitute": "false"})
     for name, table in tables.items():
         move_to(session, table).createTempView(quoted(name))
-    result = session.sql(text, args={name: _bindable(value) for name, value in parameters.items()})
+    # No command starts with a parenthesis, and a query means the same within a pair.
+    enclosed = f"({text.rstrip(string.whitespace + ';')}\n)"
+    try:
+        result = session.sql(enclosed, args={name: _bindable(value) for name, value in parameters.items()})
+    except ParseException as error:
+        raise InvalidInput(f"the text is not one query: {str(error).strip()}") from error
     return move_to(spark, result)
 
 
@@ -93,7 +102,7 @@ def sql_query(
     text: str = VISITS_BY_TIER,
     parameters: Mapping[str, Any] = VISITS_BY_TIER_PARAMETERS,
 ) -> DataFrame:
-    """Run SQL with named parameters over the tables of the data folder and the catalog."""
+    """Run one query with named parameters over the tables of the data folder and the catalog."""
     words = set(re.findall(r"\w+", text.lower()))
     mentioned = [name for name in table_names(spark, data_dir) if name.lower() in words]
     return run_sql(spark, text, parameters, {name: open_table(spark, data_dir, name) for name in mentioned})

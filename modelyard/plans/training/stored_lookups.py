@@ -3,29 +3,31 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import cache
 
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.entry_points import entry_point
 from modelyard.errors import InvalidInput
-from modelyard.functions.names import comparable_name
-from modelyard.operators.joins import join_many_to_one
+from modelyard.functions.names import comparable_name, quoted
 from modelyard.operators.lookups import Enrichment, FeatureLookup
-from modelyard.operators.sets import newest_per_key
 from modelyard.plans import defaults
-from modelyard.plans.registry.definitions import with_view_names
+from modelyard.plans.registry.resolution import RegistryViews
 from modelyard.plans.registry.views import first_named
 from modelyard.sources.catalog import Namespace
 from modelyard.sources.scratch import materialize
-from modelyard.sources.stored_sql import StoredSql
+from modelyard.sources.stored_sql import VALUE_ERRORS, StoredSql
 from modelyard.sources.tables import literal_table, read_tables
 
 log = logging.getLogger(__name__)
 
+# How stored SQL can fail to be written: it is invalid, has a type that no file holds, or meets bad values.
+UNUSABLE = (InvalidInput, AnalysisException, *VALUE_ERRORS)
+
 # The columns of the default lookup, which an empty result keeps so that its readers don't break.
 _DEFAULT_LOOKUP_COLUMNS = """
     observation_id BIGINT, customer_id BIGINT, observed_at TIMESTAMP_NTZ, label INT, membership_tier STRING,
@@ -33,62 +35,54 @@ _DEFAULT_LOOKUP_COLUMNS = """
     visit_count BIGINT, largest_basket DOUBLE"""
 
 
-def recipes(lookups: DataFrame, definitions: DataFrame, projects: DataFrame) -> DataFrame:
-    """The lookups whose definition exists, each with all the SQL that is needed to build it.
+def registry_views(
+    spark: SparkSession, data_dir: str, source_schema: str, source_tables: Sequence[str]
+) -> RegistryViews:
+    """The views that a data folder's registry defines over its source tables."""
+    stored_sql = StoredSql.over(spark, data_dir, Namespace.parse(source_schema), source_tables)
+    return RegistryViews(stored_sql, *read_tables(spark, data_dir, "eol_definitions", "projects"))
 
-    ``spine_sql`` is that definition's. ``tables`` holds each listed ``name`` in order, with the
-    ``sql`` of the newest definition if the name is a definition's view.
-    """
-    spines = definitions.select(F.col("id").alias("eol_id"), F.col("sql_definition").alias("spine_sql"))
-    entries = lookups.select("id", F.posexplode(F.transform("features", comparable_name)).alias("place", "view_key"))
-    listed_views = join_many_to_one(
-        with_view_names(definitions, projects), entries.select("view_key").distinct(), ["view_key"], "left_semi"
-    )
-    view_sql = newest_per_key(listed_views, ["view_key"], "eol_id").select("view_key", "sql_definition")
-    table = F.struct("place", F.col("view_key").alias("name"), F.col("sql_definition").alias("sql"))
-    # This only puts each lookup's own list together again.
-    tables = (
-        join_many_to_one(entries, view_sql, ["view_key"])
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list(table)).alias("tables"))
-    )
-    return join_many_to_one(lookups, spines, ["eol_id"], "inner").join(tables, "id", "left")
-
-
-@dataclass(frozen=True)
-class RecipeBuilder:
-    """Turns rows of ``recipes`` into training sets, looking every table up by ``key``."""
 
-    stored_sql: StoredSql
-    key: str
+def listed_tables(names: str) -> Column:
+    """A column of table lists as ``tables``, in the form that ``RecipeBuilder`` takes."""
+    return F.transform(F.coalesce(names, F.array()), comparable_name).alias("tables")
 
-    def build(self, recipe: Row) -> DataFrame:
-        """The spine, then all other columns of each listed table. Raises ``InvalidInput`` if one is unusable."""
-        listed = recipe.tables or []
-        view_sql = {table.name: table.sql for table in listed}
 
-        def open_listed(name: str | None) -> DataFrame:
-            if name and (table := self.stored_sql.table(name)) is not None:
-                return table
-            if view_sql[name] is None:
-                raise InvalidInput(f"{name!r} is neither a table nor a definition's view")
-            # The rows are needed twice, for the check of their keys and for the join, and must be the same.
-            return materialize(self.stored_sql.query(view_sql[name]))
+class RecipeBuilder:
+    """Builds training sets, looking every table up by ``key``. Each table is computed and checked only once."""
+
+    def __init__(self, views: RegistryViews, key: str):
+        self._views, self._key = views, key
+        self._open_listed, self._checked = cache(self._open_listed), set()
+        self._preparing = threading.Lock()
 
-        spine = self.stored_sql.query(recipe.spine_sql)
-        return Enrichment([FeatureLookup(table.name, self.key) for table in listed], open_listed).apply(spine)
+    def _open_listed(self, name: str | None) -> DataFrame:
+        if not name:
+            raise InvalidInput("a listed table has no name")
+        table = self._views.stored_sql.table(name)
+        # A view's rows are needed for the check of their keys and for each join, and must be the same.
+        return materialize(self._views.view(name)) if table is None else table
+
+    def build(self, spine_sql: str, tables: Sequence[str | None]) -> DataFrame:
+        """The spine, then all other columns of each listed table. Raises ``InvalidInput`` if one is unusable."""
+        spine = self._views.query(spine_sql)
+        with self._preparing:
+            enrichment = Enrichment(
+                [FeatureLookup(name, self._key) for name in tables], self._open_listed, self._checked
+            )
+            self._checked.update(tables)
+        return enrichment.apply(spine)
 
 
-def _find_recipe(spark: SparkSession, data_dir: str, project: str, lookup: str) -> Row:
+def _find_recipe(spark: SparkSession, data_dir: str, project: str, lookup: str) -> tuple[str, list[str | None]]:
+    """A lookup's spine SQL and listed tables. Each step filters by what the one before found, so nothing is joined."""
     projects, lookups, definitions = read_tables(spark, data_dir, "projects", "feature_lookups", "eol_definitions")
-    owner = first_named(projects, project)
-    if owner is None:
+    if (owner := first_named(projects, project)) is None:
         raise InvalidInput("there is no such project")
-    chosen = lookups.where((F.col("project_id") == owner.id) & (F.col("name") == lookup)).orderBy("id").limit(1)
-    recipe = recipes(chosen, definitions, projects).first()
-    if recipe is None:
+    chosen = first_named(lookups.where(F.col("project_id") == owner.id).select("*", listed_tables("features")), lookup)
+    if chosen is None or (spine := definitions.where(F.col("id") == chosen.eol_id).first()) is None:
         raise InvalidInput("the lookup or its definition does not exist")
-    return recipe
+    return spine.sql_definition, chosen.tables
 
 
 @entry_point
@@ -104,12 +98,13 @@ def stored_lookup_training_set(
 ) -> DataFrame:
     """Run a stored lookup's spine query and enrich it from every table it lists.
 
-    A lookup that is missing or unusable gives no rows, and the reason is logged. Listed views needn't
-    be published, but views that the SQL itself reads must be.
+    A lookup that is missing or invalid gives no rows, and the reason is logged. Views, whether listed
+    or read by the SQL, come from the registry and needn't be published.
     """
-    builder = RecipeBuilder(StoredSql.over(spark, data_dir, Namespace.parse(source_schema), source_tables), key)
+    builder = RecipeBuilder(registry_views(spark, data_dir, source_schema, source_tables), key)
     try:
-        return builder.build(_find_recipe(spark, data_dir, project, lookup))
-    except (InvalidInput, PySparkException) as error:
+        return builder.build(*_find_recipe(spark, data_dir, project, lookup))
+    except InvalidInput as error:
         log.warning("lookup %r of project %r gives no rows: %s", lookup, project, error)
-        return literal_table(spark, [], _DEFAULT_LOOKUP_COLUMNS)
+        is_default = (project, lookup) == (defaults.PROJECT, defaults.LOOKUP)
+        return literal_table(spark, [], _DEFAULT_LOOKUP_COLUMNS if is_default else f"{quoted(key)} BIGINT")

@@ -1,16 +1,21 @@
 """SQL text that users saved, as a source of rows.
 
 Stored text is never executed as a statement of its own. It is only accepted as the body of a view,
-where Spark's grammar admits exactly one query, so a stored command is refused instead of run.
+where Spark's grammar admits exactly one query, so a stored command is refused instead of run. What a
+text reads is taken from Spark's parser, so comments, strings, quoting and subqueries mislead nothing.
 """
 
 from __future__ import annotations
 
+import threading
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import lru_cache
+from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
+from py4j.java_gateway import JavaObject
+from pyspark import errors
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.errors import InvalidInput
@@ -18,13 +23,51 @@ from modelyard.functions.names import quoted
 from modelyard.session import move_to, sibling_session
 from modelyard.sources.catalog import Namespace, create_schema, register_tables
 
+# What a valid query raises when it meets values that it cannot handle, as opposed to a fault of the cluster.
+VALUE_ERRORS = (
+    errors.ArithmeticException,
+    errors.ArrayIndexOutOfBoundsException,
+    errors.DateTimeException,
+    errors.NumberFormatException,
+    errors.SparkRuntimeException,
+)
+
+_SETTINGS = {"spark.sql.variable.substitute": "false", "spark.sql.legacy.allowAutoGeneratedAliasForView": "true"}
+_REMEMBERED = 1024
+
+
+class _Mention(NamedTuple):
+    """Where a text names a relation, and that one's three-level name with A-Z lower-cased."""
+
+    start: int
+    end: int
+    name: str
+
+
+def first_line(error: Exception | str) -> str:
+    """An error's message without the plan or stack that Spark appends."""
+    return str(error).strip().partition("\n")[0]
+
 
 @contextmanager
 def _refusing_invalid_sql() -> Iterator[None]:
     try:
         yield
-    except AnalysisException as error:
-        raise InvalidInput(str(error).strip().partition("\n")[0]) from error
+    except errors.AnalysisException as error:
+        raise InvalidInput(first_line(error)) from error
+
+
+def _items(sequence: JavaObject) -> list:
+    return [sequence.apply(index) for index in range(sequence.size())]
+
+
+def _nodes(plan: JavaObject) -> Iterator[tuple[str, JavaObject]]:
+    """Every node of a logical plan with its kind, those of subqueries and WITH clauses included."""
+    pending = [plan]
+    while pending:
+        node = pending.pop()
+        yield node.nodeName(), node
+        pending += _items(node.children()) + _items(node.innerChildren())
 
 
 class StoredSql:
@@ -35,9 +78,12 @@ class StoredSql:
     """
 
     def __init__(self, spark: SparkSession, namespace: Namespace):
-        self._caller = spark
-        self._session = sibling_session(spark, {"spark.sql.variable.substitute": "false"})
+        self.spark, self._namespace = spark, namespace
+        self._session = sibling_session(spark, _SETTINGS)
         self._session.sql(f"USE {quoted(*namespace)}")
+        self._parser = self._session._jsparkSession.sessionState().sqlParser()
+        self._one_at_a_time = threading.Lock()
+        self._parse, self.table = lru_cache(_REMEMBERED)(self._parse), lru_cache(_REMEMBERED)(self.table)
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, namespace: Namespace, tables: Iterable[str]) -> StoredSql:
@@ -45,26 +91,70 @@ class StoredSql:
         register_tables(spark, data_dir, namespace, tables)
         return cls(spark, namespace)
 
-    def query(self, text: str) -> DataFrame:
-        """The lazy result of one query, as a DataFrame of the caller's session."""
-        view = f"stored_{uuid.uuid4().hex}"
-        with _refusing_invalid_sql():
-            self._session.sql(f"CREATE TEMPORARY VIEW {view} AS {text}")
-            return move_to(self._caller, self._session.table(view))
-
     def table(self, name: str) -> DataFrame | None:
         """The catalog table with this three-level name; None if there is none, or only a view."""
         parts = name.split(".")
         if len(parts) != 3 or not all(parts):
             return None
         try:
-            entry = self._caller.catalog.getTable(quoted(*parts))
-        except AnalysisException:
+            entry = self.spark.catalog.getTable(quoted(*parts))
+        except errors.AnalysisException:
             return None
-        return None if entry.tableType == "VIEW" else self._caller.table(quoted(*parts))
+        return None if entry.tableType == "VIEW" else self.spark.table(quoted(*parts))
+
+    def _parse(self, text: str) -> tuple[list[_Mention], set[str]]:
+        """The text's mentions of anything but catalog tables, and the names that its WITH clauses give."""
+        with _refusing_invalid_sql():
+            nodes = list(_nodes(self._parser.parsePlan(text)))
+        clauses = (_items(node.innerChildren()) for kind, node in nodes if kind == "UnresolvedWith")
+        own_names, mentions = {clause.alias().lower() for some in clauses for clause in some}, []
+        for kind, node in nodes:
+            if kind == "PlanWithUnresolvedIdentifier":
+                raise InvalidInput("it computes the name of a table")
+            if kind == "UnresolvedRelation":
+                parts = _items(node.multipartIdentifier())
+                name = ".".join([*self._namespace[: max(3 - len(parts), 0)], *parts]).encode().lower().decode()
+                if not (len(parts) == 1 and parts[0].lower() in own_names) and self.table(name) is None:
+                    mentions.append(
+                        _Mention(node.origin().startIndex().get(), node.origin().stopIndex().get() + 1, name)
+                    )
+        return sorted(set(mentions)), own_names
+
+    def views_read(self, text: str) -> list[str]:
+        """The three-level names, with A-Z lower-cased, that a text reads and that are not catalog tables."""
+        return sorted({mention.name for mention in self._parse(text)[0]})
+
+    def query(self, text: str, views: Mapping[str, DataFrame] | None = None) -> DataFrame:
+        """The lazy result of one query, as a DataFrame of the caller's session.
+
+        ``views`` gives the rows of all its ``views_read``. Without it, those come from the catalog.
+        """
+        mentions, own_names = self._parse(text) if views else ([], set())
+        result, stand_ins = f"stored_{uuid.uuid4().hex}", {}
+        for start, end, name in reversed(mentions):
+            # A view keeps its short name where that is free, since columns may be qualified with it.
+            short = name.rpartition(".")[2]
+            is_taken = short in {*own_names, *stand_ins.values()} or self.table(".".join([*self._namespace, short]))
+            stand_ins.setdefault(name, f"{result}_{len(stand_ins)}" if is_taken or not short.isidentifier() else short)
+            text = text[:start] + quoted(stand_ins[name]) + text[end:]
+        with self._one_at_a_time, _refusing_invalid_sql():
+            try:
+                for name, stand_in in stand_ins.items():
+                    move_to(self._session, views[name]).createTempView(quoted(stand_in))
+                self._session.sql(f"CREATE TEMPORARY VIEW {result} AS {text}")
+                return move_to(self.spark, self._session.table(result))
+            finally:
+                for view in (result, *stand_ins.values()):
+                    self._session.catalog.dropTempView(view)
 
     def publish(self, namespace: Namespace, name: str, text: str) -> None:
         """Create or replace a permanent view, and its schema where absent."""
-        with _refusing_invalid_sql():
+        with self._one_at_a_time, _refusing_invalid_sql():
             create_schema(self._session, namespace)
             self._session.sql(f"CREATE OR REPLACE VIEW {namespace.identifier(name)} AS {text}")
+
+
+def published_views_within(rows: DataFrame) -> set[str]:
+    """The lower-cased names of the catalog views that a query reads, directly or not."""
+    views = (node for kind, node in _nodes(rows._jdf.queryExecution().analyzed()) if kind == "View")
+    return {view.desc().qualifiedName().lower() for view in views}

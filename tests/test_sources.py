@@ -19,7 +19,7 @@ from modelyard.sources.config import read_section
 from modelyard.sources.folders import MergedTable, TableFolder, append, divide, replace
 from modelyard.sources.tables import open_table, read_table
 from modelyard.streaming.job_runs import stream_job_run_states
-from tests.support import assert_same_rows, session_settings
+from tests.support import Workspace, assert_same_rows, session_settings
 
 
 @pytest.fixture
@@ -147,3 +147,13 @@ def test_a_managed_table_is_not_pointed_at_the_callers_files(spark, workspace):
         catalog.register_tables(spark, workspace.data, Namespace("spark_catalog", "default"), ["owned"])
     assert ids(spark.table("default.owned")) == [0, 1]
     assert Path(workspace.data, "owned.parquet").exists()
+
+
+def test_someone_elses_external_table_is_used_only_if_it_shows_the_same_files(spark, workspace, tmp_path):
+    workspace.add("theirs", [{"id": 1}], "id BIGINT")
+    spark.sql(f"CREATE TABLE default.theirs (id BIGINT) USING parquet LOCATION '{workspace.data}/theirs.parquet'")
+    catalog.register_tables(spark, workspace.data, Namespace("spark_catalog", "default"), ["theirs"])
+    elsewhere = Workspace(tmp_path / "elsewhere").add("theirs", [{"id": 2}], "id BIGINT")
+    with pytest.raises(InvalidInput, match="someone else's"):
+        catalog.register_tables(spark, elsewhere.data, Namespace("spark_catalog", "default"), ["theirs"])
+    assert ids(spark.table("default.theirs")) == [1]

@@ -2,16 +2,31 @@
 
 from __future__ import annotations
 
+import json
 import math
 
 import pytest
+from pyspark.errors import ArithmeticException
 
+from modelyard.errors import InvalidInput
 from modelyard.expected_sql import expected_sql
-from modelyard.plans.registry.views import eol_view_publish
-from modelyard.plans.training.datasets import DATASETS, dataset_materialize
-from modelyard.plans.training.stored_lookups import stored_lookup_training_set
+from modelyard.operators import lookups as lookup_operator
+from modelyard.plans.registry.sync import registry_sync
+from modelyard.plans.registry.views import eol_save_publish, eol_view_publish
+from modelyard.plans.training.datasets import DATASETS, dataset_catalog_publish, dataset_materialize
+from modelyard.plans.training.exploration import sql_query
+from modelyard.plans.training.spines import nested_spines_materialize
+from modelyard.plans.training.stored_lookups import RecipeBuilder, registry_views, stored_lookup_training_set
 from modelyard.sources.folders import TableFolder
-from tests.support import assert_same_rows, project_fields, rows_of, run_duckdb, stopping_at_commit
+from tests.support import (
+    assert_same_rows,
+    project_fields,
+    request,
+    rows_of,
+    run_duckdb,
+    stopping_at_commit,
+    watching_writes,
+)
 
 SPINE = "SELECT observation_id, customer_id, repurchased AS label FROM observations"
 VISITS = "SELECT customer_id, count(*) AS visits FROM observations GROUP BY customer_id"
@@ -69,7 +84,8 @@ def test_only_single_valid_queries_are_published(spark, registry):
             [
                 (1, "replaced", None, None),
                 (2, "published", ["observation_id", "customer_id", "label"], 60),
-                *((eol_id, *failed) for eol_id in range(3, 8)),
+                *((eol_id, *failed) for eol_id in range(3, 7)),
+                (7, "published", ["label"], 30),
                 (8, "published", ["label"], 30),
                 (9, "published", ["text"], 1),
             ],
@@ -79,6 +95,155 @@ def test_only_single_valid_queries_are_published(spark, registry):
     assert spark.catalog.currentDatabase() == "default"
 
 
+def test_what_a_text_reads_is_decided_by_the_parser_and_not_by_earlier_runs(spark, registry):
+    cases = [
+        ("commented", "/* split off from spark_catalog.parsed.z */ SELECT 1 AS n", "published", 1),
+        ("own", "SELECT 'from spark_catalog.parsed.own' AS n", "published", 1),
+        ("quoted", "SELECT * FROM `spark_catalog`.`parsed`.`Z`", "published", 2),
+        ("joined", "SELECT z.n FROM customer_features, parsed.z", "published", 2),
+        ("nested", "WITH own AS (FROM parsed.z) SELECT (SELECT max(n) FROM parsed.quoted) FROM own", "published", 2),
+        ("z", "SELECT explode(array(1, 2)) AS n", "published", 2),
+        ("z", "SELECT 1 AS n FROM observations WHERE 1 / repurchased > 0", "failed", None),
+        ("stale", "SELECT * FROM default.left_behind", "failed", None),
+    ]
+    spark.sql("CREATE OR REPLACE VIEW default.left_behind AS SELECT 1 AS n")
+    workspace = registry("parsed", [case[:2] for case in cases])
+    for _ in range(2):
+        report = eol_view_publish(spark, workspace.data, project="p").select("eol_id", "status", "row_count")
+        assert_same_rows(report, [(eol_id, *case[2:]) for eol_id, case in enumerate(cases, 1)])
+
+
+def test_on_a_cycle_the_higher_id_fails_if_there_is_a_choice(spark, registry):
+    cases = [
+        *(("a", None, "replaced"), ("b", None, "published"), ("a", "b", "published"), ("b", "a", "failed")),
+        *(("c", None, "published"), ("c", "d", "failed"), ("d", "c", "published")),
+        *(("e", "f", "failed"), ("f", "e", "failed"), ("g", "e", "failed")),
+        *(("h", "i", "failed"), ("h", None, "published"), ("i", "h", "published"), ("h", "h", "failed")),
+    ]
+    workspace = registry(
+        "looped", [(name, f"FROM looped.{read}" if read else "SELECT 1 AS n") for name, read, _ in cases]
+    )
+    for _ in range(2):
+        report = eol_view_publish(spark, workspace.data, project="p").select("eol_id", "status")
+        assert_same_rows(report, [(eol_id, case[2]) for eol_id, case in enumerate(cases, 1)])
+
+
+def test_saves_are_stored_and_published_after_the_views_they_read(spark, registry):
+    saves = [
+        (2, "top", "SELECT label FROM spark_catalog.saving.Middle", "published", ["label"]),
+        (1, "middle", "SELECT 1 AS label", "replaced", None),
+        (1, "MIDDLE", "SELECT label, 1 AS n FROM spark_catalog.saving.spine", "published", ["label", "n"]),
+        (1, "middle", "SELECT broken", "failed", None),
+        (1, "spine", "SELECT * FROM spark_catalog.twin.top", "failed", None),
+        (1, "no name", SPINE, "failed", None),
+        (3, "far", SPINE, "failed", None),
+    ]
+    workspace = registry("saving", [("spine", SPINE), ("unread", SPINE)])
+    workspace.add("projects", [{"id": 3, **project_fields("q"), "catalog": "absent"}])
+    calls = [
+        request(n, "save_eol", project_id=owner, name=name, sql_definition=sql)
+        for n, (owner, name, sql, *_) in enumerate(saves)
+    ]
+    workspace.add(
+        "write_requests", [*calls, calls[0], request(9, "save_eol", project_id=1, name="blank", sql_definition="")]
+    )
+    for _ in range(2):
+        report = eol_save_publish(spark, workspace.data, output_dir=workspace.output)
+        assert_same_rows(report.drop("view_name"), [(n, *save[3:]) for n, save in enumerate(saves)])
+    assert TableFolder(spark, f"{workspace.output}/eol_definitions").read("eol_definitions").count() == 2 + len(saves)
+    assert spark.table("twin.top").count() == 60 and not spark.catalog.tableExists("saving.unread")
+
+
+def test_the_registry_sync_can_publish_what_it_saved(spark, registry):
+    save = request(1, "save_eol", project_id=1, name="top", sql_definition="FROM syncing.spine")
+    workspace = registry("syncing", [("spine", SPINE)]).add("write_requests", [save])
+    registry_sync(spark, workspace.data, publish_views=True)
+    assert spark.table("syncing.top").count() == 60
+
+
+def test_nested_views_come_from_the_registry_whatever_is_published(spark, registry):
+    chain = [(f"v{n}", f"SELECT v{n - 1}.* FROM nesting.v{n - 1}" if n else SPINE) for n in range(30)]
+    others = [
+        ("observations", "SELECT observation_id FROM spark_catalog.shop.observations LIMIT 1"),
+        ("both", "SELECT '🙂' AS label FROM observations a, `spark_catalog`.nesting.observations b, Absent.far.one;"),
+        ("ring", "FROM nesting.ring"),
+        ("lost", "FROM nesting.only_published"),
+    ]
+    workspace = registry("nesting", chain + others, [(eol_id, []) for eol_id in (30, 30, 32, 33, 34, 99)])
+    workspace.add("projects", [{"id": 3, **project_fields("q", "far"), "catalog": "absent"}])
+    workspace.add("eol_definitions", [{"id": 50, "project_id": 3, "name": "one", "sql_definition": "SELECT 1 AS n"}])
+    spark.sql("CREATE SCHEMA nesting")
+    for name in ("v3", "only_published"):
+        spark.sql(f"CREATE VIEW nesting.{name} AS SELECT 1 AS label")
+    assert_same_rows(
+        nested_spines_materialize(spark, workspace.data),
+        [
+            (30, 2, True, ["observation_id", "customer_id", "label"], 60, 30.0),
+            (32, 1, True, ["label"], 60, None),
+            *((eol_id, 1, False, None, None, None) for eol_id in (33, 34)),
+        ],
+    )
+    assert_same_rows(nested_spines_materialize(spark, workspace.data, eol_ids=[50]), [(50, 0, True, ["n"], 1, None)])
+
+
+def test_a_view_that_many_lookups_list_is_computed_and_checked_once(spark, registry, monkeypatch):
+    workspace = registry("sharing", [("spine", SPINE), ("visits", VISITS.replace("observations", "sharing.spine"))])
+    builder = RecipeBuilder(
+        registry_views(spark, workspace.data, "spark_catalog.shop", ["observations"]), "customer_id"
+    )
+    written, checked, check = [], [], lookup_operator.repeated_keys
+    monkeypatch.setattr(lookup_operator, "repeated_keys", lambda *table: checked.append(table) or check(*table))
+    with watching_writes(written.append):
+        built = [builder.build("FROM sharing.spine", ["spark_catalog.sharing.visits"]) for _ in range(50)]
+    assert (len(written), len(checked), built[-1].where("visits = 20").count()) == (1, 1, 40)
+
+
+def test_bad_values_in_a_listed_view_are_an_error_and_not_an_empty_training_set(spark, registry):
+    definitions = [("spine", SPINE), ("ratio", "SELECT customer_id, 1 / (age - 30) AS ratio FROM customer_features")]
+    workspace = registry("dividing", definitions, [(1, ["spark_catalog.dividing.ratio"])])
+    with pytest.raises(ArithmeticException):
+        stored_lookup_training_set(spark, workspace.data, project="p", lookup="lookup 1")
+
+
+# The commands are made up for the test.
+@pytest.mark.parametrize(
+    "text",
+    ["DROP VIEW default.kept", "SELECT 1); DROP VIEW default.kept; (SELECT 1", "BEGIN DROP VIEW default.kept; END"],
+)
+def test_a_callers_sql_must_be_one_query(spark, sample_dir, text):
+    spark.sql("CREATE OR REPLACE VIEW default.kept AS SELECT 1 AS one")
+    with pytest.raises(InvalidInput, match="not one query"):
+        sql_query(spark, sample_dir, text=text)
+    assert_same_rows(sql_query(spark, sample_dir, text="FROM default.kept;\n"), [(1,)])
+
+
+def test_datasets_become_catalog_tables_one_project_at_a_time(spark, registry, tmp_path):
+    config = tmp_path / "registry.json"
+    config.write_text(
+        json.dumps({"database": {"catalog": "spark_catalog", "schema": "sets", "location": str(tmp_path / "a b")}})
+    )
+    workspace = registry("naming", [("spine", SPINE)], [(1, [FEATURES]), (1, ["a.b.c"]), (9, None)])
+    workspace.add("projects", [{"id": 3, **project_fields("q", "second")}])
+
+    def publish(project):
+        dataset_catalog_publish(spark, workspace.data, project=project, config_file=str(config))
+        return spark.table("sets.datasets").orderBy("id").collect()
+
+    with stopping_at_commit(folder="lookup_1"):
+        publish("p")
+    first = publish("p")
+    workspace.add("feature_lookups", [{"id": 0, "project_id": 3, "name": "later", "eol_id": 1}])
+    both = publish("q")
+    assert both[:2] == first
+    assert [(row.id, row.lookup_id, row.feature_tables, row.total_rows) for row in both] == [
+        (1, 1, [FEATURES], 60), (2, 2, ["a.b.c"], None), (3, 0, [], 60)
+    ]
+    for row, schema in ((both[0], "naming"), (both[2], "second")):
+        assert row.training_table_name.startswith(f"spark_catalog.{schema}.")
+        counts = [spark.sql(f"FROM {name}").count() for name in (row.training_table_name, row.eval_table_name)]
+        assert counts == [60 - row.eval_rows, row.eval_rows]
+
+
 def test_a_temporary_view_of_the_caller_shadows_no_table(spark, registry):
     workspace = registry("shadowed", [("spine", SPINE)])
     spark.range(1).createTempView("observations")
