@@ -10,7 +10,7 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -38,13 +38,13 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
         command.add_argument(flag, default=argparse.SUPPRESS, help=f"default: {default}", **reading)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job."""
+def build_parser(jobs: Iterable[Callable[..., DataFrame]] | None = None) -> argparse.ArgumentParser:
+    """A parser with one command per job; by default, per entry point."""
     parser = argparse.ArgumentParser(prog="modelyard", description="Spark jobs for a machine-learning workspace.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_entry_points().items():
+    for job in jobs or all_entry_points().values():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
+        command = commands.add_parser(job.__name__, help=description.partition("\n")[0], description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--master", help="the Spark master, unless spark-submit gives one")
@@ -54,9 +54,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Iterable[Callable[..., DataFrame]] | None = None) -> int:
     """Run one job, and return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, master, show, save_to = (options.pop(name) for name in ("job", "master", "show", "save_to"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
