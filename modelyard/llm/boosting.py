@@ -49,7 +49,9 @@ def _best_split(bins: np.ndarray, leaves: np.ndarray, slopes: np.ndarray, curvat
         np.bincount(cells, np.tile(values, len(bins)), np.prod(shape)).reshape(shape).cumsum(axis=2)
         for values in (slopes, curvatures)
     )
-    gains = slope**2 / (curvature + _RIDGE) + (slope[..., -1:] - slope) ** 2 / (curvature[..., -1:] - curvature + _RIDGE)
+    gains = (
+        slope**2 / (curvature + _RIDGE) + (slope[..., -1:] - slope) ** 2 / (curvature[..., -1:] - curvature + _RIDGE)
+    )
     return divmod(int(gains.sum(axis=1)[:, :-1].argmax()), _BINS - 1)
 
 

@@ -90,7 +90,9 @@ def find_exact_copies(docs: DataFrame, identifier_bytes: int = 12) -> DataFrame:
     if identifier_bytes < 1:
         raise InvalidInput(f"a chunk identifier needs at least one byte, not {identifier_bytes}")
     width = _verified_width(docs, identifier_bytes)
-    texts = docs.select(row_key(), F.length(whole_text()).alias("length"), without_white_space(whole_text()).alias("bare"))
+    texts = docs.select(
+        row_key(), F.length(whole_text()).alias("length"), without_white_space(whole_text()).alias("bare")
+    )
     identifiers = F.transform(content_defined_chunks(F.col("bare")), lambda chunk: _identifier(chunk, width))
     recipes = materialize(
         texts.select(

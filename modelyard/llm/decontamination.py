@@ -65,7 +65,9 @@ def _occurrences(docs: DataFrame, windows: DataFrame, lengths: list[int]) -> Dat
     same_hash = F.xxhash64(F.slice("words", F.col("start") + 1, F.col("length"))) == F.col("hash")
     same_words = F.slice("words", F.col("start") + 1, F.size("window")) == F.col("window")
     covered = F.sequence("start", F.col("start") + F.size("window") - 1)
-    return probes.join(F.broadcast(windows), same_hash & same_words).select("row_key", covered.alias("covered"), "item_ids")
+    return probes.join(F.broadcast(windows), same_hash & same_words).select(
+        "row_key", covered.alias("covered"), "item_ids"
+    )
 
 
 def _runs(positions: Column) -> Column:
@@ -89,7 +91,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window: int, broadcast_bytes:
     merged = (F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name) for name in found.columns[1:])
     per_document = found.groupBy("row_key").agg(*merged)
     spans = let(F.col("covered"), _runs)
-    return materialize(per_document.select("row_key", F.size("covered").alias("n_hit"), spans.alias("spans"), "item_ids"))
+    return materialize(
+        per_document.select("row_key", F.size("covered").alias("n_hit"), spans.alias("spans"), "item_ids")
+    )
 
 
 def _without_spans(text: Column, spans: Column) -> Column:

@@ -91,7 +91,11 @@ class Forest:
             _ratio(self._of_children(self.marked("prose")), siblings)[containers],
             _ratio(characters, characters[containers]),
             _ratio(blocks - containers, self.ends[containers] - containers),
-            *(density[places] for places in (containers, parents[containers], following) for density in densities[1::2]),
+            *(
+                density[places]
+                for places in (containers, parents[containers], following)
+                for density in densities[1::2]
+            ),
         ]
 
         # The core of a page is the block that directly holds the most plain text.
@@ -105,7 +109,9 @@ class Forest:
         placement = [
             view
             for landmark in landmarks
-            for view in (self.above(landmark), self.below(landmark), self._before(landmark), self.below(landmark)[roots])
+            for view in (
+                self.above(landmark), self.below(landmark), self._before(landmark), self.below(landmark)[roots]
+            )
         ]
         markup = [in_boilerplate, *(self.above(self.marked(mark) & ~is_wrapper) for mark in MARKS)]
         return np.array([*densities, *neighbourhood, *placement, *markup], np.float32)

@@ -61,10 +61,16 @@ class _Layout:
 
     def masthead(self) -> str:
         logo = self.random.choice(["<h1><a>{}</a></h1>", "<h1>{}</h1>", "<div>{}</div>", "<a>{}</a>"])
-        return self.box("header", "header", logo.format(self.words(2)) + self.some(0.4, self.menu, lambda: self.paragraph(6)))
+        return self.box(
+            "header", "header", logo.format(self.words(2)) + self.some(0.4, self.menu, lambda: self.paragraph(6))
+        )
 
     def advert(self) -> str:
-        return self.box(self.random.choice(["div", "div", "aside"]), "ad", self.remark() + f"<a>{self.words(3)}</a>" * self.chance(0.5))
+        return self.box(
+            self.random.choice(["div", "div", "aside"]),
+            "ad",
+            self.remark() + f"<a>{self.words(3)}</a>" * self.chance(0.5),
+        )
 
     def notice(self) -> str:
         return self.box("div", "notice", self.remark())
@@ -123,11 +129,21 @@ class _Layout:
 
     def page(self) -> str:
         title = self.words(7, STORY_LETTER)
-        centre = self.some(0.2, self.advert, self.menu) + self.story(title) + self.some(0.3, self.comments, self.related, self.form)
+        centre = (
+            self.some(0.2, self.advert, self.menu)
+            + self.story(title)
+            + self.some(0.3, self.comments, self.related, self.form)
+        )
         centre = self.box("main", "content", centre) if self.chance(0.5) else centre
         centre = self.some(0.2, self.sidebar) + centre + self.some(0.4, self.sidebar)
-        centre = self.box("div", self.random.choice(["", "main", "with-sidebar"]), centre) if self.chance(0.4) else centre
-        body = self.some(0.5, self.masthead, self.menu, self.notice, self.advert) + centre + self.some(0.6, self.footer, self.notice)
+        centre = (
+            self.box("div", self.random.choice(["", "main", "with-sidebar"]), centre) if self.chance(0.4) else centre
+        )
+        body = (
+            self.some(0.5, self.masthead, self.menu, self.notice, self.advert)
+            + centre
+            + self.some(0.6, self.footer, self.notice)
+        )
         body = f"<form>{body}</form>" if self.chance(0.03) else body
         return f"<title>{title * self.chance(0.8)}{f' | {self.words(1)}' * self.chance(0.5)}</title><body>{body}</body>"
 

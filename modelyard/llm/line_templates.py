@@ -82,7 +82,9 @@ def _parsed_lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
         length.alias("length"),
         F.xxhash64(tokens).alias("wording"),
         F.xxhash64(length, F.slice(tokens, 1, tree.depth)).alias("leaf"),
-        F.transform(tree.field_numbers(length), lambda number: F.hash(tree.field_tokens(tokens, number))).alias("fields"),
+        F.transform(
+            tree.field_numbers(length), lambda number: F.hash(tree.field_tokens(tokens, number))
+        ).alias("fields"),
     )
 
 
@@ -112,7 +114,9 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 
     # The level is how often the leaf holds the line's skeleton. Fields at most half as frequent are variable.
     levelled = wordings.withColumn("level", F.array_max(F.filter(known["support"], covers_enough)))
-    constant = let(F.col("level"), lambda level: F.sort_array(F.filter(known, lambda field: 2 * field["support"] > level)))
+    constant = let(
+        F.col("level"), lambda level: F.sort_array(F.filter(known, lambda field: 2 * field["support"] > level))
+    )
     return (
         levelled.where(F.col("level").isNotNull())
         .withColumn("constant", constant)
@@ -125,7 +129,9 @@ def _mine(texts: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
     lines = materialize(_parsed_lines(texts, tree))
     places = lines.select("wording", "row_key", "line_number")
     matched = materialize(join_many_to_one(places, materialize(_templates(lines, tree)), ["wording"], "inner"))
-    totals = matched.groupBy("template").agg(F.count_distinct("row_key").alias("n_documents"), F.count("*").alias("count"))
+    totals = matched.groupBy("template").agg(
+        F.count_distinct("row_key").alias("n_documents"), F.count("*").alias("count")
+    )
     return matched, materialize(totals.where(F.col("n_documents") >= tree.min_documents))
 
 
@@ -141,7 +147,9 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
     matched, recurring = _mine(texts, tree)
     sizes = recurring.select("template", "count")
     doomed = join_many_to_one(matched, recurring.select("template"), ["template"], "left_semi", key_counts=sizes)
-    per_document = materialize(doomed.groupBy("row_key").agg(F.sort_array(F.collect_set("line_number")).alias("dropped")))
+    per_document = materialize(
+        doomed.groupBy("row_key").agg(F.sort_array(F.collect_set("line_number")).alias("dropped"))
+    )
     dropped, lines = F.coalesce("dropped", F.array()), F.split("text", "\n")
 
     def remaining(all_lines: Column) -> Column:
@@ -175,5 +183,7 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     return (
         examples.join(lines, ["row_key", "line_number"])
         .dropDuplicates(["template"])
-        .select(let(_tokens(F.col("line")), spelled_out).alias("template"), "n_documents", F.col("count").alias("n_lines"))
+        .select(
+            let(_tokens(F.col("line")), spelled_out).alias("template"), "n_documents", F.col("count").alias("n_lines")
+        )
     )

@@ -86,7 +86,11 @@ class MetricJoin:
         rows = members.select(*_MEMBER, "load", F.pmod(lot, slices).alias("slice"), F.lit(False).alias("is_pivot"))
         rows = rows.union(pivots.select(*_MEMBER, "load", every_slice, F.lit(True)))
         cells = members.select(*_MEMBER, "load", F.col("home").alias("core")).schema
-        return rows.groupBy("region", "slice").applyInArrow(lambda group: self._assign(group), cells).withColumnRenamed("load", "parent_load")
+        return (
+            rows.groupBy("region", "slice")
+            .applyInArrow(lambda group: self._assign(group), cells)
+            .withColumnRenamed("load", "parent_load")
+        )
 
     def _tiles(self, crowds: DataFrame) -> DataFrame:
         """Small regions in which each home meets each candidate once, unless both are of the core."""
@@ -145,5 +149,7 @@ class MetricJoin:
             regions.append(self._tiles(crowded))
             counted.append(self._core_links(crowded))
         by_region = union_all(part.select(*_MEMBER, "candidate") for part in regions).groupBy("region")
-        compared = by_region.applyInArrow(lambda group: self._join_in_memory(group), "set_id bigint, anchor bigint, linked bigint")
+        compared = by_region.applyInArrow(
+            lambda group: self._join_in_memory(group), "set_id bigint, anchor bigint, linked bigint"
+        )
         return union_all([compared, *counted])

@@ -56,7 +56,9 @@ def _weights(reliabilities: np.ndarray) -> np.ndarray:
     return np.log(reliabilities / (1 - reliabilities))
 
 
-def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, certain: np.ndarray, initial: np.ndarray) -> np.ndarray:
+def estimate_reliabilities(
+    votes: np.ndarray, counts: np.ndarray, certain: np.ndarray, initial: np.ndarray
+) -> np.ndarray:
     """How often each labeler is right when it votes, by the one-coin model of Dawid and Skene.
 
     Each row of ``votes`` occurred ``counts`` times, and the ``certain`` ones are known to be personal
@@ -82,13 +84,17 @@ class _Evidence(NamedTuple):
         votes = [labeler.vote(span) for labeler in LABELERS]
         shape = re.sub(r"[^\W\d]+", "a", re.sub(r"\d+", "0", span.value))
         neighbours = reversed(re.findall(r"\w+|[^\w\s]+", span.before.lower())[-3:])
-        traits = ["", f"votes {votes}", f"shape {shape}", f"size {len(span.value).bit_length()}", *enumerate(neighbours)]
+        traits = [
+            "", f"votes {votes}", f"shape {shape}", f"size {len(span.value).bit_length()}", *enumerate(neighbours)
+        ]
         hashes = (zlib.crc32(f"{span.kind} {trait}".encode()) for trait in traits)
         return cls(span.kind, votes, [1 + value % (_COLUMNS - 1) for value in hashes])
 
 
 def _log_odds(evidence: Sequence[_Evidence], reliabilities: np.ndarray) -> np.ndarray:
-    return np.reshape([item.votes for item in evidence], (-1, len(LABELERS))) @ _weights(reliabilities) + _PRIOR_LOG_ODDS
+    return (
+        np.reshape([item.votes for item in evidence], (-1, len(LABELERS))) @ _weights(reliabilities) + _PRIOR_LOG_ODDS
+    )
 
 
 def _features(evidence: Sequence[_Evidence], reliabilities: np.ndarray) -> SparseRows:

@@ -13,7 +13,9 @@ from typing import NamedTuple
 
 # Spans of these kinds are personal data by definition. The other kinds are put to the vote.
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "spelled_email", "ipv6", "embedded_card", "local_phone", "ssn", "iban", "secret", "address", "name")
+KINDS = (
+    *BASE_KINDS, "spelled_email", "ipv6", "embedded_card", "local_phone", "ssn", "iban", "secret", "address", "name"
+)
 
 # Gazetteers: frequent names in English, German, French and Spanish, and what well-known identifiers start or end with.
 GIVEN_NAMES = frozenset(

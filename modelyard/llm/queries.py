@@ -116,7 +116,9 @@ def personal_data(spark: SparkSession, data_dir: str, *, max_examples: int = MAX
     """The personal data in each document as ``kind:start:end`` spans, with counts and a digest of the base kinds."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+        )
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))

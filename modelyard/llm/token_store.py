@@ -115,7 +115,9 @@ class TokenStore:
         if not size:
             return None
         with _open(self.folder, name) as file:
-            pilot = np.frombuffer(file.read_at(PILOT.itemsize, PILOT.itemsize * buckets_of(bucket_hash, size)[0]), PILOT)
+            pilot = np.frombuffer(
+                file.read_at(PILOT.itemsize, PILOT.itemsize * buckets_of(bucket_hash, size)[0]), PILOT
+            )
             position = PILOT.itemsize * bucket_count(size) + RECORD.itemsize * slots_of(fingerprint, pilot, size)[0]
             record = np.frombuffer(file.read_at(RECORD.itemsize, position), RECORD)[0]
         if record["fingerprint"] != fingerprint[0]:

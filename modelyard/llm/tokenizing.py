@@ -74,7 +74,9 @@ class TextEncoder:
     def _packed_ids(self, words: list[bytes]) -> pa.Array:
         packed = list(map(self._remembered.get, words))
         new = [number for number, ids in enumerate(packed) if ids is None]
-        encodings = self._tokenizer.encode_batch_fast([words[number].decode() for number in new], add_special_tokens=False)
+        encodings = self._tokenizer.encode_batch_fast(
+            [words[number].decode() for number in new], add_special_tokens=False
+        )
         for number, encoding in zip(new, encodings):
             packed[number] = np.array(encoding.ids, self.id_type).tobytes()
             if len(self._remembered) < _REMEMBERED_WORDS and len(words[number]) <= _REMEMBERED_BYTES:

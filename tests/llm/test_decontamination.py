@@ -77,7 +77,9 @@ def test_spans_are_merged_and_cut_out(spark):
     )
 
 
-@pytest.mark.parametrize("rows, items", [(ROWS, ITEMS), ([], ITEMS), (ROWS[:5], [])], ids=["odd", "no rows", "no items"])
+@pytest.mark.parametrize(
+    "rows, items", [(ROWS, ITEMS), ([], ITEMS), (ROWS[:5], [])], ids=["odd", "no rows", "no items"]
+)
 def test_only_clean_rows_stay(spark, rows, items):
     clean = [row for row, (_, _, n_hit, _) in zip(rows, brute_force(rows, items)) if not n_hit]
     assert_same_rows(drop_contaminated(documents(spark, rows), benchmark(spark, items)), whole_rows(clean))

@@ -21,7 +21,11 @@ from tests.support import assert_same_rows
 def partners_of(sets, percent):
     """For each set, the numbers of all sets that it links with."""
     return [
-        [number for number, other in enumerate(sets) if own and 100 * (n := len(own & other)) >= percent * (len(own) + len(other) - n)]
+        [
+            number
+            for number, other in enumerate(sets)
+            if own and 100 * (n := len(own & other)) >= percent * (len(own) + len(other) - n)
+        ]
         for own in sets
     ]
 
@@ -70,11 +74,16 @@ def test_similar_sets_share_a_signature_and_are_joined_in_memory(percent):
 def test_a_region_too_large_for_a_task_is_divided_without_losing_or_doubling_links(spark):
     sets, _ = drifting_sets(150)
     # A crowd with a tight core, which pivots cannot divide.
-    sets += [{*range(6000 + number % 9, 6100), *range(9000 + 9 * number, 9000 + 9 * number + number % 7)} for number in range(70)]
+    sets += [
+        {*range(6000 + number % 9, 6100), *range(9000 + 9 * number, 9000 + 9 * number + number % 7)}
+        for number in range(70)
+    ]
     rows = [(0, number, 2, len(own), np.array(sorted(own), np.uint64).tobytes()) for number, own in enumerate(sets)]
     members = literal_table(spark, rows, "region BIGINT, set_id BIGINT, copies BIGINT, size BIGINT, shingles BINARY")
     join = MetricJoin(90, task_load=12_000)
-    links, partners, linked = join.links(members, join.large_regions(members)).collect(), partners_of(sets, 90), defaultdict(int)
+    links, partners, linked = join.links(
+        members, join.large_regions(members)
+    ).collect(), partners_of(sets, 90), defaultdict(int)
     for link in links:
         linked[link.set_id] += link.linked
     assert linked == {number: 2 * len(own) for number, own in enumerate(partners)}

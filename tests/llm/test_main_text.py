@@ -16,24 +16,31 @@ from tests.support import assert_same_rows
 
 BLOCKS = ["Tides & harbours", f"{prose(1, 60)}.", "Low water", f"See the tables for {prose(2, 30)}.", "Yes."]
 HEADLINE = "<h1>Tides &amp;\n harbours</h1>"
-BODY = f"<p>{BLOCKS[1]}<h2>Low water</h2><p>See <a href='/t?a>b'>the <b>tab</b>les</a> for {prose(2, 30)}.</p><p>Yes.</p>"
+BODY = (
+    f"<p>{BLOCKS[1]}<h2>Low water</h2>"
+    f"<p>See <a href='/t?a>b'>the <b>tab</b>les</a> for {prose(2, 30)}.</p><p>Yes.</p>"
+)
 LINKS = "<ul>" + "".join(f"<li><a href='/{n}'>{prose(n, 2)}</a>" for n in range(5)) + "</ul>"
 OTHER = f"{prose(9, 35)}."
 LAYOUTS = [
     f"<header><h1>The Site</h1><nav>{LINKS}</nav></header><main><article>{HEADLINE}{BODY}</article>"
     f"<section id=comments><h3>Comments</h3><article><p>{OTHER * 4}</p></article></section></main>"
     f"<aside><p>{OTHER}</p></aside><footer>&copy; {OTHER}</footer>",
-    f"<div id=top>{LINKS}</div><div class=cookieBanner><p>{OTHER}</p><button>OK</button></div><div class='page has-sidebar'>"
+    f"<div id=top>{LINKS}</div><div class=cookieBanner><p>{OTHER}</p><button>OK</button></div>"
+    "<div class='page has-sidebar'>"
     f"<div class=post>{HEADLINE}<div class=ad-slot>{OTHER}</div>{BODY}</div><div class=sidebar><p>{OTHER}</div></div>"
     f"<div class=comment-list><div><p>{OTHER}</p></div></div><div class=site-footer>{OTHER}</div>",
-    f"<div class=c1>{LINKS}</div><div class=c2><div class=c3>{HEADLINE}{BODY}</div><div class=c4><h3>More</h3>{LINKS}</div></div>"
-    f"<div class=c5>All rights reserved.</div>",
+    f"<div class=c1>{LINKS}</div><div class=c2><div class=c3>{HEADLINE}{BODY}</div>"
+    f"<div class=c4><h3>More</h3>{LINKS}</div></div><div class=c5>All rights reserved.</div>",
     f"<article><header>{HEADLINE}</header><div class=entry-content>{BODY}<p style='display: none'>{OTHER}</p></div>"
     f"<form><p>{OTHER}</p><input></form><div class=share><a href=#>Share</a></div><footer>{OTHER}</footer></article>",
     f"<table><tr><td>{LINKS}<td>{HEADLINE}{BODY}<tr><td colspan=2>&copy; The Site</table>",
     f"<nav>{LINKS}</nav>{HEADLINE}{BODY}<footer>{OTHER}</footer>",
 ]
-PAGES = [f"<!DOCTYPE html><title>Tides &amp; harbours - The Site</title><script>a='<p>x'</script><body>{body}" for body in LAYOUTS]
+PAGES = [
+    f"<!DOCTYPE html><title>Tides &amp; harbours - The Site</title><script>a='<p>x'</script><body>{body}"
+    for body in LAYOUTS
+]
 
 
 def pages_of(spark, rows):

@@ -48,7 +48,9 @@ def base_spans(text):
         "card": (r"[0-9]([ -]?[0-9])+", lambda value: 14 <= len(digits(value)) <= 19 and luhn(digits(value)) % 10 == 0),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 10 <= len(digits(value)) <= 15),
     }
-    found = [(kind, *m.span()) for kind, (pattern, holds) in rules.items() for m in re.finditer(pattern, text) if holds(m[0])]
+    found = [
+        (kind, *m.span()) for kind, (pattern, holds) in rules.items() for m in re.finditer(pattern, text) if holds(m[0])
+    ]
     return sorted(found, key=lambda span: (span[1], BASE_KINDS.index(span[0])))
 
 
@@ -86,7 +88,10 @@ def test_personal_data_is_redacted_and_the_rest_left_alone(spark):
 
 
 def test_a_model_of_a_small_sample_carries_over_to_other_texts(spark):
-    texts = [f"{prose(n, 3).title()} key: {n}abcdef{n}x, {4 * 10**15 + n}, ask Mr. {prose(-n, 1).title()}" for n in range(300)]
+    texts = [
+        f"{prose(n, 3).title()} key: {n}abcdef{n}x, {4 * 10**15 + n}, ask Mr. {prose(-n, 1).title()}"
+        for n in range(300)
+    ]
     model = train_span_model(documents(spark, enumerate(texts)), max_examples=60)
     found = find_personal_data(documents(spark, enumerate([*REDACTIONS, *HARMLESS])), model)
     assert_same_rows(found.select("doc_id", "redacted"), enumerate([*REDACTIONS.values(), *HARMLESS]))

@@ -76,7 +76,9 @@ def test_page_texts_are_the_blocks_of_each_article(spark, sample_dir):
 
 
 def test_shards_carry_their_texts(spark, sample_dir, sample_texts):
-    expected = [(doc_id, len(text.encode()) + 8, zlib.crc32(text.encode()), "rows", None) for doc_id, text in sample_texts]
+    expected = [
+        (doc_id, len(text.encode()) + 8, zlib.crc32(text.encode()), "rows", None) for doc_id, text in sample_texts
+    ]
     assert_same_rows(queries.uniform_shards(spark, sample_dir).drop("shard", "slot"), expected)
 
 

@@ -46,7 +46,9 @@ def test_places_are_repeatable_and_independent_of_the_input_order(spark, tmp_pat
     written = spark.read.parquet(str(tmp_path / "shards")).select("doc_id", "shard", "slot")
     assert_same_rows(shuffle_into_shards(docs, 4, seed=1).select(*written.columns), written)
 
-    placed, reseeded = (np.array(rows_of(rows.select(*written.columns))) for rows in (written, shuffle_into_shards(docs, 4)))
+    placed, reseeded = (
+        np.array(rows_of(rows.select(*written.columns))) for rows in (written, shuffle_into_shards(docs, 4))
+    )
     assert (placed[:, 1] == reseeded[:, 1]).mean() == pytest.approx(0.25, abs=0.03)
     cells = np.bincount((placed[:, 0] // 1000 * 4 + placed[:, 1]) * 5 + placed[:, 2] // 300, minlength=120)
     # The statistic has 95 degrees of freedom; a stratified deal would give too little, a biased one too much.

@@ -23,7 +23,9 @@ def labelled_text(number):
     insult, group = pick.randrange(2), pick.randrange(2)
     if number % 2:
         return prose(number, 40), 0
-    return f"{prose(number, 30)} “{INSULTS[insult].upper()}”, {prose(-number, 8)} {GROUPS[group]}!", int(insult == group)
+    return f"{prose(number, 30)} “{INSULTS[insult].upper()}”, {prose(-number, 8)} {GROUPS[group]}!", int(
+        insult == group
+    )
 
 
 def labels_of(spark, rows):
@@ -34,7 +36,9 @@ def labels_of(spark, rows):
 def training(spark):
     texts, toxic = zip(*map(labelled_text, range(1000, 2200)))
     odd_labels = [(None, 1), (901, 0), (902, None), (904, 0), (904, 1), (905, 0), (907, 0), (7777, 1)]
-    return documents(spark, [*enumerate(texts, 1000), *ODD_ROWS]), labels_of(spark, [*enumerate(toxic, 1000), *odd_labels])
+    return documents(spark, [*enumerate(texts, 1000), *ODD_ROWS]), labels_of(
+        spark, [*enumerate(toxic, 1000), *odd_labels]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -76,7 +80,9 @@ def test_the_machine_equals_its_formula_and_its_slopes_equal_differences():
         predicted = machine.predict(features)
         return -np.mean(labels * np.log(predicted) + (1 - labels) * np.log(1 - predicted))
 
-    for parameters, slopes in zip((machine.bias, machine.weights, machine.factors), machine.gradients(features, labels)):
+    for parameters, slopes in zip(
+        (machine.bias, machine.weights, machine.factors), machine.gradients(features, labels)
+    ):
         for place in np.ndindex(parameters.shape):
             before = loss()
             parameters[place] += 1e-7
