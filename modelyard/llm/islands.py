@@ -9,18 +9,18 @@ islands. No pair is listed, and a hash collision can only make an island larger.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelyard.llm.batches import offsets_of, ranges
+from modelyard.llm.batches import bounded, offsets_of, ranges, ship_library
 from modelyard.llm.components import connected_components
 from modelyard.llm.hashing import mix
 
-SIGNATURES = "signature bigint, owner bigint"
+_SIGNATURES = "signature bigint, owner bigint"
 
 # Two sets must use the same buckets, so the number of signatures is rounded up to one of these classes.
 _CLASSES = np.unique(np.ceil(1.5 ** np.arange(80)).astype(np.int64))
@@ -47,8 +47,8 @@ def signatures(sets: Sequence[np.ndarray], percent: int, seed: int) -> tuple[np.
     return mix(contents[named], numbers[named] * len(_CLASSES) + classes[tables[named]]), owners[tables[named]]
 
 
-def signature_rows(sets: Sequence[np.ndarray], owners: np.ndarray, percent: int, seed: int) -> pa.RecordBatch:
-    """``SIGNATURES`` rows that connect the owners of similar sets.
+def _signature_rows(sets: Sequence[np.ndarray], owners: np.ndarray, percent: int, seed: int) -> pa.RecordBatch:
+    """Rows of a ``signature`` and an ``owner`` that connect the owners of similar sets.
 
     A batch names each signature once, so that a huge group of copies is not shuffled to one place.
     Its other holders are tied to the first one, with that one's id as their signature.
@@ -68,7 +68,20 @@ def signature_rows(sets: Sequence[np.ndarray], owners: np.ndarray, percent: int,
     )
 
 
-def islands_of(signed: DataFrame) -> DataFrame:
-    """The ``island`` of each ``owner`` that shares a signature with another owner."""
+def islands_of(
+    owned: DataFrame, sets_of: Callable[[pa.Array], Sequence[np.ndarray]], percent: int, seed: int
+) -> DataFrame:
+    """The ``island`` of each ``owner`` that shares a signature with another owner.
+
+    ``owned`` has two columns: the owners' ids, and the text or bytes that ``sets_of`` turns into their sets.
+    """
+
+    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "content"):
+            yield _signature_rows(sets_of(batch["content"]), batch["owner"].to_numpy(), percent, seed)
+
+    ship_library(owned.sparkSession)
+    # Sorted, so that a task that is run again forms the same batches and so gives the same rows.
+    signed = owned.toDF("owner", "content").sortWithinPartitions("owner").mapInArrow(sign, _SIGNATURES)
     links = signed.select("owner", F.min("owner").over(Window.partitionBy("signature")).alias("first"))
     return connected_components(links.where("owner != first").distinct()).toDF("owner", "island")

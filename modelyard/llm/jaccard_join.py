@@ -10,7 +10,7 @@ import hashlib
 import itertools
 import math
 import string
-from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.errors import InvalidInput
-from modelyard.llm.batches import bounded, map_texts, ship_library, with_valid_text
+from modelyard.llm.batches import map_texts, with_valid_text
 from modelyard.llm.components import connected_components
 from modelyard.llm.hashing import GOLDEN, Words
-from modelyard.llm.islands import SIGNATURES, islands_of, signature_rows
+from modelyard.llm.islands import islands_of
 from modelyard.llm.metric_join import TASK_LOAD, MetricJoin, unpack_sets
 from modelyard.llm.rows import keep_chosen, keyed_texts
 from modelyard.llm.voronoi import WORTHWHILE_SHARE
@@ -57,15 +57,11 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
 
 def _shingled_rows(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Each row's set ``size`` and ``fingerprint`` and, if it may have a partner, its ``island`` and ``shingles``."""
-    ship_library(docs.sparkSession)
+    sets_of = partial(shingle_sets, shingle_words=shingle_words)
     texts = keyed_texts(docs).withColumn("owner", F.col("row_key.text_hash"))
 
-    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
-            yield signature_rows(shingle_sets(batch["text"], shingle_words), batch["owner"].to_numpy(), percent, 0)
-
     def describe(batch: pa.RecordBatch) -> list[list]:
-        sets = shingle_sets(batch["text"], shingle_words)
+        sets = sets_of(batch["text"])
         on_island = batch["island"].is_valid().to_pylist()
         return [
             [len(shingles) for shingles in sets],
@@ -73,7 +69,7 @@ def _shingled_rows(docs: DataFrame, shingle_words: int, percent: int) -> DataFra
             [shingles.tobytes() if needed else None for shingles, needed in zip(sets, on_island)],
         ]
 
-    islands = islands_of(with_valid_text(texts.drop("row_key")).mapInArrow(sign, SIGNATURES))
+    islands = islands_of(with_valid_text(texts).select("owner", "text"), sets_of, percent, seed=0)
     placed = join_many_to_one(texts, islands, ["owner"]).drop("owner")
     described = map_texts(placed, describe, "size bigint, fingerprint binary, shingles binary")
     return materialize(described.withColumn("serial", F.monotonically_increasing_id()))
@@ -91,15 +87,10 @@ def _links(members: DataFrame, join: MetricJoin) -> DataFrame:
         load = large.agg(F.sum("load")).first()[0]
         if load is None or load > WORTHWHILE_SHARE * last_load:
             return join.links(union_all([*settled, members]), large)
-
-        def sign(batches: Iterable[pa.RecordBatch], seed: int = seed) -> Iterator[pa.RecordBatch]:
-            for batch in bounded(batches, "shingles"):
-                yield signature_rows(unpack_sets(batch["shingles"]), batch["set_id"].to_numpy(), join.percent, seed)
-
         loaded = join.with_load(members, large)
         settled.append(loaded.where(F.col("load").isNull()).drop("load"))
         crowded = loaded.where(F.col("load").isNotNull())
-        islands = islands_of(crowded.select("set_id", "shingles").mapInArrow(sign, SIGNATURES))
+        islands = islands_of(crowded.select("set_id", "shingles"), unpack_sets, join.percent, seed)
         moved = crowded.join(islands.withColumnRenamed("owner", "set_id"), "set_id")
         members = materialize(moved.withColumn("region", F.xxhash64("region", "island")).select(*members.columns))
         last_load = load
@@ -119,7 +110,9 @@ def find_near_copies(
     bounds the shingles that a task holds, and affects only speed.
     """
     if shingle_words < 1 or not 0 < percent <= 100:
-        raise InvalidInput(f"need shingles of 1 word or more and a percentage above 0, not {shingle_words} and {percent}")
+        raise InvalidInput(
+            f"need shingles of 1 word or more and a percentage above 0, not {shingle_words} and {percent}"
+        )
     rows = _shingled_rows(docs, shingle_words, percent)
     doc_id = F.col("row_key.doc_id")
     precedence = F.struct(doc_id.isNull().alias("nameless"), doc_id, "row_key.text_hash", "serial")
