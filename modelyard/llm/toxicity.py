@@ -66,17 +66,19 @@ class _Terms(NamedTuple):
         return pa.ListArray.from_arrays(offsets_of(sizes), cells.astype(np.int32))
 
     def features(self, vocabulary: np.ndarray) -> SparseRows:
-        """The damped density of each term of ``vocabulary`` in each text."""
+        """Two columns per term of ``vocabulary``: whether each text has it, and its damped density there."""
         columns = pc.index_in(self.hashes, value_set=pa.array(vocabulary)).fill_null(-1).to_numpy()
         known = np.flatnonzero(columns >= 0)
         cells, counts = np.unique(self.rows[known].astype(np.int64) << 32 | columns[known], return_counts=True)
         density = counts * _UNIT_WORDS / np.maximum(self.n_words[cells >> 32], _UNIT_WORDS)
-        return SparseRows(len(self.n_words), cells >> 32, cells.astype(np.int32), np.log1p(density))
+        values = np.column_stack([np.ones(len(cells)), np.log1p(density)])
+        columns = 2 * cells.astype(np.int32)[:, None] + np.arange(2, dtype=np.int32)
+        return SparseRows(len(self.n_words), (cells >> 32).repeat(2), columns.ravel(), values.ravel())
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the terms that matter, and a machine with a column for each."""
+    """The hashes of the terms that matter, and a machine with two columns for each."""
 
     vocabulary: np.ndarray
     machine: FactorizationMachine
@@ -142,7 +144,8 @@ def train_toxicity(
     columns, values = (encoded[name].combine_chunks() for name in ("columns", "values"))
     cells = (pc.list_parent_indices(columns), columns.flatten(), values.flatten())
     features = SparseRows(encoded.num_rows, *(part.to_numpy() for part in cells))
-    return ToxicityModel(vocabulary, fit_machine(features, encoded["label"].to_numpy(), len(vocabulary), rank, seed))
+    machine = fit_machine(features, encoded["label"].to_numpy(), 2 * len(vocabulary), rank, seed)
+    return ToxicityModel(vocabulary, machine)
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel) -> Column:

@@ -11,7 +11,7 @@ import pytest
 from modelyard.llm.factorization import FactorizationMachine, SparseRows
 from modelyard.llm.toxicity import THRESHOLD, drop_toxic, score_toxicity, train_toxicity
 from modelyard.sources.tables import literal_table
-from tests.llm.corpus import ODD_ROWS, documents, prose, whole_rows, with_clashing_columns
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, whole_rows, with_clashing_columns
 from tests.support import assert_same_rows
 
 # Each word insults only its own group, which no sum of single weights can express.
@@ -20,12 +20,10 @@ INSULTS, GROUPS = ("grubby", "soggy"), ("zorbs", "quills")
 
 def labelled_text(number):
     pick = random.Random(number)
-    insult, group = pick.randrange(2), pick.randrange(2)
+    insult, group, start = pick.randrange(2), pick.randrange(2), prose(number, pick.choice([30, 30, 30, 900]))
     if number % 2:
-        return prose(number, 40), 0
-    return f"{prose(number, 30)} “{INSULTS[insult].upper()}”, {prose(-number, 8)} {GROUPS[group]}!", int(
-        insult == group
-    )
+        return start, 0
+    return f"{start} “{INSULTS[insult].upper()}”, {prose(-number, 8)} {GROUPS[group]}!", int(insult == group)
 
 
 def labels_of(spark, rows):
@@ -63,6 +61,10 @@ def test_every_odd_row_is_scored_and_only_toxic_rows_go(spark, as_if_large, mode
     assert_same_rows(drop_toxic(documents(spark, rows), model), whole_rows([*ODD_ROWS, rows[-1]]))
 
 
+def test_an_insult_is_found_at_the_end_of_a_long_text(model):
+    assert model.scores(pa.array([f"{LONG_TEXT} grubby zorbs"]))[0] >= THRESHOLD
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, ODD_ROWS[:6])
     assert drop_toxic(docs, train_toxicity(docs, labels_of(spark, []))).count() == 6
