@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
@@ -115,8 +116,15 @@ class TableFolder:
         return f"{self.path}/commits/{version:08d}.json"
 
     def _newest_version(self) -> int:
-        names = files.list_names(self.spark, f"{self.path}/commits")
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        """Versions have no gaps, so the newest is found by doubling and bisecting, without listing them."""
+
+        def is_absent(version: int) -> bool:
+            return not files.exists(self.spark, self._commit_path(version))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_absent) - 1
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> TableFolder:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,8 @@ from modelyard.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope = threading.local()
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -29,6 +34,18 @@ def new_path(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/modelyard-{application}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def passing_tables() -> Iterator[None]:
+    """Remove what this thread materializes within the block when the block ends, as an endless stream must."""
+    _scope.tables = tables = []
+    try:
+        yield
+    finally:
+        del _scope.tables
+        for file_system, location in tables:
+            file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage. The table is removed when the application ends.
 
@@ -37,7 +54,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_path(spark, "stage")
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     file_system, location = files.locate(spark, path)
-    file_system.deleteOnExit(location)
+    if hasattr(_scope, "tables"):
+        _scope.tables.append((file_system, location))
+    else:
+        file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)

@@ -108,5 +108,9 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: st
 
 def spool(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """Any number of rows as a DataFrame. They are written out as they come, so only some are in memory at a time."""
-    parts = (materialize(literal_table(spark, some, schema).coalesce(1)) for some in batched(rows, _SPOOLED_ROWS))
-    return union_all([literal_table(spark, [], schema), *parts])
+    written, rest = [], ()
+    for some in batched(rows, _SPOOLED_ROWS):
+        if rest:
+            written.append(materialize(literal_table(spark, rest, schema)))
+        rest = some
+    return union_all([*written, literal_table(spark, rest, schema)])

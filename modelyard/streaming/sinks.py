@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from modelyard.errors import InvalidInput
 from modelyard.sources.folders import MergedTable, TableFolder, Write, append
-from modelyard.sources.scratch import materialize
+from modelyard.sources.scratch import materialize, passing_tables
 from modelyard.sources.tables import literal_table
 
 BatchHandler = Callable[[DataFrame], Sequence[Write]]
@@ -29,6 +29,7 @@ def drain(
     equals null. Spark's state store remembers the values, so a batch reads no earlier output.
     """
 
+    @passing_tables()
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if folder.notes.get("stream_id", stream_id) != stream_id:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from modelyard.errors import ConcurrentWrite, InvalidInput
 from modelyard.plans.jobs.settings import jobs_refresh
 from modelyard.plans.tracking.run_analysis import metrics_plot_data
-from modelyard.sources import catalog, scratch
+from modelyard.sources import catalog, files, scratch, tables
 from modelyard.sources.catalog import Namespace
 from modelyard.sources.config import read_section
 from modelyard.sources.folders import MergedTable, TableFolder, append, divide, replace
@@ -110,6 +110,19 @@ def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
     assert all(str(tmp_path) in file for file in rows.inputFiles())
 
 
+def test_passing_tables_are_removed_and_others_stay(spark):
+    lasting = scratch.materialize(spark.range(1))
+    with scratch.passing_tables():
+        passing = scratch.materialize(spark.range(1)).inputFiles()
+    assert passing and not any(files.exists(spark, file) for file in passing)
+    assert ids(lasting) == [0]
+
+
+def test_spooled_rows_are_all_there_across_several_parts(spark, monkeypatch):
+    monkeypatch.setattr(tables, "_SPOOLED_ROWS", 4)
+    assert ids(tables.spool(spark, zip(range(9)), "id BIGINT")) == list(range(9))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", applicationId="application_1", getCheckpointDir=lambda: None)
     with pytest.raises(InvalidInput, match=scratch.SHARED_FOLDER_SETTING):
