@@ -61,3 +61,8 @@ def yes_no(flag: Column) -> Column:
 def sorted_json(mapping: Column) -> Column:
     """A map as a JSON object with sorted keys, so equal maps give equal text; null if it is empty."""
     return F.when(F.size(mapping) > 0, F.to_json(F.map_from_entries(F.sort_array(F.map_entries(mapping)))))
+
+
+def text_literal(text: str) -> str:
+    """SQL for a text constant, in which no character of the text has a special meaning."""
+    return f"CAST(X'{text.encode().hex()}' AS STRING)"

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.names import column
+from modelyard.functions.text import text_literal
 from modelyard.session import move_to, sibling_session
 
 
@@ -28,8 +29,8 @@ def widen(rows: DataFrame, fixed: Sequence[str], spread: Mapping[str, str]) -> D
 
     Unlike ``pivot`` this works within the row and shuffles nothing.
     """
-    values = [F.try_element_at(source, F.lit(name)) for name, source in spread.items()]
-    return move_to(case_sensitive(rows.sparkSession), rows).select(*fixed, *values).toDF(*fixed, *spread)
+    values = [f"try_element_at({source}, {text_literal(name)})" for name, source in spread.items()]
+    return move_to(case_sensitive(rows.sparkSession), rows).selectExpr(*fixed, *values).toDF(*fixed, *spread)
 
 
 def columns_with_prefix(wide: DataFrame, prefix: str) -> list[str]:

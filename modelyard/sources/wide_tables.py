@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
 from modelyard.errors import InvalidInput
+from modelyard.functions.text import text_literal
 from modelyard.operators.sets import union_all
 from modelyard.operators.wide import case_sensitive, widen
 from modelyard.session import move_to
@@ -96,10 +97,9 @@ class WideTable:
         for group, names in groups:
             for kind, data_type in _CELL_COLUMNS.items():
                 if own := [field.name for field in group.schema if field.name in names and field.dataType == data_type]:
-                    filled = group.select(
-                        key, F.posexplode(F.array(*own)).alias("place", kind)
-                    ).where(F.isnotnull(kind))
-                    column_name = F.lit([names[stand_in] for stand_in in own])[F.col("place")].alias("column_name")
-                    cells.append(filled.select(key, column_name, kind))
+                    values = group.selectExpr(key, f"posexplode(array({', '.join(own)})) AS (place, {kind})")
+                    headers = ", ".join(text_literal(names[stand_in]) for stand_in in own)
+                    named = values.selectExpr(key, f"array({headers})[place] AS column_name", kind)
+                    cells.append(named.where(F.isnotnull(kind)))
         fixed = groups[0][0].select(*self.folder.notes["fixed"])
         return fixed.join(union_all(cells), key, "left").fillna({"column_name": ""})
