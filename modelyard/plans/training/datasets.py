@@ -68,24 +68,28 @@ def _with_spine_sql(rows: DataFrame, definitions: DataFrame) -> DataFrame:
     return join_many_to_one(rows, spines, ["eol_id"], "inner")
 
 
-def record_datasets(
-    folder: TableFolder, lookups: DataFrame, target: str, percentage: float, split_key: str, seed: int
-) -> None:
-    """Enter each lookup that isn't recorded yet, with a new id and its table list, as not materialized."""
+def split_settings(target: str, percentage: float, split_key: str, seed: int) -> dict[str, Column]:
+    """The columns of a dataset that say what it predicts and how its rows are divided."""
     check_percentage(percentage)
+    return {
+        "target": F.lit(target),
+        "evaluation_type": F.lit("holdout"),
+        "percentage": F.lit(float(percentage)),
+        "split_key": F.lit(split_key),
+        "seed": F.lit(seed),
+    }
+
+
+def record_datasets(folder: TableFolder, lookups: DataFrame, settings: dict[str, Column]) -> None:
+    """Enter each lookup that isn't recorded yet, with a new id and its table list, as not materialized."""
     entries = lookups.select(
         F.col("id").alias("lookup_id"),
         "project_id",
         "name",
         "eol_id",
         F.coalesce("features", F.array()).alias("feature_tables"),
-        F.lit(target).alias("target"),
-        F.lit("holdout").alias("evaluation_type"),
-        F.lit(float(percentage)).alias("percentage"),
-        F.lit(split_key).alias("split_key"),
-        F.lit(seed).alias("seed"),
         F.lit(False).alias("materialized"),
-    )
+    ).withColumns(settings)
     last_id = 0
     if folder.has(DATASETS.name):
         recorded = folder.read(DATASETS.name)
@@ -112,9 +116,9 @@ def _write_sides(folder: TableFolder, request: Row, rows: DataFrame, name_table:
 
 
 def materialize_open_datasets(
-    folder: TableFolder, chosen: Column, definitions: DataFrame, builder: RecipeBuilder, name_table: TableNamer
+    folder: TableFolder, chosen: DataFrame, definitions: DataFrame, builder: RecipeBuilder, name_table: TableNamer
 ) -> None:
-    """Write the chosen datasets that are still open, marking each as soon as both its tables are complete.
+    """Write the ``chosen`` entries that are still open, marking each as soon as both its tables are complete.
 
     A dataset whose SQL, tables or target are unusable stays open and doesn't stop the others.
     """
@@ -133,7 +137,7 @@ def materialize_open_datasets(
         with one_at_a_time:
             folder.commit(DATASETS.upsert(folder, entry))
 
-    still_open = _with_spine_sql(DATASETS.read(folder).where(chosen & ~F.col("materialized")), definitions)
+    still_open = _with_spine_sql(chosen.where(~F.col("materialized")), definitions)
     request = F.struct(*StructType.fromDDL(_REQUEST).names).alias("request")
     recipes = still_open.select(request, "spine_sql", listed_tables("feature_tables"))
     deque(as_they_finish(folder.spark, finish, recipes.toLocalIterator()), maxlen=0)
@@ -160,11 +164,11 @@ def dataset_materialize(
     in_project = F.col("project_id") == owner.id if owner else F.lit(False)
 
     folder = output_folder(spark, output_dir, "datasets")
-    record_datasets(
-        folder, _with_spine_sql(lookups.where(in_project), definitions), target, percentage, split_key, seed
-    )
+    settings = split_settings(target, percentage, split_key, seed)
+    record_datasets(folder, _with_spine_sql(lookups.where(in_project), definitions), settings)
     builder = RecipeBuilder(registry_views(spark, data_dir, source_schema, source_tables), key)
-    materialize_open_datasets(folder, in_project, definitions, builder, _path_name)
+    chosen = DATASETS.read(folder).where(in_project).withColumns(settings)
+    materialize_open_datasets(folder, chosen, definitions, builder, _path_name)
     return (
         DATASETS.read(folder)
         .where(in_project)
@@ -197,11 +201,13 @@ def dataset_catalog_publish(
     create_schema(spark, registry.namespace, registry.location)
     folder = registry.folder(DATASETS.name)
     owned = join_many_to_one(lookups, projects.select(F.col("id").alias("project_id")), ["project_id"], "left_semi")
-    record_datasets(folder, _with_spine_sql(owned, definitions), target, percentage, split_key, seed)
+    settings = split_settings(target, percentage, split_key, seed)
+    record_datasets(folder, _with_spine_sql(owned, definitions), settings)
     if owner := first_named(projects, project):
         builder = RecipeBuilder(registry_views(spark, data_dir, source_schema, source_tables), key)
         name_table = partial(_catalog_name, Namespace(owner.catalog, owner.schema))
-        materialize_open_datasets(folder, F.col("project_id") == owner.id, definitions, builder, name_table)
+        chosen = DATASETS.read(folder).where(F.col("project_id") == owner.id).withColumns(settings)
+        materialize_open_datasets(folder, chosen, definitions, builder, name_table)
 
     # A catalog table shows one directory, so the entries are merged into one.
     folder.commit(replace(DATASETS.name, DATASETS.read(folder)))

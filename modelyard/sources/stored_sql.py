@@ -134,8 +134,9 @@ class StoredSql:
         for start, end, name in reversed(mentions):
             # A view keeps its short name where that is free, since columns may be qualified with it.
             short = name.rpartition(".")[2]
-            is_taken = short in {*own_names, *stand_ins.values()} or self.table(".".join([*self._namespace, short]))
-            stand_ins.setdefault(name, f"{result}_{len(stand_ins)}" if is_taken or not short.isidentifier() else short)
+            is_free = short.isidentifier() and short not in {*own_names, *stand_ins.values()}
+            hides_table = self.table(".".join([*self._namespace, short])) is not None
+            stand_ins.setdefault(name, short if is_free and not hides_table else f"{result}_{len(stand_ins)}")
             text = text[:start] + quoted(stand_ins[name]) + text[end:]
         with self._one_at_a_time, _refusing_invalid_sql():
             try:

@@ -225,16 +225,16 @@ def test_datasets_become_catalog_tables_one_project_at_a_time(spark, registry, t
     workspace = registry("naming", [("spine", SPINE)], [(1, [FEATURES]), (1, ["a.b.c"]), (9, None)])
     workspace.add("projects", [{"id": 3, **project_fields("q", "second")}])
 
-    def publish(project):
-        dataset_catalog_publish(spark, workspace.data, project=project, config_file=str(config))
+    def publish(project, **options):
+        dataset_catalog_publish(spark, workspace.data, project=project, config_file=str(config), **options)
         return spark.table("sets.datasets").orderBy("id").collect()
 
     with stopping_at_commit(folder="lookup_1"):
         publish("p")
     first = publish("p")
     workspace.add("feature_lookups", [{"id": 0, "project_id": 3, "name": "later", "eol_id": 1}])
-    both = publish("q")
-    assert both[:2] == first
+    both = publish("q", percentage=100)
+    assert both[:2] == first and (both[2].percentage, both[2].eval_rows) == (100, 60)
     assert [(row.id, row.lookup_id, row.feature_tables, row.total_rows) for row in both] == [
         (1, 1, [FEATURES], 60), (2, 2, ["a.b.c"], None), (3, 0, [], 60)
     ]
