@@ -25,7 +25,7 @@ from modelyard.llm.islands import islands_of
 from modelyard.llm.metric_join import TASK_LOAD, MetricJoin, unpack_sets
 from modelyard.llm.rows import keep_chosen, keyed_texts
 from modelyard.llm.voronoi import WORTHWHILE_SHARE
-from modelyard.operators.joins import join_many_to_one, with_group_totals
+from modelyard.operators.joins import join_many_to_one, join_wide_to_narrow, with_group_totals
 from modelyard.operators.sets import union_all
 from modelyard.sources.scratch import materialize
 
@@ -70,7 +70,7 @@ def _shingled_rows(docs: DataFrame, shingle_words: int, percent: int) -> DataFra
         ]
 
     islands = islands_of(with_valid_text(texts).select("owner", "text"), sets_of, percent, seed=0)
-    placed = join_many_to_one(texts, islands, ["owner"]).drop("owner")
+    placed = join_wide_to_narrow(texts, islands, ["owner"]).drop("owner")
     described = map_texts(placed, describe, "size bigint, fingerprint binary, shingles binary")
     return materialize(described.withColumn("serial", F.monotonically_increasing_id()))
 
