@@ -50,13 +50,12 @@ def hot_keys(key_counts: DataFrame) -> DataFrame | None:
     """
     spark = key_counts.sparkSession
     fewest_rows = int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
-    hottest = key_counts.where(F.col("count") > fewest_rows).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).toArrow()
-    if not hottest.num_rows:
+    hottest = materialize(key_counts.where(F.col("count") > fewest_rows).orderBy(F.desc("count")).limit(MAX_HOT_KEYS))
+    if not (hot_rows := sum(count for (count,) in hottest.select("count").collect())):
         return None
     useful_slices = SLICES_PER_PARTITION * _sql_settings(key_counts).numShufflePartitions()
-    rows_per_slice = max(fewest_rows, sum(hottest["count"].to_pylist()) / useful_slices)
-    slices = F.ceil(F.col("count") / rows_per_slice)
-    return spark.createDataFrame(hottest, key_counts.schema).withColumn(_SLICES, slices).drop("count")
+    slices = F.ceil(F.col("count") / max(fewest_rows, hot_rows / useful_slices))
+    return hottest.withColumn(_SLICES, slices).drop("count")
 
 
 def _repeatable_columns(rows: DataFrame) -> list[str]:
