@@ -67,8 +67,9 @@ class TemplateTree:
 def _tokens(line: Column) -> Column:
     """The tokens of a line, with values masked unless no letter would be left, as in a row of numbers."""
     masked = F.regexp_replace(line, _VALUE_TOKEN, WILDCARD)
-    generalised = F.when(line.rlike("[0-9@:]"), F.when(masked.rlike(r"\p{L}"), masked))
-    return F.array_remove(F.split(F.coalesce(generalised, line), r"\s+"), "")
+    generalised = F.split(F.when(masked.rlike(r"\p{L}"), masked).otherwise(line), r"\s+")
+    # Most lines have no values and only plain spaces, which are found without a regex.
+    return F.array_remove(F.when(line.rlike(r"[0-9@:\t-\r]"), generalised).otherwise(F.split(line, " ")), "")
 
 
 def _parsed_lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -76,15 +77,15 @@ def _parsed_lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
     lines = texts.select("row_key", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
     split = lines.where(F.col("line").rlike(r"\S")).withColumn("tokens", _tokens(F.col("line")))
     tokens, length = F.col("tokens"), F.size("tokens")
+    # Spelled out field by field, since a lambda would take the scan out of generated code.
+    fields = F.array(*(F.hash(tree.field_tokens(tokens, F.lit(number))) for number in range(tree.fields + 1)))
     return split.select(
         "row_key",
         "line_number",
         length.alias("length"),
         F.xxhash64(tokens).alias("wording"),
         F.xxhash64(length, F.slice(tokens, 1, tree.depth)).alias("leaf"),
-        F.transform(
-            tree.field_numbers(length), lambda number: F.hash(tree.field_tokens(tokens, number))
-        ).alias("fields"),
+        F.slice(fields, 1, F.size(tree.field_numbers(length))).alias("fields"),
     )
 
 
