@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from modelyard.errors import InvalidInput
 from modelyard.llm.rows import keyed_texts, let
-from modelyard.operators.joins import join_many_to_one
+from modelyard.operators.joins import join_wide_to_narrow
 from modelyard.sources.scratch import materialize
 
 WILDCARD = "<*>"
@@ -92,7 +92,7 @@ def _parsed_lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
 def _frequent_fields(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The fields of each distinct wording whose ``support``, in lines of the same leaf, could make them recur."""
     leaves = materialize(lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents))
-    in_busy_leaves = join_many_to_one(lines, leaves.select("leaf"), ["leaf"], "left_semi", key_counts=leaves)
+    in_busy_leaves = join_wide_to_narrow(lines, leaves.select("leaf"), ["leaf"], "left_semi", key_counts=leaves)
     wordings = materialize(in_busy_leaves.groupBy("wording", "leaf", "length", "fields").count())
     fields = wordings.select("*", F.posexplode("fields").alias("number", "value")).withColumn(
         "field", F.xxhash64("leaf", "number", "value")
@@ -100,7 +100,7 @@ def _frequent_fields(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     supports = fields.groupBy("field").agg(F.sum("count").alias("support"), F.count("*").alias("count"))
     frequent = materialize(supports.where(F.col("support") >= tree.min_documents))
     places = fields.select("field", "wording", "length", "number")
-    return join_many_to_one(places, frequent.drop("count"), ["field"], "inner", key_counts=frequent.drop("support"))
+    return join_wide_to_narrow(places, frequent.drop("count"), ["field"], "inner", key_counts=frequent.drop("support"))
 
 
 def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -129,7 +129,7 @@ def _mine(texts: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
     """The lines that have a template, and the recurring templates with their ``n_documents`` and line ``count``."""
     lines = materialize(_parsed_lines(texts, tree))
     places = lines.select("wording", "row_key", "line_number")
-    matched = materialize(join_many_to_one(places, materialize(_templates(lines, tree)), ["wording"], "inner"))
+    matched = materialize(join_wide_to_narrow(places, materialize(_templates(lines, tree)), ["wording"], "inner"))
     totals = matched.groupBy("template").agg(
         F.count_distinct("row_key").alias("n_documents"), F.count("*").alias("count")
     )
@@ -147,7 +147,7 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
     texts = keyed_texts(docs)
     matched, recurring = _mine(texts, tree)
     sizes = recurring.select("template", "count")
-    doomed = join_many_to_one(matched, recurring.select("template"), ["template"], "left_semi", key_counts=sizes)
+    doomed = join_wide_to_narrow(matched, recurring.select("template"), ["template"], "left_semi", key_counts=sizes)
     per_document = materialize(
         doomed.groupBy("row_key").agg(F.sort_array(F.collect_set("line_number")).alias("dropped"))
     )
@@ -157,7 +157,7 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
         numbers = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), dropped)
         return F.array_join(F.transform(numbers, lambda number: all_lines[number]), "\n")
 
-    return join_many_to_one(texts, per_document, ["row_key"]).select(
+    return join_wide_to_narrow(texts, per_document, ["row_key"]).select(
         "row_key.doc_id",
         F.when(F.isnull("dropped"), F.col("text")).otherwise(let(lines, remaining)).alias("text"),
         F.size(lines).cast("bigint").alias("n_lines"),
