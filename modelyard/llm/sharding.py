@@ -107,8 +107,12 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFram
     )
     earlier_rows = F.sum("count").over(Window.partitionBy("shard").orderBy("lane")) - F.col("count")
     lane_starts = addressed.groupBy("shard", "lane").count().select("shard", "lane", earlier_rows.alias("start"))
+    # Hashing the lanes to tasks would give some tasks twice as many as others.
+    dealt = addressed.withColumn("task", ((F.col("shard") * lanes + F.col("lane")) % tasks).cast("int"))
+    in_lane = Window.partitionBy("task", "shard", "lane").orderBy("lot", "serial")
     return (
-        addressed.withColumn("place", F.row_number().over(Window.partitionBy("shard", "lane").orderBy("lot", "serial")))
+        dealt.repartitionById(tasks, "task")
+        .withColumn("place", F.row_number().over(in_lane))
         .join(F.broadcast(lane_starts), ["shard", "lane"])
         .select("shard", (F.col("start") + F.col("place") - 1).alias("slot"), "row.*")
     )
