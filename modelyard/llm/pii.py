@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.errors import InvalidInput
@@ -28,9 +28,6 @@ from modelyard.sources.scratch import materialize
 
 MAX_EXAMPLES = 20_000
 
-# No combination of kind and votes may crowd the rare ones out of the classifier's sample.
-_EXAMPLES_PER_PATTERN = 500
-
 # The classifier's columns: 0 holds the labelers' log-odds, and the others hashed features.
 _COLUMNS = 2**14
 
@@ -146,21 +143,24 @@ def train_span_model(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> SpanM
         return [[list(map(_Evidence.of, find_candidates(text))) for text in batch["text"].to_pylist()]]
 
     schema = "evidence array<struct<kind: string, votes: array<tinyint>, features: array<int>>>"
-    evidence = materialize(map_texts(docs.select("text"), gather, schema).select(F.inline("evidence")))
+    found = map_texts(docs.select("text"), gather, schema).select(F.inline("evidence"))
+    evidence = materialize(found.groupBy(*found.columns).count())
     # At most one row for each kind and each way that the labelers can vote.
-    patterns = sorted(evidence.groupBy("kind", "votes").count().collect())
+    by_pattern = evidence.groupBy("kind", "votes").agg(F.sum("count").alias("spans"), F.count("*").alias("variants"))
+    patterns = sorted(by_pattern.collect())
     reliabilities = estimate_reliabilities(
-        np.reshape([votes for _, votes, _ in patterns], (-1, len(LABELERS))),
-        np.array([count for *_, count in patterns]),
-        np.array([kind in BASE_KINDS for kind, *_ in patterns], bool),
+        np.reshape([pattern.votes for pattern in patterns], (-1, len(LABELERS))),
+        np.array([pattern.spans for pattern in patterns]),
+        np.array([pattern.kind in BASE_KINDS for pattern in patterns], bool),
         np.array([labeler.reliability for labeler in LABELERS]),
     )
 
-    lot = F.xxhash64("features")
-    turn = F.row_number().over(Window.partitionBy("kind", "votes").orderBy(lot))
-    ranked = evidence.where(~F.col("kind").isin(*BASE_KINDS)).distinct().withColumn("turn", turn)
-    sample = ranked.where(F.col("turn") <= _EXAMPLES_PER_PATTERN).orderBy("turn", lot).limit(max_examples).collect()
-    examples = [_Evidence(*row[:3]) for row in sample]
+    # Each pattern gets an equal share of the sample, so that a frequent one cannot crowd out the rare ones.
+    quota, lot = max_examples / max(len(patterns), 1), F.xxhash64("features") / 2.0**64 + 0.5
+    voted = evidence.where(~F.col("kind").isin(*BASE_KINDS)).join(F.broadcast(by_pattern), ["kind", "votes"])
+    turn = lot * F.col("variants")
+    sample = voted.where(turn <= quota).orderBy(turn).limit(max_examples).collect()
+    examples = [_Evidence(row.kind, row.votes, row.features) for row in sample]
     labels = sigmoid(_log_odds(examples, reliabilities))
     return SpanModel(reliabilities, fit_machine(_features(examples, reliabilities), labels, _COLUMNS, rank=0))
 

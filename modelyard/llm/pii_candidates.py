@@ -166,8 +166,8 @@ def find_candidates(text: str) -> list[Candidate]:
 
 
 def _form(span: Candidate) -> int:
-    verdict = _WELL_FORMED[span.kind](span.value) if span.kind in _WELL_FORMED else None
-    return 0 if verdict is None else 1 if verdict else -1
+    holds = _WELL_FORMED[span.kind](span.value) if span.kind in _WELL_FORMED else None
+    return 0 if holds is None else 1 if holds else -1
 
 
 def _filler(span: Candidate) -> int:
