@@ -38,12 +38,15 @@ class Vocabulary:
         ids = range(len(processor))
         special = (processor.is_control, processor.is_unknown, processor.is_unused, processor.is_byte)
         texts = {i: processor.id_to_piece(i).replace(SPACE_MARK, " ") for i in ids if not any(f(i) for f in special)}
-        if any(" " in text.lstrip(" ") for text in texts.values()):
-            raise InvalidInput("the pieces of the SentencePiece model must not span several words")
         self.prefix = " " if processor.encode("a", out_type=str)[0].startswith(SPACE_MARK) else ""
         self.byte_pieces = np.array([processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
         spellings = {i: text.encode() for i, text in texts.items()}
         self.trie, self.piece_of_state = self._trie(spellings)
+        # For each two bytes, whether every segmentation cuts between them. A character is never divided here.
+        self._divides = np.tile(np.arange(256) >> 6 != 0b10, 256)
+        self._divides[
+            [256 * one + other for spelling in spellings.values() for one, other in pairwise(spelling)]
+        ] = False
         spellings |= {piece: bytes([byte]) for byte, piece in enumerate(self.byte_pieces.tolist())}
         self._spellings = pa.array([spellings.get(i, b"") for i in ids], pa.large_binary())
         self.sizes = pc.binary_length(self._spellings).to_numpy()
@@ -69,14 +72,14 @@ class Vocabulary:
         return trie, pieces
 
     def words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """All words, each with the spaces before it, and the offsets that divide them among the texts."""
+        """The texts as words, which end wherever no piece can reach across, and the offsets that divide those."""
         content, text_offsets = raw_bytes(texts)
         if self.prefix:
             filled = np.diff(text_offsets) > 0
             content = np.insert(content, text_offsets[:-1][filled], ord(self.prefix))
             text_offsets = text_offsets + offsets_of(filled)
         marks = np.zeros(len(content) + 1, bool)
-        marks[1:-1] = (content[1:] == ord(" ")) & (content[:-1] != ord(" "))
+        marks[1:-1] = self._divides.take(256 * content[:-1].astype(np.uint16) + content[1:])
         marks[text_offsets] = True
         word_offsets = np.flatnonzero(marks)
         return from_raw_bytes(content, word_offsets).dictionary_encode(), np.searchsorted(word_offsets, text_offsets)

@@ -62,7 +62,7 @@ def test_draws_are_without_replacement_and_inclusion_scores_unbiased(spark, mode
 
 
 def test_odd_rows_give_distinct_samples_that_decode_to_their_text(spark, model):
-    rows = [*ODD_ROWS, (1, "a" * 3000), (2, " " * 40), (3, "<s> <0x41> ﬁ")]
+    rows = [*ODD_ROWS, (1, "a" * 3000), (2, " " * 40), (3, "<s> <0x41> ﬁ"), (4, "語言模型" * 50_000 + "model")]
     sampled = decode_pieces(sample_segmentations(documents(spark, rows), model), model).toArrow().to_pylist()
     expected = [(doc_id, text or "", sample) for doc_id, text in rows for sample in range(2 if text else 1)]
     assert_same_rows([(row["doc_id"], row["text"], row["sample"]) for row in sampled], expected)
