@@ -113,5 +113,6 @@ class Forest:
                 self.above(landmark), self.below(landmark), self._before(landmark), self.below(landmark)[roots]
             )
         ]
-        markup = [in_boilerplate, *(self.above(self.marked(mark) & ~is_wrapper) for mark in MARKS)]
+        in_text_element = self.above(self.marked("prose", "h1", "heading", "list", "table", "figure"))
+        markup = [in_boilerplate, in_text_element, *(self.above(self.marked(mark) & ~is_wrapper) for mark in MARKS)]
         return np.array([*densities, *neighbourhood, *placement, *markup], np.float32)

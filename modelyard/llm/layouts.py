@@ -110,7 +110,7 @@ class _Layout:
             lambda: filled("<figure><figcaption>{}</figcaption></figure>", 8),
             lambda: filled(f"<section><h2>{self.words(4, STORY_LETTER)}</h2><p>{{}}</p><p>{{}}</p></section>", typical),
         ]
-        if self.chance(0.08 * max(self.names, 0.2)):
+        if self.chance(0.07):
             return self.random.choice([self.advert, self.advert, self.related, self.form, self.notice])()
         return self.random.choice(specials)() if self.chance(0.3) else self.paragraph(typical, STORY_LETTER)
 
@@ -144,6 +144,9 @@ class _Layout:
             + centre
             + self.some(0.6, self.footer, self.notice)
         )
+        if self.chance(0.06):
+            cells = f"<td>{self.links(1)}</td><td>{self.story(title)}</td>"
+            body = f"<table><tr><td>{self.words(3)}</td></tr><tr>{cells}</tr><tr><td>{self.remark()}</td></tr></table>"
         body = f"<form>{body}</form>" if self.chance(0.03) else body
         return f"<title>{title * self.chance(0.8)}{f' | {self.words(1)}' * self.chance(0.5)}</title><body>{body}</body>"
 

@@ -27,7 +27,7 @@ from modelyard.llm.layouts import STORY_LETTER, random_page
 MAX_TRAINING_PAGES = 300
 
 _NODES_PER_PAGE = 100
-_LAYOUTS = 800
+_LAYOUTS = 1200
 
 
 def decode_tree(tree: Tree, log_odds: Sequence[float]) -> list[bool]:
