@@ -81,7 +81,8 @@ class MetricJoin:
         # A member may land in every window, so a slice is small enough to grow that much.
         slices, lot = F.ceil(F.col("load") * PIVOTS / self.task_load), F.xxhash64("region", "set_id")
         drawn = members.where("home").withColumn("rank", F.row_number().over(Window.partitionBy("region").orderBy(lot)))
-        pivots = drawn.where(F.col("rank") <= F.least(F.lit(PIVOTS), F.ceil(2 * F.col("load") / self.task_load)))
+        # Given a constant limit, Spark cuts each region down before it shuffles the draw.
+        pivots = drawn.where((F.col("rank") <= PIVOTS) & (F.col("rank") <= F.ceil(2 * F.col("load") / self.task_load)))
         every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
         rows = members.select(*_MEMBER, "load", F.pmod(lot, slices).alias("slice"), F.lit(False).alias("is_pivot"))
         rows = rows.union(pivots.select(*_MEMBER, "load", every_slice, F.lit(True)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -15,7 +16,7 @@ from modelyard.llm.metric_join import MetricJoin
 from modelyard.llm.voronoi import join_region
 from modelyard.sources.tables import literal_table
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, whole_rows
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan, watching_writes
 
 
 def partners_of(sets, percent):
@@ -80,10 +81,12 @@ def test_a_region_too_large_for_a_task_is_divided_without_losing_or_doubling_lin
     ]
     rows = [(0, number, 2, len(own), np.array(sorted(own), np.uint64).tobytes()) for number, own in enumerate(sets)]
     members = literal_table(spark, rows, "region BIGINT, set_id BIGINT, copies BIGINT, size BIGINT, shingles BINARY")
-    join = MetricJoin(90, task_load=12_000)
-    links, partners, linked = join.links(
-        members, join.large_regions(members)
-    ).collect(), partners_of(sets, 90), defaultdict(int)
+    join, plans = MetricJoin(90, task_load=12_000), []
+    with watching_writes(lambda written: plans.append(physical_plan(written))):
+        links = join.links(members, join.large_regions(members)).collect()
+    draws = [plan for plan in plans if "row_number" in plan]
+    assert len(draws) > 1 and all(re.search("WindowGroupLimit .* Partial", plan) for plan in draws)
+    partners, linked = partners_of(sets, 90), defaultdict(int)
     for link in links:
         linked[link.set_id] += link.linked
     assert linked == {number: 2 * len(own) for number, own in enumerate(partners)}

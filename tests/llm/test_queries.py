@@ -22,7 +22,7 @@ from modelyard.session import in_parallel
 from modelyard.sources.scratch import materialize
 from tests.llm.corpus import ODD_ROWS, documents, prose, whole_rows
 from tests.llm.test_pii import base_spans
-from tests.support import assert_same_rows, rows_of, run_duckdb
+from tests.support import assert_same_rows, physical_plan, rows_of, run_duckdb, watching_writes
 
 SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING",
@@ -125,6 +125,16 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, workspace):
     assert_same_rows(encoded.select("doc_id", "round_trip"), [(doc_id, True) for doc_id, _ in rows])
 
 
+@pytest.mark.parametrize(
+    "query", [queries.line_dedup, queries.benchmark_decontamination, queries.exact_dedup, queries.uniform_shards]
+)
+def test_operators_of_sql_functions_run_no_python_and_no_product(spark, workspace, query):
+    folder, plans = add_tables(workspace, documents=LABELLED[:3], benchmark=LABELLED[:1]), []
+    with watching_writes(lambda written: plans.append(physical_plan(written))):
+        plans.append(physical_plan(query(spark, folder)))
+    assert not re.search("Python|Pandas|Arrow|ExistingRDD|CartesianProduct|NestedLoopJoin", "".join(plans))
+
+
 def test_empty_tables_give_empty_results(spark, workspace):
     folder = add_tables(workspace)
     jobs = [corpus_pipeline.run, *queries.JOBS]
