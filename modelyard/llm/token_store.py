@@ -34,14 +34,16 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.errors import InvalidInput
 from modelyard.llm.batches import BATCH_BYTES, bounded, from_raw_bytes, offsets_of, ship_library, with_valid_text
 from modelyard.llm.hashing import mix
 from modelyard.llm.perfect_hash import PILOT, bucket_count, buckets_of, find_pilots, slots_of
+from modelyard.llm.rows import whole_text
 from modelyard.llm.tokenizing import encoder_for
+from modelyard.operators.ordered import with_group_ordinal
 from modelyard.sources import files
 
 RECORD = np.dtype([("fingerprint", "<u8"), ("offset", "<i8"), ("n_tokens", "<u4"), ("shard", "<u4")])
@@ -50,7 +52,7 @@ RECORD = np.dtype([("fingerprint", "<u8"), ("offset", "<i8"), ("n_tokens", "<u4"
 KEYS_PER_PART = 2**20
 
 _PLACE = ("shard", "offset", "n_tokens")
-_PLACED_KEYS = "doc_id bigint, copy bigint, shard bigint, offset bigint, n_tokens bigint"
+_PLACE_COLUMNS = "shard bigint, offset bigint, n_tokens bigint"
 
 
 @lru_cache(maxsize=8)
@@ -170,7 +172,7 @@ class TokenStore:
             .withColumn("part", _index_part(len(self.parts)))
             .repartition("part")
             .sortWithinPartitions("part")
-            .mapInArrow(self._locate, _PLACED_KEYS)
+            .mapInArrow(self._locate, f"doc_id bigint, copy bigint, {_PLACE_COLUMNS}")
             .repartitionById(max(len(self.shards), 1), F.col("shard").cast("int"))
             .sortWithinPartitions("shard", "offset")
             .mapInArrow(self._read, "doc_id bigint, copy bigint, start bigint, n_tokens bigint, ids binary")
@@ -193,14 +195,20 @@ def _write_shards(docs: DataFrame, folder: str, definition: str, end_id: int) ->
                 file.write(np.insert(ids, offsets[1:], end_id))
                 offsets = offsets + np.arange(len(offsets))
                 place = dict(zip(_PLACE, (np.full(len(batch), shard), written + offsets[:-1], np.diff(offsets))))
-                keys = {"doc_id": batch["doc_id"], "copy": batch["copy"]}
-                yield pa.record_batch({**keys, **place, "file": pa.repeat(name, len(batch))})
+                yield pa.record_batch({"doc_id": batch["doc_id"], **place, "file": pa.repeat(name, len(batch))})
                 written += offsets[-1]
 
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("text")).cast("bigint") - 1
-    ranged = docs.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange("doc_id")
-    ordered = ranged.withColumn("copy", copy).sortWithinPartitions("doc_id", "text")
-    return with_valid_text(ordered).mapInArrow(write, f"{_PLACED_KEYS}, file string")
+    # The hash spreads the texts of a much-used id over shards, and the input partition its exact repeats.
+    spread = {"text_hash": F.xxhash64(whole_text()), "origin": F.spark_partition_id()}
+    keyed = docs.select(F.col("doc_id").cast("bigint"), "text").withColumns(spread)
+    ordered = keyed.repartitionByRange("doc_id", *spread).sortWithinPartitions("doc_id", *spread).drop(*spread)
+    return with_valid_text(ordered).mapInArrow(write, f"doc_id bigint, {_PLACE_COLUMNS}, file string")
+
+
+def _with_copy_numbers(placed: DataFrame) -> DataFrame:
+    """Number the documents of each id, and those without one, from 0 in the order in which they are stored."""
+    numbered = with_group_ordinal(placed.withColumn("id", F.struct("doc_id")), ["id"], ["shard", "offset"], "ordinal")
+    return numbered.select("doc_id", (F.col("ordinal") - 1).alias("copy"), *_PLACE, "file")
 
 
 def _write_index(contents: DataFrame, folder: str, parts: int) -> list[tuple[str, int]]:
@@ -225,9 +233,9 @@ def _write_index(contents: DataFrame, folder: str, parts: int) -> list[tuple[str
 def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 0) -> TokenStore:
     """Encode every text, append ``end_id`` to it, and write a store into the new folder ``path``.
 
-    A null or empty text is stored as the end id alone. Null ids come first, and rows that share an
-    id are all stored, in the order of their texts. The number of shards follows the session's
-    shuffle partitions. ``path`` may be on any file system that both Spark and PyArrow reach.
+    A null or empty text is stored as the end id alone. Null ids come first. Rows that share an id are
+    all stored, in the order of a hash of their texts, and may span shards. The number of shards follows
+    the session's shuffle partitions. ``path`` may be on any file system that both Spark and PyArrow reach.
     """
     spark, definition = docs.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8")
     id_type = encoder_for(definition).id_type
@@ -238,7 +246,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     ship_library(spark)
     files.make_folder(spark, path)
     folder = files.absolute(spark, path)
-    _write_shards(docs, folder, definition, end_id).write.parquet(f"{path}/contents")
+    _with_copy_numbers(_write_shards(docs, folder, definition, end_id)).write.parquet(f"{path}/contents")
 
     contents = spark.read.parquet(f"{path}/contents")
     totals = contents.groupBy("shard", "file").agg(F.sum("n_tokens"), F.count("*")).collect()

@@ -9,6 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from modelyard.errors import InvalidInput
@@ -47,7 +48,8 @@ def test_every_row_is_stored_in_order_and_found_by_its_key(spark, as_if_large, t
     (folder / "shard-000000-abandoned.ids").write_bytes(b"half a shard")
     store = TokenStore.open(spark, str(folder))
 
-    rows.sort(key=lambda row: (row[0] is not None, row[0] or 0, row[1] or ""))
+    hashes = dict(documents(spark, rows).select("text", F.xxhash64("text")).collect())
+    rows.sort(key=lambda row: (row[0] is not None, row[0] or 0, hashes[row[1] or ""]))
     keys = [(doc_id, [row[0] for row in rows[:place]].count(doc_id)) for place, (doc_id, _) in enumerate(rows)]
     ids = [tokenizer.encode(text or "", add_special_tokens=False).ids + [0] for _, text in rows]
     payload = b"".join((folder / name).read_bytes() for name, _ in store.shards)
@@ -62,6 +64,17 @@ def test_every_row_is_stored_in_order_and_found_by_its_key(spark, as_if_large, t
     assert_same_rows(store.fetch(wanted), [*expected, expected[9]])
 
 
+@pytest.mark.parametrize("doc_id, text", [(None, "'text ' || id"), (7, "'one text'")], ids=["no_ids", "exact_repeats"])
+def test_the_rows_of_one_id_are_spread_over_shards(spark, as_if_large, tmp_path, doc_id, text):
+    docs = spark.range(800, numPartitions=8).select(F.lit(doc_id).alias("doc_id"), F.expr(text).alias("text"))
+    store = write_token_store(docs, str(tmp_path / "store"), tokenizer_file(BYTE_TOKENIZER))
+    sizes = [(tmp_path / "store" / name).stat().st_size for name, _ in store.shards]
+    assert max(sizes) < sum(sizes) / 3
+
+    fetched = sorted(store.fetch(store.keys(spark)).collect(), key=lambda row: row.start)
+    assert [(row.doc_id, row["copy"]) for row in fetched] == [(doc_id, copy) for copy in range(800)]
+
+
 def test_an_empty_store_finds_nothing_and_is_not_overwritten(spark, tmp_path):
     arguments = documents(spark, []), str(tmp_path / "store"), tokenizer_file(BYTE_TOKENIZER)
     assert write_token_store(*arguments).get(1) is None
