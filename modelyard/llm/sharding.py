@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.errors import InvalidInput
-from modelyard.llm.rows import row_key
 from modelyard.sources.scratch import materialize
 
 # Bounds the broadcast matrix. Beyond it, neighbouring input partitions are permuted together as one.
@@ -83,15 +82,16 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFram
     """Give every row a ``shard`` and a gapless ``slot`` from 0 in it; shard sizes differ by at most one row.
 
     All input columns follow these two, except any that are themselves named ``shard`` or ``slot``.
-    Rows with nulls and repeated rows are placed like any other, and with fewer rows than shards the
-    last shards stay empty. The same seed and input partitions give the same result.
+    Rows are told apart by their position alone, so those with nulls and repeated ones are scattered like
+    any other. With fewer rows than shards the last shards stay empty. The same seed gives the same
+    result for the same partitions in the same order, as when files are read again.
     """
     if not 1 <= shards <= MAX_MATRIX_CELLS:
         raise InvalidInput(f"the number of shards must be between 1 and {MAX_MATRIX_CELLS}, not {shards}")
     # Written down, so that the positions that were counted are the ones that are sent, also after a lost executor.
     permuted = materialize(
         docs.drop("shard", "slot")
-        .select(F.xxhash64(F.lit(seed), row_key()).alias("lot"), F.struct("*").alias("row"))
+        .select(F.xxhash64(F.lit(seed), F.monotonically_increasing_id()).alias("lot"), F.struct("*").alias("row"))
         .coalesce(MAX_MATRIX_CELLS // shards)
         .sortWithinPartitions("lot")
         .select("row", F.spark_partition_id().alias("partition"), F.monotonically_increasing_id().alias("serial"))

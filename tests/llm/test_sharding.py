@@ -53,3 +53,10 @@ def test_places_are_repeatable_and_independent_of_the_input_order(spark, tmp_pat
     cells = np.bincount((placed[:, 0] // 1000 * 4 + placed[:, 1]) * 5 + placed[:, 2] // 300, minlength=120)
     # The statistic has 95 degrees of freedom; a stratified deal would give too little, a biased one too much.
     assert 55 < ((cells - 50) ** 2 / 50).sum() < 150
+
+
+def test_exact_repeats_are_scattered_over_all_shards(spark):
+    rows = [(None, None) if number % 3 == 0 else (number, "text") for number in range(1800)]
+    repeats = shuffle_into_shards(documents(spark, rows), 6).where("doc_id IS NULL").groupBy("shard").count()
+    # Each shard expects 100 of them, with a standard deviation of 7.5.
+    assert [70 < count < 130 for _, count in repeats.collect()] == [True] * 6
