@@ -1,9 +1,9 @@
 """Counting what depends on each node of a graph, without listing the pairs.
 
 The graph is cut into lines. Below its top, each node of a line reads only the node above it, and a
-line follows the deepest branch, so a chain is one line and a tree has few above any leaf. Whatever
-reaches a node of a line reaches all nodes above it too. So pairs are formed only between lines,
-each is entered at the deepest node it reaches, and running totals carry the counts upwards.
+line follows the deepest branch, so a chain or a ring is one line and a tree has few above any leaf.
+Whatever reaches a node of a line reaches all nodes above it too. So pairs are formed only between
+lines, each is entered at the deepest node it reaches, and running totals carry the counts upwards.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelyard.operators.graphs import shortest_distances, subtree_heights, trace_roots
+from modelyard.operators.graphs import shortest_distances, subtree_heights, trace_tops
 from modelyard.operators.joins import join_many_to_many, join_many_to_one
 from modelyard.operators.ordered import with_running_totals
 from modelyard.operators.sets import union_all
@@ -26,10 +26,8 @@ def _place_on_lines(nodes: DataFrame, links: DataFrame) -> DataFrame:
     single = materialize(sources.where(F.col("sources") == 1).drop("sources"))
     deepest = F.max(F.struct("height", "node"))["node"].alias("node")
     heirs = single.join(subtree_heights(single), "node").groupBy("parent").agg(deepest)
-    traced = trace_roots(nodes.join(heirs, "node", "left"))
-    # A ring has no top, so each of its nodes is a line.
-    line, depth = F.coalesce("root", "node").alias("line"), F.coalesce("depth", F.lit(0)).alias("depth")
-    return materialize(nodes.join(traced, "node").select("node", "group", line, depth))
+    traced = trace_tops(nodes.join(heirs, "node", "left"))
+    return materialize(nodes.join(traced, "node").select("node", "group", F.col("top").alias("line"), "depth"))
 
 
 def _entries(placed: DataFrame, links: DataFrame) -> DataFrame:

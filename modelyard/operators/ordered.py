@@ -1,13 +1,14 @@
-"""Ranks and running totals that never gather a whole table or group in one task.
+"""Ranks and running totals that never gather a whole table or a hot group in one task.
 
-Rows are cut into slices of similar size by range partitioning, so a large group spans many
-slices. Each slice is processed alone, and then corrected by what the slices before it add up to.
+An ordinary group is shuffled once, into a plain window. Hot groups and whole tables are cut into
+slices of similar size by range partitioning. Each slice is processed alone, and then corrected by
+what the slices before it add up to.
 """
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from itertools import accumulate
 
@@ -15,10 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.errors import InvalidInput
+from modelyard.operators.joins import hot_keys
 from modelyard.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+# For each total by name: its value per row, the aggregate, and how two partial results combine.
+_Totals = Mapping[str, tuple[Column, Callable[[Column | str], Column], Callable[[Column, Column], Column]]]
+
 _SLICE = "_slice"
 _POSITION = "_position"
 _CARRY = "_carry"
@@ -28,15 +33,12 @@ def _add(own: Column, carried: Column) -> Column:
     return F.coalesce(own + carried, own, carried)
 
 
-def with_running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Order, sums: Mapping[str, Column], minima: Mapping[str, Column]
-) -> DataFrame:
-    """Add, under their names, sums and lowest non-null values over each row and those before it in its group.
+def _totals_so_far(rows: DataFrame, keys: Sequence[str], order: Order, totals: _Totals) -> DataFrame:
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumns({name: aggregate(value).over(so_far) for name, (value, aggregate, _) in totals.items()})
 
-    Here and below, ``keys`` must not be null and ``order`` must leave no ties within a group.
-    """
-    totals = {name: (value, F.sum, _add) for name, value in sums.items()}
-    totals |= {name: (value, F.min, F.least) for name, value in minima.items()}
+
+def _totals_in_slices(rows: DataFrame, keys: Sequence[str], order: Order, totals: _Totals) -> DataFrame:
     # Range boundaries are sampled anew by every action, so the slices are written down once.
     sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
     earlier_slices = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -49,10 +51,27 @@ def with_running_totals(
         .select(*keys, _SLICE, *carries)
         .where(reduce(operator.or_, map(F.isnotnull, carries)))
     )
-    within_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    own = {name: aggregate(value).over(within_slice) for name, (value, aggregate, _) in totals.items()}
+    own = _totals_so_far(sliced, [*keys, _SLICE], order, totals)
     corrected = (combine(F.col(name), F.col(_CARRY + name)).alias(name) for name, (_, _, combine) in totals.items())
-    return sliced.withColumns(own).join(F.broadcast(carried), [*keys, _SLICE], "left").select(*rows.columns, *corrected)
+    return own.join(F.broadcast(carried), [*keys, _SLICE], "left").select(*rows.columns, *corrected)
+
+
+def with_running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Order, sums: Mapping[str, Column], minima: Mapping[str, Column]
+) -> DataFrame:
+    """Add, under their names, sums and lowest non-null values over each row and those before it in its group.
+
+    ``rows`` is computed once. Here and below, ``keys`` must not be null and ``order`` must leave no
+    ties within a group.
+    """
+    totals = {name: (value, F.sum, _add) for name, value in sums.items()}
+    totals |= {name: (value, F.min, F.least) for name, value in minima.items()}
+    rows = materialize(rows)
+    if (hot := hot_keys(rows.groupBy(*keys).count())) is None:
+        return _totals_so_far(rows, keys, order, totals)
+    ordinary, large = (rows.join(F.broadcast(hot), list(keys), how) for how in ("left_anti", "left_semi"))
+    both = _totals_so_far(ordinary, keys, order, totals).unionByName(_totals_in_slices(large, keys, order, totals))
+    return both.select(*rows.columns, *totals)
 
 
 def with_running_sum(rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
@@ -84,26 +103,32 @@ def with_ordinal(rows: DataFrame, order: Order, name: str, start: int = 1) -> Da
     return sliced.select(*rows.columns, F.expr(f"{_POSITION} + array({shifts})[{_SLICE}]").alias(name))
 
 
-def _check_count(count: int) -> None:
+def _are_few(rows: DataFrame, count: int) -> bool:
+    """Whether Spark cuts every task's rows down to ``count`` before it shuffles them into a window."""
     if count < 1:
         raise InvalidInput(f"the number of rows to keep must be positive, not {count}")
+    return count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
+def _up_to(numbered: DataFrame, count: int, name: str) -> DataFrame:
+    return numbered.where(F.col(name) <= count).withColumn(name, F.col(name).cast("int"))
 
 
 def top_rows(rows: DataFrame, order: Order, count: int, name: str) -> DataFrame:
-    """The first ``count`` rows, numbered from 1. Every task passes on only its own first ``count``."""
-    _check_count(count)
-    return rows.orderBy(*order).limit(count).withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    """The first ``count`` rows, numbered from 1. A few are gathered in one task; more are numbered in slices."""
+    if _are_few(rows, count):
+        return rows.orderBy(*order).limit(count).withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    return _up_to(with_ordinal(rows, order, name), count, name)
 
 
 def top_rows_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int, name: str) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1.
 
-    Up to its group-limit threshold, Spark cuts every group down before the shuffle, which makes a
-    plain window safe for hot groups. Beyond it the groups are numbered in slices.
+    For a few rows, Spark cuts every group down before the shuffle, which makes a plain window safe
+    for hot groups. For more, those are numbered in slices.
     """
-    _check_count(count)
-    if count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if _are_few(rows, count):
         numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     else:
         numbered = with_group_ordinal(rows, keys, order, name)
-    return numbered.where(F.col(name) <= count).withColumn(name, F.col(name).cast("int"))
+    return _up_to(numbered, count, name)

@@ -113,6 +113,15 @@ def test_running_totals_equal_a_window(skewed, either_size):
     )
 
 
+def test_only_hot_groups_are_cut_into_slices(spark, skewed):
+    keyed, written = skewed.dropna(), []
+    with session_settings(spark, {joins.ROWS_PER_SLICE_SETTING: "50"}), watching_writes(written.append):
+        numbered = ordered.with_group_ordinal(keyed, ["key"], ["id"], "x")
+    assert_same_rows(numbered, keyed.withColumn("x", F.row_number().over(Window.partitionBy("key").orderBy("id"))))
+    (sliced,) = (rows for rows in written if "rangepartitioning" in physical_plan(rows))
+    assert_same_rows(sliced.select("key").distinct(), [(7,)])
+
+
 def test_ordinals_have_no_gaps(skewed, either_size):
     in_order = sorted(skewed.collect(), key=lambda row: (row.amount, row.id))
     expected = [(*row, ordinal) for ordinal, row in enumerate(in_order, start=100)]
@@ -128,6 +137,15 @@ def test_top_rows_per_group_on_both_sides_of_the_group_limit(spark, skewed, thre
         assert_same_rows(ordered.top_rows_per_group(keyed, ["key"], order, 4, "place"), expected.where("place <= 4"))
 
 
+@pytest.mark.parametrize("threshold", ["1000", "2"])
+def test_top_rows_on_both_sides_of_the_group_limit(spark, skewed, threshold):
+    best = sorted(skewed.collect(), key=lambda row: (-row.amount, row.id))[:40]
+    with session_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": threshold}):
+        found = ordered.top_rows(skewed, [F.desc("amount"), "id"], 40, "place")
+    assert found.dtypes[-1] == ("place", "int")
+    assert_same_rows(found, [(*row, place) for place, row in enumerate(best, start=1)])
+
+
 def test_a_count_below_one_is_refused(skewed):
     with pytest.raises(InvalidInput):
         ordered.top_rows(skewed, ["id"], 0, "place")
@@ -225,3 +243,11 @@ def test_dependents_of_a_long_chain_are_counted_without_a_row_per_pair(spark):
         found = count_dependents(nodes, nodes.where("node > 0").selectExpr("node", "node - 1 AS target"))
     assert_same_rows(found, [(node, 4999 - node, (5000 - node) // 2, 4999 - node) for node in range(5000)])
     assert max(sizes) <= 5000
+
+
+def test_dependents_in_a_long_ring_are_counted_without_a_row_per_pair(spark):
+    nodes, sizes = spark.range(300, numPartitions=2).selectExpr("id AS node", "id AS group"), []
+    with watching_writes(lambda rows: sizes.append(rows.count())):
+        found = count_dependents(nodes, nodes.selectExpr("node", "(node + 7) % 300 AS target"))
+    assert_same_rows(found, [(node, 299, 299, 299) for node in range(300)])
+    assert max(sizes) <= 300
