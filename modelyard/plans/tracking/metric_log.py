@@ -14,7 +14,7 @@ from modelyard.operators.sets import without_keys
 from modelyard.plans.tracking.records import once_per_run, run_ids
 from modelyard.sources.folders import TableFolder, Write, append, divide, output_folder, replace
 from modelyard.sources.scratch import materialize
-from modelyard.sources.tables import read_stream, read_table, read_tables, table_files
+from modelyard.sources.tables import file_modified, file_path, read_stream, read_table, read_tables, table_files
 from modelyard.streaming.sinks import drain
 
 CURVE = ("run_id", "key")
@@ -60,10 +60,20 @@ def received_points(folder: TableFolder) -> DataFrame:
     return folder.read("history").unionByName(folder.read("quarantine"))
 
 
+def _with_file_id(points: DataFrame) -> DataFrame:
+    return points.withColumn("file_id", F.xxhash64(file_path()))
+
+
+def _checksum() -> Column:
+    """An aggregate that changes with any point but not with their order. A hash skips nulls, so they are marked."""
+    return F.sum(F.hash(*CURVE, point_order(), F.isnull("step"), F.isnull("timestamp"))).alias("checksum")
+
+
 def _curve_totals(points: DataFrame) -> DataFrame:
-    """Per run and key, the number of ``points``, and totals of those that can be stored if the run is known."""
+    """Per file, run and key, the number of ``points``, and totals of those that can be stored if the run is known."""
     sound = (F.col("key") != "") & F.isnotnull("value")
-    return points.groupBy(*CURVE).agg(
+    return points.groupBy("file_id", *CURVE).agg(
+        _checksum(),
         F.count("*").alias("points"),
         F.count_if(sound).alias("stored"),
         F.count_if(sound & F.isnull("step")).alias("without_step"),
@@ -74,26 +84,46 @@ def _curve_totals(points: DataFrame) -> DataFrame:
     )
 
 
+def _check_rewritten_files(folder: TableFolder, data_dir: str, listing: DataFrame) -> None:
+    """Refuse appended files that now have another size or other points. A rewritten one is read again, once."""
+    seen = folder.read(_APPENDED_FILES)
+    lengths = seen.groupBy("path").agg(F.max("length").alias("appended_length"))
+    rewritten = materialize(listing.join(seen, listing.columns, "left_anti").join(lengths, "path"))
+    if (since := rewritten.agg(F.min("modified")).first()[0]) is None:
+        return
+    recent = read_table(folder.spark, data_dir, "metric_points").where(file_modified() >= since)
+    sums_now = _with_file_id(recent).groupBy("file_id").agg(_checksum())
+    sums_then = folder.read(_TOTALS).groupBy("file_id").agg(F.sum("checksum").alias("appended_checksum"))
+    altered = (
+        rewritten.withColumn("file_id", F.xxhash64("path"))
+        .join(sums_now, "file_id", "left")
+        .join(sums_then, "file_id", "left")
+        .where(~F.col("checksum").eqNullSafe(F.col("appended_checksum")))
+    )
+    if changed := rewritten.where(F.col("length") != F.col("appended_length")).first() or altered.first():
+        raise InvalidInput(f"{changed.path} has changed since its points were appended")
+    folder.commit(append(_APPENDED_FILES, rewritten.select(*listing.columns)))
+
+
 def append_new_files(folder: TableFolder, data_dir: str, runs: DataFrame) -> None:
     """Store the points, repeats included, of the input files that the folder doesn't have yet, and their totals.
 
-    A file is known by its path, so one that is uploaded again adds nothing. If its size has
-    changed since it was appended, the job is refused.
+    A file is known by its path, so one that is uploaded again adds nothing. If its size or its
+    points have changed since it was appended, the job is refused.
     """
     listing = table_files(folder.spark, data_dir, "metric_points")
     if folder.has(_APPENDED_FILES):
-        known = listing.join(folder.read(_APPENDED_FILES).toDF("path", "appended_length"), "path", "left")
-        if changed := known.where(F.col("length") != F.col("appended_length")).first():
-            raise InvalidInput(f"{changed.path} has changed since its points were appended")
-        listing = known.where(F.isnull("appended_length")).select(*listing.columns)
+        _check_rewritten_files(folder, data_dir, listing)
+        listing = listing.join(folder.read(_APPENDED_FILES), "path", "left_anti")
 
     def store(points: DataFrame) -> list[Write]:
         known_runs = run_ids(runs).withColumn("run_is_known", F.lit(True))
         totals = materialize(_curve_totals(points).join(known_runs, "run_id", "left"))
         unknown = materialize(run_ids(totals.where(F.isnull("run_is_known"))))
-        return [store_points(points, unknown), append(_TOTALS, totals), append(_APPENDED_FILES, listing)]
+        stored = store_points(points.drop("file_id"), unknown)
+        return [stored, append(_TOTALS, totals), append(_APPENDED_FILES, listing)]
 
-    drain(read_stream(folder.spark, data_dir, "metric_points"), folder, store, may_poll=False)
+    drain(_with_file_id(read_stream(folder.spark, data_dir, "metric_points")), folder, store, may_poll=False)
 
 
 def stored_metrics(runs: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -83,9 +84,20 @@ def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         raise InvalidInput(f"table {name!r} cannot be read: {error.getCondition()}") from error
 
 
+def file_path() -> Column:
+    """The path of the file that a row is read from."""
+    return F.col("_metadata.file_path")
+
+
+def file_modified() -> Column:
+    """When the file that a row is read from last changed, in epoch milliseconds. A filter on it skips whole files."""
+    return F.unix_millis("_metadata.file_modification_time")
+
+
 def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The ``path`` and ``length`` of each of a table's files. Their content is not read."""
-    return spark.read.load(_exported(spark, data_dir, name).path, "binaryFile").select("path", "length")
+    """The ``path``, ``length`` and ``modified`` time of each of a table's files. Their content is not read."""
+    listing = spark.read.load(_exported(spark, data_dir, name).path, "binaryFile")
+    return listing.select(file_path().alias("path"), "length", file_modified().alias("modified"))
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -137,6 +137,21 @@ def test_a_touched_file_adds_nothing_and_a_changed_one_is_refused(spark, workspa
         stored()
 
 
+def test_a_file_with_other_points_of_the_same_size_is_refused(spark, workspace):
+    workspace.add("experiment_runs", [run_record("r")])
+    file = Path(workspace.data, "metric_points.json", "first upload.json")
+    file.parent.mkdir()
+
+    def append_as(field):
+        file.write_text(json.dumps({"run_id": "r", "key": "k", "value": 1.0, field: 5}).ljust(80))
+        return metric_log_append(spark, workspace.data, output_dir=workspace.output).first().stored
+
+    assert append_as("step") == 1
+    with pytest.raises(InvalidInput, match="has changed"):
+        append_as("timestamp")
+    assert append_as("step") == 1
+
+
 def test_runs_that_arrive_between_merges_count_as_if_they_had_been_there(spark, workspace):
     def log(request_id, run_id, key):
         workspace.add(
