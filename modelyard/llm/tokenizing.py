@@ -5,14 +5,17 @@ from __future__ import annotations
 import json
 import os
 from functools import lru_cache
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from modelyard.errors import InvalidInput
-from modelyard.llm.batches import from_raw_bytes, raw_bytes
+from modelyard.llm.batches import from_raw_bytes, offsets_of, raw_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -20,6 +23,10 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 _REMEMBERED_WORDS = 650_000
 _REMEMBERED_BYTES = 32
 
+# A space and Latin, Greek or Cyrillic letters, which the byte-level splitter leaves in one piece.
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-ҁ]+$"
+_WORDS_PER_LINE = 64
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, or else in the folder that ``TOKENIZER_DIR`` names."""
@@ -32,12 +39,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def _encodes_words_alone(definition: dict) -> bool:
     """Whether no token can span, or depend on what lies beyond, a place that ``_word_starts`` marks."""
     splitter = definition["pre_tokenizer"] or {}
+    variations = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not definition["normalizer"]
-        and not definition["model"].get("dropout")
+        and definition["model"].get("type") == "BPE"
+        and not any(map(definition["model"].get, variations))
         and not any(token["rstrip"] or set(token["content"]) & set(" \n,.") for token in definition["added_tokens"])
     )
 
@@ -69,19 +78,41 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._by_words = _encodes_words_alone(json.loads(definition))
         self._remembered: dict[bytes, bytes] = {}
-        self.id_type = np.dtype("<u2" if max(self._tokenizer.get_vocab().values()) < 2**16 else "<u4")
-
-    def _packed_ids(self, words: list[bytes]) -> pa.Array:
-        packed = list(map(self._remembered.get, words))
-        new = [number for number, ids in enumerate(packed) if ids is None]
-        encodings = self._tokenizer.encode_batch_fast(
-            [words[number].decode() for number in new], add_special_tokens=False
-        )
-        for number, encoding in zip(new, encodings):
-            packed[number] = np.array(encoding.ids, self.id_type).tobytes()
-            if len(self._remembered) < _REMEMBERED_WORDS and len(words[number]) <= _REMEMBERED_BYTES:
-                self._remembered[words[number]] = packed[number]
-        return pa.array(packed, pa.large_binary())
+        vocabulary = self._tokenizer.get_vocab()
+        self.id_type = np.dtype("<u2" if max(vocabulary.values()) < 2**16 else "<u4")
+        # A byte-level token is written with one character per byte.
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int32)
+        self._unsplit = Tokenizer(self._tokenizer.model)
+        self._unsplit.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def _encode_singly(self, words: list[bytes]) -> list[bytes]:
+        encodings = self._tokenizer.encode_batch_fast(list(map(bytes.decode, words)), add_special_tokens=False)
+        return [np.array(encoding.ids, self.id_type).tobytes() for encoding in encodings]
+
+    def _encode_in_lines(self, plain_words: list[bytes]) -> list[bytes]:
+        """Encode many words as one piece, which costs half as much. Unless a token spans two, the ids are the same."""
+        lines = [b"".join(some).decode() for some in batched(plain_words, _WORDS_PER_LINE)]
+        encodings = self._unsplit.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), self.id_type)
+        token_offsets, word_offsets = offsets_of(self._token_bytes[ids]), offsets_of(list(map(len, plain_words)))
+        cuts, packed = token_offsets.searchsorted(word_offsets), ids.tobytes()
+        if token_offsets[-1] != word_offsets[-1] or (token_offsets[cuts] != word_offsets).any():
+            return self._encode_singly(plain_words)
+        return [packed[start:end] for start, end in pairwise((cuts * ids.itemsize).tolist())]
+
+    def _packed_ids(self, distinct: pa.Array) -> pa.Array:
+        words = distinct.to_numpy(zero_copy_only=False)
+        known = pa.array(list(map(self._remembered.get, words)), pa.large_binary())
+        new = np.flatnonzero(known.is_null())
+        matches = pc.match_substring_regex(distinct.take(new).cast(pa.large_string()), _PLAIN_WORD)
+        is_plain = matches.to_numpy(zero_copy_only=False) & self._by_words
+        plain, other = words[new[is_plain]].tolist(), words[new[~is_plain]].tolist()
+        encoded = self._encode_in_lines(plain) + self._encode_singly(other)
+        if len(self._remembered) < _REMEMBERED_WORDS:
+            self._remembered.update(pair for pair in zip(plain + other, encoded) if len(pair[0]) <= _REMEMBERED_BYTES)
+        places = np.arange(len(words))
+        places[np.concatenate([new[is_plain], new[~is_plain]])] = len(words) + np.arange(len(new))
+        return pa.concat_arrays([known, pa.array(encoded, known.type)]).take(places)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, back to back, and the offsets that divide them."""
@@ -90,7 +121,7 @@ class TextEncoder:
         marks[text_offsets] = True
         word_offsets = np.flatnonzero(marks)
         words = from_raw_bytes(content, word_offsets).dictionary_encode()
-        packed, offsets = raw_bytes(self._packed_ids(words.dictionary.to_pylist()).take(words.indices))
+        packed, offsets = raw_bytes(self._packed_ids(words.dictionary).take(words.indices))
         return packed.view(self.id_type), offsets[np.searchsorted(word_offsets, text_offsets)] // self.id_type.itemsize
 
 

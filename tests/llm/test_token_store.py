@@ -11,6 +11,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from modelyard.errors import InvalidInput
 from modelyard.llm.hashing import mix
@@ -40,6 +42,20 @@ def test_encoding_word_by_word_changes_no_id(name):
     assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == [encoding.ids for encoding in expected]
 
 
+def test_no_letter_of_a_plain_word_changes_an_id():
+    text = "".join(f" a{letter}t {letter}{letter}" for letter in map(chr, range(0x41, 0x500)))
+    ids, _ = TextEncoder(Path(tokenizer_file(BYTE_TOKENIZER)).read_text()).encode(pa.array([text]))
+    assert ids.tolist() == Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER)).encode(text).ids
+
+
+def test_a_merge_across_two_words_is_never_used():
+    # A made-up vocabulary, in which "Ġ" is the space.
+    tokenizer = Tokenizer(BPE({"Ġ": 0, "a": 1, "b": 2, "aĠ": 3}, [("a", "Ġ")]))
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False)
+    ids, _ = TextEncoder(tokenizer.to_str()).encode(pa.array([" a ba b"]))
+    assert ids.tolist() == tokenizer.encode(" a ba b").ids == [0, 1, 0, 2, 1, 0, 2]
+
+
 def test_every_row_is_stored_in_order_and_found_by_its_key(spark, as_if_large, tmp_path):
     rows = [*ODD_ROWS, *((number * 7 % 200, prose(number, number % 30) + "!") for number in range(200))]
     folder, tokenizer = tmp_path / "a store", Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER))
