@@ -8,20 +8,25 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.names import column
 from modelyard.functions.text import text_literal
 from modelyard.session import move_to, sibling_session
 
+_SETTINGS = {"spark.sql.caseSensitive": "true", "spark.sql.codegen.hugeMethodLimit": "8000"}
 
-def case_sensitive(spark: SparkSession) -> SparkSession:
-    """A sibling session in which columns may differ only in case.
+
+def case_sensitive(rows: DataFrame) -> DataFrame:
+    """The rows in a sibling session in which columns may differ only in case.
 
     It also splits up the generated code for very wide rows, since the JVM compiles no method above 8,000 bytes.
     """
-    return sibling_session(spark, {"spark.sql.caseSensitive": "true", "spark.sql.codegen.hugeMethodLimit": "8000"})
+    spark = rows.sparkSession
+    if all(spark.conf.get(key) == value for key, value in _SETTINGS.items()):
+        return rows
+    return move_to(sibling_session(spark, _SETTINGS), rows)
 
 
 def widen(rows: DataFrame, fixed: Sequence[str], spread: Mapping[str, str]) -> DataFrame:
@@ -30,7 +35,7 @@ def widen(rows: DataFrame, fixed: Sequence[str], spread: Mapping[str, str]) -> D
     Unlike ``pivot`` this works within the row and shuffles nothing.
     """
     values = [f"try_element_at({source}, {text_literal(name)})" for name, source in spread.items()]
-    return move_to(case_sensitive(rows.sparkSession), rows).selectExpr(*fixed, *values).toDF(*fixed, *spread)
+    return case_sensitive(rows).selectExpr(*fixed, *values).toDF(*fixed, *spread)
 
 
 def columns_with_prefix(wide: DataFrame, prefix: str) -> list[str]:

@@ -19,7 +19,7 @@ from modelyard.operators.joins import join_many_to_one
 from modelyard.operators.sets import union_all
 from modelyard.operators.wide import widen
 from modelyard.plans.tracking.records import live_names
-from modelyard.plans.tracking.wide_models import award_columns, model_cells
+from modelyard.plans.tracking.wide_models import award_columns, model_cells, with_lost_pairs
 from modelyard.plans.tracking.wide_runs import RUN_COLUMNS, run_cells, run_columns
 from modelyard.sources.folders import TableFolder, append, output_folder, replace
 from modelyard.sources.scratch import materialize
@@ -41,11 +41,12 @@ def refresh_tables(
     runs, models = (join_many_to_one(rows, chosen, ["experiment_id"], "left_semi") for rows in (runs, models))
     run_rows, claims = materialize(run_cells(runs)), materialize(award_columns(models))
     columns = {
-        "runs": run_columns(run_rows), "models": claims.where("wins").select("experiment_id", "column_name", "kind")
+        "runs": run_columns(run_rows),
+        "models": claims.where("wins").select("experiment_id", "column_name", "kind"),
     }
     tables = {
         "runs": run_rows,
-        "models": model_cells(models, claims),
+        "models": model_cells(with_lost_pairs(models, claims)),
         "columns": union_all(rows.withColumn("entity", F.lit(entity)) for entity, rows in columns.items()),
     }
 

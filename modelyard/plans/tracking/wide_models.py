@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Sequence
 
@@ -64,9 +65,9 @@ def metrics_by_column() -> Column:
     return F.transform("info.metrics", cell)
 
 
-def model_cells(models: DataFrame, claims: DataFrame) -> DataFrame:
-    """One row per model: its experiment, standard columns, and the maps ``metrics`` and ``params`` by column name."""
-    return with_lost_pairs(models, claims).select(
+def model_cells(models: DataFrame) -> DataFrame:
+    """Per model ``with_lost_pairs``: its experiment, standard columns, and ``metrics`` and ``params`` by name."""
+    return models.select(
         "experiment_id",
         "model_id",
         *model_fields(),
@@ -113,11 +114,11 @@ def models_refresh(
     spread = {claim["column_name"]: f"{claim['kind']}s" for claim in claims.to_pylist() if claim["wins"]}
     if lost := [(claim["dataset_name"], claim["key"]) for claim in claims.to_pylist() if not claim["wins"]]:
         log.warning("these metrics lost their column name: %s", lost)
-    awarded, table = spark.createDataFrame(claims), stored_wide_table(spark, output_dir, "models", experiment)
-    clashes = replace("clashes", awarded.where(~F.col("wins")).select(*CLAIM))
-    table.write(
-        materialize(model_cells(models, awarded)), "model_id", STANDARD_COLUMNS, spread, clashes, experiment=experiment
-    )
+    lost_pairs = F.from_json(F.lit(json.dumps(lost)), "array<array<string>>")
+    cells = materialize(model_cells(models.withColumn("lost_pairs", lost_pairs)))
+    clashes = replace("clashes", spark.createDataFrame(claims).where(~F.col("wins")).select(*CLAIM))
+    table = stored_wide_table(spark, output_dir, "models", experiment)
+    table.write(cells, "model_id", STANDARD_COLUMNS, spread, clashes, experiment=experiment)
     return table.filled_cells().select("model_id", "column_name", "model_name", "metric_value", "param_value")
 
 

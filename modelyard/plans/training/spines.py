@@ -60,9 +60,8 @@ def nested_spines_materialize(
     published. Each spine is the table ``rows`` of its own folder ``spines/eol_<id>``. An unusable
     definition stops no other, and the table ``report`` says what is wrong with it.
     """
-    views, folder = registry_views(spark, data_dir, source_schema, source_tables), output_folder(
-        spark, output_dir, "spines"
-    )
+    views = registry_views(spark, data_dir, source_schema, source_tables)
+    folder = output_folder(spark, output_dir, "spines")
 
     def store(spine: Row) -> tuple:
         try:

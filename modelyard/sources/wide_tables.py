@@ -20,7 +20,6 @@ from modelyard.errors import InvalidInput
 from modelyard.functions.text import text_literal
 from modelyard.operators.sets import union_all
 from modelyard.operators.wide import case_sensitive, widen
-from modelyard.session import move_to
 from modelyard.sources.folders import TableFolder, Write, replace
 from modelyard.sources.tables import literal_table
 
@@ -51,6 +50,7 @@ class WideTable:
         self, rows: DataFrame, key: str, fixed: Sequence[str], spread: Mapping[str, str], *beside: Write, **notes: Any
     ) -> None:
         """Replace the table by what ``widen`` makes of the rows, in one commit with other writes and notes."""
+        rows = case_sensitive(rows)
 
         def further_group(names: list[str]) -> DataFrame:
             id_name = key
@@ -81,7 +81,7 @@ class WideTable:
         key, fixed, spread = (self.folder.notes[note] for note in ("key", "fixed", "spread"))
         stand_ins = {name: stand_in for own in names for stand_in, name in own.items()}
         joined = reduce(lambda left, right: left.join(right, key), groups).select(*fixed, *map(stand_ins.get, spread))
-        return move_to(case_sensitive(self.folder.spark), joined).toDF(*fixed, *spread)
+        return case_sensitive(joined).toDF(*fixed, *spread)
 
     def filled_cells(self) -> DataFrame:
         """The fixed columns and each non-null cell: its ``column_name``, and its ``metric_value`` or ``param_value``.
