@@ -2,7 +2,8 @@
 
 The word windows of the benchmark are broadcast as a hash set. Every window of every document
 probes it by hash while the document is scanned, and a hit counts only once its words have been
-compared. Nothing but the hits is shuffled.
+compared. Nothing but the hits is shuffled, and only they are traced back to their items: a window
+that many items share, such as their common instruction, takes no more room in the set than any other.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. A window is
 ``window`` consecutive words of an item; a shorter item is one window, and an item without words has none.
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from modelyard.errors import InvalidInput
 from modelyard.llm.rows import keyed_texts, let, whole_text, without_rows
-from modelyard.operators.joins import join_many_to_one
+from modelyard.operators.joins import join_many_to_many, join_many_to_one
 from modelyard.operators.sets import union_all
 from modelyard.sources.scratch import materialize
 
@@ -28,9 +29,9 @@ BROADCAST_BYTES = 256 * 2**20
 # ASCII without its digits and letters.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 
-# What a broadcast row takes besides the characters of its words: per row, and per word or item id.
-_ROW_BYTES = 96
-_ENTRY_BYTES = 24
+# What a broadcast window takes besides the characters of its words: with its opening, and per word.
+_WINDOW_BYTES = 144
+_WORD_BYTES = 24
 
 
 def _split(text: Column) -> Column:
@@ -41,35 +42,49 @@ def _words(text: Column) -> Column:
     return _split(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
-def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """Each distinct ``window`` of words, with its ``hash`` and the ``item_ids`` that contain it."""
+def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
+    """A row for each ``window`` of words of each ``item_id``."""
+    if window < 1:
+        raise InvalidInput(f"a window needs at least one word, not {window}")
     items = benchmark.select("item_id", _words(whole_text()).alias("words")).where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
-    return (
-        items.withColumn("start", F.explode(starts))
-        .groupBy(F.slice("words", F.col("start"), window).alias("window"))
-        .agg(F.collect_set("item_id").alias("item_ids"))
-        .withColumn("hash", F.xxhash64("window"))
+    return items.withColumn("start", F.explode(starts)).select(
+        "item_id", F.slice("words", F.col("start"), window).alias("window")
     )
 
 
-def _occurrences(docs: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
-    """One row for each place where a document has one of ``windows``, whose sizes are among ``lengths``."""
+def _window_set(item_windows: DataFrame) -> DataFrame:
+    """Each distinct ``window``, with its ``hash`` and a ``window_id`` of its own."""
+    names = {"hash": F.xxhash64("window"), "window_id": F.monotonically_increasing_id()}
+    return materialize(item_windows.select("window").distinct().withColumns(names))
+
+
+def _scan(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """Probe ``windows``, which must fit a broadcast, at every word of every document."""
+    # A place is hashed only at the lengths of the windows that open with its word, so short items add little work.
+    openings = windows.select(F.xxhash64(F.col("window")[0]).alias("opening"), F.size("window").alias("length"))
     # An inner explode would make the optimizer split every text a second time, to skip the empty ones.
     probes = (
         keyed_texts(docs)
         .select("row_key", _words(F.col("text")).alias("words"))
         .select("*", F.posexplode_outer("words").alias("start", "word"))
-        .withColumn("length", F.explode(F.lit(lengths)))
+        .join(F.broadcast(openings.distinct()), F.xxhash64("word") == F.col("opening"))
     )
     same_hash = F.xxhash64(F.slice("words", F.col("start") + 1, F.col("length"))) == F.col("hash")
     same_words = F.slice("words", F.col("start") + 1, F.size("window")) == F.col("window")
-    covered = F.sequence("start", F.col("start") + F.size("window") - 1)
     return probes.join(F.broadcast(windows), same_hash & same_words).select(
-        "row_key", covered.alias("covered"), "item_ids"
+        "row_key", "window_id", "start", F.size("window").alias("length")
     )
 
 
+def _occurrences(docs: DataFrame, windows: DataFrame, broadcast_bytes: int) -> DataFrame:
+    """The ``row_key``, ``window_id``, ``start`` and ``length`` of each place where a document has a window."""
+    window_bytes = _WINDOW_BYTES + _WORD_BYTES * F.size("window") + F.octet_length(F.array_join("window", ""))
+    scans = math.ceil((windows.agg(F.sum(window_bytes)).first()[0] or 1) / broadcast_bytes)
+    shares = (windows.where(F.pmod("hash", F.lit(scans)) == scan) for scan in range(scans))
+    return union_all([materialize(_scan(docs, share)) for share in shares])
+
+
 def _runs(positions: Column) -> Column:
     """Sorted distinct positions as spans of consecutive ones."""
     starts = F.filter(positions, lambda position, at: ~F.get(positions, at - 1).eqNullSafe(position - 1))
@@ -79,20 +94,18 @@ def _runs(positions: Column) -> Column:
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, window: int, broadcast_bytes: int) -> DataFrame:
     """``n_hit``, ``spans`` and ``item_ids`` for the ``row_key`` of each contaminated document."""
-    if window < 1:
-        raise InvalidInput(f"a window needs at least one word, not {window}")
-    windows = materialize(_benchmark_windows(benchmark, window))
-    entries = F.size("window") + F.size("item_ids")
-    row_bytes = _ROW_BYTES + _ENTRY_BYTES * entries + F.octet_length(F.array_join("window", ""))
-    total_bytes, lengths = windows.agg(F.sum(row_bytes), F.collect_set(F.size("window"))).first()
-    scans = math.ceil((total_bytes or 1) / broadcast_bytes)
-    shares = (windows.where(F.pmod("hash", F.lit(scans)) == scan) for scan in range(scans))
-    found = union_all([materialize(_occurrences(docs, share, lengths or [window])) for share in shares])
-    merged = (F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name) for name in found.columns[1:])
-    per_document = found.groupBy("row_key").agg(*merged)
-    spans = let(F.col("covered"), _runs)
+    item_windows = _item_windows(benchmark, window)
+    windows = _window_set(item_windows)
+    found = _occurrences(docs, windows, broadcast_bytes)
+    covered = F.flatten(F.collect_set(F.sequence("start", F.col("start") + F.col("length") - 1)))
+    positions = found.groupBy("row_key").agg(F.sort_array(F.array_distinct(covered)).alias("covered"))
+    sources = join_many_to_one(item_windows, windows, ["window"]).select("window_id", "item_id").distinct()
+    leaked = join_many_to_many(found.select("row_key", "window_id").distinct(), materialize(sources), ["window_id"])
+    items = leaked.groupBy("row_key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     return materialize(
-        per_document.select("row_key", F.size("covered").alias("n_hit"), spans.alias("spans"), "item_ids")
+        positions.join(items.hint("merge"), "row_key").select(
+            "row_key", F.size("covered").alias("n_hit"), let(F.col("covered"), _runs).alias("spans"), "item_ids"
+        )
     )
 
 
@@ -137,4 +150,5 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which ``find_contamination`` marks no word."""
-    return without_rows(docs, _leaks(docs, benchmark, window, broadcast_bytes))
+    found = _occurrences(docs, _window_set(_item_windows(benchmark, window)), broadcast_bytes)
+    return without_rows(docs, materialize(found.select("row_key").distinct()))

@@ -62,6 +62,16 @@ def test_hits_equal_those_of_every_window(spark, as_if_large, broadcast_bytes):
     assert_same_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), brute_force(ROWS, ITEMS))
 
 
+def test_items_of_every_length_and_an_instruction_that_many_share(spark, either_size):
+    instruction, opening = prose(2, 11), prose(3, 12).split()
+    items = [(number, f"{instruction} {prose(number, 5)}") for number in range(100, 160)]
+    items += [(size, " ".join(opening[:size])) for size in range(1, 13)]
+    rows = [(size, f"{prose(-size, 4)} {' '.join(opening[:size])}") for size in range(13)]
+    rows += [(number, f"{prose(number, 3)} {instruction}") for number in range(20, 30)] + [(30, items[0][1][8:])]
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert_same_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), brute_force(rows, items))
+
+
 def test_spans_are_merged_and_cut_out(spark):
     found = find_contamination(documents(spark, [(0, None), *ROWS[-5:]]), benchmark(spark, ITEMS))
     assert_same_rows(
