@@ -38,7 +38,8 @@ _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pN\pM]"
 # Terms are counted per this many words. A shorter text counts as this long, so one word cannot dominate it.
 _UNIT_WORDS = 150
 
-# The value of the G statistic that chance exceeds once in 10,000 times, at one degree of freedom.
+# The values of the G statistic that chance exceeds once in 100 and once in 10,000 times, at one degree of freedom.
+_SUGGESTIVE = 6.6
 _SIGNIFICANT = 15.1
 
 
@@ -58,12 +59,11 @@ class _Terms(NamedTuple):
         hashes = np.concatenate([part.astype(np.int32) for _, part in parts])
         return cls(np.concatenate([rows[numbers] for numbers, _ in parts]), hashes, n_words)
 
-    def distinct(self) -> pa.ListArray:
-        """The different hashes of each text."""
-        cells = np.sort(self.rows.astype(np.int64) << 32 | self.hashes.view(np.uint32))
-        cells = cells[np.diff(cells, prepend=-1) != 0]
-        sizes = np.bincount(cells >> 32, minlength=len(self.n_words))
-        return pa.ListArray.from_arrays(offsets_of(sizes), cells.astype(np.int32))
+    def counted(self) -> list[pa.ListArray]:
+        """The different hashes of each text, and how often it has each of them."""
+        cells, counts = np.unique(self.rows.astype(np.int64) << 32 | self.hashes.view(np.uint32), return_counts=True)
+        offsets = offsets_of(np.bincount(cells >> 32, minlength=len(self.n_words)))
+        return [pa.ListArray.from_arrays(offsets, values.astype(np.int32)) for values in (cells, counts)]
 
     def features(self, vocabulary: np.ndarray) -> SparseRows:
         """Two columns per term of ``vocabulary``: whether each text has it, and its damped density there."""
@@ -105,19 +105,42 @@ def _surprise(observed: Column, expected: Column) -> Column:
     return F.when(observed > 1e-6, 2 * observed * F.log(F.try_divide(observed, expected))).otherwise(0.0)
 
 
-def _telling_terms(sample: DataFrame) -> np.ndarray:
-    """The sorted hashes of all terms whose presence goes with the label, or against it, beyond chance."""
-    total, share = sample.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
-    present = map_texts(sample.drop("lot"), lambda batch: [_Terms.of(batch["text"]).distinct()], "terms array<int>")
-    counts = present.select("label", F.explode("terms").alias("term")).groupBy("term")
-    texts, toxic = F.count("*"), F.sum("label")
-    statistic = (
-        _surprise(toxic, texts * share)
-        + _surprise(texts - toxic, texts * (1 - share))
-        + _surprise(total * share - toxic, (total - texts) * share)
-        + _surprise(total * (1 - share) - (texts - toxic), (total - texts) * (1 - share))
+def _deviance(toxic: Column, total: Column, share: float) -> Column:
+    """The G statistic of ``toxic`` cases out of ``total``, where a ``share`` of them is expected."""
+    return _surprise(toxic, total * share) + _surprise(total - toxic, total * (1 - share))
+
+
+def _term_counts(sample: DataFrame) -> DataFrame:
+    """For each ``term``, the ``texts`` that have it and its ``uses`` there, and the toxic part of both."""
+    found = map_texts(
+        sample.drop("lot"), lambda batch: _Terms.of(batch["text"]).counted(), "term array<int>, times array<int>"
     )
-    telling = counts.agg(statistic.alias("statistic")).where(F.col("statistic") > _SIGNIFICANT)
+    # Words come in bursts, so each further use within a text counts for less.
+    uses = 1 + F.log("times")
+    return materialize(
+        found.select("label", F.inline(F.arrays_zip("term", "times")))
+        .groupBy("term")
+        .agg(
+            F.count("*").alias("texts"),
+            F.sum("label").alias("toxic_texts"),
+            F.sum(uses).alias("uses"),
+            F.sum(uses * F.col("label")).alias("toxic_uses"),
+        )
+    )
+
+
+def _telling_terms(sample: DataFrame) -> np.ndarray:
+    """The sorted hashes of all terms that go with the label, or against it, beyond chance.
+
+    A term's presence may show that. In a language with few labelled texts it can only suggest it,
+    and the number of uses decides.
+    """
+    counts, texts, toxic = _term_counts(sample), F.col("texts"), F.col("toxic_texts")
+    total, share = sample.agg(F.count("*"), F.zeroifnull(F.avg("label"))).first()
+    share_of_uses = counts.agg(F.zeroifnull(F.sum("toxic_uses") / F.sum("uses"))).first()[0]
+    by_presence = _deviance(toxic, texts, share) + _deviance(total * share - toxic, total - texts, share)
+    by_uses = _deviance(F.col("toxic_uses"), F.col("uses"), share_of_uses)
+    telling = counts.where((by_presence > _SUGGESTIVE) & (F.greatest(by_presence, by_uses) > _SIGNIFICANT))
     return np.sort(telling.select("term").toArrow()["term"].to_numpy())
 
 

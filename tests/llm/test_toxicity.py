@@ -65,6 +65,14 @@ def test_an_insult_is_found_at_the_end_of_a_long_text(model):
     assert model.scores(pa.array([f"{LONG_TEXT} grubby zorbs"]))[0] >= THRESHOLD
 
 
+def test_two_labelled_texts_teach_a_stem_that_they_keep_using(spark):
+    insults = "grubby grubbier grubbiest grubbily grubbiness grubbing"
+    rows = [(number, f"{prose(number, 40)} {insults * (number < 2)}") for number in range(30)]
+    fitted = train_toxicity(documents(spark, rows), labels_of(spark, [(number, int(number < 2)) for number, _ in rows]))
+    unseen = [f"{prose(50, 40)} grubbed grubbers grubbish grubbies", prose(51, 40)]
+    assert (fitted.scores(pa.array(unseen)) >= THRESHOLD).tolist() == [True, False]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, ODD_ROWS[:6])
     assert drop_toxic(docs, train_toxicity(docs, labels_of(spark, []))).count() == 6
