@@ -75,6 +75,22 @@ def test_a_merged_table_is_the_same_before_and_after_it_is_rewritten(spark, reop
     assert parts == [1, 2, 1, 2]
 
 
+def test_small_upserts_leave_a_large_part_alone_until_they_rival_it(spark, reopen):
+    totals = MergedTable("totals", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), max_parts=3)
+
+    def parts_after(count):
+        folder, rows = reopen(), spark.range(count, numPartitions=1).withColumn("n", F.lit(1).cast("bigint"))
+        return folder.commit(totals.upsert(folder, rows)).locations("totals")
+
+    (large,) = parts_after(20_000)
+    for _ in range(5):
+        parts = parts_after(2)
+        assert large in parts and len(parts) <= 3
+    parts_after(20_000)
+    assert len(parts_after(2)) == 1
+    assert_same_rows(totals.read(reopen()).groupBy("n").count(), [(8, 2), (2, 19_998)])
+
+
 def test_a_maintained_table_takes_the_place_of_its_export(spark, workspace):
     workspace.add("eol_definitions", [{"id": 1}])
     TableFolder(spark, f"{workspace.data}/eol_definitions").commit(replace("eol_definitions", spark.range(5, 7)))
