@@ -109,6 +109,19 @@ def test_a_late_point_unites_two_sessions(spark, workspace):
     assert_same_rows(sessions_after(30 * MINUTE_MILLIS), [(start, 3), (after_pause, 1)])
 
 
+def test_many_small_batches_do_not_rewrite_a_large_first_one(spark, workspace):
+    def sessions_after(*batches):
+        for points in batches:
+            workspace.add("metric_points", [{"run_id": run, "key": "loss", "timestamp": at} for run, at in points])
+        found = stream_run_sessions(spark, workspace.data, files_per_batch=1, output_dir=workspace.output)
+        return found, TableFolder(spark, f"{workspace.output}/run_sessions_30_minutes").locations("sessions")
+
+    _, (first,) = sessions_after([(f"r{number}", number**3) for number in range(10_000)])
+    found, parts = sessions_after(*([("r0", number**2 * MINUTE_MILLIS)] for number in range(1, 19)))
+    assert first in parts and len(parts) < 16
+    assert_same_rows(found, run_duckdb(workspace.data, expected_sql(stream_run_sessions)))
+
+
 def test_with_a_poll_interval_a_stream_runs_until_it_is_stopped(spark, workspace):
     def wait_for_version(version):
         deadline = time.monotonic() + 60
