@@ -2,21 +2,22 @@
 
 As in the Drain log parser (He et al., 2017), tokens that are plainly values are masked, and a line
 is routed to a leaf by its token count and its leading tokens. Drain then merges a leaf's lines one
-at a time. Here they are counted instead, which needs no order and no leaf to fit in a task: a field
-is constant if the leaf holds its value about as often as the rest of the line, and variable
+at a time. Here they are counted instead, which needs no order and no leaf to fit in a task: a token
+is constant if the leaf holds it in that position about as often as the rest of the line, and variable
 otherwise. Lines whose template recurs across documents are dropped from all of them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.errors import InvalidInput
 from modelyard.llm.rows import keyed_texts, let
-from modelyard.operators.joins import join_wide_to_narrow
+from modelyard.operators.joins import hot_keys, join_many_to_many, join_wide_to_narrow
 from modelyard.sources.scratch import materialize
 
 WILDCARD = "<*>"
@@ -30,38 +31,17 @@ _VALUE_TOKEN = rf"(?<!\S)(?=\S*?(?:{_VALUE_MARK}))\S++"
 class TemplateTree:
     """How lines are parsed, and when a template counts as recurring.
 
-    ``depth`` leading tokens route a line and form its field 0. The other tokens are a field each,
-    or are divided evenly among ``fields`` fields if there are more. A template must keep a share
-    ``similarity`` of the tokens constant, and recurs if ``min_documents`` documents have it.
+    ``depth`` leading tokens route a line. A template must keep a share ``similarity`` of the tokens
+    constant. It recurs if ``min_documents`` documents have it, or if it generalises one that they have.
     """
 
     min_documents: int = 5
     depth: int = 2
-    fields: int = 12
     similarity: float = 0.7
 
     def __post_init__(self) -> None:
-        if self.min_documents < 2 or self.depth < 1 or self.fields < 1 or not 0 < self.similarity <= 1:
-            raise InvalidInput(f"need min_documents >= 2, depth and fields >= 1 and a similarity in (0, 1]: {self}")
-
-    def field_numbers(self, length: Column) -> Column:
-        """The numbers of the fields of a line of ``length`` tokens."""
-        return F.sequence(F.lit(0), F.least(F.greatest(length - self.depth, F.lit(0)), F.lit(self.fields)))
-
-    def field_start(self, length: Column, number: Column) -> Column:
-        """How many tokens of the line precede a field."""
-        spread = F.greatest(length - self.depth, F.lit(self.fields)).cast("bigint")
-        start = F.least(self.depth + F.floor((number - 1) * spread / self.fields), length)
-        return F.when(number == 0, 0).otherwise(start).cast("int")
-
-    def field_width(self, length: Column, number: Column) -> Column:
-        """How many tokens a field has."""
-        return self.field_start(length, number + 1) - self.field_start(length, number)
-
-    def field_tokens(self, tokens: Column, number: Column) -> Column:
-        """The tokens of a field."""
-        length = F.size(tokens)
-        return F.slice(tokens, self.field_start(length, number) + 1, self.field_width(length, number))
+        if self.min_documents < 2 or self.depth < 1 or not 0 < self.similarity <= 1:
+            raise InvalidInput(f"need min_documents >= 2, depth >= 1 and a similarity in (0, 1]: {self}")
 
 
 def _tokens(line: Column) -> Column:
@@ -73,67 +53,117 @@ def _tokens(line: Column) -> Column:
 
 
 def _parsed_lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line's place, its token count as ``length``, and hashes of its ``wording``, ``leaf`` and ``fields``."""
+    """Each line's place, its tokens joined by spaces as ``masked``, and hashes of its ``wording`` and ``leaf``."""
     lines = texts.select("row_key", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
     split = lines.where(F.col("line").rlike(r"\S")).withColumn("tokens", _tokens(F.col("line")))
     tokens, length = F.col("tokens"), F.size("tokens")
-    # Spelled out field by field, since a lambda would take the scan out of generated code.
-    fields = F.array(*(F.hash(tree.field_tokens(tokens, F.lit(number))) for number in range(tree.fields + 1)))
     return split.select(
         "row_key",
         "line_number",
-        length.alias("length"),
+        F.concat_ws(" ", tokens).alias("masked"),
         F.xxhash64(tokens).alias("wording"),
         F.xxhash64(length, F.slice(tokens, 1, tree.depth)).alias("leaf"),
-        F.slice(fields, 1, F.size(tree.field_numbers(length))).alias("fields"),
     )
 
 
-def _frequent_fields(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The fields of each distinct wording whose ``support``, in lines of the same leaf, could make them recur."""
+def _busy_wordings(texts: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The distinct ``masked`` lines of each ``leaf`` in which a template could recur, with their ``count``."""
     leaves = materialize(lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents))
-    in_busy_leaves = join_wide_to_narrow(lines, leaves.select("leaf"), ["leaf"], "left_semi", key_counts=leaves)
-    wordings = materialize(in_busy_leaves.groupBy("wording", "leaf", "length", "fields").count())
-    fields = wordings.select("*", F.posexplode("fields").alias("number", "value")).withColumn(
-        "field", F.xxhash64("leaf", "number", "value")
-    )
-    supports = fields.groupBy("field").agg(F.sum("count").alias("support"), F.count("*").alias("count"))
-    frequent = materialize(supports.where(F.col("support") >= tree.min_documents))
-    places = fields.select("field", "wording", "length", "number")
-    return join_wide_to_narrow(places, frequent.drop("count"), ["field"], "inner", key_counts=frequent.drop("support"))
+    spelled = _parsed_lines(texts, tree).select("leaf", "masked")
+    in_busy_leaves = join_wide_to_narrow(spelled, leaves.select("leaf"), ["leaf"], "left_semi", key_counts=leaves)
+    return in_busy_leaves.groupBy("leaf", "masked").count().withColumn("wording", F.xxhash64(F.split("masked", " ")))
+
+
+def _fields(wordings: DataFrame) -> DataFrame:
+    """A row per token, with its position as ``number`` and a hash of leaf, position and token as ``field``."""
+    split = wordings.withColumn("tokens", F.split("masked", " ")).withColumn("length", F.size("tokens"))
+    tokens = split.select("leaf", "wording", "length", "count", F.posexplode("tokens").alias("number", "token"))
+    return tokens.withColumn("field", F.xxhash64("leaf", "number", "token")).drop("token")
+
+
+def _frequent_fields(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each wording's ``known`` fields: those whose ``support``, in lines of the same leaf, could make them recur.
+
+    A leaf is counted within one task, so its tokens need no shuffle. Those of crowded leaves are spread over all.
+    """
+    is_frequent = F.col("support") >= tree.min_documents
+
+    def gathered(fields: DataFrame) -> DataFrame:
+        known = F.collect_list(F.struct("number", "field", "support")).alias("known")
+        return fields.where(is_frequent).groupBy("leaf", "wording", "length").agg(known)
+
+    def by_leaf(some: DataFrame) -> DataFrame:
+        support = F.sum("count").over(Window.partitionBy("field", "leaf"))
+        return gathered(_fields(some.repartition("leaf")).withColumn("support", support))
 
+    def by_field(some: DataFrame) -> DataFrame:
+        fields = _fields(some)
+        supports = fields.groupBy("field").agg(F.sum("count").alias("support"), F.count("*").alias("count"))
+        frequent = materialize(supports.where(is_frequent))
+        places, sizes = fields.drop("count"), frequent.drop("support")
+        return gathered(join_wide_to_narrow(places, frequent.drop("count"), ["field"], "inner", key_counts=sizes))
 
-def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` of each ``wording`` that has one, and the numbers of its ``constant`` fields."""
-    length, known = F.col("length"), F.col("known")
-    entry = F.struct("number", "field", "support", tree.field_width(length, F.col("number")).alias("width"))
-    wordings = _frequent_fields(lines, tree).groupBy("wording", "length").agg(F.collect_list(entry).alias("known"))
+    if (crowded := hot_keys(wordings.groupBy("leaf").count())) is None:
+        return by_leaf(wordings)
+    few, many = (wordings.join(F.broadcast(crowded), "leaf", how) for how in ("left_anti", "left_semi"))
+    return by_leaf(few).unionByName(by_field(many))
 
-    def covers_enough(support: Column) -> Column:
-        widths = F.filter(known, lambda field: field["support"] >= support)["width"]
-        return F.aggregate(widths, F.lit(0), lambda total, width: total + width) / length >= tree.similarity
 
+def _templates(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The ``template`` of each ``wording`` that has one: its constant ``fields``, their ``numbers``, the ``rarest``."""
+    known, descending = F.col("known"), F.sort_array("known.support", asc=False)
+    similar = _frequent_fields(wordings, tree).where(F.size(known) / F.col("length") >= tree.similarity)
     # The level is how often the leaf holds the line's skeleton. Fields at most half as frequent are variable.
-    levelled = wordings.withColumn("level", F.array_max(F.filter(known["support"], covers_enough)))
-    constant = let(
-        F.col("level"), lambda level: F.sort_array(F.filter(known, lambda field: 2 * field["support"] > level))
-    )
-    return (
-        levelled.where(F.col("level").isNotNull())
-        .withColumn("constant", constant)
-        .select("wording", F.xxhash64("constant.field").alias("template"), F.col("constant.number").alias("constant"))
+    level = F.filter(descending, lambda _, rank: (rank + 1) / F.col("length") >= tree.similarity)[0]
+    constant = let(level, lambda level: F.sort_array(F.filter(known, lambda field: 2 * field["support"] > level)))
+    return similar.withColumn("constant", constant).select(
+        "wording",
+        F.xxhash64("constant.field").alias("template"),
+        F.col("constant.field").alias("fields"),
+        F.col("constant.number").alias("numbers"),
+        F.array_min(F.arrays_zip("constant.support", "constant.field"))["field"].alias("rarest"),
     )
 
 
-def _mine(texts: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
-    """The lines that have a template, and the recurring templates with their ``n_documents`` and line ``count``."""
-    lines = materialize(_parsed_lines(texts, tree))
+def _generalisations(templates: DataFrame, common: DataFrame) -> DataFrame:
+    """The other templates whose constants all stand in a ``common`` one, so that they match its lines too.
+
+    A rare variant of a recurring line has such a template. It meets only those that have its rarest field.
+    """
+    shapes = templates.select("template", "fields", "rarest").dropDuplicates(["template"])
+    shapes = materialize(shapes.join(common.select("template", F.lit(True).alias("common")), "template", "left"))
+    rare = shapes.where(F.isnull("common"))
+    narrow = shapes.where("common").select(F.col("template").alias("narrow"), F.col("fields").alias("narrow_fields"))
+    holders = narrow.select("narrow", F.explode("narrow_fields").alias("rarest"))
+    pairs = materialize(join_many_to_many(holders, rare.select("template", "rarest"), ["rarest"]).drop("rarest"))
+    sizes = pairs.groupBy("narrow").count()
+    compared = join_wide_to_narrow(pairs, rare.select("template", "fields"), ["template"], "inner")
+    compared = join_wide_to_narrow(compared, narrow, ["narrow"], "inner", key_counts=sizes)
+    return compared.where(F.size(F.array_except("fields", "narrow_fields")) == 0).select("template").distinct()
+
+
+class _Mined(NamedTuple):
+    """The distinct lines, their templates, the places of those, and the recurring ones with their totals."""
+
+    wordings: DataFrame
+    templates: DataFrame
+    matched: DataFrame
+    recurring: DataFrame
+
+
+def _mine(texts: DataFrame, tree: TemplateTree) -> _Mined:
+    """Find the lines that have a template, and the recurring templates with ``n_documents`` and line ``count``."""
+    lines = materialize(_parsed_lines(texts, tree).drop("masked"))
+    wordings = materialize(_busy_wordings(texts, lines, tree))
+    templates = materialize(_templates(wordings, tree))
     places = lines.select("wording", "row_key", "line_number")
-    matched = materialize(join_wide_to_narrow(places, materialize(_templates(lines, tree)), ["wording"], "inner"))
-    totals = matched.groupBy("template").agg(
-        F.count_distinct("row_key").alias("n_documents"), F.count("*").alias("count")
+    matched = materialize(join_wide_to_narrow(places, templates.select("wording", "template"), ["wording"], "inner"))
+    totals = materialize(
+        matched.groupBy("template").agg(F.count_distinct("row_key").alias("n_documents"), F.count("*").alias("count"))
     )
-    return matched, materialize(totals.where(F.col("n_documents") >= tree.min_documents))
+    common = totals.where(F.col("n_documents") >= tree.min_documents)
+    variants = totals.join(_generalisations(templates, common), "template", "left_semi")
+    return _Mined(wordings, templates, matched, materialize(common.unionByName(variants)))
 
 
 def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -145,7 +175,7 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
     same id and text count as one document, as do repeats of a line within a document.
     """
     texts = keyed_texts(docs)
-    matched, recurring = _mine(texts, tree)
+    _, _, matched, recurring = _mine(texts, tree)
     sizes = recurring.select("template", "count")
     doomed = join_wide_to_narrow(matched, recurring.select("template"), ["template"], "left_semi", key_counts=sizes)
     per_document = materialize(
@@ -168,23 +198,12 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """What ``drop_recurring_lines`` removes: each ``template`` as text, with its ``n_documents`` and ``n_lines``."""
-    texts = keyed_texts(docs)
-    matched, recurring = _mine(texts, tree)
-    first_lines = matched.groupBy("template").agg(F.min(F.struct("row_key", "line_number", "constant")).alias("first"))
-    examples = recurring.join(first_lines, "template").select("template", "n_documents", "count", "first.*")
-
-    def spelled_out(tokens: Column) -> Column:
-        def shown(number: Column) -> Column:
-            hidden = F.array_repeat(F.lit(WILDCARD), tree.field_width(F.size(tokens), number))
-            return F.when(F.array_contains("constant", number), tree.field_tokens(tokens, number)).otherwise(hidden)
+    wordings, templates, _, recurring = _mine(keyed_texts(docs), tree)
+    one_each = templates.select("template", "wording", "numbers").dropDuplicates(["template"])
+    examples = recurring.join(one_each, "template").join(wordings.select("wording", "masked"), "wording")
 
-        return F.array_join(F.flatten(F.transform(tree.field_numbers(F.size(tokens)), shown)), " ")
+    def shown(token: Column, number: Column) -> Column:
+        return F.when(F.array_contains("numbers", number), token).otherwise(WILDCARD)
 
-    lines = texts.select("row_key", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
-    return (
-        examples.join(lines, ["row_key", "line_number"])
-        .dropDuplicates(["template"])
-        .select(
-            let(_tokens(F.col("line")), spelled_out).alias("template"), "n_documents", F.col("count").alias("n_lines")
-        )
-    )
+    spelled_out = F.array_join(F.transform(F.split("masked", " "), shown), " ")
+    return examples.select(spelled_out.alias("template"), "n_documents", F.col("count").alias("n_lines"))

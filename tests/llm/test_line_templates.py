@@ -46,12 +46,31 @@ def test_variable_fields_are_generalised(spark):
         [
             ("Posted by <*> in the section on <*> of this site", 30, 31),
             ("Page <*> of <*> see <*>", 30, 31),
-            (" ".join(PASSAGE.split()[:55] + ["<*>"] * 5), 30, 31),
+            (" ".join(PASSAGE.split()[:59] + ["<*>"]), 30, 31),
             ("Home", 26, 26),
         ],
     )
 
 
+def varied(line, places, word):
+    return " ".join(word if place in places else token for place, token in enumerate(line.split()))
+
+
+def test_scattered_variable_words_leave_the_rest_of_a_long_line_constant(spark, either_size):
+    line, places = prose(1, 100), (7, 28, 49, 70, 91)
+    rows = [(number, f"{varied(line, places, 'x' * (number + 1))}\n{prose(number + 2, 100)}") for number in range(30)]
+    docs = documents(spark, rows)
+    assert_same_rows(recurring_templates(docs), [(varied(line, places, "<*>"), 30, 30)])
+    assert_same_rows(drop_recurring_lines(docs).select("dropped_lines"), [([0],)] * 30)
+
+
+def test_a_single_variant_goes_with_its_recurring_line_if_it_is_similar_enough(spark):
+    line = prose(1, 100)
+    variants = [varied(line, range(10, 100, 3), "xx"), varied(line, range(7, 100, 3), "yy")]
+    result = drop_recurring_lines(documents(spark, list(enumerate([line] * 12 + variants))))
+    assert_same_rows(result.where("n_dropped = 0").select("text"), [(variants[1],)])
+
+
 def test_a_template_of_one_document_cannot_recur():
     with pytest.raises(InvalidInput):
         TemplateTree(min_documents=1)
