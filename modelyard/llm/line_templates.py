@@ -32,16 +32,21 @@ class TemplateTree:
     """How lines are parsed, and when a template counts as recurring.
 
     ``depth`` leading tokens route a line. A template must keep a share ``similarity`` of the tokens
-    constant. It recurs if ``min_documents`` documents have it, or if it generalises one that they have.
+    constant. It recurs if ``min_documents`` documents have it. With ``passage_words`` constant words,
+    masked values aside, it is too long to repeat by chance, and two different texts are enough.
+    A template that generalises a recurring one recurs too.
     """
 
     min_documents: int = 5
     depth: int = 2
     similarity: float = 0.7
+    passage_words: int = 10
 
     def __post_init__(self) -> None:
         if self.min_documents < 2 or self.depth < 1 or not 0 < self.similarity <= 1:
             raise InvalidInput(f"need min_documents >= 2, depth >= 1 and a similarity in (0, 1]: {self}")
+        if self.passage_words < 1:
+            raise InvalidInput(f"need passage_words >= 1: {self}")
 
 
 def _tokens(line: Column) -> Column:
@@ -53,22 +58,30 @@ def _tokens(line: Column) -> Column:
 
 
 def _parsed_lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line's place, its tokens joined by spaces as ``masked``, and hashes of its ``wording`` and ``leaf``."""
+    """Each line's place, ``length`` in tokens and ``masked`` text, and hashes of its ``wording`` and ``leaf``."""
     lines = texts.select("row_key", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
     split = lines.where(F.col("line").rlike(r"\S")).withColumn("tokens", _tokens(F.col("line")))
     tokens, length = F.col("tokens"), F.size("tokens")
     return split.select(
         "row_key",
         "line_number",
+        length.alias("length"),
         F.concat_ws(" ", tokens).alias("masked"),
         F.xxhash64(tokens).alias("wording"),
         F.xxhash64(length, F.slice(tokens, 1, tree.depth)).alias("leaf"),
     )
 
 
+def _in_different_texts() -> Column:
+    """Whether a group's lines come from more than one text, so not only from exact copies of a document."""
+    return F.min("row_key.text_hash") != F.max("row_key.text_hash")
+
+
 def _busy_wordings(texts: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The distinct ``masked`` lines of each ``leaf`` in which a template could recur, with their ``count``."""
-    leaves = materialize(lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents))
+    shared = (F.max("length") >= tree.passage_words) & _in_different_texts()
+    sizes = lines.groupBy("leaf").agg(F.count("*").alias("count"), shared.alias("shared"))
+    leaves = materialize(sizes.where((F.col("count") >= tree.min_documents) | F.col("shared")).drop("shared"))
     spelled = _parsed_lines(texts, tree).select("leaf", "masked")
     in_busy_leaves = join_wide_to_narrow(spelled, leaves.select("leaf"), ["leaf"], "left_semi", key_counts=leaves)
     return in_busy_leaves.groupBy("leaf", "masked").count().withColumn("wording", F.xxhash64(F.split("masked", " ")))
@@ -78,7 +91,8 @@ def _fields(wordings: DataFrame) -> DataFrame:
     """A row per token, with its position as ``number`` and a hash of leaf, position and token as ``field``."""
     split = wordings.withColumn("tokens", F.split("masked", " ")).withColumn("length", F.size("tokens"))
     tokens = split.select("leaf", "wording", "length", "count", F.posexplode("tokens").alias("number", "token"))
-    return tokens.withColumn("field", F.xxhash64("leaf", "number", "token")).drop("token")
+    described = {"field": F.xxhash64("leaf", "number", "token"), "is_word": F.col("token") != WILDCARD}
+    return tokens.withColumns(described).drop("token")
 
 
 def _frequent_fields(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -86,10 +100,10 @@ def _frequent_fields(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
 
     A leaf is counted within one task, so its tokens need no shuffle. Those of crowded leaves are spread over all.
     """
-    is_frequent = F.col("support") >= tree.min_documents
+    is_frequent = F.col("support") >= F.when(F.col("length") >= tree.passage_words, 2).otherwise(tree.min_documents)
 
     def gathered(fields: DataFrame) -> DataFrame:
-        known = F.collect_list(F.struct("number", "field", "support")).alias("known")
+        known = F.collect_list(F.struct("number", "field", "support", "is_word")).alias("known")
         return fields.where(is_frequent).groupBy("leaf", "wording", "length").agg(known)
 
     def by_leaf(some: DataFrame) -> DataFrame:
@@ -98,12 +112,13 @@ def _frequent_fields(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
 
     def by_field(some: DataFrame) -> DataFrame:
         fields = _fields(some)
-        supports = fields.groupBy("field").agg(F.sum("count").alias("support"), F.count("*").alias("count"))
-        frequent = materialize(supports.where(is_frequent))
+        supports = fields.groupBy("field", "length").agg(F.sum("count").alias("support"), F.count("*").alias("count"))
+        frequent = materialize(supports.where(is_frequent).drop("length"))
         places, sizes = fields.drop("count"), frequent.drop("support")
         return gathered(join_wide_to_narrow(places, frequent.drop("count"), ["field"], "inner", key_counts=sizes))
 
-    if (crowded := hot_keys(wordings.groupBy("leaf").count())) is None:
+    tokens_per_leaf = wordings.groupBy("leaf").agg(F.sum(F.size(F.split("masked", " "))).alias("count"))
+    if (crowded := hot_keys(tokens_per_leaf)) is None:
         return by_leaf(wordings)
     few, many = (wordings.join(F.broadcast(crowded), "leaf", how) for how in ("left_anti", "left_semi"))
     return by_leaf(few).unionByName(by_field(many))
@@ -115,13 +130,23 @@ def _templates(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
     similar = _frequent_fields(wordings, tree).where(F.size(known) / F.col("length") >= tree.similarity)
     # The level is how often the leaf holds the line's skeleton. Fields at most half as frequent are variable.
     level = F.filter(descending, lambda _, rank: (rank + 1) / F.col("length") >= tree.similarity)[0]
-    constant = let(level, lambda level: F.sort_array(F.filter(known, lambda field: 2 * field["support"] > level)))
-    return similar.withColumn("constant", constant).select(
+    # A skeleton that is too rare to recur by its count keeps enough words to recur as a passage, if it can.
+    of_words = F.sort_array(F.filter(known, lambda field: field["is_word"])["support"], asc=False)
+    as_passage = F.get(of_words, tree.passage_words - 1)
+    level = let(level, lambda level: F.when(level < tree.min_documents, F.least(level, as_passage)).otherwise(level))
+
+    def constant_at(level: Column) -> Column:
+        # A value that a few lines happen to share must not split their template.
+        fewest = F.greatest(F.floor(level / 2) + 1, F.least(level, F.lit(tree.min_documents)))
+        return F.sort_array(F.filter(known, lambda field: field["support"] >= fewest))
+
+    return similar.withColumn("constant", let(level, constant_at)).select(
         "wording",
         F.xxhash64("constant.field").alias("template"),
         F.col("constant.field").alias("fields"),
         F.col("constant.number").alias("numbers"),
         F.array_min(F.arrays_zip("constant.support", "constant.field"))["field"].alias("rarest"),
+        (F.size(F.array_remove("constant.is_word", False)) >= tree.passage_words).alias("is_passage"),
     )
 
 
@@ -157,11 +182,16 @@ def _mine(texts: DataFrame, tree: TemplateTree) -> _Mined:
     wordings = materialize(_busy_wordings(texts, lines, tree))
     templates = materialize(_templates(wordings, tree))
     places = lines.select("wording", "row_key", "line_number")
-    matched = materialize(join_wide_to_narrow(places, templates.select("wording", "template"), ["wording"], "inner"))
+    assigned = templates.select("wording", "template", "is_passage")
+    matched = materialize(join_wide_to_narrow(places, assigned, ["wording"], "inner"))
+    n_documents = F.count_distinct("row_key")
+    recurs = (n_documents >= tree.min_documents) | (F.bool_or("is_passage") & _in_different_texts())
     totals = materialize(
-        matched.groupBy("template").agg(F.count_distinct("row_key").alias("n_documents"), F.count("*").alias("count"))
+        matched.groupBy("template").agg(
+            n_documents.alias("n_documents"), F.count("*").alias("count"), recurs.alias("recurs")
+        )
     )
-    common = totals.where(F.col("n_documents") >= tree.min_documents)
+    common = totals.where("recurs")
     variants = totals.join(_generalisations(templates, common), "template", "left_semi")
     return _Mined(wordings, templates, matched, materialize(common.unionByName(variants)))
 
@@ -172,7 +202,8 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
     Returns one row per input row: ``doc_id``, the remaining ``text``, ``n_lines``, ``n_dropped`` and
     the numbers of the ``dropped_lines``, from 0. Lines end at line feeds; kept ones stay exactly as
     they were, and blank ones are always kept. A null or empty text is one blank line. Rows with the
-    same id and text count as one document, as do repeats of a line within a document.
+    same id and text count as one document, as do repeats of a line within a document. Near copies of
+    a document all lose the passages that they share, so drop them first if one of them should keep those.
     """
     texts = keyed_texts(docs)
     _, _, matched, recurring = _mine(texts, tree)

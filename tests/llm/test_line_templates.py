@@ -71,6 +71,19 @@ def test_a_single_variant_goes_with_its_recurring_line_if_it_is_similar_enough(s
     assert_same_rows(result.where("n_dropped = 0").select("text"), [(variants[1],)])
 
 
+def test_a_passage_recurs_from_two_different_texts(spark):
+    dropped = [PASSAGE] * 2 + [prose(1, 10)] * 4 + [varied(prose(2, 30), (5, 20), word) for word in ("xx", "yy")]
+    dropped += [varied(prose(3, 10), (7, 8, 9), word) for word in ("xx", "xx", "xx", "yy", "zz")]
+    dropped += [prose(6, 11), prose(6, 11), varied(prose(6, 11), (4, 6, 8), "xx")]
+    kept = [prose(4, 9)] * 4 + ["Totals 1 2 3 4 5 6 7 8 9 10", "Totals 9 8 7 6 5 4 3 2 1 0"]
+    rows = [(number, f"{line}\n{prose(number + 10, 20)}") for number, line in enumerate(dropped + kept)]
+    rows += [(100, prose(5, 60)), (101, prose(5, 60))]
+    assert_same_rows(
+        drop_recurring_lines(documents(spark, rows)).select("doc_id", "dropped_lines"),
+        [(number, [0] if number < len(dropped) else []) for number, _ in rows],
+    )
+
+
 def test_a_template_of_one_document_cannot_recur():
     with pytest.raises(InvalidInput):
         TemplateTree(min_documents=1)
