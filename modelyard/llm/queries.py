@@ -1,16 +1,22 @@
 """The corpus operators applied to the tables of a data folder, each as a report on every row.
 
-The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, toxic), ``benchmark`` (item_id, text)
-and ``pages`` (page_id, url, html).
+The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic),
+``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.llm import secret_scan
 from modelyard.llm.chunk_recipes import find_exact_copies
 from modelyard.llm.decontamination import WINDOW, find_contamination
+from modelyard.llm.divergence import MIN_DOCUMENTS, TOP_TERMS, source_divergences
+from modelyard.llm.filter_audit import audit_filter_orders, audited_rows
+from modelyard.llm.filter_failures import failing_ids, has_symbols, repetitive, shouting, too_short
 from modelyard.llm.jaccard_join import find_near_copies
 from modelyard.llm.line_templates import TemplateTree, drop_recurring_lines
 from modelyard.llm.main_text import MAX_TRAINING_PAGES, extract_main_text, train_extractor
@@ -112,9 +118,7 @@ def sampled_pieces(
     return sample_segmentations(docs, tokenizer_file(PIECE_MODEL, tokenizer_dir), samples, seed=seed)
 
 
-def personal_data(spark: SparkSession, data_dir: str, *, max_examples: int = MAX_EXAMPLES) -> DataFrame:
-    """The personal data in each document as ``kind:start:end`` spans, with counts and a digest of the base kinds."""
-
+def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(
             F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
@@ -123,15 +127,45 @@ def personal_data(spark: SparkSession, data_dir: str, *, max_examples: int = MAX
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
-    docs = open_table(spark, data_dir, "documents")
-    return find_personal_data(docs, train_span_model(docs, max_examples)).select(
+    return found.select(
         "doc_id",
-        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS),
-        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str, *, max_examples: int = MAX_EXAMPLES) -> DataFrame:
+    """The personal data in each document as ``kind:start:end`` spans, with counts and a digest of the base kinds."""
+    docs = open_table(spark, data_dir, "documents")
+    return _span_report(find_personal_data(docs, train_span_model(docs, max_examples)), BASE_KINDS)
+
+
+def secret_spans(spark: SparkSession, data_dir: str, *, threshold: float = secret_scan.THRESHOLD) -> DataFrame:
+    """The credentials in each document as ``kind:start:end`` spans, with counts and a digest of the base kinds."""
+    found = secret_scan.find_secrets(open_table(spark, data_dir, "documents"), threshold)
+    return _span_report(found, secret_scan.BASE_KINDS)
+
+
+def source_divergence(
+    spark: SparkSession, data_dir: str, *, min_documents: int = MIN_DOCUMENTS, top_terms: int = TOP_TERMS
+) -> DataFrame:
+    """How far each source's vocabulary lies from every other of its language, and the terms that it overuses."""
+    return source_divergences(open_table(spark, data_dir, "documents"), min_documents, top_terms)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str, *, ids_dir: str | None = None) -> DataFrame:
+    """What five filters remove from each language in all their orders, and which labelled documents go with that.
+
+    A is for short texts, B for repetitive ones, C for capitals, D for symbols and E for exact copies.
+    The ids that fail each are kept in ``ids_dir``, if one is given.
+    """
+    docs, labels = (open_table(spark, data_dir, name) for name in ("documents", "labels"))
+    conditions = {"A": too_short(), "B": repetitive(), "C": shouting(), "D": has_symbols()}
+    losses = {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1}
+    return audit_filter_orders(audited_rows(docs, "lang", labels, losses), failing_ids(docs, conditions, "E", ids_dir))
+
+
 def page_texts(spark: SparkSession, data_dir: str, *, max_training_pages: int = MAX_TRAINING_PAGES) -> DataFrame:
     """The article of each web page, without menus, adverts, comments and the like."""
     pages = open_table(spark, data_dir, "pages")
@@ -142,6 +176,7 @@ def page_texts(spark: SparkSession, data_dir: str, *, max_training_pages: int =
 JOBS = (
     page_texts,
     personal_data,
+    secret_spans,
     toxicity_scores,
     exact_dedup,
     jaccard_join,
@@ -150,4 +185,6 @@ JOBS = (
     sampled_pieces,
     token_ids,
     uniform_shards,
+    source_divergence,
+    filter_interactions,
 )

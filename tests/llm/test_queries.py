@@ -25,8 +25,8 @@ from tests.llm.test_pii import base_spans
 from tests.support import assert_same_rows, physical_plan, rows_of, run_duckdb, watching_writes
 
 SCHEMAS = {
-    "documents": "doc_id BIGINT, text STRING",
-    "labels": "doc_id BIGINT, toxic INT",
+    "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING",
+    "labels": "doc_id BIGINT, toxic INT, quality INT",
     "benchmark": "item_id BIGINT, text STRING",
     "pages": "page_id BIGINT, url STRING, html STRING",
 }
@@ -37,7 +37,7 @@ def sample_texts(sample_dir):
     return rows_of(run_duckdb(sample_dir, "SELECT doc_id, text FROM documents"))
 
 
-@pytest.mark.parametrize("query", [queries.exact_dedup, queries.benchmark_decontamination, queries.jaccard_join])
+@pytest.mark.parametrize("query", [query for query in queries.JOBS if expected_sql(query)])
 def test_against_sql(spark, sample_dir, query):
     result, expected = query(spark, sample_dir), run_duckdb(sample_dir, expected_sql(query))
     assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
@@ -138,4 +138,4 @@ def test_operators_of_sql_functions_run_no_python_and_no_product(spark, workspac
 def test_empty_tables_give_empty_results(spark, workspace):
     folder = add_tables(workspace)
     jobs = [corpus_pipeline.run, *queries.JOBS]
-    assert in_parallel(spark, lambda job: job(spark, folder).collect(), jobs) == [[]] * 11
+    assert in_parallel(spark, lambda job: job(spark, folder).collect(), jobs) == [[]] * 14
