@@ -6,14 +6,21 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, IntegralType, TimestampNTZType, TimestampType
 
+from modelyard.errors import InvalidInput
 from modelyard.functions.numbers import floor_to, whole_quotient
 
+MICROSECOND = timedelta(microseconds=1)
+
 SECOND_MILLIS = 1000
 MINUTE_MILLIS = 60 * SECOND_MILLIS
 HOUR_MILLIS = 60 * MINUTE_MILLIS
 DAY_MILLIS = 24 * HOUR_MILLIS
 
+# The start of the year 9999.
+END_OF_EVENT_TIME = 253_370_764_800_000
+
 # A timestamp is 64 bits of microseconds.
 _LAST_MILLIS = (2**63 - 1) // 1000
 
@@ -39,6 +46,11 @@ def known_millis(millis: Column) -> Column:
     return F.when(millis != 0, millis)
 
 
+def is_event_time(millis: Column) -> Column:
+    """Whether a time is set and before the year 9999, so that a stream's clock may go by it."""
+    return (millis > 0) & (millis < END_OF_EVENT_TIME)
+
+
 def from_known_millis(millis: Column) -> Column:
     """Epoch milliseconds as a zone-less UTC timestamp; 0 is null."""
     return from_millis(known_millis(millis))
@@ -59,6 +71,17 @@ def to_millis(timestamp: Column) -> Column:
     return F.floor(seconds * SECOND_MILLIS).cast("bigint")
 
 
+def to_micros(time: Column, kind: DataType) -> Column:
+    """A timestamp, a date or epoch milliseconds as epoch microseconds; what doesn't fit is null. No zone means UTC."""
+    if isinstance(kind, IntegralType):
+        return F.try_multiply(time.cast("bigint"), F.lit(1000))
+    if isinstance(kind, TimestampType):
+        return F.unix_micros(time)
+    if isinstance(kind, (DateType, TimestampNTZType)):
+        return whole_quotient(time.cast("timestamp_ntz") - _epoch(), F.expr("INTERVAL '0.000001' SECOND"))
+    raise InvalidInput(f"a time must be a timestamp, a date or epoch milliseconds, not {kind.simpleString()}")
+
+
 def seconds_between(start_millis: Column, end_millis: Column) -> Column:
     """End minus start in fractional seconds; null unless both times are set."""
     return (known_millis(end_millis) - known_millis(start_millis)) / SECOND_MILLIS

@@ -29,7 +29,8 @@ MAX_HOT_KEYS = 10_000
 # Bounds the repeated partners. Slices are hashed to partitions, so a few for each even out the load.
 SLICES_PER_PARTITION = 8
 
-_SLICES = "_slices"
+SLICES = "_slices"
+
 _EXACT_TYPES = (IntegerType, LongType, StringType, DateType, TimestampType, TimestampNTZType)
 
 
@@ -55,7 +56,7 @@ def hot_keys(key_counts: DataFrame) -> DataFrame | None:
         return None
     useful_slices = SLICES_PER_PARTITION * _sql_settings(key_counts).numShufflePartitions()
     slices = F.ceil(F.col("count") / max(fewest_rows, hot_rows / useful_slices))
-    return hottest.withColumn(_SLICES, slices).drop("count")
+    return hottest.withColumn(SLICES, slices).drop("count")
 
 
 def _repeatable_columns(rows: DataFrame) -> list[str]:
@@ -65,6 +66,15 @@ def _repeatable_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
 
 
+def _spread(rows: DataFrame, on: Sequence[str]) -> Column:
+    others = [name for name in _repeatable_columns(rows) if name not in on]
+    return F.spark_partition_id().cast("bigint") + F.hash(*map(column, [*on, *others[:2]]))
+
+
+def _has_null(on: Sequence[str]) -> Column:
+    return F.array_contains(F.array(*map(F.isnull, on)), True)
+
+
 def _slice_rows(rows: DataFrame, hot: DataFrame, on: Sequence[str], salt: str) -> DataFrame:
     """Put each row of a hot key into one slice.
 
@@ -72,16 +82,14 @@ def _slice_rows(rows: DataFrame, hot: DataFrame, on: Sequence[str], salt: str) -
     so a recomputed task sends its rows the same way again. The partition spreads exact copies, and
     the columns spread the rows of one partition. Null keys match nothing, so they need no partners.
     """
-    others = [name for name in _repeatable_columns(rows) if name not in on]
-    spread = F.spark_partition_id().cast("bigint") + F.hash(*map(column, [*on, *others[:2]]))
-    has_null_key = F.array_contains(F.array(*map(F.isnull, on)), True)
-    number = F.when(has_null_key, spread).otherwise(F.pmod(spread, F.coalesce(_SLICES, F.lit(1))))
-    return rows.join(F.broadcast(hot), list(on), "left").withColumn(salt, number).drop(_SLICES)
+    spread = _spread(rows, on)
+    number = F.when(_has_null(on), spread).otherwise(F.pmod(spread, F.coalesce(SLICES, F.lit(1))))
+    return rows.join(F.broadcast(hot), list(on), "left").withColumn(salt, number).drop(SLICES)
 
 
 def _repeat_per_slice(rows: DataFrame, hot: DataFrame, on: Sequence[str], salt: str) -> DataFrame:
-    numbers = F.sequence(F.lit(0), F.coalesce(_SLICES, F.lit(1)) - 1)
-    return rows.join(F.broadcast(hot), list(on), "left").withColumn(salt, F.explode(numbers)).drop(_SLICES)
+    numbers = F.sequence(F.lit(0), F.coalesce(SLICES, F.lit(1)) - 1)
+    return rows.join(F.broadcast(hot), list(on), "left").withColumn(salt, F.explode(numbers)).drop(SLICES)
 
 
 def _check_kind(how: str) -> None:
@@ -128,6 +136,38 @@ def join_wide_to_narrow(
     return sliced.join(repeated.hint("shuffle_hash"), [*on, *salts], how).drop(*salts)
 
 
+def is_laid_out_by(rows: DataFrame, on: Sequence[str]) -> bool:
+    """Whether equal keys, of whole numbers or text, lie together without a shuffle, as in a table bucketed by them."""
+    if not all(isinstance(rows.schema[key].dataType, (IntegerType, LongType, StringType)) for key in on):
+        return False
+    return "Exchange" not in rows.groupBy(*on).count()._jdf.queryExecution().executedPlan().toString()
+
+
+def join_in_place(rows: DataFrame, other: DataFrame, on: Sequence[str], key_counts: DataFrame) -> DataFrame:
+    """As a left ``join_many_to_one``, where ``other`` ``is_laid_out_by`` the keys and stays where it is.
+
+    A salt would force it through a shuffle. So the partners of the hot keys, ``MAX_HOT_KEYS`` at most,
+    are broadcast. Their rows, and those with a null key, pass through the main join under made-up
+    keys that scatter them, and ignore what they meet there.
+    """
+    partners = other.select(*on, F.struct(*map(column, other.drop(*on).columns)).alias("_partner"))
+    settled, early = _has_null(on), F.lit(None)
+    columns, decoy = list(map(column, rows.columns)), F.hash(_spread(rows, on))
+    if (hot := hot_keys(key_counts)) is not None:
+        hot_partners = materialize(partners.join(F.broadcast(hot), list(on), "left_semi")).toDF(*on, "_early")
+        rows = rows.join(F.broadcast(hot.join(hot_partners, list(on), "left")), list(on), "left")
+        settled, early = settled | F.isnotnull(SLICES), F.col("_early")
+    routes = {key: F.when(settled, decoy.cast(other.schema[key].dataType)).otherwise(F.col(key)) for key in on}
+    routed = rows.select(
+        F.struct(*columns).alias("_row"),
+        settled.alias("_settled"),
+        early.alias("_early"),
+        *(route.alias(key) for key, route in routes.items()),
+    )
+    partner = F.when(F.col("_settled"), F.col("_early")).otherwise(F.col("_partner"))
+    return routed.join(partners, list(on), "left").withColumn("_partner", partner).select("_row.*", "_partner.*")
+
+
 def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join where either side may be skewed: every slice of one meets every slice of the other."""
     if fits_broadcast(right):

@@ -1,4 +1,4 @@
-"""Adding columns of feature tables to the rows of a spine, by key and with defaults."""
+"""Adding columns of feature tables to the rows of a spine, by key, as of each row's time, and with defaults."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import operator
 from collections import Counter
 from collections.abc import Callable, Container, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import timedelta
 from functools import reduce
 from typing import Any
 
@@ -15,8 +16,11 @@ from pyspark.sql import functions as F
 
 from modelyard.errors import InvalidInput
 from modelyard.functions.names import column
-from modelyard.operators.joins import fits_broadcast, join_many_to_one
+from modelyard.operators.as_of import as_of_join
+from modelyard.operators.joins import fits_broadcast, is_laid_out_by, join_in_place, join_many_to_one
 from modelyard.operators.sets import union_all
+from modelyard.operators.sweeps import Timeline
+from modelyard.sources.scratch import materialize
 
 TableSource = Callable[[str], DataFrame]
 
@@ -32,7 +36,13 @@ class FeatureLookup:
     ``lookup_key`` names the spine's key column or columns, and ``table_key`` the table's if they are
     called differently. Without ``feature_names``, all other columns are taken. ``default_values``
     apply only where the key is null or not found: a null stored in the table stays null.
-    ``found_column`` adds a flag of that name, which tells the two cases apart.
+    ``found_column`` adds a flag of that name, which tells the two cases apart. ``output_names``
+    gives features other names in the result.
+
+    With ``lookup_time``, the spine's time column, the table is a history with any number of rows per
+    key, and ``table_time`` is its time column if that is called differently. A spine row takes the
+    latest row that is at least ``delay_hours`` and at most ``max_age_hours`` older than itself, and
+    of several such the one with the highest ``tie_breakers``. Without one, its key counts as not found.
     """
 
     table_name: str
@@ -41,6 +51,12 @@ class FeatureLookup:
     default_values: Mapping[str, Any] = field(default_factory=dict)
     table_key: str | Sequence[str] | None = None
     found_column: str | None = None
+    output_names: Mapping[str, str] = field(default_factory=dict)
+    lookup_time: str | None = None
+    table_time: str | None = None
+    delay_hours: float = 0
+    max_age_hours: float | None = None
+    tie_breakers: Sequence[str] = field(default_factory=list)
 
     @classmethod
     def from_dict(cls, settings: Mapping[str, Any]) -> FeatureLookup:
@@ -62,13 +78,22 @@ class FeatureLookup:
     def table_keys(self) -> list[str]:
         return _names(self.table_key or self.lookup_key)
 
+    @property
+    def history_columns(self) -> list[str]:
+        """The table's time column and tie breakers; none unless the table is a history."""
+        return [self.table_time or self.lookup_time, *_names(self.tie_breakers)] if self.lookup_time else []
+
     def features_of(self, table: DataFrame) -> list[str]:
         """The columns that this lookup takes from its table."""
         if self.feature_names is not None:
             return _names(self.feature_names)
-        keys = {key.lower() for key in self.table_keys}
+        keys = {key.lower() for key in [*self.table_keys, *self.history_columns[:1]]}
         return [name for name in table.columns if name.lower() not in keys]
 
+    def outputs_of(self, table: DataFrame) -> list[str]:
+        """What those columns are called in the result."""
+        return [self.output_names.get(name, name) for name in self.features_of(table)]
+
 
 def require_columns(rows: DataFrame, names: Sequence[str], what: str) -> None:
     """Refuse a DataFrame that lacks one of the columns. Case is ignored, as Spark ignores it."""
@@ -94,11 +119,12 @@ def _found(lookup_index: int) -> str:
 class Enrichment:
     """Lookups that were checked against their tables once, and can then enrich any number of spines.
 
-    A table must exist, have the key and the features, and hold each key at most once: a repeated
-    key would silently multiply training rows. Tables named in ``checked`` are known to pass that last test.
+    A table must exist and have the key and the features. A history must have its time column, and any
+    other table must hold each key at most once: a repeated key would silently multiply training rows.
+    ``checked`` holds the pairs of a table's name and keys that are known to pass that last test.
     """
 
-    def __init__(self, lookups: Sequence[FeatureLookup], tables: TableSource, checked: Container[str] = ()):
+    def __init__(self, lookups: Sequence[FeatureLookup], tables: TableSource, checked: Container[tuple] = ()):
         self._sources = [(lookup, tables(lookup.table_name)) for lookup in lookups]
         for lookup, table in self._sources:
             self._check_columns(lookup, table)
@@ -108,64 +134,96 @@ class Enrichment:
         """The spine's rows, none lost or multiplied, with the features of each lookup in turn."""
         self._check_spine(spine)
         try:
-            enriched = spine
-            for spine_keys, features in self._feature_sides():
+            enriched = self._with_histories(spine)
+            for spine_keys, features, join in self._feature_sides():
                 key_counts = spine.groupBy(*_as_join_keys(spine_keys)).count()
                 on = key_counts.columns[:-1]
                 keyed = enriched.select(*_as_join_keys(spine_keys), "*")
-                enriched = join_many_to_one(keyed, features, on, key_counts=key_counts).drop(*on)
+                enriched = join(keyed, features, on, key_counts=key_counts).drop(*on)
             return enriched.select(*map(column, spine.columns), *self._added_columns())
         except AnalysisException as error:
             raise InvalidInput(f"a key or a default does not fit its column: {error.getCondition()}") from error
 
-    def _feature_sides(self) -> list[tuple[Sequence[str], DataFrame]]:
-        """What to join to the spine, and by which of its columns.
+    def _with_histories(self, spine: DataFrame) -> DataFrame:
+        """An as-of join reads its spine several times, so these come first, and one is written down before the next."""
+        enriched = spine
+        for index, (lookup, table) in enumerate(self._sources):
+            if lookup.lookup_time:
+                (time, *ties), features = lookup.history_columns, lookup.features_of(table)
+                rows = spine if enriched is spine else materialize(enriched)
+                matched = as_of_join(
+                    Timeline(rows, lookup.spine_keys, lookup.lookup_time),
+                    Timeline(table, lookup.table_keys, time),
+                    features or [time],
+                    "_match",
+                    tie_breakers=ties,
+                    delay=timedelta(hours=lookup.delay_hours),
+                    max_age=None if lookup.max_age_hours is None else timedelta(hours=lookup.max_age_hours),
+                )
+                taken = (F.col("_match")[name].alias(new) for name, new in zip(features, lookup.outputs_of(table)))
+                enriched = matched.select("*", *taken, F.when(F.isnotnull("_match"), True).alias(_found(index)))
+                enriched = enriched.drop("_match")
+        return enriched
+
+    def _feature_sides(self) -> list[tuple[Sequence[str], DataFrame, Callable[..., DataFrame]]]:
+        """By which of the spine's columns to join, what, and how.
 
         Large tables with the same spine key are joined to each other first. They have one row per
-        key, so that is cheap, and the spine is then shuffled once for all of them.
+        key, so that is cheap, and the spine is then shuffled once for all of them. A large table that
+        is bucketed by its key is joined alone, so that it isn't shuffled at all.
         """
-        small, large = [], {}
+        small, bucketed, large = [], [], {}
         for index, (lookup, table) in enumerate(self._sources):
-            features = map(column, lookup.features_of(table))
+            if lookup.lookup_time:
+                continue
+            features = (column(name).alias(lookup.output_names.get(name, name)) for name in lookup.features_of(table))
             side = table.select(*_as_join_keys(lookup.table_keys), *features, F.lit(True).alias(_found(index)))
             spine_keys = tuple(lookup.spine_keys)
             on = side.columns[: len(spine_keys)]
             side = side.where(reduce(operator.and_, map(F.isnotnull, on)))
             if fits_broadcast(side):
-                small.append((spine_keys, side))
+                small.append((spine_keys, side, join_many_to_one))
+            elif is_laid_out_by(side, on):
+                bucketed.append((spine_keys, side, join_in_place))
             else:
                 large[spine_keys] = large[spine_keys].join(side, on, "full") if spine_keys in large else side
-        return [*large.items(), *small]
+        return [*bucketed, *((*entry, join_many_to_one) for entry in large.items()), *small]
 
     def _added_columns(self) -> Iterator[Column]:
         for index, (lookup, table) in enumerate(self._sources):
             found = F.isnotnull(_found(index))
-            for feature in table.select(*map(column, lookup.features_of(table))).schema:
-                value = column(feature.name)
+            features = table.select(*map(column, lookup.features_of(table))).schema
+            for feature, name in zip(features, lookup.outputs_of(table)):
+                value = column(name)
                 if feature.name in lookup.default_values:
                     value = F.when(found, value).otherwise(
                         F.lit(lookup.default_values[feature.name]).cast(feature.dataType)
                     )
-                yield value.alias(feature.name)
+                yield value.alias(name)
             if lookup.found_column:
                 yield found.alias(lookup.found_column)
 
     @staticmethod
     def _check_columns(lookup: FeatureLookup, table: DataFrame) -> None:
         features = lookup.features_of(table)
-        require_columns(table, [*lookup.table_keys, *features], f"table {lookup.table_name}")
+        require_columns(table, [*lookup.table_keys, *lookup.history_columns, *features], f"table {lookup.table_name}")
         if not lookup.spine_keys or len(lookup.spine_keys) != len(lookup.table_keys):
             raise InvalidInput(f"the lookup in {lookup.table_name} needs as many spine keys as table keys")
         if unused := sorted(set(lookup.default_values) - set(features)):
             raise InvalidInput(f"defaults for {', '.join(unused)}, which are not taken from {lookup.table_name}")
+        if unused := sorted(set(lookup.output_names) - set(features)):
+            raise InvalidInput(f"new names for {', '.join(unused)}, which are not taken from {lookup.table_name}")
+        timing = lookup.table_time, lookup.delay_hours, lookup.max_age_hours is not None, lookup.tie_breakers
+        if any(timing) and not lookup.lookup_time:
+            raise InvalidInput(f"the lookup in {lookup.table_name} depends on time, and needs a lookup_time")
 
-    def _check_unique_keys(self, checked: Container[str]) -> None:
+    def _check_unique_keys(self, checked: Container[tuple]) -> None:
         offenders = [
             repeated_keys(table, lookup.table_keys).select(
                 F.lit(lookup.table_name).alias("table_name"), F.to_json(F.struct("*")).alias("key")
             )
             for lookup, table in self._sources
-            if lookup.table_name not in checked
+            if not lookup.lookup_time and (lookup.table_name, tuple(lookup.table_keys)) not in checked
         ]
         if offenders and (example := union_all(offenders).agg(F.min(F.struct("*"))).first()[0]):
             raise InvalidInput(f"table {example.table_name} repeats the key {example.key}")
@@ -173,7 +231,7 @@ class Enrichment:
     def _check_spine(self, spine: DataFrame) -> None:
         names = list(spine.columns)
         for lookup, table in self._sources:
-            require_columns(spine, lookup.spine_keys, "the spine")
-            names += [*lookup.features_of(table), *filter(None, [lookup.found_column])]
+            require_columns(spine, [*lookup.spine_keys, *filter(None, [lookup.lookup_time])], "the spine")
+            names += [*lookup.outputs_of(table), *filter(None, [lookup.found_column])]
         if clashes := [name for name, uses in Counter(name.lower() for name in names).items() if uses > 1]:
             raise InvalidInput(f"more than one column would be named {', '.join(clashes)}")

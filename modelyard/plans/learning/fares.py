@@ -84,7 +84,7 @@ def fare_prediction(
     spark: SparkSession,
     data_dir: str,
     *,
-    table: str = "trips",
+    table: str = "taxi_trips",
     percentage: float = defaults.EVAL_PERCENTAGE,
     output_dir: str | None = None,
 ) -> DataFrame:

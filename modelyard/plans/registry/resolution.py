@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import threading
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -21,6 +23,12 @@ _DEFINITIONS_PER_PLAN = 24
 class _View(NamedTuple):
     rows: DataFrame
     definitions: int
+    digest: str
+
+
+def digest_of(*values: object) -> str:
+    """A short text that differs whenever the plain values do."""
+    return hashlib.sha256(json.dumps(values, sort_keys=True).encode()).hexdigest()
 
 
 class RegistryViews:
@@ -51,6 +59,12 @@ class RegistryViews:
             self._resolve([name])
         return self._resolved(name).rows
 
+    def digests(self, names: Sequence[str]) -> list[str]:
+        """For each view, a digest of its SQL and of that of all views that it reads, directly or not."""
+        with self._resolving:
+            self._resolve(names)
+        return [self._resolved(name).digest for name in names]
+
     def _resolved(self, name: str) -> _View:
         if isinstance(view := self._views[name], InvalidInput):
             raise InvalidInput(*view.args)
@@ -59,7 +73,8 @@ class RegistryViews:
     def _build(self, text: str) -> _View:
         read = {name: self._resolved(name) for name in self.stored_sql.views_read(text)}
         rows = self.stored_sql.query(text, {name: view.rows for name, view in read.items()})
-        return _View(rows, 1 + sum(view.definitions for view in read.values()))
+        digest = digest_of(text, [view.digest for view in read.values()])
+        return _View(rows, 1 + sum(view.definitions for view in read.values()), digest)
 
     def _fetch(self, names: set[str]) -> dict[str, str]:
         """The SQL of those names that are views. Both tables are narrowed down before they meet."""
@@ -90,7 +105,7 @@ class RegistryViews:
                 try:
                     view = self._build(text)
                     is_deep = view.definitions > _DEFINITIONS_PER_PLAN
-                    self._views[name] = _View(materialize(view.rows), 1) if is_deep else view
+                    self._views[name] = _View(materialize(view.rows), 1, view.digest) if is_deep else view
                 except InvalidInput as error:
                     self._views[name] = inherited[0] if inherited else InvalidInput(f"{name}: {error}")
         self._views |= {name: InvalidInput(f"{name} lies on a cycle or reads one") for name in waiting}

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import logging
-import threading
-from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Container, Sequence
+from dataclasses import dataclass
 from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -19,22 +19,23 @@ from modelyard.operators.changes import highest_id
 from modelyard.operators.joins import join_many_to_one
 from modelyard.operators.lookups import require_columns
 from modelyard.operators.ordered import with_ordinal
-from modelyard.operators.sets import newest_per_key, union_all
+from modelyard.operators.sets import union_all, with_new_keys
 from modelyard.operators.splits import check_percentage, is_held_out
 from modelyard.plans import defaults
+from modelyard.plans.registry.resolution import digest_of
 from modelyard.plans.registry.tables import Registry
 from modelyard.plans.registry.views import first_named
+from modelyard.plans.training.lookup_settings import stored_lookups
 from modelyard.plans.training.stored_lookups import UNUSABLE, RecipeBuilder, listed_tables, registry_views
 from modelyard.session import as_they_finish
 from modelyard.sources.catalog import Namespace, create_schema, register_table
-from modelyard.sources.folders import MergedTable, TableFolder, divide, output_folder, replace
+from modelyard.sources.folders import TableFolder, divide, output_folder, replace
 from modelyard.sources.stored_sql import first_line
-from modelyard.sources.tables import Location, literal_table, read_tables
+from modelyard.sources.tables import Location, literal_table, read_tables, spool
 
 log = logging.getLogger(__name__)
 
-# A dataset is recorded once as open and once more as materialized, and the second entry wins.
-DATASETS = MergedTable("datasets", lambda entries: newest_per_key(entries, ["lookup_id"], "materialized"))
+DATASETS = "datasets"
 
 _REQUEST = """
     id BIGINT, lookup_id BIGINT, project_id BIGINT, name STRING, eol_id BIGINT, feature_tables ARRAY<STRING>,
@@ -42,6 +43,7 @@ _REQUEST = """
 _OUTCOME = """
     materialized BOOLEAN, column_names ARRAY<STRING>, total_rows BIGINT, label_sum DOUBLE, eval_rows BIGINT,
     training_table_name STRING, eval_table_name STRING"""
+_ENTRY = f"{_REQUEST}, {_OUTCOME}, recipe_digest STRING"
 _SIDES = ("training", "evaluation")
 
 # Given a dataset, the folder of its two tables and one of them, this returns a name by which SQL reads that one.
@@ -63,16 +65,16 @@ def _catalog_name(namespace: Namespace, request: Row, sides: TableFolder, side:
     return ".".join([*namespace, name])
 
 
-def _with_spine_sql(rows: DataFrame, definitions: DataFrame) -> DataFrame:
+def with_spine_sql(lookups: DataFrame, definitions: DataFrame) -> DataFrame:
+    """The lookups whose definition exists, with its text as ``spine_sql``."""
     spines = definitions.select(F.col("id").alias("eol_id"), F.col("sql_definition").alias("spine_sql"))
-    return join_many_to_one(rows, spines, ["eol_id"], "inner")
+    return join_many_to_one(lookups, spines, ["eol_id"], "inner")
 
 
-def split_settings(target: str, percentage: float, split_key: str, seed: int) -> dict[str, Column]:
-    """The columns of a dataset that say what it predicts and how its rows are divided."""
+def split_settings(percentage: float, split_key: str, seed: int) -> dict[str, Column]:
+    """The columns of a dataset that say how its rows are divided."""
     check_percentage(percentage)
     return {
-        "target": F.lit(target),
         "evaluation_type": F.lit("holdout"),
         "percentage": F.lit(float(percentage)),
         "split_key": F.lit(split_key),
@@ -80,67 +82,93 @@ def split_settings(target: str, percentage: float, split_key: str, seed: int) ->
     }
 
 
-def record_datasets(folder: TableFolder, lookups: DataFrame, settings: dict[str, Column]) -> None:
-    """Enter each lookup that isn't recorded yet, with a new id and its table list, as not materialized."""
-    entries = lookups.select(
-        F.col("id").alias("lookup_id"),
-        "project_id",
-        "name",
-        "eol_id",
-        F.coalesce("features", F.array()).alias("feature_tables"),
-        F.lit(False).alias("materialized"),
-    ).withColumns(settings)
-    last_id = 0
-    if folder.has(DATASETS.name):
-        recorded = folder.read(DATASETS.name)
-        entries, last_id = entries.join(recorded, "lookup_id", "left_anti"), highest_id(recorded, "id")
-    all_columns = literal_table(folder.spark, [], f"{_REQUEST}, {_OUTCOME}")
-    numbered = with_ordinal(entries, ["lookup_id"], "id", start=last_id + 1)
-    folder.commit(DATASETS.upsert(folder, union_all([all_columns, numbered])))
-
-
-def _write_sides(folder: TableFolder, request: Row, rows: DataFrame, name_table: TableNamer) -> tuple:
-    """Write and name one dataset's two tables, and return the ``_OUTCOME`` values as read back by those names."""
-    require_columns(rows, [request.target, request.split_key], "the training set")
-    held_out = is_held_out(column(request.split_key), request.percentage, request.seed)
-    sides = TableFolder(folder.spark, f"{folder.path}/lookup_{request.lookup_id}").commit(
-        divide(rows, held_out, matching="evaluation", others="training", keep_existing=False)
-    )
-    names, label = [name_table(request, sides, side) for side in _SIDES], column(request.target).try_cast("double")
-    labels = union_all(
-        folder.spark.table(name).select(label.alias("label"), F.lit(side).alias("side"))
-        for name, side in zip(names, _SIDES)
-    )
-    totals = labels.agg(F.count("*"), F.sum("label"), F.count_if(F.col("side") == "evaluation")).first()
-    return True, rows.columns, *totals, *names
+def _as_entries(lookups: DataFrame, *more: str) -> DataFrame:
+    tables = F.coalesce("features", F.array()).alias("feature_tables")
+    return lookups.select(F.col("id").alias("lookup_id"), "project_id", "name", "eol_id", tables, *more)
 
 
-def materialize_open_datasets(
-    folder: TableFolder, chosen: DataFrame, definitions: DataFrame, builder: RecipeBuilder, name_table: TableNamer
-) -> None:
-    """Write the ``chosen`` entries that are still open, marking each as soon as both its tables are complete.
-
-    A dataset whose SQL, tables or target are unusable stays open and doesn't stop the others.
+def record_datasets(folder: TableFolder, lookups: DataFrame, settings: dict[str, Column]) -> None:
+    """Enter each new lookup, with a new id, as not materialized. Entries that are still open follow their lookup."""
+    current, recorded = _as_entries(lookups), literal_table(folder.spark, [], _ENTRY)
+    fresh, last_id = current, 0
+    if folder.has(DATASETS):
+        before = union_all([recorded, folder.read(DATASETS)])
+        following = before.where(~F.col("materialized")).drop(*current.columns[1:]).join(current, "lookup_id")
+        recorded = with_new_keys(following, before, ["lookup_id"]).select(*before.columns)
+        fresh, last_id = current.join(before, "lookup_id", "left_anti"), highest_id(before, "id")
+    numbered = with_ordinal(fresh, ["lookup_id"], "id", start=last_id + 1)
+    added = numbered.withColumns({**settings, "materialized": F.lit(False)})
+    folder.commit(replace(DATASETS, union_all([recorded, added])))
+
+
+@dataclass(frozen=True)
+class Materializer:
+    """Writes the datasets that are recorded in a folder.
+
+    A dataset's two tables are committed together with the digest of their recipe. So after a stop,
+    a finished dataset is recognized and not written again, even if its entry was not updated yet.
     """
-    one_at_a_time = threading.Lock()
-
-    def finish(recipe: Row) -> None:
-        request = recipe.request
-        try:
-            outcome = _write_sides(folder, request, builder.build(recipe.spine_sql, recipe.tables), name_table)
-        except UNUSABLE as error:
-            log.warning(
-                "dataset %r (lookup %d) was not materialized: %s", request.name, request.lookup_id, first_line(error)
-            )
-            return
-        entry = literal_table(folder.spark, [(*request, *outcome)], f"{_REQUEST}, {_OUTCOME}")
-        with one_at_a_time:
-            folder.commit(DATASETS.upsert(folder, entry))
-
-    still_open = _with_spine_sql(chosen.where(~F.col("materialized")), definitions)
-    request = F.struct(*StructType.fromDDL(_REQUEST).names).alias("request")
-    recipes = still_open.select(request, "spine_sql", listed_tables("feature_tables"))
-    deque(as_they_finish(folder.spark, finish, recipes.toLocalIterator()), maxlen=0)
+
+    folder: TableFolder
+    builder: RecipeBuilder
+    name_table: TableNamer = _path_name
+
+    def _finish(self, dataset: Row, is_forced: bool) -> tuple:
+        """Whether the dataset was kept or rebuilt, its ``_OUTCOME`` as read back by its names, and its digest."""
+        spark, request, recipe = self.folder.spark, dataset.request, dataset.recipe
+        digest = digest_of(self.builder.digest(*recipe), request.percentage, request.split_key, request.seed)
+        if (digest, request.target) == (dataset.before.recipe_digest, dataset.before.target) and not is_forced:
+            return "kept", *(dataset.before[name] for name in StructType.fromDDL(_OUTCOME).names), digest
+        sides = TableFolder(spark, f"{self.folder.path}/lookup_{request.lookup_id}")
+        is_written = sides.notes.get("recipe_digest") == digest and not is_forced
+        rows = sides.read(_SIDES[0]) if is_written else self.builder.build(*recipe)
+        require_columns(rows, [*filter(None, [request.target]), request.split_key], "the training set")
+        if not is_written:
+            held_out = is_held_out(column(request.split_key), request.percentage, request.seed)
+            both = divide(rows, held_out, matching="evaluation", others="training", keep_existing=False)
+            sides.commit(both, recipe_digest=digest)
+        names = [self.name_table(request, sides, side) for side in _SIDES]
+        label = (column(request.target) if request.target else F.lit(None)).try_cast("double").alias("label")
+        labels = union_all(spark.table(name).select(label, F.lit(side).alias("side")) for name, side in zip(names, _SIDES))
+        totals = labels.agg(F.count("*"), F.sum("label"), F.count_if(F.col("side") == "evaluation")).first()
+        return "rebuilt", True, rows.columns, *totals, *names, digest
+
+    def bring_up_to_date(
+        self, lookups: DataFrame, settings: dict[str, Column], rebuild: Container[str] = (), reopen_failed: bool = True
+    ) -> DataFrame:
+        """Build the lookups' datasets that are open, out of date or named in ``rebuild``, then update their entries.
+
+        Returns each ``lookup_id`` with its ``outcome``: ``kept``, ``rebuilt`` or ``failed``. A dataset whose
+        SQL, tables or target are unusable stops no other; with ``reopen_failed`` it is no longer materialized.
+        Any other error is raised once the finished datasets have been entered.
+        """
+        faults = []
+
+        def finish(dataset: Row) -> tuple | None:
+            request = dataset.request
+            try:
+                return *request, *self._finish(dataset, request.name in rebuild)
+            except UNUSABLE as error:
+                log.warning("dataset %r (lookup %d) was not built: %s", request.name, request.lookup_id, first_line(error))
+                return *request, "failed", False, *[None] * 7
+            except Exception as error:
+                faults.append(error)
+                return None
+
+        spark, entries = self.folder.spark, self.folder.read(DATASETS)
+        before = entries.select("lookup_id", "id", "target", F.struct("*").alias("before"))
+        datasets = _as_entries(lookups, "spine_sql", "settings").join(before, "lookup_id").withColumns(settings).select(
+            F.struct(*StructType.fromDDL(_REQUEST).names).alias("request"),
+            F.struct("spine_sql", listed_tables("feature_tables"), "settings").alias("recipe"),
+            "before",
+        )
+        finished = filter(None, as_they_finish(spark, finish, takewhile(lambda _: not faults, datasets.toLocalIterator())))
+        results = spool(spark, finished, f"{_REQUEST}, outcome STRING, {_OUTCOME}, recipe_digest STRING")
+        updated = results.where(F.col("materialized") | F.lit(reopen_failed)).drop("outcome")
+        self.folder.commit(replace(DATASETS, with_new_keys(updated, entries, ["lookup_id"])))
+        if faults:
+            raise faults[0]
+        return results.select("lookup_id", "outcome")
 
 
 @entry_point
@@ -158,22 +186,22 @@ def dataset_materialize(
     source_tables: Sequence[str] = defaults.SOURCE_TABLES,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Write each lookup of a project as a training and an evaluation table, and report on each."""
-    projects, lookups, definitions = read_tables(spark, data_dir, "projects", "feature_lookups", "eol_definitions")
+    """Write each lookup of a project as a training and an evaluation table, and report on each.
+
+    A rerun writes only the datasets that are open, or whose lookup, definitions or split have changed.
+    """
+    projects, definitions = read_tables(spark, data_dir, "projects", "eol_definitions")
     owner = first_named(projects, project)
-    in_project = F.col("project_id") == owner.id if owner else F.lit(False)
+    in_project = stored_lookups(spark, data_dir, output_dir).where(F.col("project_id") == F.lit(owner and owner.id))
+    lookups = with_spine_sql(in_project, definitions)
 
-    folder = output_folder(spark, output_dir, "datasets")
-    settings = split_settings(target, percentage, split_key, seed)
-    record_datasets(folder, _with_spine_sql(lookups.where(in_project), definitions), settings)
+    folder = output_folder(spark, output_dir, DATASETS)
+    settings = {"target": F.lit(target), **split_settings(percentage, split_key, seed)}
+    record_datasets(folder, lookups, settings)
     builder = RecipeBuilder(registry_views(spark, data_dir, source_schema, source_tables), key)
-    chosen = DATASETS.read(folder).where(in_project).withColumns(settings)
-    materialize_open_datasets(folder, chosen, definitions, builder, _path_name)
-    return (
-        DATASETS.read(folder)
-        .where(in_project)
-        .select("lookup_id", "name", "eol_id", *StructType.fromDDL(_OUTCOME).names)
-    )
+    outcomes = Materializer(folder, builder).bring_up_to_date(lookups, settings)
+    entries = folder.read(DATASETS).join(outcomes, "lookup_id", "left_semi")
+    return entries.select("lookup_id", "name", "eol_id", *StructType.fromDDL(_OUTCOME).names)
 
 
 @entry_point
@@ -196,23 +224,21 @@ def dataset_catalog_publish(
     Every lookup whose project and definition exist is recorded once, with its table list. The tables
     of the project go into its own catalog and schema. Other projects' entries and tables stay as they are.
     """
-    projects, lookups, definitions = read_tables(spark, data_dir, "projects", "feature_lookups", "eol_definitions")
+    projects, definitions = read_tables(spark, data_dir, "projects", "eol_definitions")
     registry = Registry.configured(spark, config_file)
     create_schema(spark, registry.namespace, registry.location)
-    folder = registry.folder(DATASETS.name)
-    owned = join_many_to_one(lookups, projects.select(F.col("id").alias("project_id")), ["project_id"], "left_semi")
-    settings = split_settings(target, percentage, split_key, seed)
-    record_datasets(folder, _with_spine_sql(owned, definitions), settings)
+    folder, owners = registry.folder(DATASETS), projects.select(F.col("id").alias("project_id"))
+    owned = join_many_to_one(stored_lookups(spark, data_dir), owners, ["project_id"], "left_semi")
+    lookups = with_spine_sql(owned, definitions)
+    settings = {"target": F.lit(target), **split_settings(percentage, split_key, seed)}
+    record_datasets(folder, lookups, settings)
     if owner := first_named(projects, project):
         builder = RecipeBuilder(registry_views(spark, data_dir, source_schema, source_tables), key)
-        name_table = partial(_catalog_name, Namespace(owner.catalog, owner.schema))
-        chosen = DATASETS.read(folder).where(F.col("project_id") == owner.id).withColumns(settings)
-        materialize_open_datasets(folder, chosen, definitions, builder, name_table)
-
-    # A catalog table shows one directory, so the entries are merged into one.
-    folder.commit(replace(DATASETS.name, DATASETS.read(folder)))
-    identifier = registry.namespace.identifier(DATASETS.name)
-    register_table(spark, identifier, f"{_REQUEST}, {_OUTCOME}", Location(*folder.locations(DATASETS.name)))
+        materializer = Materializer(folder, builder, partial(_catalog_name, Namespace(owner.catalog, owner.schema)))
+        materializer.bring_up_to_date(lookups.where(F.col("project_id") == owner.id), settings)
+
+    identifier = registry.namespace.identifier(DATASETS)
+    register_table(spark, identifier, _ENTRY, Location(*folder.locations(DATASETS)))
     return spark.table(identifier).select(
         *("lookup_id", "project_id", "name", "eol_id", "feature_tables", "target", "percentage", "materialized"),
         *("training_table_name", "eval_table_name", "total_rows", "eval_rows"),

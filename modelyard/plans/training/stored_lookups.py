@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import threading
 from collections.abc import Sequence
 from functools import cache
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.entry_points import entry_point
@@ -16,8 +17,10 @@ from modelyard.errors import InvalidInput
 from modelyard.functions.names import comparable_name, quoted
 from modelyard.operators.lookups import Enrichment, FeatureLookup
 from modelyard.plans import defaults
-from modelyard.plans.registry.resolution import RegistryViews
+from modelyard.plans.registry.resolution import RegistryViews, digest_of
 from modelyard.plans.registry.views import first_named
+from modelyard.plans.training.lookup_settings import stored_lookups
+from modelyard.sources.bucketed import published_table
 from modelyard.sources.catalog import Namespace
 from modelyard.sources.scratch import materialize
 from modelyard.sources.stored_sql import VALUE_ERRORS, StoredSql
@@ -49,40 +52,58 @@ def listed_tables(names: str) -> Column:
 
 
 class RecipeBuilder:
-    """Builds training sets, looking every table up by ``key``. Each table is computed and checked only once."""
+    """Builds training sets from stored lookups. Each table is computed and checked only once.
+
+    A recipe is a spine's SQL, the ``listed_tables``, and the ``settings`` of ``stored_lookups``.
+    A table without settings gives all its other columns, by ``key``.
+    """
 
     def __init__(self, views: RegistryViews, key: str):
         self._views, self._key = views, key
-        self._open_listed, self._checked = cache(self._open_listed), set()
+        self._table, self._open_listed, self._checked = cache(self._table), cache(self._open_listed), set()
         self._preparing = threading.Lock()
 
-    def _open_listed(self, name: str | None) -> DataFrame:
+    def _table(self, name: str | None) -> DataFrame | None:
+        """The source table or published feature table of this name. Any other name means a definition's view."""
         if not name:
             raise InvalidInput("a listed table has no name")
         table = self._views.stored_sql.table(name)
-        # A view's rows are needed for the check of their keys and for each join, and must be the same.
-        return materialize(self._views.view(name)) if table is None else table
+        return published_table(self._views.stored_sql.spark, name) if table is None else table
 
-    def build(self, spine_sql: str, tables: Sequence[str | None]) -> DataFrame:
-        """The spine, then all other columns of each listed table. Raises ``InvalidInput`` if one is unusable."""
-        spine = self._views.query(spine_sql)
+    def _open_listed(self, name: str | None) -> DataFrame:
+        # A view's rows are needed for the check of their keys and for each join, and must be the same.
+        return materialize(self._views.view(name)) if self._table(name) is None else self._table(name)
+
+    def _lookups(self, tables: Sequence[str | None], settings: Sequence[Row] | None) -> list[FeatureLookup]:
+        chosen = {name: json.loads(lookup) for name, lookup in settings or ()}
+        plain = {"lookup_key": self._key}
+        return [FeatureLookup.from_dict({**chosen.get(name, plain), "table_name": name}) for name in tables]
+
+    def digest(self, spine_sql: str, tables: Sequence[str | None], settings: Sequence[Row] | None = None) -> str:
+        """A text that changes with the recipe, and with every definition that the recipe reads."""
+        listed_views = [name for name in tables if self._table(name) is None]
+        views = self._views.digests([*self._views.stored_sql.views_read(spine_sql), *listed_views])
+        return digest_of(spine_sql, [lookup.to_dict() for lookup in self._lookups(tables, settings)], views)
+
+    def build(self, spine_sql: str, tables: Sequence[str | None], settings: Sequence[Row] | None = None) -> DataFrame:
+        """The spine, then the features of each listed table. Raises ``InvalidInput`` if one is unusable."""
+        spine, lookups = self._views.query(spine_sql), self._lookups(tables, settings)
         with self._preparing:
-            enrichment = Enrichment(
-                [FeatureLookup(name, self._key) for name in tables], self._open_listed, self._checked
-            )
-            self._checked.update(tables)
+            enrichment = Enrichment(lookups, self._open_listed, self._checked)
+            self._checked.update((one.table_name, tuple(one.table_keys)) for one in lookups if not one.lookup_time)
         return enrichment.apply(spine)
 
 
-def _find_recipe(spark: SparkSession, data_dir: str, project: str, lookup: str) -> tuple[str, list[str | None]]:
-    """A lookup's spine SQL and listed tables. Each step filters by what the one before found, so nothing is joined."""
-    projects, lookups, definitions = read_tables(spark, data_dir, "projects", "feature_lookups", "eol_definitions")
+def _find_recipe(spark: SparkSession, data_dir: str, project: str, lookup: str) -> tuple:
+    """A lookup's recipe. Each step filters by what the one before found, so the registry's tables aren't joined."""
+    projects, definitions = read_tables(spark, data_dir, "projects", "eol_definitions")
     if (owner := first_named(projects, project)) is None:
         raise InvalidInput("there is no such project")
-    chosen = first_named(lookups.where(F.col("project_id") == owner.id).select("*", listed_tables("features")), lookup)
+    lookups = stored_lookups(spark, data_dir).where(F.col("project_id") == owner.id)
+    chosen = first_named(lookups.select("*", listed_tables("features")), lookup)
     if chosen is None or (spine := definitions.where(F.col("id") == chosen.eol_id).first()) is None:
         raise InvalidInput("the lookup or its definition does not exist")
-    return spine.sql_definition, chosen.tables
+    return spine.sql_definition, chosen.tables, chosen.settings
 
 
 @entry_point

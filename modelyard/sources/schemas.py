@@ -43,4 +43,7 @@ SCHEMAS = {
         features ARRAY<STRING>, table_name STRING, list_index INT, experiment_name STRING,
         artifact_location STRING, tags {_TEXT_ENTRIES}, status STRING, end_time TIMESTAMP_NTZ,
         param_key STRING, param_value STRING""",
+    "taxi_trips": """
+        trip_id BIGINT, picked_up_at TIMESTAMP_NTZ, pickup_zone STRING, dropoff_zone STRING, distance_km DOUBLE,
+        fare DOUBLE""",
 }

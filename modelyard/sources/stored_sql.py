@@ -7,11 +7,12 @@ text reads is taken from Spark's parser, so comments, strings, quoting and subqu
 
 from __future__ import annotations
 
-import threading
+import json
+import re
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import lru_cache
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -32,8 +33,17 @@ VALUE_ERRORS = (
     errors.SparkRuntimeException,
 )
 
-_SETTINGS = {"spark.sql.variable.substitute": "false", "spark.sql.legacy.allowAutoGeneratedAliasForView": "true"}
+_SETTINGS = {
+    "spark.sql.variable.substitute": "false",
+    "spark.sql.legacy.allowAutoGeneratedAliasForView": "true",
+    # The limit guards against cycles, and no text that lies on one is ever analyzed.
+    "spark.sql.view.maxNestedViewDepth": str(2**30),
+}
 _REMEMBERED = 1024
+_PUBLICATION = "modelyard.publication"
+
+_GAP = r"(?:\s|--[^\n]*|/\*.*?\*/)*"
+_QUALIFIER_PART = rf"(?:`(?:[^`]|``)*`|\w+){_GAP}\.{_GAP}"
 
 
 class _Mention(NamedTuple):
@@ -70,89 +80,144 @@ def _nodes(plan: JavaObject) -> Iterator[tuple[str, JavaObject]]:
         pending += _items(node.children()) + _items(node.innerChildren())
 
 
+def _column_names(node: JavaObject) -> Iterator[tuple[int, list[str]]]:
+    """Where each column or qualified star in a plan node's own expressions begins, and its lower-cased parts."""
+    pending = _items(node.expressions())
+    while pending:
+        expression = pending.pop()
+        kind, parts = expression.nodeName(), []
+        if kind == "UnresolvedAttribute":
+            parts = _items(expression.nameParts())
+        elif kind.startswith("UnresolvedStar") and expression.target().isDefined():
+            parts = [*_items(expression.target().get()), "*"]
+        if len(parts) > 1:
+            yield expression.origin().startIndex().get(), [part.lower() for part in parts]
+        pending += _items(expression.children())
+
+
+def _qualified_by(parts: list[str], scope: Sequence[str], views: Mapping[str, DataFrame]) -> tuple[str | None, int]:
+    """The first relation in scope that the leading parts of a column's name mean, and how many parts those are."""
+    for size in range(min(len(parts) - 1, 3), 0, -1):
+        for name in scope:
+            if f".{name.lower()}".endswith("." + ".".join(parts[:size])):
+                if name not in views or parts[size] in ("*", *map(str.lower, views[name].columns)):
+                    return name, size
+    return None, 0
+
+
 class StoredSql:
-    """Resolves stored queries against one schema.
+    """Resolves stored queries against some tables of one schema; no other table of the catalog can be read.
 
     It works in a session of its own, where the caller's temporary views cannot shadow a table and
     ``${...}`` is not replaced by settings or environment variables.
     """
 
-    def __init__(self, spark: SparkSession, namespace: Namespace):
-        self.spark, self._namespace = spark, namespace
+    def __init__(self, spark: SparkSession, namespace: Namespace, tables: Iterable[str]):
+        self.spark, self._namespace, self._publication = spark, namespace, uuid.uuid4().hex
+        self._tables = {self._full_name([name]): namespace.identifier(name) for name in tables}
         self._session = sibling_session(spark, _SETTINGS)
         self._session.sql(f"USE {quoted(*namespace)}")
-        self._parser = self._session._jsparkSession.sessionState().sqlParser()
-        self._one_at_a_time = threading.Lock()
-        self._parse, self.table = lru_cache(_REMEMBERED)(self._parse), lru_cache(_REMEMBERED)(self.table)
+        state = self._session._jsparkSession.sessionState()
+        self._parser, self._catalog = state.sqlParser(), state.catalog()
+        self._parse, self._columns = lru_cache(_REMEMBERED)(self._parse), lru_cache(_REMEMBERED)(self._columns)
+        self._create_schema = lru_cache(_REMEMBERED)(partial(create_schema, self._session))
 
     @classmethod
-    def over(cls, spark: SparkSession, data_dir: str, namespace: Namespace, tables: Iterable[str]) -> StoredSql:
+    def over(cls, spark: SparkSession, data_dir: str, namespace: Namespace, tables: Sequence[str]) -> StoredSql:
         """Register tables of the data folder in ``namespace``, and resolve queries against them."""
         register_tables(spark, data_dir, namespace, tables)
-        return cls(spark, namespace)
+        return cls(spark, namespace, tables)
+
+    def _full_name(self, parts: Sequence[str]) -> str:
+        return ".".join([*self._namespace[: max(3 - len(parts), 0)], *parts]).encode().lower().decode()
 
     def table(self, name: str) -> DataFrame | None:
-        """The catalog table with this three-level name; None if there is none, or only a view."""
-        parts = name.split(".")
-        if len(parts) != 3 or not all(parts):
-            return None
-        try:
-            entry = self.spark.catalog.getTable(quoted(*parts))
-        except errors.AnalysisException:
-            return None
-        return None if entry.tableType == "VIEW" else self.spark.table(quoted(*parts))
+        """The source table with this three-level name, with A-Z lower-cased, if there is one."""
+        return self.spark.table(self._tables[name]) if name in self._tables else None
 
-    def _parse(self, text: str) -> tuple[list[_Mention], set[str]]:
-        """The text's mentions of anything but catalog tables, and the names that its WITH clauses give."""
+    def _parse(self, text: str) -> list[_Mention]:
+        """The text's mentions of anything but source tables and its own WITH clauses."""
         with _refusing_invalid_sql():
             nodes = list(_nodes(self._parser.parsePlan(text)))
         clauses = (_items(node.innerChildren()) for kind, node in nodes if kind == "UnresolvedWith")
-        own_names, mentions = {clause.alias().lower() for some in clauses for clause in some}, []
+        own_names, mentions = {clause.alias().lower() for some in clauses for clause in some}, set()
         for kind, node in nodes:
             if kind == "PlanWithUnresolvedIdentifier":
                 raise InvalidInput("it computes the name of a table")
             if kind == "UnresolvedRelation":
-                parts = _items(node.multipartIdentifier())
-                name = ".".join([*self._namespace[: max(3 - len(parts), 0)], *parts]).encode().lower().decode()
-                if not (len(parts) == 1 and parts[0].lower() in own_names) and self.table(name) is None:
-                    mentions.append(
-                        _Mention(node.origin().startIndex().get(), node.origin().stopIndex().get() + 1, name)
-                    )
-        return sorted(set(mentions)), own_names
+                name = self._full_name(parts := _items(node.multipartIdentifier()))
+                if not (len(parts) == 1 and parts[0].lower() in own_names) and name not in self._tables:
+                    mentions.add(_Mention(node.origin().startIndex().get(), node.origin().stopIndex().get() + 1, name))
+        return sorted(mentions)
 
     def views_read(self, text: str) -> list[str]:
-        """The three-level names, with A-Z lower-cased, that a text reads and that are not catalog tables."""
-        return sorted({mention.name for mention in self._parse(text)[0]})
+        """The three-level names, with A-Z lower-cased, that a text reads and that are not source tables."""
+        return sorted({mention.name for mention in self._parse(text)})
+
+    def _qualifiers(self, text: str, views: Mapping[str, DataFrame]) -> set[_Mention]:
+        """Where columns and stars are qualified with a view's name, in one to three parts and up to the last dot."""
+        view_at, found = {mention.start: mention.name for mention in self._parse(text)}, set()
+
+        def visit(node: JavaObject, outer: list[str]) -> list[str]:
+            """Search a plan, and return the names under which its relations are visible from above."""
+            kind, visible = node.nodeName(), []
+            if kind == "UnresolvedRelation":
+                own = ".".join(_items(node.multipartIdentifier()))
+                return [view_at.get(node.origin().startIndex().get(), own)]
+            for child in _items(node.children()):
+                visible += visit(child, outer)
+            for inner in _items(node.innerChildren()):
+                visit(inner, visible + outer)
+            for start, parts in _column_names(node):
+                name, size = _qualified_by(parts, visible + outer, views)
+                if name in views and (qualifier := re.compile(_QUALIFIER_PART * size, re.S).match(text, start)):
+                    found.add(_Mention(*qualifier.span(), name))
+            return [node.alias()] if kind == "SubqueryAlias" else visible
+
+        visit(self._parser.parsePlan(text), [])
+        return found
 
     def query(self, text: str, views: Mapping[str, DataFrame] | None = None) -> DataFrame:
         """The lazy result of one query, as a DataFrame of the caller's session.
 
         ``views`` gives the rows of all its ``views_read``. Without it, those come from the catalog.
         """
-        mentions, own_names = self._parse(text) if views else ([], set())
-        result, stand_ins = f"stored_{uuid.uuid4().hex}", {}
-        for start, end, name in reversed(mentions):
-            # A view keeps its short name where that is free, since columns may be qualified with it.
-            short = name.rpartition(".")[2]
-            is_free = short.isidentifier() and short not in {*own_names, *stand_ins.values()}
-            hides_table = self.table(".".join([*self._namespace, short])) is not None
-            stand_ins.setdefault(name, short if is_free and not hides_table else f"{result}_{len(stand_ins)}")
-            text = text[:start] + quoted(stand_ins[name]) + text[end:]
-        with self._one_at_a_time, _refusing_invalid_sql():
+        result = f"stored_{uuid.uuid4().hex}"
+        stand_ins = {name: f"{result}_{number}" for number, name in enumerate(views or ())}
+        if views:
+            endings = dict.fromkeys(self._parse(text), "") | dict.fromkeys(self._qualifiers(text, views), ".")
+            for (start, end, name), ending in sorted(endings.items(), reverse=True):
+                text = text[:start] + quoted(stand_ins[name]) + ending + text[end:]
+        with _refusing_invalid_sql():
             try:
                 for name, stand_in in stand_ins.items():
-                    move_to(self._session, views[name]).createTempView(quoted(stand_in))
+                    move_to(self._session, views[name]).createTempView(stand_in)
                 self._session.sql(f"CREATE TEMPORARY VIEW {result} AS {text}")
                 return move_to(self.spark, self._session.table(result))
             finally:
                 for view in (result, *stand_ins.values()):
                     self._session.catalog.dropTempView(view)
 
-    def publish(self, namespace: Namespace, name: str, text: str) -> None:
-        """Create or replace a permanent view, and its schema where absent."""
-        with self._one_at_a_time, _refusing_invalid_sql():
-            create_schema(self._session, namespace)
-            self._session.sql(f"CREATE OR REPLACE VIEW {namespace.identifier(name)} AS {text}")
+    def _columns(self, view: str) -> list[str] | None:
+        """The columns of a view that was published from here. The catalog keeps track of those, by a mark."""
+        try:
+            entry = self._catalog.getTableMetadata(self._parser.parseTableIdentifier(quoted(*view.split(".")[1:])))
+        except errors.AnalysisException:
+            return None
+        is_own = view.startswith("spark_catalog.") and entry.properties().get(_PUBLICATION).contains(self._publication)
+        return [field["name"] for field in json.loads(entry.schema().json())["fields"]] if is_own else None
+
+    def publish(self, namespace: Namespace, name: str, text: str) -> list[str]:
+        """Create or replace a permanent view, once, and its schema where absent. Returns the view's columns."""
+        mark = f"TBLPROPERTIES ('{_PUBLICATION}' = '{self._publication}')"
+        with _refusing_invalid_sql():
+            self._create_schema(namespace)
+            self._session.sql(f"CREATE OR REPLACE VIEW {namespace.identifier(name)} {mark} AS {text}")
+        return self._columns(self._full_name([*namespace, name]))
+
+    def is_unpublished(self, view: str) -> bool:
+        """Whether a view, whose turn must be over, was not published from here."""
+        return self._columns(view) is None
 
 
 def published_views_within(rows: DataFrame) -> set[str]:

@@ -110,6 +110,8 @@ class _Maker:
             "params": self.some(self.entry(PARAM_KEYS, PARAM_VALUES), 8),
             "tags": self.some(tag, 8),
         }
+        if lists["tags"]:
+            lists["tags"].append({"key": "user", "value": f"user{number % 2}"})
         info = {
             "run_name": self.pick(["try", "try", "my BaseLine", "", None]),
             "status": self.pick(STATUSES),
@@ -132,6 +134,9 @@ class _Maker:
             "metrics": self.some(metric, 20),
             "parameters": self.some(self.entry(PARAM_KEYS, PARAM_VALUES)),
         }
+        if info["metrics"] and number % 2:
+            scores = zip(("rmse", "mae", "r2_score"), random.Random(number).choices(NUMBERS, k=3))
+            info["metrics"] += [{"key": key, "value": value, "dataset_name": "test"} for key, value in scores]
         return {"model_id": f"model{number}", "experiment_id": self.pick("000129"), "info": info}
 
     def job(self, number: int) -> dict:
@@ -149,7 +154,8 @@ class _Maker:
             "continuous": self.maybe({"enabled": self.pick([True, False, None])}),
             "tags": self.maybe(tags),
         }
-        return {"job_id": number, "created_time": self.millis(), "settings": self.maybe(settings)}
+        creator = {"creator_user_name": [None, "user0", "user1"][number % 3]}
+        return {"job_id": number, "created_time": self.millis(), **creator, "settings": self.maybe(settings)}
 
     def poll(self, run_id: int, minute: int) -> dict:
         result = self.pick(["SUCCESS", "SUCCESS", "FAILED", "FAILED", "TIMEDOUT", "CANCELED", "failed", None])
@@ -216,6 +222,11 @@ class _Maker:
             "next_spend": self.pick(NUMBERS),
         }
 
+    def trip(self, number: int) -> dict:
+        zones = {name: self.pick(["A", "B", "", None]) for name in ("pickup_zone", "dropoff_zone")}
+        measures = {name: self.pick([*NUMBERS, -0.0, -0.1, 1e9, -999_999_999.5]) for name in ("distance_km", "fare")}
+        return {"trip_id": number, **zones, **measures}
+
     def with_copies(self, rows: list[dict]) -> list[dict]:
         return rows + self.random.choices(rows, k=len(rows) // 4)
 
@@ -245,11 +256,12 @@ class _Maker:
             "customer_features": [self.customer(number) for number in range(1, 21)],
             "observations": self.with_copies([self.observation(number) for number in range(300)]),
             "write_requests": self.with_copies([self.request(number) for number in range(900)]),
+            "taxi_trips": self.with_copies([self.trip(number) for number in range(200)]),
         }
 
 
 def fill_with_odd_rows(workspace: Workspace, seed: int) -> Workspace:
-    """Write all twelve workspace tables."""
+    """Write all thirteen workspace tables."""
     maker = _Maker(seed)
     for name, rows in maker.tables().items():
         maker.random.shuffle(rows)

@@ -185,7 +185,7 @@ def test_fares_of_held_out_trips_follow_the_route(spark, workspace):
     ]
     columns = ("trip_id", "pickup_zone", "dropoff_zone", "fare")
     schema = "trip_id INT, pickup_zone INT, dropoff_zone INT, fare DOUBLE"
-    workspace.add("trips", [dict(zip(columns, trip)) for trip in trips + odd + trips[:50]], schema)
+    workspace.add("taxi_trips", [dict(zip(columns, trip)) for trip in trips + odd + trips[:50]], schema)
 
     predicted = fare_prediction(spark, workspace.data, output_dir=workspace.output).toPandas()
     assert predicted["trip_id"].is_unique and np.isfinite(predicted["predicted_fare"]).all()
@@ -198,3 +198,9 @@ def test_fares_of_held_out_trips_follow_the_route(spark, workspace):
     from_costly_zone, unknown = (row.predicted_fare for row in model.predict(unseen).orderBy("pickup_zone").collect())
     assert from_costly_zone > unknown + 5
     assert unknown == model.mean_fare
+
+
+def test_fares_of_the_sample_are_predicted_far_better_than_by_one_price(spark, sample_dir):
+    predicted = fare_prediction(spark, sample_dir).where("fare > 0 AND NOT isnan(fare)").toPandas()
+    fares = predicted["fare"]
+    assert (predicted["predicted_fare"] - fares).abs().median() < 0.8 * (fares - fares.median()).abs().median()

@@ -7,23 +7,28 @@ import math
 
 import pytest
 from pyspark.errors import ArithmeticException
+from pyspark.sql import functions as F
 
 from modelyard.errors import InvalidInput
 from modelyard.expected_sql import expected_sql
 from modelyard.operators import lookups as lookup_operator
 from modelyard.plans.registry.sync import registry_sync
 from modelyard.plans.registry.views import eol_save_publish, eol_view_publish
+from modelyard.plans.training.customer_profiles import feature_table_publish
 from modelyard.plans.training.datasets import DATASETS, dataset_catalog_publish, dataset_materialize
 from modelyard.plans.training.exploration import sql_query
+from modelyard.plans.training.refresh import dataset_refresh
 from modelyard.plans.training.spines import nested_spines_materialize
 from modelyard.plans.training.stored_lookups import RecipeBuilder, registry_views, stored_lookup_training_set
-from modelyard.sources.folders import TableFolder
+from modelyard.sources.folders import TableFolder, replace
+from modelyard.sources.tables import read_table
 from tests.support import (
     assert_same_rows,
     project_fields,
     request,
     rows_of,
     run_duckdb,
+    session_settings,
     stopping_at_commit,
     watching_writes,
 )
@@ -315,7 +320,7 @@ def test_after_a_stop_only_open_datasets_are_written(spark, registry):
     workspace = registry("stopped", [("spine", SPINE)], [(1, []), (1, [FEATURES])])
     with stopping_at_commit(folder="lookup_2"):
         dataset_materialize(spark, workspace.data, project="p", percentage=50, output_dir=workspace.output)
-    entries = DATASETS.read(TableFolder(spark, f"{workspace.output}/datasets"))
+    entries = TableFolder(spark, f"{workspace.output}/datasets").read(DATASETS)
     assert_same_rows(
         entries.select("materialized", "target", "percentage"), [(True, "label", 50.0), (False, "label", 50.0)]
     )
@@ -323,3 +328,98 @@ def test_after_a_stop_only_open_datasets_are_written(spark, registry):
     report = dataset_materialize(spark, workspace.data, project="p", percentage=50, output_dir=workspace.output)
     assert_same_rows(report.select("lookup_id", "materialized", "total_rows"), [(1, True, 60), (2, True, 60)])
     assert [TableFolder(spark, f"{workspace.output}/datasets/lookup_{n}").version for n in (1, 2)] == [1, 1]
+
+
+def test_whatever_publishes_as_a_view_also_builds_as_a_spine(spark, registry):
+    texts = [
+        "SELECT spark_catalog.team.v.observation_id, TEAM . /* v. */ `v`.label FROM spark_catalog.team.v",
+        "SELECT observations.* FROM spark_catalog.team.observations",
+        "SELECT team.observations.* EXCEPT (customer_id), observations.channel, 'team.observations.x' AS text"
+        " FROM team.observations JOIN observations ON team.observations.observation_id = shop.observations.observation_id",
+        "WITH v AS (SELECT v.label FROM team.v) SELECT v.label FROM v",
+        "SELECT v.label FROM team.v WHERE EXISTS (SELECT 1 FROM customer_features WHERE age > team.v.customer_id)",
+        "SELECT info.label FROM team.info",
+    ]
+    sources = [("v", SPINE), ("observations", SPINE), ("info", "SELECT struct(1 AS label) AS info")]
+    workspace = registry("team", [*((f"q{n}", text) for n, text in enumerate(texts)), *sources])
+    published = eol_view_publish(spark, workspace.data, project="p").where("status = 'published'")
+    built = nested_spines_materialize(spark, workspace.data, eol_ids=range(1, 10))
+    assert_same_rows(*(report.select("eol_id", "column_names", "row_count") for report in (built, published)))
+    assert built.count() == 9
+
+
+def test_no_table_but_the_sources_can_be_read(spark, registry, tmp_path):
+    spark.range(1).toDF("customer_id").write.saveAsTable("default.payroll", path=str(tmp_path / "payroll"))
+    workspace = registry("prying", [("leak", "FROM default.payroll"), ("spine", SPINE)], [(2, ["spark_catalog.default.payroll"])])
+    try:
+        assert eol_view_publish(spark, workspace.data, project="p").where("eol_id = 1").first().status == "failed"
+        assert not nested_spines_materialize(spark, workspace.data, eol_ids=[1]).first().materialized
+        assert stored_lookup_training_set(spark, workspace.data, project="p", lookup="lookup 1").isEmpty()
+    finally:
+        spark.sql("DROP TABLE default.payroll")
+
+
+def test_a_stored_lookup_can_list_a_published_feature_table(spark, registry):
+    workspace = registry("profiled", [("spine", SPINE)], [(1, ["spark_catalog.profiled.Customers"])])
+    feature_table_publish(spark, workspace.data, table_name="spark_catalog.profiled.customers")
+    built = stored_lookup_training_set(spark, workspace.data, project="p", lookup="lookup 1")
+    assert_same_rows(built.groupBy("age", "visit_count").count(), [(30, 0, 20), (None, None, 40)])
+
+
+def test_a_chain_deeper_than_the_sessions_limit_is_published_in_few_jobs(spark, registry):
+    def save(number):
+        text = f"FROM chained.v{number - 1}" if number else SPINE
+        return request(100 - number, "save_eol", project_id=1, name=f"v{number}", sql_definition=text)
+
+    workspace = registry("chained", []).add("write_requests", map(save, range(25)))
+    next_job = spark.sparkContext._jsc.sc().dagScheduler().nextJobId
+    jobs_before = next_job()
+    with session_settings(spark, {"spark.sql.view.maxNestedViewDepth": "10"}):
+        assert_same_rows(eol_save_publish(spark, workspace.data).groupBy("status").count(), [("published", 25)])
+    assert next_job() - jobs_before < 5 * 25
+    assert spark.table("chained.v24").count() == 60
+
+
+def change_in_place(spark, workspace, table, row_id, **values):
+    rows = read_table(spark, workspace.data, table)
+    changes = {name: F.when(F.col("id") == row_id, F.lit(value)).otherwise(F.col(name)) for name, value in values.items()}
+    TableFolder(spark, f"{workspace.data}/{table}").commit(replace(table, rows.withColumns(changes)))
+
+
+def test_a_corrected_lookup_is_materialized_by_the_rerun_under_its_id(spark, registry):
+    workspace = registry("corrected", [("spine", SPINE)], [(1, [FEATURES[:-1]])])
+    assert not dataset_materialize(spark, workspace.data, project="p", output_dir=workspace.output).first().materialized
+    change_in_place(spark, workspace, "feature_lookups", 1, features=[FEATURES])
+    dataset_materialize(spark, workspace.data, project="p", output_dir=workspace.output)
+    entries = TableFolder(spark, f"{workspace.output}/datasets").read(DATASETS)
+    assert_same_rows(entries.select("id", "feature_tables", "materialized", "total_rows"), [(1, [FEATURES], True, 60)])
+
+
+def test_a_refresh_rebuilds_just_what_is_out_of_date(spark, registry):
+    definitions = [("spine", SPINE), ("visits", "FROM fresh.counted"), ("counted", VISITS)]
+    workspace = registry("fresh", definitions, [(1, [FEATURES]), (1, ["spark_catalog.fresh.visits"]), (1, ["a.b.c"])])
+
+    def refresh(**options):
+        report = dataset_refresh(spark, workspace.data, project="p", lookup="lookup 1", output_dir=workspace.data, **options)
+        return [(row.outcome, row.total_rows, row.bronze_rows, row.age_sum) for row in report.sort("lookup_id").collect()]
+
+    def sides(lookup_id):
+        return TableFolder(spark, f"{workspace.data}/datasets/lookup_{lookup_id}")
+
+    failed = ("failed", None, None, None)
+    assert refresh(tables=None) == [("kept", 60, 0, 600), ("kept", 60, 0, 0), failed]
+    held_out = rows_of(sides(1).read("evaluation").select("observation_id"))
+    with stopping_at_commit(folder="datasets/lookup_1"):
+        refresh()
+    assert refresh(tables=None) == [("rebuilt", 60, 40, 1320), ("kept", 60, 0, 0), failed]
+    assert rows_of(sides(1).read("evaluation").select("observation_id")) == held_out
+    stored = stored_lookup_training_set(spark, workspace.data, project="p", lookup="lookup 1")
+    assert_same_rows(stored, sides(1).read("training").union(sides(1).read("evaluation")))
+
+    change_in_place(spark, workspace, "eol_definitions", 3, sql_definition=VISITS.replace("visits", "age"))
+    assert refresh() == [("kept", 60, 40, 1320), ("rebuilt", 60, 0, 800), failed]
+    misspelt = [{"table_name": FEATURES, "lookup_key": "customer_id", "feature_names": ["aeg"]}]
+    assert refresh(tables=misspelt, rebuild=["lookup 2"]) == [failed, ("rebuilt", 60, 0, 800), failed]
+    assert (sides(1).version, sides(2).version) == (2, 3)
+    entries = TableFolder(spark, f"{workspace.data}/datasets").read(DATASETS)
+    assert_same_rows(entries.select("id", "lookup_id", "materialized"), [(1, 1, True), (2, 2, True), (3, 3, False)])
