@@ -29,9 +29,9 @@ def point_order() -> Column:
 
 
 def latest_points(points: DataFrame) -> DataFrame:
-    """The last point of each run and metric, ignoring points without a key or a value."""
+    """The ``latest`` point of each run and metric, ignoring points without a key or a value."""
     usable = points.where((F.col("key") != "") & F.isnotnull("value"))
-    return usable.groupBy(*CURVE).agg(F.max(point_order()).alias("latest")).select(*CURVE, "latest.*")
+    return usable.groupBy(*CURVE).agg(F.max(point_order()).alias("latest"))
 
 
 def unknown_runs(points: DataFrame, runs: DataFrame) -> DataFrame:
@@ -153,7 +153,7 @@ def upsert_metrics(current: DataFrame, points: DataFrame, runs: DataFrame) -> Da
     A point always replaces a value from the run record, but another point only if it is later, so
     batches may be repeated or come out of order. ``outcome`` compares with the run record.
     """
-    latest = latest_points(points).select(*CURVE, point_order().alias("logged"))
+    latest = latest_points(points).withColumnRenamed("latest", "logged")
     logged = latest.join(run_ids(runs), "run_id")
     before = F.col("outcome")
     winner = F.coalesce(F.greatest("logged", F.when(before != "kept", point_order())), point_order())

@@ -36,12 +36,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes of a file, or of all files within a folder."""
-    file_system, location = locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents where absent."""
     file_system, location = locate(spark, path)

@@ -11,9 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,16 +27,12 @@ _ROUTE = "routed_to"
 
 @dataclass(frozen=True)
 class Write:
-    """Rows bound for one table, or for several with ``route`` naming the table of each row.
-
-    The directories that the write ``absorbs`` leave the table, since ``rows`` covers what they hold.
-    """
+    """Rows bound for one table, or for several with ``route`` naming the table of each row."""
 
     rows: DataFrame
     tables: tuple[str, ...]
     keep_existing: bool
     route: Column | None = None
-    absorbs: Sequence[str] = ()
 
 
 def replace(table: str, rows: DataFrame) -> Write:
@@ -79,12 +73,12 @@ class TableFolder:
         """The Parquet directories that make up the table, oldest first."""
         return [f"{self.path}/{part}" for part in self._parts(table)]
 
-    def read(self, table: str, locations: Sequence[str] = ()) -> DataFrame:
-        """The table as of this version, or some of its ``locations``. Later commits don't disturb the result."""
+    def read(self, table: str) -> DataFrame:
+        """The table as of this version. Later commits don't disturb the result."""
         if not self.has(table):
             raise InvalidInput(f"{self.path} has no table {table!r}")
         schema = StructType.fromJson(self._tables[table]["schema"])
-        return self.spark.read.schema(schema).parquet(*(locations or self.locations(table)))
+        return self.spark.read.schema(schema).parquet(*self.locations(table))
 
     def commit(self, *writes: Write, **notes: Any) -> TableFolder:
         """Carry out the writes, then publish them and the notes as the next version."""
@@ -109,11 +103,8 @@ class TableFolder:
             for part in parts.values():
                 files.make_folder(self.spark, f"{self.path}/{part}")
         schema = write.rows.schema.jsonValue()
-        return {table: {"schema": schema, "parts": [*self._kept(table, write), part]} for table, part in parts.items()}
-
-    def _kept(self, table: str, write: Write) -> list[str]:
-        existing = self._parts(table) if write.keep_existing else []
-        return [part for part in existing if f"{self.path}/{part}" not in write.absorbs]
+        kept = {table: self._parts(table) if write.keep_existing else [] for table in parts}
+        return {table: {"schema": schema, "parts": [*kept[table], part]} for table, part in parts.items()}
 
     def _parts(self, table: str) -> list[str]:
         return self._tables[table]["parts"] if self.has(table) else []
@@ -136,38 +127,3 @@ class TableFolder:
 def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> TableFolder:
     """The folder ``name`` within ``output_dir``, or, for a trial without one, a new scratch folder."""
     return TableFolder(spark, f"{output_dir}/{name}" if output_dir else scratch.new_path(spark, name))
-
-
-@dataclass(frozen=True)
-class MergedTable:
-    """A table that takes many small upserts without being rewritten for each.
-
-    ``merge`` combines rows that describe the same thing into one row of the same shape, and must
-    give the same result however the rows were batched. Upserts are appended and merged on reading.
-    Once there are ``max_parts`` of them, the next one takes in the small parts. A large part is
-    rewritten only when the smaller ones add up to half its size, so they have paid for that.
-    """
-
-    name: str
-    merge: Callable[[DataFrame], DataFrame]
-    max_parts: int = 16
-
-    def read(self, folder: TableFolder) -> DataFrame:
-        """The current rows."""
-        rows = folder.read(self.name)
-        return rows if len(folder.locations(self.name)) == 1 else self.merge(rows)
-
-    def upsert(self, folder: TableFolder, rows: DataFrame) -> Write:
-        """The write that merges in ``rows``, which must be merged among themselves already."""
-        if len(folder.locations(self.name)) < self.max_parts:
-            return append(self.name, rows)
-        small = self._small_parts(folder)
-        merged = self.merge(folder.read(self.name, small).unionByName(rows))
-        return Write(merged, (self.name,), keep_existing=True, absorbs=small)
-
-    def _small_parts(self, folder: TableFolder) -> list[str]:
-        sizes = {location: files.size(folder.spark, location) for location in folder.locations(self.name)}
-        ascending = sorted(sizes.values())
-        due = (size for size, smaller in zip(ascending[1:], accumulate(ascending)) if size <= 2 * smaller)
-        largest = max(due, default=ascending[0])
-        return [location for location, size in sizes.items() if size <= largest]

@@ -4,6 +4,6 @@ Each job takes in the files that have arrived since it last ran, ``files_per_bat
 returns the table afterwards. Run it again with the same ``output_dir`` to go on, or set
 ``spark.modelyard.pollInterval`` to keep it running.
 
-No row is ever too late, so there is no watermark. Where repeats must be dropped, Spark's state store
-remembers the keys seen so far. Everything else is reduced per micro-batch and merged into the output table.
+Whatever a stream must remember lies in Spark's state store, on disk, and no batch reads the output
+of earlier ones. No row is dropped for being late: where windows close, late rows go to a side table.
 """

@@ -4,97 +4,41 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.entry_points import entry_point
 from modelyard.functions.text import is_filled
-from modelyard.operators.sets import newest_per_key
 from modelyard.plans.requests import is_action
 from modelyard.plans.tracking.records import STATUS_COUNTS, live, once_per_run
-from modelyard.sources.folders import MergedTable, TableFolder, Write, output_folder
-from modelyard.sources.scratch import materialize
+from modelyard.sources.folders import output_folder
 from modelyard.sources.tables import read_stream, read_tables
-from modelyard.streaming.sinks import drain
+from modelyard.streaming.state import keep_current
 
-_COUNTS = ("total_runs", *STATUS_COUNTS.values(), "updated_runs")
 
-# A batch reads only the statuses in the buckets of its own runs. This also bounds the list of them.
-_BUCKETS = 2**16
-
-
-def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("experiment_id").agg(*(F.sum(name).alias(name) for name in _COUNTS))
-
-
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64("run_id"), F.lit(_BUCKETS)).cast("int").alias("bucket")
-
-
-def _by_bucket(statuses: DataFrame) -> DataFrame:
-    """Ordered so that Parquet's statistics let a scan skip the files and pages of other buckets."""
-    return statuses.select("*", _bucket()).repartitionByRange("bucket").sortWithinPartitions("bucket")
-
-
-def _newest_status(statuses: DataFrame) -> DataFrame:
-    """Each run's status from its highest request; the stored one, which has none, is the oldest."""
-    newest = F.max(F.struct("request_id", "status")).alias("newest")
-    return statuses.groupBy("run_id", "experiment_id").agg(newest).select("run_id", "experiment_id", "newest.*")
-
-
-RUN_STATUSES = MergedTable("run_statuses", lambda statuses: _by_bucket(_newest_status(statuses)))
-RUN_COUNTS = MergedTable("run_counts", _add_up)
-
-
-def _counted(statuses: DataFrame, sign: int) -> DataFrame:
-    """What each run adds to, or with a negative ``sign`` takes from, its experiment's counts."""
-
-    def one_if(condition: Column) -> Column:
-        return F.when(condition, sign).otherwise(0)
-
-    return statuses.select(
-        "experiment_id",
-        F.lit(sign).alias("total_runs"),
-        *(one_if(F.col("status") == status).alias(name) for status, name in STATUS_COUNTS.items()),
-        one_if(F.isnotnull("request_id")).alias("updated_runs"),
-    )
-
-
-def _start_from(folder: TableFolder, runs: DataFrame) -> None:
+def run_counts(runs: DataFrame, experiments: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each live experiment's runs by status, where a run's ``newest`` update takes the place of its stored status."""
     stored = once_per_run(runs.select("run_id", "experiment_id", "info.status"))
-    statuses = stored.withColumn("request_id", F.lit(None).cast("bigint"))
-    counts = _add_up(_counted(statuses, 1))
-    folder.commit(RUN_STATUSES.upsert(folder, _by_bucket(statuses)), RUN_COUNTS.upsert(folder, counts))
-
-
-def _record_batch(folder: TableFolder, updates: DataFrame) -> list[Write]:
-    """Move only the runs that the batch changes from their old count to their new one."""
-    newest = newest_per_key(updates, ["run_id"], "request_id").select(
-        "run_id", F.struct("request_id", "status").alias("update")
+    current = F.coalesce("newest.status", "status")
+    counts = (
+        stored.join(updates, "run_id", "left")
+        .groupBy("experiment_id")
+        .agg(
+            F.count("*").alias("total_runs"),
+            *(F.count_if(current == status).alias(name) for status, name in STATUS_COUNTS.items()),
+            F.count("newest").alias("updated_runs"),
+        )
     )
-    buckets = ", ".join(str(bucket) for (bucket,) in updates.select(_bucket()).distinct().collect())
-    nearby = folder.read(RUN_STATUSES.name).where(f"bucket IN ({buckets or 'NULL'})")
-    touched = _newest_status(nearby.join(newest, "run_id", "left_semi"))
-    is_newer = F.isnull("request_id") | (F.col("update.request_id") > F.col("request_id"))
-    before = materialize(touched.join(newest, "run_id").where(is_newer))
-    after = before.select("run_id", "experiment_id", "update.*")
-    difference = _add_up(_counted(before, -1).unionByName(_counted(after, 1)))
-    return [RUN_STATUSES.upsert(folder, _by_bucket(after)), RUN_COUNTS.upsert(folder, difference)]
+    return live(experiments).select("experiment_id").join(counts, "experiment_id", "left").fillna(0)
 
 
 @entry_point
 def stream_experiment_summary(
     spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each live experiment's run counts by status current as updates of its runs arrive.
-
-    The runs are those that were stored when the stream first started.
-    """
-    folder = output_folder(spark, output_dir, "experiment_counts")
-    runs, experiments = read_tables(spark, data_dir, "experiment_runs", "experiments")
-    if not folder.version:
-        _start_from(folder, runs)
+    """Keep each live experiment's run counts by status current as updates of its runs arrive."""
     requests = read_stream(spark, data_dir, "write_requests", files_per_batch)
     updates = requests.where(is_action("update_run") & F.isnotnull("run_id") & is_filled(F.col("status")))
-    drain(updates.select("run_id", "request_id", "status"), folder, partial(_record_batch, folder))
-    return live(experiments).select("experiment_id").join(RUN_COUNTS.read(folder), "experiment_id", "left").fillna(0)
+    newest = updates.groupBy("run_id").agg(F.max(F.struct("request_id", "status")).alias("newest"))
+    count = partial(run_counts, *read_tables(spark, data_dir, "experiment_runs", "experiments"))
+    return keep_current(newest, output_folder(spark, output_dir, "experiment_counts"), "run_counts", count)

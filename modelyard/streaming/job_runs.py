@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from modelyard.entry_points import entry_point
 from modelyard.operators.joins import join_many_to_one
-from modelyard.operators.sets import newest_per_key
-from modelyard.plans.jobs.runs import FAILURE_STATES, flat_runs
+from modelyard.plans.jobs.runs import FAILURE_STATES, flat_run_fields
 from modelyard.plans.jobs.settings import flat_jobs
-from modelyard.sources.folders import MergedTable, output_folder
+from modelyard.sources.folders import output_folder
 from modelyard.sources.tables import read_stream, read_table
-from modelyard.streaming.sinks import append_once, keep_current
+from modelyard.streaming.sinks import append_once
+from modelyard.streaming.state import keep_current
 
-JOB_RUN_STATES = MergedTable("job_run_states", partial(newest_per_key, keys=["run_id"], version="fetched_at"))
 CHANNELS = ("email", "webhook")
 
 _FAILURE = ("run_id", "job_id", "result_state")
@@ -35,8 +34,14 @@ def stream_job_run_states(
     spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a flat table of every job run's current state; an older poll that arrives late replaces nothing."""
+
+    def flatten(runs: DataFrame) -> DataFrame:
+        return runs.select("run_id", "poll.*").select("run_id", "job_id", *flat_run_fields(), "fetched_at")
+
     polls = read_stream(spark, data_dir, "job_runs", files_per_batch)
-    return keep_current(polls, output_folder(spark, output_dir, "job_run_states"), JOB_RUN_STATES, flat_runs)
+    poll = F.struct("fetched_at", *polls.drop("run_id", "fetched_at").columns)
+    latest = polls.groupBy("run_id").agg(F.max(poll).alias("poll"))
+    return keep_current(latest, output_folder(spark, output_dir, "job_run_states"), "job_run_states", flatten)
 
 
 @entry_point

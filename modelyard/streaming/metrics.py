@@ -14,69 +14,39 @@ from modelyard.functions.numbers import finite, floor_to
 from modelyard.functions.times import HOUR_MILLIS, MINUTE_MILLIS, from_millis
 from modelyard.plans.tracking.metric_log import CURVE, latest_points, received_points, store_points, unknown_runs
 from modelyard.plans.tracking.records import experiment_of_run
-from modelyard.sources.folders import MergedTable, Write, output_folder
+from modelyard.sources.folders import Write, output_folder
 from modelyard.sources.tables import read_stream, read_table
-from modelyard.streaming.sinks import drain, keep_current
+from modelyard.streaming.sinks import drain
+from modelyard.streaming.state import keep_current
 
 
-def _add_up(parts: DataFrame, *keys: str) -> DataFrame:
-    return parts.groupBy(*keys).agg(
-        F.sum("points").alias("points"),
-        F.sum("finite_points").alias("finite_points"),
-        F.min("min_value").alias("min_value"),
-        F.max("max_value").alias("max_value"),
-        F.sum("value_sum").alias("value_sum"),
-    )
-
-
-def _add_up_hours(parts: DataFrame) -> DataFrame:
-    return _add_up(parts, "experiment_id", "key", "hour")
-
-
-LATEST_METRICS = MergedTable("latest_metrics", latest_points)
-HOURLY_METRICS = MergedTable("hourly_metrics", _add_up_hours)
-
-
-def hourly_parts(points: DataFrame, runs: DataFrame) -> DataFrame:
-    """Counts, extremes and sums per experiment, metric and hour, which later points can be added to.
-
-    The points are added up per run before they meet the run table, so a busy run is few rows there.
-    """
-    value = finite(F.col("value"))
-    single_points = points.select(
-        *CURVE,
-        floor_to(F.col("timestamp"), HOUR_MILLIS).alias("hour"),
-        F.lit(1).alias("points"),
-        value.isNotNull().cast("int").alias("finite_points"),
-        *(value.alias(name) for name in ("min_value", "max_value", "value_sum")),
+def hourly_statistics(runs: DataFrame, per_run: DataFrame) -> DataFrame:
+    """Roll the totals per run, metric and hour up to experiments. A busy run is few rows when it meets the runs."""
+    points, finite_points = F.sum("points"), F.sum("finite_points")
+    return (
+        per_run.join(experiment_of_run(runs), "run_id")
+        .groupBy("experiment_id", "key", from_millis(F.col("hour")).alias("hour_start"))
+        .agg(
+            points.alias("points"),
+            (points - finite_points).alias("broken_points"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            F.try_divide(F.sum("value_sum"), finite_points).alias("mean_value"),
+        )
     )
-    return _add_up_hours(_add_up(single_points, *CURVE, "hour").join(experiment_of_run(runs), "run_id"))
 
 
 def _span(periods: DataFrame, group: str) -> DataFrame:
-    spans = periods.groupBy("run_id", group).agg(
+    return periods.groupBy("run_id", group).agg(
         F.min("first_at").alias("first_at"),
         F.max("last_at").alias("last_at"),
         F.sum("points").alias("points"),
         F.max("last_step").alias("last_step"),
     )
-    return spans.drop(group)
 
 
-def unite_periods(periods: DataFrame, gap_millis: int) -> DataFrame:
-    """Unite the periods of a run that overlap or lie at most ``gap_millis`` apart."""
-    in_order = Window.partitionBy("run_id").orderBy("first_at")
-    reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = periods.withColumn("after_pause", F.col("first_at") - reached > gap_millis)
-    return _span(marked.withColumn("session", F.count_if("after_pause").over(in_order)), "session")
-
-
-def sessions(points: DataFrame, gap_millis: int) -> DataFrame:
-    """Each run's periods of logging without a pause longer than ``gap_millis``.
-
-    Points in the same slot of that length can't be parted by a pause. Adding them up first leaves
-    the window one row per slot, so its size depends on how long a run lasts, not on how much it logs.
-    """
+def slots(points: DataFrame, gap_millis: int) -> DataFrame:
+    """A run's points added up per slot of ``gap_millis``, within which no pause can part them."""
     single_points = points.select(
         "run_id",
         floor_to(F.col("timestamp"), gap_millis).alias("slot"),
@@ -85,7 +55,18 @@ def sessions(points: DataFrame, gap_millis: int) -> DataFrame:
         F.lit(1).alias("points"),
         F.col("step").alias("last_step"),
     )
-    return unite_periods(_span(single_points, "slot"), gap_millis)
+    return _span(single_points, "slot")
+
+
+def sessions(periods: DataFrame, gap_millis: int) -> DataFrame:
+    """Unite the ``slots`` of a run that lie at most ``gap_millis`` apart.
+
+    The window has one row per slot, so its size depends on how long a run lasts, not on how much it logs.
+    """
+    in_order = Window.partitionBy("run_id").orderBy("first_at")
+    marked = periods.withColumn("after_pause", F.col("first_at") - F.lag("last_at").over(in_order) > gap_millis)
+    united = _span(marked.withColumn("session", F.count_if("after_pause").over(in_order)), "session")
+    return united.drop("session").withColumns({name: from_millis(F.col(name)) for name in ("first_at", "last_at")})
 
 
 @entry_point
@@ -121,9 +102,13 @@ def stream_latest_metrics(
     spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the latest value of every run and metric current as points arrive."""
-    points = read_stream(spark, data_dir, "metric_points", files_per_batch)
-    latest = keep_current(points, output_folder(spark, output_dir, "latest_metrics"), LATEST_METRICS, latest_points)
-    return latest.select(*CURVE, "value", "step", from_millis(F.col("timestamp")).alias("logged_at"))
+
+    def flatten(curves: DataFrame) -> DataFrame:
+        logged_at = from_millis(F.col("latest.timestamp")).alias("logged_at")
+        return curves.select(*CURVE, "latest.value", "latest.step", logged_at)
+
+    latest = latest_points(read_stream(spark, data_dir, "metric_points", files_per_batch))
+    return keep_current(latest, output_folder(spark, output_dir, "latest_metrics"), "latest_metrics", flatten)
 
 
 @entry_point
@@ -131,18 +116,17 @@ def stream_metric_hourly(
     spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Keep hourly statistics of each experiment's metrics, which late points correct."""
-    points = read_stream(spark, data_dir, "metric_points", files_per_batch).dropna(subset="timestamp").drop("step")
-    add_up = partial(hourly_parts, runs=read_table(spark, data_dir, "experiment_runs"))
-    return keep_current(points, output_folder(spark, output_dir, "hourly_metrics"), HOURLY_METRICS, add_up).select(
-        "experiment_id",
-        "key",
-        from_millis(F.col("hour")).alias("hour_start"),
-        "points",
-        (F.col("points") - F.col("finite_points")).alias("broken_points"),
-        "min_value",
-        "max_value",
-        F.try_divide("value_sum", "finite_points").alias("mean_value"),
+    points = read_stream(spark, data_dir, "metric_points", files_per_batch).dropna(subset="timestamp")
+    value = finite(F.col("value"))
+    per_run = points.groupBy(*CURVE, floor_to(F.col("timestamp"), HOUR_MILLIS).alias("hour")).agg(
+        F.count("*").alias("points"),
+        F.count(value).alias("finite_points"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+        F.sum(value).alias("value_sum"),
     )
+    roll_up = partial(hourly_statistics, read_table(spark, data_dir, "experiment_runs"))
+    return keep_current(per_run, output_folder(spark, output_dir, "hourly_metrics"), "hourly_metrics", roll_up)
 
 
 @entry_point
@@ -159,10 +143,5 @@ def stream_run_sessions(
         raise InvalidInput(f"the gap must be at least one minute, not {gap_minutes}")
     gap_millis = gap_minutes * MINUTE_MILLIS
     points = read_stream(spark, data_dir, "metric_points", files_per_batch).dropna(subset="timestamp")
-    found = keep_current(
-        points.select("run_id", "timestamp", "step"),
-        output_folder(spark, output_dir, f"run_sessions_{gap_minutes}_minutes"),
-        MergedTable("sessions", partial(unite_periods, gap_millis=gap_millis)),
-        partial(sessions, gap_millis=gap_millis),
-    )
-    return found.withColumns({name: from_millis(F.col(name)) for name in ("first_at", "last_at")})
+    folder = output_folder(spark, output_dir, f"run_sessions_{gap_minutes}_minutes")
+    return keep_current(slots(points, gap_millis), folder, "sessions", partial(sessions, gap_millis=gap_millis))

@@ -2,60 +2,39 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.entry_points import entry_point
-from modelyard.operators.changes import LAST_ID, highest_id, with_new_ids, with_origin
+from modelyard.operators.changes import highest_id, update_and_delete, with_created_by, with_new_ids, with_origin
 from modelyard.operators.sets import union_all
-from modelyard.plans.registry.projects import PROJECT_ACTIONS, requested_projects
+from modelyard.plans.registry.projects import PROJECT_ACTIONS
 from modelyard.plans.requests import PROJECT_FIELDS, accepted, is_action
-from modelyard.sources.folders import MergedTable, TableFolder, Write, output_folder, replace
+from modelyard.sources.folders import output_folder
+from modelyard.sources.scratch import materialize
 from modelyard.sources.tables import read_stream, read_table
-from modelyard.streaming.sinks import drain
-
+from modelyard.streaming.state import keep_current, snapshots
 
-def _merge_states(states: DataFrame) -> DataFrame:
-    """Combine what is known of each project: whether it ``exists``, was ``deleted``, and its newest fields.
 
-    Updates and deletes have no ``created_by``, so they never reach a project that the stream created,
-    even one that happens to get the id they name.
-    """
-    return (
-        states.groupBy("id", "created_by")
-        .agg(
-            F.bool_or("exists").alias("exists"),
-            F.bool_or("deleted").alias("deleted"),
-            F.max(F.struct("request_id", *PROJECT_FIELDS)).alias("newest"),
-        )
-        .select("id", "created_by", "exists", "deleted", "newest.*")
+def _outcomes(requests: DataFrame) -> DataFrame:
+    """Per request that a project is ``created_by``, and per changed ``id``: its newest fields, and if it is ``deleted``."""
+    creates = is_action("create_project")
+    return requests.groupBy(
+        F.when(creates, F.col("request_id")).alias("created_by"), F.when(~creates, F.col("project_id")).alias("id")
+    ).agg(
+        F.max(is_action("delete_project")).alias("deleted"),
+        F.max(F.struct("request_id", *PROJECT_FIELDS)).alias("newest"),
     )
 
 
-PROJECT_STATES = MergedTable("project_states", _merge_states)
-
-
-def _record_batch(folder: TableFolder, projects: DataFrame, requests: DataFrame) -> list[Write]:
-    """Upsert a batch of requests that are all new, after the stored projects if it is the first."""
-    is_first = not folder.has(LAST_ID)
-    last_id = highest_id(projects if is_first else folder.read(LAST_ID), "id")
-    created = with_new_ids(requested_projects(requests), last_id)
-    added = (union_all([projects, created]) if is_first else created).withColumn("exists", F.lit(True))
-    changes = requests.where(~is_action("create_project")).select(
-        F.col("project_id").alias("id"), is_action("delete_project").alias("deleted"), "request_id", *PROJECT_FIELDS
-    )
-    return [
-        PROJECT_STATES.upsert(folder, _merge_states(union_all([added, changes]))),
-        replace(LAST_ID, created.agg((F.count("*") + last_id).alias("id"))),
-    ]
-
-
-def current_projects(folder: TableFolder) -> DataFrame:
-    """The projects that exist and were not deleted, with the request they were ``created_by``."""
-    alive = F.col("exists") & ~F.col("deleted").eqNullSafe(True)
-    return PROJECT_STATES.read(folder).where(alive).select("id", *PROJECT_FIELDS, "created_by")
+def _with_outcomes(table: DataFrame, outcomes: DataFrame, last_id: int) -> DataFrame:
+    """Outcomes that the table shows already change nothing. Updates and deletes never reach a created project."""
+    outcomes = materialize(outcomes.select("created_by", "id", "deleted", "newest.*"))
+    is_created = F.isnotnull("created_by")
+    stored = update_and_delete(table.where(~is_created), outcomes.where(~is_created), F.col("deleted"), PROJECT_FIELDS)
+    known = table.where(is_created)
+    fresh = outcomes.where(is_created).select("created_by", *PROJECT_FIELDS).join(known, "created_by", "left_anti")
+    return union_all([stored, known, with_new_ids(fresh, last_id)])
 
 
 @entry_point
@@ -64,8 +43,12 @@ def stream_project_changes(
 ) -> DataFrame:
     """Keep the project table current from creations, updates and deletions that arrive out of order."""
     folder = output_folder(spark, output_dir, "project_states")
-    projects = read_table(spark, data_dir, "projects")
+    projects = with_created_by(read_table(spark, data_dir, "projects"))
+
+    def next_table(outcomes: DataFrame) -> DataFrame:
+        published = snapshots(folder)
+        table = published.read("projects") if published.version else projects
+        return _with_outcomes(table, outcomes, highest_id(projects.unionByName(table), "id"))
+
     requests = accepted(read_stream(spark, data_dir, "write_requests", files_per_batch), *PROJECT_ACTIONS)
-    arguments = requests.select("request_id", "action", "project_id", *PROJECT_FIELDS)
-    drain(arguments, folder, partial(_record_batch, folder, projects), once_per=["request_id"])
-    return with_origin(current_projects(folder))
+    return with_origin(keep_current(_outcomes(requests), folder, "projects", next_table))

@@ -1,13 +1,16 @@
-"""Writing micro-batches to a table folder exactly once."""
+"""Running a stream into a table folder, exactly once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from modelyard.errors import InvalidInput
-from modelyard.sources.folders import MergedTable, TableFolder, Write, append
+from modelyard.sources.folders import TableFolder, Write, append
 from modelyard.sources.scratch import materialize, passing_tables
 from modelyard.sources.tables import literal_table
 
@@ -16,17 +19,67 @@ BatchHandler = Callable[[DataFrame], Sequence[Write]]
 # Set to an interval such as "1 minute" to keep streams running and looking for new files.
 POLL_INTERVAL_SETTING = "spark.modelyard.pollInterval"
 
+# How often a stream that keeps running publishes a snapshot of its table, if anything has changed.
+PUBLISH_SECONDS_SETTING = "spark.modelyard.publishSeconds"
+DEFAULT_PUBLISH_SECONDS = 600
+
+# Unless the session chooses otherwise, state lies on disk, not on the heap, and a batch uploads only its changes.
+_PREFERRED = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# Spark's own defaults, on which it depends when windows close and timers fire.
+_REQUIRED = {
+    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+    "spark.sql.streaming.statefulOperator.allowMultiple": "true",
+}
+_starting = threading.Lock()
+
+
+def checkpoint_path(folder: TableFolder) -> str:
+    """Where the stream that writes to a folder keeps its progress and state."""
+    return f"{folder.path}/checkpoint"
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """A query copies the session's settings as it starts, so they are changed for that moment only."""
+    with _starting:
+        before = {key: spark.conf.get(key, None) for key in (*_PREFERRED, *_REQUIRED)}
+        try:
+            for key, value in before.items():
+                spark.conf.set(key, _REQUIRED.get(key) or value or _PREFERRED[key])
+            return writer.start()
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
 
 def drain(
-    stream: DataFrame, folder: TableFolder, handle: BatchHandler, once_per: Sequence[str] = (), may_poll: bool = True
+    stream: DataFrame,
+    folder: TableFolder,
+    handle: BatchHandler,
+    once_per: Sequence[str] = (),
+    may_poll: bool = True,
+    *,
+    output_mode: str = "append",
+    notes: Callable[[], Mapping[str, Any]] = dict,
+    publish: Callable[[], None] = lambda: None,
 ) -> None:
     """Commit the writes that ``handle`` makes of each micro-batch, until none is waiting or the query is stopped.
 
-    Spark delivers a batch again if it stopped before noting its end. The batch's number is
-    committed with its rows, so that delivery is skipped. The stream's checkpoint lives in the folder.
+    Spark delivers a batch again if it stopped before noting its end. The batch's number, and any
+    ``notes``, are committed with its rows, so that delivery is skipped. State advances when a batch
+    is computed, so ``handle`` must compute a stateful stream's batch exactly once.
 
     With ``once_per``, only the first row ever to have each value of these columns is handled; null
     equals null. Spark's state store remembers the values, so a batch reads no earlier output.
+    ``publish`` is called at the end, and now and then before that.
     """
 
     @passing_tables()
@@ -34,29 +87,25 @@ def drain(
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if folder.notes.get("stream_id", stream_id) != stream_id:
             raise InvalidInput(f"the checkpoint in {folder.path} is not the one that its tables were written with")
-        # The state advances when the batch is computed, which must happen once, also for a skipped delivery.
-        rows = materialize(batch) if once_per else batch
-        if batch_id > folder.notes.get("batch_id", -1):
-            folder.commit(*handle(rows), stream_id=stream_id, batch_id=batch_id)
-
-    source = stream.dropDuplicates(list(once_per)) if once_per else stream
-    writer = source.writeStream.foreachBatch(commit_batch).option("checkpointLocation", f"{folder.path}/checkpoint")
-    interval = may_poll and folder.spark.conf.get(POLL_INTERVAL_SETTING, None)
-    query = (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+        if batch_id <= folder.notes.get("batch_id", -1):
+            batch.write.save(format="noop", mode="append")
+        else:
+            writes = handle(materialize(batch) if once_per else batch)
+            folder.commit(*writes, **notes(), stream_id=stream_id, batch_id=batch_id)
+
+    spark, source = stream.sparkSession, stream.dropDuplicates(list(once_per)) if once_per else stream
+    writer = source.writeStream.foreachBatch(commit_batch).outputMode(output_mode)
+    writer = writer.option("checkpointLocation", checkpoint_path(folder))
+    interval = may_poll and spark.conf.get(POLL_INTERVAL_SETTING, None)
+    query = _start(spark, writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True))
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(float(spark.conf.get(PUBLISH_SECONDS_SETTING, str(DEFAULT_PUBLISH_SECONDS)))):
+            publish()
     finally:
         query.stop()
     if not folder.version:
-        folder.commit(*handle(literal_table(folder.spark, [], stream.schema.toDDL())))
-
-
-def keep_current(
-    stream: DataFrame, folder: TableFolder, table: MergedTable, reduce_batch: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Upsert every reduced micro-batch into the table, and return the table."""
-    drain(stream, folder, lambda batch: [table.upsert(folder, reduce_batch(batch))])
-    return table.read(folder)
+        folder.commit(*handle(literal_table(spark, [], stream.schema.toDDL())))
+    publish()
 
 
 def append_once(

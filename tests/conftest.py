@@ -35,6 +35,13 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def few_partitions(spark):
+    """Each partition of a stateful stream is a database of its own, which takes a while to open."""
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.fixture(params=[{}, AS_IF_LARGE], ids=["small", "as_if_large"])
 def either_size(spark, request):
     with session_settings(spark, request.param):

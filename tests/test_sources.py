@@ -16,7 +16,7 @@ from modelyard.plans.tracking.run_analysis import metrics_plot_data
 from modelyard.sources import catalog, files, scratch, tables
 from modelyard.sources.catalog import Namespace
 from modelyard.sources.config import read_section
-from modelyard.sources.folders import MergedTable, TableFolder, append, divide, replace
+from modelyard.sources.folders import TableFolder, append, divide, replace
 from modelyard.sources.tables import open_table, read_table
 from modelyard.streaming.job_runs import stream_job_run_states
 from tests.support import Workspace, assert_same_rows, session_settings
@@ -65,32 +65,6 @@ def test_dividing_rows_leaves_a_readable_empty_side(spark, reopen):
     assert reopen().read("bad").columns == reopen().read("good").columns == ["id"]
 
 
-def test_a_merged_table_is_the_same_before_and_after_it_is_rewritten(spark, reopen):
-    totals = MergedTable("totals", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), max_parts=2)
-    folder, parts = reopen(), []
-    for upserts in range(1, 5):
-        folder.commit(totals.upsert(folder, spark.range(2).withColumn("n", F.lit(1).cast("bigint"))))
-        parts.append(len(folder.locations("totals")))
-        assert_same_rows(totals.read(folder), [(0, upserts), (1, upserts)])
-    assert parts == [1, 2, 1, 2]
-
-
-def test_small_upserts_leave_a_large_part_alone_until_they_rival_it(spark, reopen):
-    totals = MergedTable("totals", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), max_parts=3)
-
-    def parts_after(count):
-        folder, rows = reopen(), spark.range(count, numPartitions=1).withColumn("n", F.lit(1).cast("bigint"))
-        return folder.commit(totals.upsert(folder, rows)).locations("totals")
-
-    (large,) = parts_after(20_000)
-    for _ in range(5):
-        parts = parts_after(2)
-        assert large in parts and len(parts) <= 3
-    parts_after(20_000)
-    assert len(parts_after(2)) == 1
-    assert_same_rows(totals.read(reopen()).groupBy("n").count(), [(8, 2), (2, 19_998)])
-
-
 def test_a_maintained_table_takes_the_place_of_its_export(spark, workspace):
     workspace.add("eol_definitions", [{"id": 1}])
     TableFolder(spark, f"{workspace.data}/eol_definitions").commit(replace("eol_definitions", spark.range(5, 7)))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import os
-import re
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -22,12 +21,13 @@ from modelyard.sources.folders import TableFolder
 from modelyard.streaming.experiments import stream_experiment_summary
 from modelyard.streaming.job_runs import stream_job_failure_alerts
 from modelyard.streaming.metrics import stream_latest_metrics, stream_metric_ingest, stream_run_sessions
+from modelyard.streaming.moving_averages import stream_metric_moving_average
 from modelyard.streaming.observations import stream_feature_lookup
 from modelyard.streaming.projects import stream_project_changes
-from modelyard.streaming.sinks import POLL_INTERVAL_SETTING
+from modelyard.streaming.sinks import POLL_INTERVAL_SETTING, PUBLISH_SECONDS_SETTING
+from modelyard.streaming.state import UPSERTS, snapshots
 from tests.support import (
     assert_same_rows,
-    physical_plan,
     project_fields,
     request,
     run_duckdb,
@@ -38,6 +38,8 @@ from tests.support import (
 
 STREAMS = [job for job in all_entry_points().values() if job.__module__.startswith("modelyard.streaming")]
 
+pytestmark = pytest.mark.usefixtures("few_partitions")
+
 
 @pytest.mark.parametrize("job", STREAMS)
 def test_stops_before_and_after_a_commit_change_nothing(spark, odd_dir, tmp_path, monkeypatch, job):
@@ -59,6 +61,10 @@ def test_stops_before_and_after_a_commit_change_nothing(spark, odd_dir, tmp_path
         # New ids are given in order of arrival: the same ids are used, but for other projects.
         assert_same_rows(result.select("id"), expected.select(["id"]))
         result, expected = result.drop("id"), expected.drop_columns("id")
+    if job is stream_metric_moving_average:
+        # Which points are late depends on their arrival, and nothing else does.
+        assert result.where("late_points > 0").count() > 0 and result.where("late_points > points").isEmpty()
+        result, expected = result.drop("late_points"), expected.drop_columns("late_points")
     assert_same_rows(result, expected)
 
 
@@ -70,7 +76,7 @@ def test_no_batch_reads_the_rows_of_earlier_ones(spark, odd_dir, tmp_path, job):
     with watching_writes(lambda rows: files_read.extend(rows.inputFiles())):
         job(spark, odd_dir, files_per_batch=1, output_dir=str(tmp_path))
     assert TableFolder(spark, str(next(tmp_path.iterdir()))).version > 1
-    assert files_read and not [file for file in files_read if tmp_path.name in file and "last_id" not in file]
+    assert files_read and not [file for file in files_read if tmp_path.name in file]
 
 
 def test_late_and_timeless_repeats_of_points_are_stored_once(spark, workspace):
@@ -85,15 +91,22 @@ def test_late_and_timeless_repeats_of_points_are_stored_once(spark, workspace):
     assert stored_after((None, -math.nan), (1, -0.0), (None, 1.0), (2, 1.0), (2, 1.0)) == 5
 
 
-def test_a_batch_of_updates_reads_only_the_buckets_of_its_runs(spark, workspace):
+def test_a_batch_of_many_updates_touches_only_its_own_runs_in_state_on_disk(spark, workspace):
+    def summary_after(numbers, status):
+        updates = [request(len(status) * 1000 + n, "update_run", run_id=f"r{n}", status=status) for n in numbers]
+        return stream_experiment_summary(spark, workspace.add("write_requests", updates).data, output_dir=workspace.output)
+
     workspace.add("experiments", [{"experiment_id": "1", "name": "e", "lifecycle_stage": "active"}])
-    workspace.add("experiment_runs", [run_record(f"r{number}") for number in range(50)])
-    workspace.add("write_requests", [request(1, "update_run", run_id="r7", status="FAILED")])
-    plans = []
-    with watching_writes(lambda rows: plans.append(physical_plan(rows))):
-        assert_same_rows(stream_experiment_summary(spark, workspace.data), [("1", 50, 49, 1, 0, 1)])
-    (scan,) = re.findall(r"FileScan parquet .*bucket.*", "\n".join(plans))
-    assert "EqualTo(bucket," in scan
+    workspace.add("experiment_runs", [run_record(f"r{number}") for number in range(900)])
+    assert_same_rows(summary_after(range(600), "FAILED"), [("1", 900, 300, 600, 0, 600)])
+    files_read = []
+    with watching_writes(lambda rows: files_read.extend(rows.inputFiles())):
+        assert_same_rows(summary_after(range(500, 700), "RUNNING"), [("1", 900, 200, 500, 200, 700)])
+    assert not [file for file in files_read if workspace.output in file]
+    folder = TableFolder(spark, f"{workspace.output}/experiment_counts")
+    assert_same_rows(folder.read(UPSERTS).groupBy("version").count(), [(1, 600), (2, 200)])
+    assert "RocksDBStateStoreProvider" in Path(folder.path, "checkpoint/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_a_late_point_unites_two_sessions(spark, workspace):
@@ -109,27 +122,27 @@ def test_a_late_point_unites_two_sessions(spark, workspace):
     assert_same_rows(sessions_after(30 * MINUTE_MILLIS), [(start, 3), (after_pause, 1)])
 
 
-def test_many_small_batches_do_not_rewrite_a_large_first_one(spark, workspace):
+def test_many_small_batches_write_only_their_own_rows_and_one_snapshot(spark, workspace):
     def sessions_after(*batches):
         for points in batches:
             workspace.add("metric_points", [{"run_id": run, "key": "loss", "timestamp": at} for run, at in points])
-        found = stream_run_sessions(spark, workspace.data, files_per_batch=1, output_dir=workspace.output)
-        return found, TableFolder(spark, f"{workspace.output}/run_sessions_30_minutes").locations("sessions")
+        return stream_run_sessions(spark, workspace.data, files_per_batch=1, output_dir=workspace.output)
 
-    _, (first,) = sessions_after([(f"r{number}", number**3) for number in range(10_000)])
-    found, parts = sessions_after(*([("r0", number**2 * MINUTE_MILLIS)] for number in range(1, 19)))
-    assert first in parts and len(parts) < 16
-    assert_same_rows(found, run_duckdb(workspace.data, expected_sql(stream_run_sessions)))
+    sessions_after([(f"r{number}", number**3) for number in range(10_000)])
+    sessions_after(*([("r0", number**2 * MINUTE_MILLIS)] for number in range(1, 19)))
+    assert_same_rows(sessions_after(), run_duckdb(workspace.data, expected_sql(stream_run_sessions)))
+    folder = TableFolder(spark, f"{workspace.output}/run_sessions_30_minutes")
+    assert (folder.read(UPSERTS).count(), snapshots(folder).version) == (10_018, 2)
 
 
 def test_with_a_poll_interval_a_stream_runs_until_it_is_stopped(spark, workspace):
     def wait_for_version(version):
         deadline = time.monotonic() + 60
-        while TableFolder(spark, f"{workspace.output}/latest_metrics").version < version:
+        while snapshots(TableFolder(spark, f"{workspace.output}/latest_metrics")).version < version:
             assert time.monotonic() < deadline
             time.sleep(0.2)
 
-    polling = sibling_session(spark, {POLL_INTERVAL_SETTING: "200 milliseconds"})
+    polling = sibling_session(spark, {POLL_INTERVAL_SETTING: "200 milliseconds", PUBLISH_SECONDS_SETTING: "0.2"})
     workspace.add("metric_points", [{"run_id": "r", "key": "loss", "value": 1.0, "step": 1}])
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(stream_latest_metrics, polling, workspace.data, output_dir=workspace.output)
