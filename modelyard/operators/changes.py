@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.operators.ordered import with_ordinal
+from modelyard.operators.sets import union_all, with_new_keys
 from modelyard.sources.folders import TableFolder, append, replace
+from modelyard.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 APPLIED_REQUESTS = "applied_requests"
+SOURCE_KEYS = "source_keys"
 LAST_ID = "last_id"
 
 
@@ -62,28 +68,63 @@ def not_yet_applied(folder: TableFolder, requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"]).join(folder.read(APPLIED_REQUESTS), "request_id", "left_anti")
 
 
+def _making_room(table: DataFrame, arrivals: DataFrame, id_column: str, last_id: int) -> DataFrame:
+    """Give new ids to the created rows whose id the source has since used for a row with other values."""
+    if "created_by" not in table.columns:
+        return table
+    theirs = arrivals.select(id_column, F.struct(*arrivals.columns).alias("theirs"))
+    created = table.where(F.isnotnull("created_by")).join(theirs, id_column)
+    clashing = materialize(created.where(F.struct(*arrivals.columns) != F.col("theirs")).drop("theirs"))
+    if not (count := clashing.count()):
+        return table
+    log.warning("%d created rows get new ids, since the source has given theirs to other rows", count)
+    renumbered = with_new_ids(clashing.drop(id_column), last_id)
+    renumbered = renumbered.withColumn(id_column, F.col("id").cast(table.schema[id_column].dataType))
+    return union_all([table.join(clashing, id_column, "left_anti"), renumbered]).select(*table.columns)
+
+
 def apply_once(
     folder: TableFolder,
     table: str,
-    initial: DataFrame,
+    source: DataFrame,
     requests: DataFrame,
     merge: Callable[..., DataFrame],
-    id_column: str | None = None,
+    key: str = "id",
+    id_column: str | None = "id",
 ) -> DataFrame:
     """Commit ``merge(current rows, pending requests)`` as the table's next version, and return it.
 
-    The table starts as ``initial``. The ids of the requests are committed with it, so a rerun, or a
-    later batch that overlaps this one, skips them. With ``id_column``, ``merge`` also receives the
-    highest id that the table has ever held, so that the id of a deleted row is not given out again.
+    The ids of the requests are committed with it, so a rerun, or a later batch that overlaps this one,
+    skips them. With ``id_column``, ``merge`` also receives the highest id that the table has ever
+    held, so that the id of a deleted row is not given out again.
+
+    The table takes in each ``key`` of ``source`` once, so a deleted row stays deleted. A row that
+    reaches the source late first undergoes the requests applied so far, as if it had been there.
     """
-    current = folder.read(table) if folder.has(table) else initial
-    requests = not_yet_applied(folder, requests)
-    if folder.has(APPLIED_REQUESTS) and requests.isEmpty():
-        return current
-    notes = {LAST_ID: max(folder.notes.get(LAST_ID, 0), highest_id(current, id_column))} if id_column else {}
+
+    def id_notes(*tables: DataFrame) -> dict[str, int]:
+        ids = id_column and union_all(rows.select(id_column) for rows in tables)
+        return {LAST_ID: max(folder.notes.get(LAST_ID, 0), highest_id(ids, id_column))} if id_column else {}
+
+    current, arrivals, pending = source, source, not_yet_applied(folder, requests)
+    if folder.has(table):
+        current = folder.read(table)
+        seen = folder.read(SOURCE_KEYS) if folder.has(SOURCE_KEYS) else current
+        arrivals = materialize(source.join(seen, key, "left_anti").dropDuplicates([key]).select(*source.columns))
+        if not arrivals.isEmpty():
+            notes, late = id_notes(current, arrivals), arrivals
+            if folder.has(APPLIED_REQUESTS):
+                earlier = requests.join(folder.read(APPLIED_REQUESTS), "request_id", "left_semi")
+                late = merge(arrivals, earlier, **notes).join(arrivals, key, "left_semi")
+            current = _making_room(current, arrivals, id_column, **notes) if id_column else current
+            current = materialize(with_new_keys(current, late, [key]))
+        elif folder.has(APPLIED_REQUESTS) and pending.isEmpty():
+            return current
+    notes = id_notes(current) if arrivals is source else id_notes(current, arrivals)
     folder.commit(
-        replace(table, merge(current, requests, **notes)),
-        append(APPLIED_REQUESTS, requests.select("request_id").distinct()),
+        replace(table, merge(current, pending, **notes)),
+        append(APPLIED_REQUESTS, pending.select("request_id").distinct()),
+        append(SOURCE_KEYS, (arrivals if folder.has(SOURCE_KEYS) else source).select(key)),
         **notes,
     )
     return folder.read(table)

@@ -50,6 +50,14 @@ def edit_table_lists(lookups: DataFrame, requests: DataFrame) -> DataFrame:
     return edit_lists(lookups, "features", edits)
 
 
+def _edit_further(lookups: DataFrame, requests: DataFrame, last_id: int) -> DataFrame:
+    """As ``edit_table_lists``, counting on from the edits of earlier batches. No id is given out."""
+    if "edits_applied" not in lookups.columns:
+        return edit_table_lists(lookups, requests)
+    edited = edit_table_lists(lookups.withColumnRenamed("edits_applied", "earlier"), requests)
+    return edited.withColumn("edits_applied", F.col("edits_applied") + F.zeroifnull("earlier")).drop("earlier")
+
+
 def replay_lookup_requests(lookups: DataFrame, requests: DataFrame, last_id: int) -> DataFrame:
     """The lookups after all five kinds of accepted request, as if they were applied one by one.
 
@@ -66,7 +74,7 @@ def replay_lookup_requests(lookups: DataFrame, requests: DataFrame, last_id: int
 def apply_lookup_requests(folder: TableFolder, lookups: DataFrame, requests: DataFrame) -> DataFrame:
     """Apply the lookup requests, of any kind, that the folder has not seen."""
     pending = accepted(requests, *ROW_ACTIONS, *LIST_ACTIONS)
-    return apply_once(folder, "feature_lookups", lookups, pending, replay_lookup_requests, "id")
+    return apply_once(folder, "feature_lookups", lookups, pending, replay_lookup_requests)
 
 
 @entry_point
@@ -74,7 +82,7 @@ def lookup_changes_merge(spark: SparkSession, data_dir: str, *, output_dir: str
     """Apply creations, updates and deletions of lookups, and return the next lookup table."""
     folder = output_folder(spark, output_dir, "feature_lookups")
     lookups, requests = read_tables(spark, data_dir, "feature_lookups", "write_requests")
-    merged = apply_once(folder, "feature_lookups", lookups, accepted(requests, *ROW_ACTIONS), merge_lookups, "id")
+    merged = apply_once(folder, "feature_lookups", lookups, accepted(requests, *ROW_ACTIONS), merge_lookups)
     return with_origin(with_created_by(merged).select(*lookups.columns, "created_by"))
 
 
@@ -83,7 +91,7 @@ def lookup_tables_edit(spark: SparkSession, data_dir: str, *, output_dir: str |
     """Apply additions to and removals from the lookups' table lists, and return every list afterwards."""
     folder = output_folder(spark, output_dir, "feature_lookups")
     lookups, requests = read_tables(spark, data_dir, "feature_lookups", "write_requests")
-    edited = apply_once(folder, "feature_lookups", lookups, accepted(requests, *LIST_ACTIONS), edit_table_lists)
+    edited = apply_once(folder, "feature_lookups", lookups, accepted(requests, *LIST_ACTIONS), _edit_further)
     # The count is gone if another job has rewritten the table since the last edits.
     applied = F.col("edits_applied") if "edits_applied" in edited.columns else F.lit(0).cast("bigint")
     return edited.select("id", F.coalesce("features", F.array()).alias("features"), applied.alias("edits_applied"))

@@ -30,7 +30,7 @@ def merge_projects(projects: DataFrame, requests: DataFrame, last_id: int) -> Da
 
 def apply_project_requests(folder: TableFolder, projects: DataFrame, requests: DataFrame) -> DataFrame:
     """Apply the project requests that the folder has not seen. Deletions don't cascade."""
-    return apply_once(folder, "projects", projects, accepted(requests, *PROJECT_ACTIONS), merge_projects, "id")
+    return apply_once(folder, "projects", projects, accepted(requests, *PROJECT_ACTIONS), merge_projects)
 
 
 def latest_ids(projects: DataFrame) -> DataFrame:

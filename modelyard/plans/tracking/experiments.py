@@ -84,4 +84,4 @@ def experiment_changes_merge(spark: SparkSession, data_dir: str, *, output_dir:
     experiments, requests = read_tables(spark, data_dir, "experiments", "write_requests")
     pending = requests.where(is_action("create_experiment", "delete_experiment") & is_filled(F.col("experiment_name")))
     folder = output_folder(spark, output_dir, "experiments")
-    return apply_once(folder, "experiments", experiments, pending, merge_experiments, "experiment_id")
+    return apply_once(folder, "experiments", experiments, pending, merge_experiments, "name", "experiment_id")

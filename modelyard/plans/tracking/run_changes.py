@@ -111,7 +111,8 @@ def run_changes_merge(spark: SparkSession, data_dir: str, *, output_dir: str | N
     runs, experiments, requests = read_tables(spark, data_dir, "experiment_runs", "experiments", "write_requests")
     pending = requests.where(is_action("create_run", "update_run") & F.isnotnull("run_id"))
     folder = output_folder(spark, output_dir, "experiment_runs")
-    merged = apply_once(folder, "experiment_runs", runs, pending, partial(merge_runs, experiments=experiments))
+    merge = partial(merge_runs, experiments=experiments)
+    merged = apply_once(folder, "experiment_runs", runs, pending, merge, key="run_id", id_column=None)
     return merged.select("run_id", "experiment_id", "info.*", entry_count(F.col("data.tags")).alias("tag_count"))
 
 

@@ -58,6 +58,50 @@ def test_a_stop_and_two_reruns_give_the_result_of_one_run(spark, odd_dir, tmp_pa
         assert_same_rows(job(spark, odd_dir, output_dir=str(tmp_path)), expected)
 
 
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (project_changes_merge, "projects"),
+        (eol_changes_merge, "eol_definitions"),
+        (lookup_changes_merge, "feature_lookups"),
+        (lookup_tables_edit, "feature_lookups"),
+        (lookup_requests_replay, "feature_lookups"),
+        (experiment_changes_merge, "experiments"),
+        (run_changes_merge, "experiment_runs"),
+    ],
+)
+def test_two_merges_over_growing_inputs_equal_one(spark, workspace, job, table):
+    def stored(n):
+        experiment = {"experiment_id": str(n), "lifecycle_stage": "active"}
+        owned = {"id": n, "project_id": 1, "sql_definition": "stored", "features": ["x.y.z"]}
+        return {**run_record(f"n{n}"), **project_fields(f"n{n}"), **experiment, **owned}
+
+    def calls(first_id, n, *actions):
+        target = {"project_id": n, "lookup_id": n, "run_id": f"n{n}", "experiment_name": f"n{n}", "status": "KILLED"}
+        target |= {**project_fields(f"n{n}", "changed"), "table_name": "t", "sql_definition": "changed"}
+        own = {"save_eol": {"project_id": 1, "old_name": f"n{n}"}, "delete_eol": {"project_id": 1}}
+        return [request(number, action, **target | own.get(action, {})) for number, action in enumerate(actions, first_id)]
+
+    updates = "update_project", "save_eol", "update_lookup", "add_table", "update_run"
+    deletes = "delete_project", "delete_eol", "delete_lookup", "delete_experiment"
+    creations = calls(80, 9, "create_project", "create_lookup", "create_experiment")
+    workspace.add("experiments", []).add(table, map(stored, (1, 2)))
+    workspace.add("write_requests", [*calls(10, 1, *deletes), *calls(20, 3, *updates), *calls(30, 5, *deletes)])
+    job(spark, workspace.data, output_dir=workspace.output)
+    workspace.add(table, map(stored, (3, 4, 5))).add("write_requests", [*calls(40, 4, *updates), *creations])
+    assert_same_rows(job(spark, workspace.data, output_dir=workspace.output), run_duckdb(workspace.data, expected_sql(job)))
+
+
+def test_a_created_row_gives_way_when_the_source_uses_its_id(spark, workspace):
+    def merged_after(experiment_id, name):
+        workspace.add("experiments", [{"experiment_id": experiment_id, "name": name, "lifecycle_stage": "active"}])
+        return experiment_changes_merge(spark, workspace.data, output_dir=workspace.output).select("name", "experiment_id")
+
+    workspace.add("write_requests", [request(1, "create_experiment", experiment_name="created")])
+    assert_same_rows(merged_after("1", "first"), [("first", "1"), ("created", "2")])
+    assert_same_rows(merged_after("2", "second"), [("first", "1"), ("second", "2"), ("created", "3")])
+
+
 def test_ids_of_deleted_projects_are_never_given_again(spark, workspace):
     workspace.add("projects", [{"id": 1, **project_fields("kept")}, {"id": 5, **project_fields("doomed")}])
 
