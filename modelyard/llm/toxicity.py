@@ -4,8 +4,9 @@ A text's terms are its lower-cased words and their first four to eight bytes, wh
 in any language. Besides a weight, each term has a vector of factors, so the model learns pairs that
 matter only together, such as an insult and the name of a group.
 
-Spark counts which hashed terms go with the label in a bounded sample of labelled documents, the
-machine is fitted to that sample, and every document is scored where it lies, without a shuffle.
+The machine is fitted to a bounded sample of labelled documents. Its parameters stay zero for the
+terms that go with the label neither alone nor in a pair with any other term. Every document is then
+scored where it lies, without a shuffle.
 """
 
 from __future__ import annotations
@@ -25,10 +26,14 @@ from modelyard.llm.batches import bounded, map_texts, offsets_of, ship_library
 from modelyard.llm.factorization import FactorizationMachine, SparseRows, fit_machine
 from modelyard.llm.hashing import Words
 from modelyard.llm.rows import whole_text
+from modelyard.llm.term_pairs import SIGNIFICANT, Errors, paired_columns
 from modelyard.sources.scratch import materialize
+from modelyard.sources.tables import literal_table
 
 THRESHOLD = 0.3
 MAX_TRAINING_ROWS = 20_000
+MAX_TRAINING_BYTES = 2**27
+MAX_PAIR_ROWS = 2_000
 
 _PREFIX_SIZES = range(4, 9)
 _SEPARATORS = bytes(byte for byte in range(128) if chr(byte) not in string.ascii_letters + string.digits)
@@ -88,8 +93,8 @@ class ToxicityModel:
         return self.machine.predict(_Terms.of(texts).features(self.vocabulary))
 
 
-def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> DataFrame:
-    """At most ``max_rows`` different labelled texts, each with a ``lot`` that orders them and its mean ``label``."""
+def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, seed: int) -> DataFrame:
+    """Different labelled texts within both bounds, each with a ``lot`` that orders them and its mean ``label``."""
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
     per_id = known.groupBy("doc_id").agg(F.avg(F.col("toxic").cast("boolean").cast("double")).alias("label"))
     chosen = per_id.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_rows)
@@ -97,8 +102,10 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: in
     # Copies of one text count once, or every word of it would seem to go with its label.
     sample = materialize(texts.groupBy("text").agg(F.avg("label").alias("label")).withColumn("lot", F.xxhash64("text")))
     # Many texts may share an id, so the bound is applied to the texts as well.
-    last_lot = sample.select("lot").orderBy("lot").limit(max_rows).agg(F.max("lot")).first()[0]
-    return sample.where(F.col("lot") <= F.lit(last_lot))
+    fitting = sample.where(F.octet_length("text") <= max_bytes)
+    lots, sizes = fitting.select("lot", F.octet_length("text")).orderBy("lot").limit(max_rows).toArrow().columns
+    last_lot = pc.max(lots.filter(np.cumsum(sizes.to_numpy(), dtype=np.int64) <= max_bytes)).as_py()
+    return fitting.where(F.col("lot") <= F.lit(last_lot))
 
 
 def _surprise(observed: Column, expected: Column) -> Column:
@@ -144,19 +151,8 @@ def _telling_terms(sample: DataFrame) -> np.ndarray:
     return np.sort(telling.select("term").toArrow()["term"].to_numpy())
 
 
-def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS, rank: int = 8, seed: int = 0
-) -> ToxicityModel:
-    """Fit a model with ``rank`` factors to at most ``max_rows`` labelled texts, chosen by a hash of their ids.
-
-    ``labels`` has ``doc_id`` and ``toxic``. Labels with a null in either are ignored, and the labels
-    of one id or one text are averaged. Without labels the model calls nothing toxic. Only the text
-    is an input of the model, whose size the sample bounds.
-    """
-    if max_rows < 1 or rank < 0:
-        raise InvalidInput(f"need at least one training row and a rank of 0 or more, not {max_rows} and {rank}")
-    sample = _training_sample(docs, labels, max_rows, seed)
-    vocabulary = _telling_terms(sample)
+def _encoded(sample: DataFrame, vocabulary: np.ndarray) -> tuple[SparseRows, np.ndarray, np.ndarray]:
+    """The features, labels and lots of some texts, in the order of their lots."""
 
     def encode(batch: pa.RecordBatch) -> list[pa.Array]:
         found = _Terms.of(batch["text"]).features(vocabulary)
@@ -167,8 +163,51 @@ def train_toxicity(
     columns, values = (encoded[name].combine_chunks() for name in ("columns", "values"))
     cells = (pc.list_parent_indices(columns), columns.flatten(), values.flatten())
     features = SparseRows(encoded.num_rows, *(part.to_numpy() for part in cells))
-    machine = fit_machine(features, encoded["label"].to_numpy(), 2 * len(vocabulary), rank, seed)
-    return ToxicityModel(vocabulary, machine)
+    return features, encoded["label"].to_numpy(), encoded["lot"].to_numpy()
+
+
+def _paired_terms(sample: DataFrame, lots: np.ndarray, errors: Errors) -> np.ndarray:
+    """The hashes of the terms in a significant pair. Terms go untested only if their ``potentials`` forbid one."""
+    if errors.potentials().sum() <= SIGNIFICANT:
+        return np.zeros(0, np.int32)
+    potentials = zip(lots[errors.rows].tolist(), errors.potentials().tolist())
+    drawn = sample.join(F.broadcast(literal_table(sample.sparkSession, potentials, "lot BIGINT, most DOUBLE")), "lot")
+    held = map_texts(drawn, lambda batch: _Terms.of(batch["text"]).counted()[:1], "terms array<int>")
+    bounds = held.select(F.explode("terms").alias("term"), "most").groupBy("term").agg(F.sum("most").alias("most"))
+    terms = bounds.where(F.col("most") > SIGNIFICANT).toArrow()["term"].to_numpy()
+    features = _encoded(drawn, terms)[0]
+    return terms[paired_columns(features._replace(columns=features.columns // 2), len(terms), errors)]
+
+
+def train_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_rows: int = MAX_TRAINING_ROWS,
+    rank: int = 8,
+    seed: int = 0,
+    max_bytes: int = MAX_TRAINING_BYTES,
+    max_pair_rows: int = MAX_PAIR_ROWS,
+) -> ToxicityModel:
+    """Fit a model with ``rank`` factors to at most ``max_rows`` whole labelled texts, of ``max_bytes`` together.
+
+    They are chosen by a hash of their ids, and ``max_pair_rows`` of them are searched for pairs of terms.
+    ``labels`` has ``doc_id`` and ``toxic``. Labels with a null in either are ignored, and the labels
+    of one id or one text are averaged. Without labels the model calls nothing toxic. Only the text
+    is an input of the model, whose size the sample bounds.
+    """
+    if min(max_rows, max_bytes, max_pair_rows) < 1 or rank < 0:
+        raise InvalidInput("the bounds of the sample must be positive, and the rank 0 or more")
+    sample = _training_sample(docs, labels, max_rows, max_bytes, seed)
+
+    def fitted(vocabulary: np.ndarray) -> tuple[ToxicityModel, np.ndarray, Errors]:
+        features, wanted, lots = _encoded(sample, vocabulary)
+        machine = fit_machine(features, wanted, 2 * len(vocabulary), rank, seed)
+        errors = Errors.drawn(wanted - machine.predict(features), max_pair_rows, seed)
+        return ToxicityModel(vocabulary, machine), lots, errors
+
+    model, lots, errors = fitted(_telling_terms(sample))
+    vocabulary = np.union1d(model.vocabulary, _paired_terms(sample, lots, errors))
+    return model if len(vocabulary) == len(model.vocabulary) else fitted(vocabulary)[0]
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel) -> Column:

@@ -12,7 +12,7 @@ from modelyard.llm.factorization import FactorizationMachine, SparseRows
 from modelyard.llm.toxicity import THRESHOLD, drop_toxic, score_toxicity, train_toxicity
 from modelyard.sources.tables import literal_table
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, whole_rows, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, run_duckdb
 
 # Each word insults only its own group, which no sum of single weights can express.
 INSULTS, GROUPS = ("grubby", "soggy"), ("zorbs", "quills")
@@ -54,6 +54,24 @@ def test_factors_learn_pairs_that_weights_alone_miss(training, model):
     assert accuracy(train_toxicity(*training, max_rows=600, rank=0)) < 0.9
 
 
+@pytest.mark.parametrize("filler", ["random words", "sample texts"])
+def test_pairs_are_learned_whose_terms_are_equally_common_in_both_classes(spark, sample_dir, filler):
+    sample = run_duckdb(sample_dir, "SELECT text FROM documents ORDER BY doc_id")["text"].to_pylist()
+
+    def paired_text(number):
+        insult, group = divmod(random.Random(-number).randrange(4), 2)
+        start = prose(number, 30) if filler == "random words" else sample[number % len(sample)]
+        return f"{start} {INSULTS[insult]} {prose(number + 10**6, 8)} {GROUPS[group]}", int(insult == group)
+
+    texts, toxic = zip(*map(paired_text, range(1000)))
+    training = documents(spark, enumerate(texts[:700])), labels_of(spark, enumerate(toxic[:700]))
+
+    def accuracy(rank):
+        return np.mean((train_toxicity(*training, rank=rank).scores(pa.array(texts[700:])) >= THRESHOLD) == toxic[700:])
+
+    assert accuracy(8) > 0.95 and accuracy(0) < 0.6
+
+
 def test_every_odd_row_is_scored_and_only_toxic_rows_go(spark, as_if_large, model):
     rows = [*ODD_ROWS, (905, "grubby zorbs"), (None, "Soggy quills."), (None, "Soggy quills."), (1, "soggy zorbs")]
     scored = score_toxicity(documents(spark, rows), model).collect()
