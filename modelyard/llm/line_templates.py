@@ -4,7 +4,8 @@ As in the Drain log parser (He et al., 2017), tokens that are plainly values are
 is routed to a leaf by its token count and its leading tokens. Drain then merges a leaf's lines one
 at a time. Here they are counted instead, which needs no order and no leaf to fit in a task: a token
 is constant if the leaf holds it in that position about as often as the rest of the line, and variable
-otherwise. Lines whose template recurs across documents are dropped from all of them.
+otherwise. Lines whose template recurs across documents are dropped. Boilerplate goes from all of
+them, while a passage that only a few share stays in the first.
 """
 
 from __future__ import annotations
@@ -188,7 +189,10 @@ def _mine(texts: DataFrame, tree: TemplateTree) -> _Mined:
     recurs = (n_documents >= tree.min_documents) | (F.bool_or("is_passage") & _in_different_texts())
     totals = materialize(
         matched.groupBy("template").agg(
-            n_documents.alias("n_documents"), F.count("*").alias("count"), recurs.alias("recurs")
+            n_documents.alias("n_documents"),
+            F.count("*").alias("count"),
+            recurs.alias("recurs"),
+            F.when(recurs & (n_documents < tree.min_documents), F.struct(F.min("row_key.doc_id"))).alias("keeper"),
         )
     )
     common = totals.where("recurs")
@@ -202,13 +206,14 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
     Returns one row per input row: ``doc_id``, the remaining ``text``, ``n_lines``, ``n_dropped`` and
     the numbers of the ``dropped_lines``, from 0. Lines end at line feeds; kept ones stay exactly as
     they were, and blank ones are always kept. A null or empty text is one blank line. Rows with the
-    same id and text count as one document, as do repeats of a line within a document. Near copies of
-    a document all lose the passages that they share, so drop them first if one of them should keep those.
+    same id and text count as one document, as do repeats of a line within a document. A passage in
+    fewer than ``min_documents`` documents stays in the one with the smallest id, or in all if none has an id.
     """
     texts = keyed_texts(docs)
     _, _, matched, recurring = _mine(texts, tree)
     sizes = recurring.select("template", "count")
-    doomed = join_wide_to_narrow(matched, recurring.select("template"), ["template"], "left_semi", key_counts=sizes)
+    repeats = join_wide_to_narrow(matched, recurring.select("template", "keeper"), ["template"], "inner", sizes)
+    doomed = repeats.where(~F.col("keeper").eqNullSafe(F.struct("row_key.doc_id")))
     per_document = materialize(
         doomed.groupBy("row_key").agg(F.sort_array(F.collect_set("line_number")).alias("dropped"))
     )

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+import re
+from collections import Counter, defaultdict
+
 import pytest
 
 from modelyard.errors import InvalidInput
@@ -71,19 +75,69 @@ def test_a_single_variant_goes_with_its_recurring_line_if_it_is_similar_enough(s
     assert_same_rows(result.where("n_dropped = 0").select("text"), [(variants[1],)])
 
 
-def test_a_passage_recurs_from_two_different_texts(spark):
+def test_a_passage_recurs_from_two_different_texts_and_a_rare_one_stays_in_the_first(spark):
     dropped = [PASSAGE] * 2 + [prose(1, 10)] * 4 + [varied(prose(2, 30), (5, 20), word) for word in ("xx", "yy")]
     dropped += [varied(prose(3, 10), (7, 8, 9), word) for word in ("xx", "xx", "xx", "yy", "zz")]
     dropped += [prose(6, 11), prose(6, 11), varied(prose(6, 11), (4, 6, 8), "xx")]
     kept = [prose(4, 9)] * 4 + ["Totals 1 2 3 4 5 6 7 8 9 10", "Totals 9 8 7 6 5 4 3 2 1 0"]
     rows = [(number, f"{line}\n{prose(number + 10, 20)}") for number, line in enumerate(dropped + kept)]
     rows += [(100, prose(5, 60)), (101, prose(5, 60))]
+    losers = set(range(len(dropped))) - {0, 2, 6, 13}
     assert_same_rows(
         drop_recurring_lines(documents(spark, rows)).select("doc_id", "dropped_lines"),
-        [(number, [0] if number < len(dropped) else []) for number, _ in rows],
+        [(number, [0] if number in losers else []) for number, _ in rows],
     )
 
 
+def test_of_two_near_copies_one_keeps_its_text(spark):
+    text = "\n".join(prose(number, 20) for number in range(5))
+    result = drop_recurring_lines(documents(spark, [(7, text + "\n"), (3, text), (None, text + " ")]))
+    assert_same_rows(result.select("doc_id", "text"), [(3, text), (7, ""), (None, "")])
+
+
+def dropped_by_plain_python(texts, tree):
+    def tokens(line):
+        masked = ["<*>" if re.search("[0-9@]|://", token) else token for token in line.split()]
+        return masked if re.search("[a-z]", "".join(masked)) else line.split()
+
+    split = {(doc, n): tokens(line) for doc, text in enumerate(texts) for n, line in enumerate(text.split("\n"))}
+    fields = {at: [(len(own), *own[: tree.depth], *field) for field in enumerate(own)] for at, own in split.items()}
+    support, places = Counter(field for own in fields.values() for field in own), defaultdict(list)
+    for at, own in fields.items():
+        enough = 2 if len(own) >= tree.passage_words else tree.min_documents
+        known = [field for field in own if support[field] >= enough]
+        ranked = sorted(known, key=support.get, reverse=True)
+        if skeleton := [field for rank, field in enumerate(ranked, 1) if rank / len(own) >= tree.similarity]:
+            level, words = support[skeleton[0]], [field for field in ranked if field[-1] != "<*>"]
+            if level < tree.min_documents and len(words) >= tree.passage_words:
+                level = min(level, support[words[tree.passage_words - 1]])
+            fewest = max(level // 2 + 1, min(level, tree.min_documents))
+            places[frozenset(field for field in known if support[field] >= fewest)].append(at)
+    keepers = {}
+    for template, own in places.items():
+        holders, n_words = {doc for doc, _ in own}, sum(field[-1] != "<*>" for field in template)
+        if len(holders) >= tree.min_documents:
+            keepers[template] = None
+        elif n_words >= tree.passage_words and len({texts[doc] for doc in holders}) > 1:
+            keepers[template] = min(holders)
+    recurring = [template for template in places if any(template <= common for common in keepers)]
+    return [at for template in recurring for at in places[template] if at[0] != keepers.get(template)]
+
+
+def test_a_random_corpus_equals_plain_python(spark):
+    pick, tree = random.Random(5), TemplateTree()
+    stock = [prose(number, pick.choice([1, 4, 9, 10, 14, 30])).split() for number in range(150)]
+
+    def line():
+        (words,), noise = pick.choices(stock, [1 / rank for rank in range(1, 151)]), pick.choice([0, 0, 0.1, 0.3])
+        return " ".join(pick.choice(["x", "y", "17", "a@b"]) if pick.random() < noise else word for word in words)
+
+    texts = ["\n".join(line() for _ in range(pick.randint(0, 6))) for _ in range(200)]
+    texts += texts[:5]
+    result = drop_recurring_lines(documents(spark, enumerate(texts)), tree)
+    assert_same_rows(result.selectExpr("doc_id", "explode(dropped_lines)"), dropped_by_plain_python(texts, tree))
+
+
 def test_a_template_of_one_document_cannot_recur():
     with pytest.raises(InvalidInput):
         TemplateTree(min_documents=1)
