@@ -17,6 +17,7 @@ _TAG_MARKS = {
     "list": "dd dl dt li ol ul",
     "table": "caption table tbody td tfoot th thead tr",
     "figure": "figcaption figure",
+    "section": "section",
     "article": "article",
     "main": "main",
     "header": "header",
@@ -34,10 +35,11 @@ _WORD_MARKS = {
     "extra": "author byline meta more popular recommended related share sharing social tags teaser trending",
     "form": "login newsletter search signup subscribe",
 }
-MARKS = tuple(dict.fromkeys(["run", "title", *_TAG_MARKS, *_WORD_MARKS]))
+MARKS = tuple(dict.fromkeys(["run", "title", "set apart", *_TAG_MARKS, *_WORD_MARKS]))
 BIT = {mark: 1 << number for number, mark in enumerate(MARKS)}
 
 _TAG_BITS = {tag: BIT[mark] for mark, tags in _TAG_MARKS.items() for tag in tags.split()}
+_TAG_BITS |= {tag: _TAG_BITS[tag] | BIT["set apart"] for tag in "aside dialog footer form menu nav".split()}
 _WORD_BITS = {word: BIT[mark] for mark, words in _WORD_MARKS.items() for word in words.split()}
 
 # The kinds of HTML elements: laid out as blocks, without content, with content that is no markup, and never read.
@@ -61,6 +63,8 @@ _MARKUP = re.compile(
     re.S,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Such class names give an element's subject or its state, not its role in the layout.
+_INCIDENTAL_NAME = re.compile(r"(?<![\w-])(?:category|tag|topic|has|with|no)[-_]\S*+")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -72,7 +76,7 @@ def _read_attributes(attributes: str) -> tuple[int, bool]:
     bits, hidden = 0, False
     for name, value in _ATTRIBUTE.findall(attributes):
         if (name := name.lower()) in ("class", "id", "role", "itemprop"):
-            for word in _NAME_WORD.findall(value):
+            for word in _NAME_WORD.findall(_INCIDENTAL_NAME.sub("", value)):
                 bits |= _WORD_BITS.get(word.lower(), 0)
         hidden |= name == "hidden" or (name == "style" and bool(_INVISIBLE_STYLE.search(value)))
     return bits, hidden
@@ -118,6 +122,9 @@ class _Reader:
         self._levels: dict[str, list[int]] = defaultdict(list)
         self._run: list[tuple[str, _Open]] = []
 
+    def is_within(self, tag: str) -> bool:
+        return bool(self._levels.get(tag))
+
     def text(self, source: str) -> None:
         if source and not self._stack[-1].hidden:
             self._run.append((_decoded(source), self._stack[-1]))
@@ -178,7 +185,8 @@ def read_html(html: str) -> Tree:
             reader.end(tag)
         elif tag not in _RAW_ENDS:
             reader.start(tag, attributes)
-        elif not attributes.endswith("/"):
+        # A closing slash means nothing here, except within an SVG image, which is XML.
+        elif not (attributes.endswith("/") and reader.is_within("svg")):
             position = _RAW_ENDS[tag].search(html, position).start()
             if tag == "title" and not reader.title:
                 reader.title = " ".join(_decoded(html[markup.end() : position]).split())

@@ -61,9 +61,20 @@ class Forest:
         has_story = (self.below(self.marked("article", "prose")) > 0) & (3 * unlinked > unlinked[self.roots])
         return (self.below(self.marked("main")) > 0) | (has_story & (self.below(self.marked("h1")) > 0))
 
+    def _is_chapter(self) -> np.ndarray:
+        """Nodes of a story with a heading and paragraphs of their own, which may well be named after their subject."""
+        own_text = self._of_children(self.below(self._unlinked) * self.marked("prose", "heading", "figure", "table"))
+        has_shape = (self._of_children(self.marked("heading")) > 0) & (self._of_children(self.marked("prose")) > 0)
+        in_story = self.above(self.marked("article") | (self._of_children(self.marked("h1")) > 0))[self.parents] > 0
+        return has_shape & in_story & (2 * own_text > self.below(self._characters)) & ~self.marked("set apart")
+
     def in_boilerplate(self) -> np.ndarray:
         """Whether the markup itself puts each node in a menu, an advert or the like."""
-        return self.above(self.marked(*_BOILERPLATE) & ~self._is_wrapper()) > 0
+        return self.above(self.marked(*_BOILERPLATE) & ~self._is_wrapper() & ~self._is_chapter()) > 0
+
+    def in_doubt(self) -> np.ndarray:
+        """Whether each node lies in something that is named like boilerplate and shaped like a chapter."""
+        return self.above(self.marked(*_BOILERPLATE) & ~self._is_wrapper() & self._is_chapter()) > 0
 
     def features(self) -> np.ndarray:
         """A row per feature and a column per node."""
@@ -114,5 +125,6 @@ class Forest:
             )
         ]
         in_text_element = self.above(self.marked("prose", "h1", "heading", "list", "table", "figure"))
-        markup = [in_boilerplate, in_text_element, *(self.above(self.marked(mark) & ~is_wrapper) for mark in MARKS)]
+        markup = [in_boilerplate, self.in_doubt(), in_text_element]
+        markup += [self.above(self.marked(mark) & ~is_wrapper) for mark in MARKS]
         return np.array([*densities, *neighbourhood, *placement, *markup], np.float32)

@@ -1,8 +1,9 @@
 """Random page layouts whose main text is known, as training examples for the extractor.
 
 Crawled pages come without labels, and those that label themselves with an ``article`` element all have
-telling markup. These layouts add the others: pages with telling class names only, or with none.
-The node features ignore wording, so the text is filler, of one letter in the story and another around it.
+telling markup. These layouts add the others: pages with telling class names only, with none, or with
+misleading ones. The node features ignore wording, so the text is filler, of one letter in the story
+and another around it.
 """
 
 from __future__ import annotations
@@ -13,6 +14,9 @@ from collections.abc import Callable
 STORY_LETTER = "x"
 _OTHER_LETTER = "o"
 
+# Subjects of chapters whose names sound like parts of a layout.
+_MISLEADING_NAMES = "discussion side-effects social-life legal-status top-speed alert-levels search-methods".split()
+
 
 class _Layout:
     def __init__(self, seed: int):
@@ -97,6 +101,11 @@ class _Layout:
     def footer(self) -> str:
         return self.box("footer", "footer", self.remark() + self.some(0.3, self.menu))
 
+    def chapter(self, typical: float) -> str:
+        name, tag = self.random.choice(_MISLEADING_NAMES) * self.chance(0.5), "section" if self.chance(0.75) else "div"
+        paragraphs = self.several(lambda: f"<p>{self.prose(typical, STORY_LETTER)}</p>", 1, 4)
+        return f'<{tag} id="{name}"><h2>{self.words(3, STORY_LETTER)}</h2>{paragraphs}</{tag}>'
+
     def story_block(self, typical: float) -> str:
         def filled(template: str, words: float) -> str:
             return template.format(*(self.prose(words, STORY_LETTER) for _ in range(4)))
@@ -108,7 +117,7 @@ class _Layout:
             lambda: filled(self.random.choice(["<blockquote><p>{}</p></blockquote>", "<pre>{}</pre>"]), 20),
             lambda: filled("<table><tr><td>{}</td><td>{}</td></tr><tr><td>{}</td><td>{}</td></tr></table>", 2),
             lambda: filled("<figure><figcaption>{}</figcaption></figure>", 8),
-            lambda: filled(f"<section><h2>{self.words(4, STORY_LETTER)}</h2><p>{{}}</p><p>{{}}</p></section>", typical),
+            lambda: self.chapter(typical),
         ]
         if self.chance(0.07):
             return self.random.choice([self.advert, self.advert, self.related, self.form, self.notice])()

@@ -25,13 +25,13 @@ from modelyard.llm.dom_features import Forest
 from modelyard.llm.layouts import STORY_LETTER, random_page
 
 MAX_TRAINING_PAGES = 300
+MAX_NODES_PER_PAGE = 100
 
-_NODES_PER_PAGE = 100
 _LAYOUTS = 1200
 
 
 def decode_tree(tree: Tree, log_odds: Sequence[float]) -> list[bool]:
-    """Which nodes to keep: the consistent choice with the highest sum of log-odds."""
+    """Which nodes to keep: the consistent choice with the highest sum of log-odds; of tied children, the last."""
     size = len(tree.parents)
     values, gains, best_child = list(log_odds), [0.0] * size, [0] * size
     for node in reversed(range(size)):
@@ -69,7 +69,7 @@ def _layout_examples() -> np.ndarray:
     return np.vstack([forest.features(), forest.below(is_story) > 0])
 
 
-def _self_labelled_examples(html: str) -> np.ndarray:
+def _self_labelled_examples(html: str, max_nodes: int) -> np.ndarray:
     """Some nodes of a page that has one ``article``, each as its features and then whether it holds that one's text."""
     forest = Forest([read_html(html)])
     in_boilerplate = forest.in_boilerplate()
@@ -78,14 +78,17 @@ def _self_labelled_examples(html: str) -> np.ndarray:
         return np.zeros(0, np.float32)
     in_headline = forest.above(forest.marked("h1", "title")) > 0
     is_story = forest.marked("run") & (forest.above(is_article) > 0) & (in_headline | ~in_boilerplate)
-    examples = np.vstack([forest.features(), forest.below(is_story) > 0]).T
-    return np.random.default_rng(0).permutation(examples)[:_NODES_PER_PAGE].ravel()
+    examples = np.vstack([forest.features(), forest.below(is_story) > 0]).T[~forest.in_doubt()]
+    return np.random.default_rng(0).permutation(examples)[:max_nodes].ravel()
 
 
-def train_extractor(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES, seed: int = 0) -> BoostedTrees:
+def train_extractor(
+    pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES, seed: int = 0, max_nodes: int = MAX_NODES_PER_PAGE
+) -> BoostedTrees:
     """Fit trees to random layouts, and to those of at most ``max_pages`` pages that their own markup labels.
 
-    The pages are chosen by a hash of their ``page_id``. Without any, the layouts alone train the trees.
+    The pages are chosen by a hash of their ``page_id``, and each gives at most ``max_nodes`` examples.
+    Without any, the layouts alone train the trees.
     """
     if max_pages < 0:
         raise InvalidInput(f"the number of training pages cannot be {max_pages}")
@@ -94,7 +97,7 @@ def train_extractor(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES, seed:
     chosen = pages.select(lot, F.col("html").alias("text")).where(F.col("lot") <= F.lit(last_lot))
 
     def label(batch: pa.RecordBatch) -> list[list]:
-        return [list(map(_self_labelled_examples, batch["text"].to_pylist()))]
+        return [[_self_labelled_examples(html, max_nodes) for html in batch["text"].to_pylist()]]
 
     sample = map_texts(chosen, label, "examples array<float>").orderBy("lot", "examples").limit(max_pages).toArrow()
     layouts = _layout_examples()

@@ -59,9 +59,10 @@ def model(spark):
         ("<P>1 < 2<p><b>open<li>one<li>two</div></b>tail", ["1 < 2", "open", "one", "two", "tail"]),
         ("<style>p{}</STYLE><svg><text>x</text></svg><svg/>seen<span hidden>no</span><script>never closed", ["seen"]),
         ("<p title='a>b' x=\"'\">text<![if !IE]><a href='", ["text"]),
+        ("<script data-u=/a/>hidden()</script><svg><title/></svg>seen", ["seen"]),
         ("&#" + "9" * 5000 + ";<div>" * 2 + "<div>" * 50_000 + "deep", ["�", ";", "deep"]),
     ],
-    ids=["inline", "unclosed", "unseen", "attributes", "extreme"],
+    ids=["inline", "unclosed", "unseen", "attributes", "slashes", "extreme"],
 )
 def test_broken_markup_is_read_into_blocks(html, blocks):
     assert [text for text in read_html(html).texts if text] == blocks
@@ -86,6 +87,18 @@ def test_the_article_is_found_in_layouts_written_by_hand(model, page):
     assert main_texts(model, [page]) == ["\n\n".join(BLOCKS)]
 
 
+@pytest.mark.parametrize(
+    "article, chapter",
+    [("", "id=discussion"), ("", "id=side-effects"), ("", "id=popular-culture"), ('class="post category-social"', "")],
+)
+def test_names_that_only_sound_like_boilerplate_cost_no_text(model, article, chapter):
+    blocks = ["Tides", f"{prose(1, 50)}.", f"{prose(2, 40)}.", "What follows", f"{prose(3, 45)}.", f"{prose(4, 50)}."]
+    story = "<h2>{}</h2><p>{}<p>{}</p><section {name}><h2>{}</h2><p>{}<p>{}</section>".format(*blocks, name=chapter)
+    comments = f"<section id=comments><h3>Comments</h3><div><b>Kim</b><p>{OTHER}</div></section>"
+    page = f"<nav>{LINKS}</nav><article {article}>{story}{comments}</article><footer>{OTHER}</footer>"
+    assert main_texts(model, [page]) == ["\n\n".join(blocks)]
+
+
 def test_held_out_layouts_are_extracted_accurately(model):
     pages = [random_page(seed) for seed in range(10**6, 10**6 + 200)]
     story = sum(text.count(STORY_LETTER) for page in pages for text in read_html(page).texts)
