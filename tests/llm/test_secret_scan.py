@@ -129,7 +129,8 @@ def test_names_are_weighed_by_their_words():
 
 def test_base_spans_equal_their_patterns_on_random_texts(spark):
     pick = random.Random(1)
-    parts = [*"\"' :=\n(){}$<>+,é🙂", "Password", "toKen", "to\u212aen", "ſecret", "api_key", "AKIA", "B7" * 6, "0af" * 6]
+    parts = [*"\"' :=\n(){}$<>+,é🙂", "Password", "toKen", "to\u212aen", "ſecret", "api_key"]
+    parts += ["AKIA", "B7" * 6, "0af" * 6]
     texts = ["".join(pick.choices(parts, k=pick.randint(0, 80))) for _ in range(3000)]
     found = dict(rows_of(find_secrets(documents(spark, enumerate(texts)))))
     for number, text in enumerate(texts):
@@ -139,12 +140,16 @@ def test_base_spans_equal_their_patterns_on_random_texts(spark):
 
 
 @pytest.mark.parametrize(
-    "unit", ["a=", "a", 'a="', "a=(", "a=`", "a='''x", "a: |\n ", "--", "${", "x=x+x\n", "a=b&", "set", "<a>", "a=\\\"x"]
+    "unit",
+    ["a=", "a", 'a="', "a=(", "a=`", "a='''x", "a: |\n ", "--", "${", "x=x+x\n", "a=b&", "set", "<a>", 'a=\\"x'],
 )
 def test_hostile_texts_take_linear_time(unit):
-    started = time.process_time()
-    secrets_in("password=" + unit * (200_000 // len(unit)))
-    assert time.process_time() - started < 10
+    def seconds(size):
+        started = time.process_time()
+        secrets_in("password=" + unit * (size // len(unit)))
+        return time.process_time() - started
+
+    assert seconds(100_000) < 1 + 4 * 20 * seconds(5_000)
 
 
 def test_long_and_doubling_chains_of_references_are_followed():
