@@ -59,9 +59,14 @@ def hot_keys(key_counts: DataFrame) -> DataFrame | None:
     return hottest.withColumn(SLICES, slices).drop("count")
 
 
+def is_deterministic(rows: DataFrame) -> bool:
+    """Whether the plan is free of functions such as ``rand()``, so that reading it twice gives the same rows."""
+    return rows._jdf.queryExecution().analyzed().deterministic()
+
+
 def _repeatable_columns(rows: DataFrame) -> list[str]:
     """The columns whose values come out the same when a task is run again; ``uuid()`` or a sum of doubles may not."""
-    if not rows._jdf.queryExecution().analyzed().deterministic():
+    if not is_deterministic(rows):
         return []
     return [field.name for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
 

@@ -73,7 +73,8 @@ def _divided(points: DataFrame, crowded: DataFrame, axes: Sequence[str]) -> Data
     for axis in axes:
         value, grid = F.col("point")[axis], F.col(f"grid_{axis}")
         bounds = F.min(value).alias("low"), F.max(value).alias("high")
-        grids.append(F.struct(*bounds, F.percentile_approx(value, list(_CUTS), 100).alias("cuts")).alias(f"grid_{axis}"))
+        cuts = F.percentile_approx(value, list(_CUTS), accuracy=100).alias("cuts")
+        grids.append(F.struct(*bounds, cuts).alias(f"grid_{axis}"))
         # Wherever the quantiles fall, the lowest and the highest value part, so cutting comes to an end.
         passed = F.size(F.filter(grid["cuts"], lambda cut: (value >= cut) | (value == grid["high"])))
         digits.append(F.when(value > grid["low"], passed).when(grid.isNotNull(), 0))
@@ -101,7 +102,8 @@ def _front(candidates: DataFrame, space: _Space, points_per_cell: int) -> DataFr
         rivals = rivals.select("cell", "rival")
 
     unbeaten = F.filter("points", lambda point: ~space.is_beaten(point, "points"))
-    cells = materialize(points.groupBy("cell").agg(F.collect_list("point").alias("points")).withColumn("points", unbeaten))
+    gathered = points.groupBy("cell").agg(F.collect_list("point").alias("points"))
+    cells = materialize(gathered.withColumn("points", unbeaten))
     front = cells.select("cell.group", F.explode("points").alias("point"))
     if rivals is None:
         return front

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.names import column
 from modelyard.functions.numbers import floor_to
 from modelyard.functions.times import to_micros
-from modelyard.operators.joins import SLICES, hot_keys
+from modelyard.operators.joins import SLICES, hot_keys, is_deterministic
 from modelyard.operators.sets import union_all
 from modelyard.sources.scratch import materialize
 
@@ -121,6 +121,7 @@ def sweep(probes: DataFrame, marks: DataFrame, totals: Mapping[str, Total]) -> D
     """
     sides = {True: probes, False: marks.where(_is_placed())}
     events = union_all(side.withColumn("is_probe", F.lit(is_probe)) for is_probe, side in sides.items())
+    events = events if is_deterministic(events) else materialize(events)
     passes, periods = defaultdict(dict), {}
     for name, total in totals.items():
         period = f"period_{total.period or 0}"

@@ -129,8 +129,8 @@ class Materializer:
             sides.commit(both, recipe_digest=digest)
         names = [self.name_table(request, sides, side) for side in _SIDES]
         label = (column(request.target) if request.target else F.lit(None)).try_cast("double").alias("label")
-        labels = union_all(spark.table(name).select(label, F.lit(side).alias("side")) for name, side in zip(names, _SIDES))
-        totals = labels.agg(F.count("*"), F.sum("label"), F.count_if(F.col("side") == "evaluation")).first()
+        labels = union_all(spark.table(name).select(label, F.lit(name == names[1]).alias("held_out")) for name in names)
+        totals = labels.agg(F.count("*"), F.sum("label"), F.count_if("held_out")).first()
         return "rebuilt", True, rows.columns, *totals, *names, digest
 
     def bring_up_to_date(
@@ -149,7 +149,7 @@ class Materializer:
             try:
                 return *request, *self._finish(dataset, request.name in rebuild)
             except UNUSABLE as error:
-                log.warning("dataset %r (lookup %d) was not built: %s", request.name, request.lookup_id, first_line(error))
+                log.warning("dataset %r (lookup %d) failed: %s", request.name, request.lookup_id, first_line(error))
                 return *request, "failed", False, *[None] * 7
             except Exception as error:
                 faults.append(error)
@@ -162,7 +162,8 @@ class Materializer:
             F.struct("spine_sql", listed_tables("feature_tables"), "settings").alias("recipe"),
             "before",
         )
-        finished = filter(None, as_they_finish(spark, finish, takewhile(lambda _: not faults, datasets.toLocalIterator())))
+        waiting = takewhile(lambda _: not faults, datasets.toLocalIterator())
+        finished = filter(None, as_they_finish(spark, finish, waiting))
         results = spool(spark, finished, f"{_REQUEST}, outcome STRING, {_OUTCOME}, recipe_digest STRING")
         updated = results.where(F.col("materialized") | F.lit(reopen_failed)).drop("outcome")
         self.folder.commit(replace(DATASETS, with_new_keys(updated, entries, ["lookup_id"])))

@@ -31,7 +31,9 @@ EDIT = (
     },
 )
 
-_REPORT = "lookup_id BIGINT, outcome STRING, column_names ARRAY<STRING>, total_rows BIGINT, bronze_rows BIGINT, age_sum BIGINT"
+_REPORT = """
+    lookup_id BIGINT, outcome STRING, column_names ARRAY<STRING>, total_rows BIGINT, bronze_rows BIGINT,
+    age_sum BIGINT"""
 
 
 def _read_back(spark: SparkSession, entry: Row) -> tuple:
@@ -77,7 +79,8 @@ def dataset_refresh(
     owner, output_dir = first_named(projects, project), output_dir or new_path(spark, "refresh")
     in_project = F.col("project_id") == F.lit(owner and owner.id)
     folder, settings = output_folder(spark, output_dir, DATASETS), split_settings(percentage, split_key, seed)
-    materializer = Materializer(folder, RecipeBuilder(registry_views(spark, data_dir, source_schema, source_tables), key))
+    views = registry_views(spark, data_dir, source_schema, source_tables)
+    materializer = Materializer(folder, RecipeBuilder(views, key))
 
     def as_stored() -> DataFrame:
         return with_spine_sql(stored_lookups(spark, data_dir, output_dir).where(in_project), definitions)

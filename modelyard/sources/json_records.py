@@ -98,7 +98,7 @@ def _one_object(line: Column) -> Column:
 
 
 def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add to each ``line`` its ``status``, its typed ``record``, its ``unknown`` fields and a ``reason`` for refusing it.
+    """Add to each ``line`` its ``status``, its typed ``record``, its ``unknown`` fields and any ``reason``.
 
     A line is ``malformed`` unless it is one JSON object in UTF-8 without a repeated key, and of a
     ``bad_type`` if a known field, at any depth, has a value of another type or beyond its range.

@@ -17,7 +17,7 @@ from modelyard.streaming.state import keep_current, snapshots
 
 
 def _outcomes(requests: DataFrame) -> DataFrame:
-    """Per request that a project is ``created_by``, and per changed ``id``: its newest fields, and if it is ``deleted``."""
+    """Per created project, and per changed ``id``: its ``newest`` fields, and whether it is ``deleted``."""
     creates = is_action("create_project")
     return requests.groupBy(
         F.when(creates, F.col("request_id")).alias("created_by"), F.when(~creates, F.col("project_id")).alias("id")

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from modelyard.entry_points import entry_point
 from modelyard.errors import InvalidInput
@@ -45,7 +46,7 @@ def _signs_of_life(points: DataFrame) -> DataFrame:
 
 
 def _with_clock(signs: DataFrame) -> DataFrame:
-    """Let the rows drive the watermark, and then blank their event time, so that none is dropped for lying behind it."""
+    """Let the rows drive the watermark, and then blank their event time, so that none is dropped as late."""
     timed = signs.withColumn("event_time", F.timestamp_millis("latest")).withWatermark("event_time", "0 seconds")
     timeless = F.lit(None).cast("timestamp")
     return timed.select(*signs.columns, timeless.alias("event_time", metadata=timed.schema["event_time"].metadata))
@@ -56,6 +57,7 @@ def alert_events(points: DataFrame, watched: DataFrame, silence_millis: int) ->
 
     A late point that leaves the run silent corrects its alert, and one that adds nothing is ignored.
     """
+    schema = StructType.fromDDL(f"run_id STRING, experiment_id STRING, {_SIGNS}, event STRING, revision BIGINT")
 
     def watch(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         *before, was_silent, revision = state.get if state.exists else (0, False, -(2**63), False, 0)
@@ -70,18 +72,14 @@ def alert_events(points: DataFrame, watched: DataFrame, silence_millis: int) ->
             state.setTimeoutTimestamp(due)
         if has_news:
             event = "cleared" if not is_silent else "corrected" if was_silent else "raised"
-            yield pd.DataFrame([(*key, *signs, event, revision + 1)])
+            yield pd.DataFrame([(*key, *signs, event, revision + 1)], columns=schema.names)
 
     events = (
         _with_clock(_signs_of_life(points))
         .join(watched, "run_id")
         .groupBy("run_id", "experiment_id")
         .applyInPandasWithState(
-            watch,
-            f"run_id STRING, experiment_id STRING, {_SIGNS}, event STRING, revision BIGINT",
-            f"{_SIGNS}, is_silent BOOLEAN, revision BIGINT",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
+            watch, schema, f"{_SIGNS}, is_silent BOOLEAN, revision BIGINT", "append", GroupStateTimeout.EventTimeTimeout
         )
     )
     return events.select(

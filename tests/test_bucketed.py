@@ -17,8 +17,8 @@ from tests.support import assert_same_rows, physical_plan
 
 
 def test_a_lookup_moves_only_the_spine_and_gives_the_same_rows(spark, sample_dir, tmp_path, as_if_large):
-    name = "spark_catalog.bucket_tests.customers"
-    table = publish_bucketed(read_table(spark, sample_dir, "customer_features"), name, ["customer_id"], str(tmp_path), 5)
+    name, features = "spark_catalog.bucket_tests.customers", read_table(spark, sample_dir, "customer_features")
+    table = publish_bucketed(features, name, ["customer_id"], str(tmp_path), 5)
     spine = read_table(spark, sample_dir, "observations").select(*SPINE_COLUMNS)
     enriched = Enrichment([replace(CUSTOMER_LOOKUP, table_name=name)], spark.table).apply(spine)
     feature_side = re.split(r"\n +\+- Sort ", physical_plan(enriched))[-1]
@@ -32,7 +32,8 @@ def test_a_hot_key_and_null_keys_do_not_crowd_one_bucket(spark, tmp_path, as_if_
     features = spark.range(50).selectExpr("string(id) AS key", "id AS value")
     table = publish_bucketed(features, "spark_catalog.bucket_tests.texts", ["key"], str(tmp_path))
     spine = spark.range(0, 8000, 1, 2).selectExpr("id", "CASE id % 3 WHEN 0 THEN '7' WHEN 1 THEN 'unknown' END AS key")
-    enriched = Enrichment([FeatureLookup("texts", "key", default_values={"value": -1})], lambda name: table).apply(spine)
+    lookup = FeatureLookup("texts", "key", default_values={"value": -1})
+    enriched = Enrichment([lookup], lambda name: table).apply(spine)
     counts = enriched.groupBy(F.spark_partition_id(), "key", "value").count().collect()
     assert {(row.key, row.value) for row in counts} == {("7", 7), ("unknown", -1), (None, -1)}
     assert sum(row["count"] for row in counts) == 8000 and max(row["count"] for row in counts) < 600
@@ -52,9 +53,8 @@ def test_a_table_is_replaced_only_by_a_complete_one_with_sound_keys(spark, tmp_p
     assert_same_rows(publish([(2, 20)]), [(2, 20)])
     assert_same_rows(publish([(3, "wider", 1.5)], "id INT, value STRING, more DOUBLE", 3), [(3, "wider", 1.5)])
     assert_same_rows(first, [(1, 10)])
-    assert [row.tableName for row in spark.sql("SHOW TABLES IN replacement_tests").where("NOT isTemporary").collect()] == [
-        "features"
-    ]
+    listed = spark.sql("SHOW TABLES IN replacement_tests").where("NOT isTemporary")
+    assert_same_rows(listed.select("tableName"), [("features",)])
 
 
 def test_someone_elses_table_is_left_alone(spark, tmp_path):

@@ -39,7 +39,7 @@ BAD_TYPES = {
     '{"job_id": 17, "settings": []}': (17, "settings"),
     '{"job_id": "x"}': (None, "job_id"),
 }
-MALFORMED = ['{"job_id": 21', '{"job_id": 22} {"job_id": 23}', '{"job_id": 24}, 5]', '{"a": 1, "a": 2}', "[{}]", "null", ""]
+MALFORMED = ['{"job_id": 21', '{"job_id": 22} {}', '{"job_id": 23}, 5]', '{"a": 1, "a": 2}', "[{}]", "null", ""]
 
 
 def test_every_line_is_loaded_or_quarantined_with_its_reason(spark, workspace):

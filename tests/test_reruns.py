@@ -80,7 +80,7 @@ def test_two_merges_over_growing_inputs_equal_one(spark, workspace, job, table):
         target = {"project_id": n, "lookup_id": n, "run_id": f"n{n}", "experiment_name": f"n{n}", "status": "KILLED"}
         target |= {**project_fields(f"n{n}", "changed"), "table_name": "t", "sql_definition": "changed"}
         own = {"save_eol": {"project_id": 1, "old_name": f"n{n}"}, "delete_eol": {"project_id": 1}}
-        return [request(number, action, **target | own.get(action, {})) for number, action in enumerate(actions, first_id)]
+        return [request(at, action, **target | own.get(action, {})) for at, action in enumerate(actions, first_id)]
 
     updates = "update_project", "save_eol", "update_lookup", "add_table", "update_run"
     deletes = "delete_project", "delete_eol", "delete_lookup", "delete_experiment"
@@ -89,13 +89,15 @@ def test_two_merges_over_growing_inputs_equal_one(spark, workspace, job, table):
     workspace.add("write_requests", [*calls(10, 1, *deletes), *calls(20, 3, *updates), *calls(30, 5, *deletes)])
     job(spark, workspace.data, output_dir=workspace.output)
     workspace.add(table, map(stored, (3, 4, 5))).add("write_requests", [*calls(40, 4, *updates), *creations])
-    assert_same_rows(job(spark, workspace.data, output_dir=workspace.output), run_duckdb(workspace.data, expected_sql(job)))
+    merged = job(spark, workspace.data, output_dir=workspace.output)
+    assert_same_rows(merged, run_duckdb(workspace.data, expected_sql(job)))
 
 
 def test_a_created_row_gives_way_when_the_source_uses_its_id(spark, workspace):
     def merged_after(experiment_id, name):
         workspace.add("experiments", [{"experiment_id": experiment_id, "name": name, "lifecycle_stage": "active"}])
-        return experiment_changes_merge(spark, workspace.data, output_dir=workspace.output).select("name", "experiment_id")
+        merged = experiment_changes_merge(spark, workspace.data, output_dir=workspace.output)
+        return merged.select("name", "experiment_id")
 
     workspace.add("write_requests", [request(1, "create_experiment", experiment_name="created")])
     assert_same_rows(merged_after("1", "first"), [("first", "1"), ("created", "2")])

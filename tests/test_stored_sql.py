@@ -335,7 +335,8 @@ def test_whatever_publishes_as_a_view_also_builds_as_a_spine(spark, registry):
         "SELECT spark_catalog.team.v.observation_id, TEAM . /* v. */ `v`.label FROM spark_catalog.team.v",
         "SELECT observations.* FROM spark_catalog.team.observations",
         "SELECT team.observations.* EXCEPT (customer_id), observations.channel, 'team.observations.x' AS text"
-        " FROM team.observations JOIN observations ON team.observations.observation_id = shop.observations.observation_id",
+        " FROM team.observations JOIN observations"
+        " ON team.observations.observation_id = shop.observations.observation_id",
         "WITH v AS (SELECT v.label FROM team.v) SELECT v.label FROM v",
         "SELECT v.label FROM team.v WHERE EXISTS (SELECT 1 FROM customer_features WHERE age > team.v.customer_id)",
         "SELECT info.label FROM team.info",
@@ -350,7 +351,8 @@ def test_whatever_publishes_as_a_view_also_builds_as_a_spine(spark, registry):
 
 def test_no_table_but_the_sources_can_be_read(spark, registry, tmp_path):
     spark.range(1).toDF("customer_id").write.saveAsTable("default.payroll", path=str(tmp_path / "payroll"))
-    workspace = registry("prying", [("leak", "FROM default.payroll"), ("spine", SPINE)], [(2, ["spark_catalog.default.payroll"])])
+    definitions = [("leak", "FROM default.payroll"), ("spine", SPINE)]
+    workspace = registry("prying", definitions, [(2, ["spark_catalog.default.payroll"])])
     try:
         assert eol_view_publish(spark, workspace.data, project="p").where("eol_id = 1").first().status == "failed"
         assert not nested_spines_materialize(spark, workspace.data, eol_ids=[1]).first().materialized
@@ -381,8 +383,8 @@ def test_a_chain_deeper_than_the_sessions_limit_is_published_in_few_jobs(spark,
 
 
 def change_in_place(spark, workspace, table, row_id, **values):
-    rows = read_table(spark, workspace.data, table)
-    changes = {name: F.when(F.col("id") == row_id, F.lit(value)).otherwise(F.col(name)) for name, value in values.items()}
+    rows, is_row = read_table(spark, workspace.data, table), F.col("id") == row_id
+    changes = {name: F.when(is_row, F.lit(value)).otherwise(F.col(name)) for name, value in values.items()}
     TableFolder(spark, f"{workspace.data}/{table}").commit(replace(table, rows.withColumns(changes)))
 
 
@@ -400,8 +402,8 @@ def test_a_refresh_rebuilds_just_what_is_out_of_date(spark, registry):
     workspace = registry("fresh", definitions, [(1, [FEATURES]), (1, ["spark_catalog.fresh.visits"]), (1, ["a.b.c"])])
 
     def refresh(**options):
-        report = dataset_refresh(spark, workspace.data, project="p", lookup="lookup 1", output_dir=workspace.data, **options)
-        return [(row.outcome, row.total_rows, row.bronze_rows, row.age_sum) for row in report.sort("lookup_id").collect()]
+        options |= {"project": "p", "lookup": "lookup 1", "output_dir": workspace.data}
+        return [row[1:] for row in rows_of(dataset_refresh(spark, workspace.data, **options).drop("column_names"))]
 
     def sides(lookup_id):
         return TableFolder(spark, f"{workspace.data}/datasets/lookup_{lookup_id}")

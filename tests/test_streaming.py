@@ -94,7 +94,8 @@ def test_late_and_timeless_repeats_of_points_are_stored_once(spark, workspace):
 def test_a_batch_of_many_updates_touches_only_its_own_runs_in_state_on_disk(spark, workspace):
     def summary_after(numbers, status):
         updates = [request(len(status) * 1000 + n, "update_run", run_id=f"r{n}", status=status) for n in numbers]
-        return stream_experiment_summary(spark, workspace.add("write_requests", updates).data, output_dir=workspace.output)
+        workspace.add("write_requests", updates)
+        return stream_experiment_summary(spark, workspace.data, output_dir=workspace.output)
 
     workspace.add("experiments", [{"experiment_id": "1", "name": "e", "lifecycle_stage": "active"}])
     workspace.add("experiment_runs", [run_record(f"r{number}") for number in range(900)])

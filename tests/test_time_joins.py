@@ -28,10 +28,8 @@ MILLISECOND = timedelta(milliseconds=1)
 def events(seed, count=250):
     """Ids, keys, times and values. One key has most rows, one of its instants a third of those, and some come twice."""
     pick = random.Random(seed).choice
-    rows = [
-        (number, pick(["hot"] * 6 + ["a", "b", None]), pick([7, 7, None, *[pick(range(-40, 90))] * 4]), pick([None, -3, 5, 8]))
-        for number in range(count)
-    ]
+    keys, values = ["hot"] * 6 + ["a", "b", None], [None, -3, 5, 8]
+    rows = [(n, pick(keys), pick([7, 7, None, *[pick(range(-40, 90))] * 4]), pick(values)) for n in range(count)]
     return rows + rows[:10]
 
 
@@ -79,9 +77,7 @@ def test_trailing_frames_equal_a_self_join(spark, as_if_large, delay):
             return None, None, None, 0, None
         return sum(values), min(values), max(values), len(values), sum(values) / len(values)
 
-    frames = {
-        f"{kind}_{length}": Frame(kind, F.col("`a.b`"), length * MILLISECOND) for length in lengths for kind in STATISTICS
-    }
+    frames = {f"{kind}_{n}": Frame(kind, F.col("`a.b`"), n * MILLISECOND) for n in lengths for kind in STATISTICS}
     framed = with_trailing_frames(timeline(spark, rows), timeline(spark, rows), frames, delay * MILLISECOND)
     assert_same_rows(framed, [(*row, *(value for n in lengths for value in statistics(row, n))) for row in rows])
 
@@ -187,7 +183,7 @@ def test_overlapping_pairs_and_their_totals_equal_a_nested_loop(spark, as_if_lar
 
 def test_only_running_runs_may_be_open_and_all_end_at_the_cut_off(spark, workspace):
     def run(run_id, status, start, end):
-        return {"run_id": run_id, "experiment_id": "1", "info": {"status": status, "start_time": start, "end_time": end}}
+        return {**run_record(run_id), "info": {"status": status, "start_time": start, "end_time": end}}
 
     def poll(run_id, minute, life_cycle, result, start, end):
         state, times = {"life_cycle_state": life_cycle, "result_state": result}, {"start_time": start, "end_time": end}
