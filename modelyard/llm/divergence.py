@@ -20,6 +20,7 @@ from modelyard.errors import InvalidInput
 from modelyard.llm.batches import ship_library
 from modelyard.llm.stripes import SPILL_CELLS, filled, term_stripes
 from modelyard.operators.joins import join_many_to_one
+from modelyard.operators.ordered import top_rows_per_group
 from modelyard.operators.sets import union_all
 from modelyard.sources.scratch import materialize
 
@@ -30,6 +31,7 @@ STRIPES_PER_BLOCK = 512
 # Added to every count, so that a source's share of a term that it never uses is not zero.
 _SMOOTHING = 2
 
+_LIST = ("lang", "source", "part")
 _FINDING = "lang STRING, source STRING, part STRING, item STRING, value BIGINT"
 
 
@@ -120,7 +122,7 @@ def stripe_divergences(
 
     ``groups`` lists each ``lang`` and ``source``, so that those without a kept term take part too.
     """
-    if top_terms < 0 or stripes_per_block < 1:
+    if top_terms < 1 or stripes_per_block < 1:
         raise InvalidInput(f"cannot list {top_terms} terms from blocks of {stripes_per_block} stripes")
 
     def emit_divergences(key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,15 +132,15 @@ def stripe_divergences(
             pairs = block.sources.filter(others), block.distances(number)[others]
             for part, (items, values) in {"pair": pairs, "term": block.overused(number, top_terms)}.items():
                 labels = (pa.repeat(label, len(items)) for label in (key[0], source, pa.scalar(part, source.type)))
-                yield pa.record_batch([*labels, items, values], ["lang", "source", "part", "item", "value"])
+                yield pa.record_batch([*labels, items, values], [*_LIST, "item", "value"])
 
     ship_library(stripes.sparkSession)
     blocks = _in_blocks(stripes, materialize(_language_totals(stripes, groups)), stripes_per_block)
     findings = blocks.groupBy("lang", "block").applyInArrow(emit_divergences, _FINDING)
-    summed = findings.groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
-    in_order = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
-    ranked = summed.withColumn("rank", F.row_number().over(in_order))
-    return ranked.where((F.col("part") == "pair") | (F.col("rank") <= top_terms))
+    summed = materialize(findings.groupBy(*_LIST, "item").agg(F.sum("value").alias("value")))
+    order, is_pair = [F.desc("value"), "item"], F.col("part") == "pair"
+    pairs = summed.where(is_pair).withColumn("rank", F.row_number().over(Window.partitionBy(*_LIST).orderBy(*order)))
+    return pairs.unionByName(top_rows_per_group(summed.where(~is_pair), _LIST, order, top_terms, "rank"))
 
 
 def source_divergences(
