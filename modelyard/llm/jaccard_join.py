@@ -129,7 +129,7 @@ def find_near_copies(
         .withColumn("set_id", F.col("first.serial"))
     )
     members = sets.where(F.col("region").isNotNull()).drop("fingerprint", "first")
-    links = materialize(_links(members, MetricJoin(percent, task_load)))
+    links = materialize(_links(members, MetricJoin.balanced(members, percent, task_load)))
     components = connected_components(links.select("set_id", "anchor")).withColumnRenamed("node", "set_id")
     linked_sets = materialize(
         sets.join(links.groupBy("set_id").agg(F.sum("linked").alias("linked")), "set_id", "left")

@@ -31,6 +31,10 @@ from modelyard.sources.scratch import materialize
 TASK_LOAD = 3_000_000
 _SET_LOAD = 256
 
+# A region is divided once it holds the share of this many tasks, unless it is so small that this cannot pay.
+_TASK_SHARES = 8
+_TRIFLING_LOAD = 50_000
+
 _MEMBER = ("region", "set_id", "copies", "size", "shingles", "home")
 
 
@@ -51,6 +55,13 @@ class MetricJoin:
     percent: int
     task_load: int = TASK_LOAD
 
+    @classmethod
+    def balanced(cls, members: DataFrame, percent: int, task_load: int = TASK_LOAD) -> MetricJoin:
+        """A join that also divides a region which would fit in a task, but keep all other tasks waiting."""
+        tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        total = members.agg(F.zeroifnull(F.sum(_load()))).first()[0]
+        return cls(percent, min(task_load, max(_TRIFLING_LOAD, _TASK_SHARES * total // tasks)))
+
     def large_regions(self, members: DataFrame) -> DataFrame:
         """The ``load`` and member ``count`` of each ``region`` that is too large for one task."""
         totals = members.groupBy("region").agg(F.sum(_load()).alias("load"), F.count("*").alias("count"))
