@@ -87,7 +87,7 @@ TABLES = {
         request(5, "update_run", run_id="a"),
         request(6, "update_run", run_id="A"),
     ],
-    "taxi_trips": named("trip_id distance_km fare", (2, 1.4, 5.9), (2, 1.4, 5.9), (3, 1.0, 5), (4, 0, -0.1), (5, 1, nan)),
+    "taxi_trips": named("trip_id distance_km fare", *[(2, 1.4, 5.9)] * 2, (3, 1, 5), (4, 0, -0.1), (5, 1, nan)),
 }
 
 # For each job, the columns that are compared and their rows.
