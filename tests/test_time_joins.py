@@ -20,7 +20,7 @@ from modelyard.plans.tracking.surroundings import run_job_overlap
 from modelyard.plans.training.history import point_in_time_training_set, trailing_features
 from modelyard.sources.tables import literal_table
 from tests.odd_workspace import SPRING_FORWARD
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, physical_plan, run_record
 
 MILLISECOND = timedelta(milliseconds=1)
 
