@@ -30,9 +30,9 @@ MAX_FILTERS = 7
 def audited_rows(docs: DataFrame, part: str, labels: DataFrame, losses: Mapping[str, Column]) -> DataFrame:
     """The number of ``documents`` per ``row_key`` and ``part``, and the ``marks`` that their removal counts under.
 
-    All count as ``removed``, and some under the names of ``losses`` too.
-    A loss is a condition on ``labels``, and holds for an id if any of its label rows meets it. A
-    document without an id or without labels is no loss. A null part is the empty one.
+    All count as ``removed``, and some under the names of ``losses`` too. A loss is a condition on
+    ``labels``, and holds for an id if any of its label rows meets it. A document without an id or
+    without labels is no loss. A null part is the empty one.
     """
     parts = F.coalesce(column(part).cast("string"), F.lit("")).alias("part")
     counted = materialize(docs.groupBy(row_key(), parts).agg(F.count("*").alias("documents")))
