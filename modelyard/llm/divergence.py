@@ -31,6 +31,7 @@ STRIPES_PER_BLOCK = 512
 # Added to every count, so that a source's share of a term that it never uses is not zero.
 _SMOOTHING = 2
 
+_LANES = 4
 _LIST = ("lang", "source", "part")
 _FINDING = "lang STRING, source STRING, part STRING, item STRING, value BIGINT"
 
@@ -140,7 +141,10 @@ def stripe_divergences(
     summed = materialize(findings.groupBy(*_LIST, "item").agg(F.sum("value").alias("value")))
     order, is_pair = [F.desc("value"), "item"], F.col("part") == "pair"
     pairs = summed.where(is_pair).withColumn("rank", F.row_number().over(Window.partitionBy(*_LIST).orderBy(*order)))
-    return pairs.unionByName(top_rows_per_group(summed.where(~is_pair), _LIST, order, top_terms, "rank"))
+    # Every block proposes terms for every source, so the proposals are thinned in lanes before they meet.
+    proposals = summed.where(~is_pair).withColumn("lane", F.pmod(F.xxhash64("item"), F.lit(_LANES)))
+    finalists = top_rows_per_group(proposals, [*_LIST, "lane"], order, top_terms, "rank").drop("lane", "rank")
+    return pairs.unionByName(top_rows_per_group(finalists, _LIST, order, top_terms, "rank"))
 
 
 def source_divergences(
