@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,27 +37,71 @@ def new_path(spark: SparkSession, label: str) -> str:
 @contextmanager
 def passing_tables() -> Iterator[None]:
     """Remove what this thread materializes within the block when the block ends, as an endless stream must."""
-    _scope.tables = tables = []
+    outer, tables = getattr(_scope, "tables", None), []
+    _scope.tables = tables
     try:
         yield
     finally:
-        del _scope.tables
+        _scope.tables = outer
         for file_system, location in tables:
             file_system.delete(location, True)
 
 
+def _remove_later(spark: SparkSession, path: str) -> None:
+    file_system, location = files.locate(spark, path)
+    if getattr(_scope, "tables", None) is None:
+        file_system.deleteOnExit(location)
+    else:
+        _scope.tables.append((file_system, location))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage. The table is removed when the application ends.
 
     Unlike a checkpoint, the written table tells the optimizer its true size and lets later steps
     read only the columns and row groups they need.
     """
-    spark = rows.sparkSession
-    path = new_path(spark, "stage")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    file_system, location = files.locate(spark, path)
-    if hasattr(_scope, "tables"):
-        _scope.tables.append((file_system, location))
-    else:
-        file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    path = new_path(rows.sparkSession, "stage")
+    table = _written(rows, path)
+    _remove_later(rows.sparkSession, path)
+    return table
+
+
+def materialize_in_buckets(rows: DataFrame, key: str, buckets: int, order: str) -> DataFrame:
+    """As ``materialize``, but a join on ``key`` then shuffles only its other side.
+
+    Each task writes one file, sorted by ``order``, for each bucket that it has rows of. Only a catalog
+    table can have buckets, so one exists until its plan is resolved; dropping it leaves the files.
+    """
+    spark, name = rows.sparkSession, f"modelyard_stage_{uuid.uuid4().hex}"
+    path = files.absolute(spark, new_path(spark, "stage"))
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    rows.write.bucketBy(buckets, key).sortBy(order).saveAsTable(name, "parquet", path=path, maxRecordsPerFile=0)
+    try:
+        _remove_later(spark, path)
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def materialize_in_turn(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each stage to the written result of the one before, and return the last result.
+
+    Once a result is written, the one before it is removed, with all that the stage materialized on
+    its way. So storage holds two results at most, however many stages there are. ``rows`` is left alone.
+    """
+    spark, earlier = rows.sparkSession, None
+    for stage in stages:
+        path = new_path(spark, "stage")
+        with passing_tables():
+            rows = _written(stage(rows), path)
+            if earlier is not None:
+                _remove_later(spark, earlier)
+        _remove_later(spark, path)
+        earlier = path
+    return rows
