@@ -198,6 +198,24 @@ def test_levels_of_a_wide_band_take_few_passes(spark):
     assert len(passes) <= 9
 
 
+def test_levels_of_dense_layers_and_random_tangles_equal_a_plain_peeling(spark):
+    pick = random.Random(4)
+    layers = [range(first, first + 40) for first in range(0, 280, 40)]
+    sources = {node: pick.sample(layers[node // 40 - 1], 30) if node >= 40 else [] for node in range(280)}
+    for first in range(300, 1500, 15):
+        for node in range(first, first + 15):
+            earlier = pick.sample(range(first, node), min(node - first, pick.randint(1, 3)))
+            sources[node] = sorted({*earlier, *pick.sample(range(first, first + 15), pick.random() < 0.08)})
+    levels, level = {}, 0
+    while free := [node for node in sources.keys() - levels.keys() if levels.keys() >= set(sources[node])]:
+        levels, level = levels | dict.fromkeys(free, level), level + 1
+    plans = []
+    with watching_writes(lambda rows: plans.append(physical_plan(rows))):
+        found = graphs.longest_path_levels(literal_table(spark, sources.items(), "node INT, sources ARRAY<INT>"))
+    assert_same_rows(found, [(node, levels.get(node)) for node in sources])
+    assert not any("collect_list" in plan for plan in plans)
+
+
 def breadth_first_distances(targets):
     for start in targets:
         seen, frontier, distance = {start}, {start}, 0
