@@ -9,73 +9,49 @@ says, the rows are exchanged once, and each shard is permuted again. Rows meet o
 
 from __future__ import annotations
 
-import json
 import math
-from collections.abc import Sequence
-from itertools import accumulate
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.errors import InvalidInput
-from modelyard.sources.scratch import materialize
+from modelyard.llm.hypergeometric import communication_matrix, halving_steps
+from modelyard.sources.scratch import materialize_in_buckets
 
-# Bounds the broadcast matrix. Beyond it, neighbouring input partitions are permuted together as one.
-MAX_MATRIX_CELLS = 2**20
+# Bounds the broadcast table of where each lane starts, which has fewer than twice as many rows.
+MAX_SHARDS = 2**20
 
 # A shard is permuted in lanes, so that no task holds a whole one. Several for each task even out the load.
 _LANES_PER_TASK = 8
 
-# Outcomes further from the mean than this many standard deviations are rarer than a double can express.
-_TAIL = 40
+# Partitions are hashed to buckets, so several for each task even out the load.
+_BUCKETS_PER_TASK = 4
 
 
-def draw_hypergeometric(random: np.random.Generator, good: int, bad: int, draws: int) -> int:
-    """How many of ``draws`` items taken without replacement are good.
+def _permute_locally(docs: DataFrame, buckets: int, seed: int) -> DataFrame:
+    """Each whole ``row`` with a unique ``serial``, its ``partition`` and a random ``position`` from 0 in that.
 
-    NumPy's own sampler refuses a billion items, so this inverts the distribution function.
+    Written down, so that the positions that were counted are the ones that are sent, also after a lost
+    executor. A partition is one file, in the bucket of its ``home``, where its row of the matrix can reach it.
     """
-    lowest, highest = max(0, draws - bad), min(draws, good)
-    if lowest == highest:
-        return lowest
-    mean = draws * good / (good + bad)
-    reach = _TAIL * (1 + math.sqrt(mean * bad / (good + bad)))
-    lowest, highest = max(lowest, math.floor(mean - reach)), min(highest, math.ceil(mean + reach))
-    hits = np.arange(lowest, highest, dtype=np.float64)
-    odds_of_one_more = (good - hits) * (draws - hits) / ((hits + 1) * (bad - draws + hits + 1))
-    log_mass = np.concatenate([[0.0], np.cumsum(np.log(odds_of_one_more))])
-    cumulative = np.cumsum(np.exp(log_mass - log_mass.max()))
-    return lowest + int(np.searchsorted(cumulative, random.random() * cumulative[-1]))
-
-
-def communication_matrix(partition_sizes: Sequence[int], shards: int, seed: int) -> list[list[int]]:
-    """How many rows each partition sends to each shard. The first shards get one row more than the rest."""
-    random = np.random.default_rng(seed % 2**64)
-    each, extra = divmod(sum(partition_sizes), shards)
-    room = [each + (shard < extra) for shard in range(shards)]
-    matrix = []
-    for unsent in partition_sizes:
-        later_room, row = sum(room), []
-        for shard in range(shards):
-            later_room -= room[shard]
-            row.append(draw_hypergeometric(random, room[shard], later_room, unsent))
-            unsent -= row[-1]
-            room[shard] -= row[-1]
-        matrix.append(row)
-    return matrix
-
-
-def _cuts(permuted: DataFrame, shards: int, seed: int) -> DataFrame:
-    """For each ``partition``, the ``serial`` numbers at which its share of each shard ``ends``."""
-    extents = sorted(permuted.groupBy("partition").agg(F.min("serial"), F.count("*")).collect())
-    matrix = communication_matrix([size for _, _, size in extents], shards, seed)
-    cuts = [
-        {"partition": partition, "ends": [first + sent for sent in accumulate(row)]}
-        for (partition, first, _), row in zip(extents, matrix, strict=True)
-    ]
-    parsed = F.from_json(F.lit(json.dumps(cuts)), "array<struct<partition: int, ends: array<bigint>>>")
-    return permuted.sparkSession.range(1, numPartitions=1).select(F.inline(parsed))
+    origin = F.spark_partition_id().alias("home"), F.monotonically_increasing_id().alias("serial")
+    lots = docs.select(*origin, F.struct("*").alias("row")).withColumn("lot", F.xxhash64(F.lit(seed), "serial"))
+    stored = materialize_in_buckets(lots, "home", buckets, "lot")
+    place = {"partition": F.col("_metadata.file_name"), "position": F.col("_metadata.row_index")}
+    return stored.withColumns(place).drop("lot")
+
+
+def _with_shards(permuted: DataFrame, shards: int, seed: int) -> DataFrame:
+    """Add the ``shard`` between whose cuts each position lies, found by bisection."""
+    sizes = permuted.groupBy(F.struct("home", "partition").alias("partition")).agg(F.count("*").alias("rows"))
+    matrix = communication_matrix(sizes, shards, seed).select("partition.*", "cuts").toDF("home", "owner", "cuts")
+    # An equality would become part of the join key, and the rows would be shuffled out of their buckets.
+    is_own = F.col("partition").startswith(F.col("owner"))
+    rows = permuted.join(matrix.hint("shuffle_hash"), "home").where(is_own).withColumn("shard", F.lit(0))
+    for step in halving_steps(shards):
+        is_past = F.get("cuts", F.col("shard") + step) <= F.col("position")
+        rows = rows.withColumn("shard", F.col("shard") + F.when(is_past, step).otherwise(0))
+    return rows.drop("cuts")
 
 
 def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
@@ -86,21 +62,13 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFram
     any other. With fewer rows than shards the last shards stay empty. The same seed gives the same
     result for the same partitions in the same order, as when files are read again.
     """
-    if not 1 <= shards <= MAX_MATRIX_CELLS:
-        raise InvalidInput(f"the number of shards must be between 1 and {MAX_MATRIX_CELLS}, not {shards}")
-    # Written down, so that the positions that were counted are the ones that are sent, also after a lost executor.
-    permuted = materialize(
-        docs.drop("shard", "slot")
-        .select(F.xxhash64(F.lit(seed), F.monotonically_increasing_id()).alias("lot"), F.struct("*").alias("row"))
-        .coalesce(MAX_MATRIX_CELLS // shards)
-        .sortWithinPartitions("lot")
-        .select("row", F.spark_partition_id().alias("partition"), F.monotonically_increasing_id().alias("serial"))
-    )
+    if not 1 <= shards <= MAX_SHARDS:
+        raise InvalidInput(f"the number of shards must be between 1 and {MAX_SHARDS}, not {shards}")
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lanes = math.ceil(min(_LANES_PER_TASK * tasks, MAX_MATRIX_CELLS) / shards)
-    addressed = permuted.join(F.broadcast(_cuts(permuted, shards, seed)), "partition").withColumns(
+    lanes = math.ceil(min(_LANES_PER_TASK * tasks, MAX_SHARDS) / shards)
+    permuted = _permute_locally(docs.drop("shard", "slot"), _BUCKETS_PER_TASK * tasks, seed)
+    addressed = _with_shards(permuted, shards, seed).withColumns(
         {
-            "shard": F.size(F.filter("ends", lambda end: end <= F.col("serial"))),
             "lane": F.pmod(F.xxhash64(F.lit(seed), F.lit("lane"), "serial"), F.lit(lanes)),
             "lot": F.xxhash64(F.lit(seed), F.lit("lot"), "serial"),
         }

@@ -9,28 +9,66 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from modelyard.llm.sharding import communication_matrix, draw_hypergeometric, shuffle_into_shards, write_shards
+from modelyard.llm.hypergeometric import communication_matrix, draw_hypergeometric
+from modelyard.llm.sharding import shuffle_into_shards, write_shards
+from modelyard.sources.tables import literal_table
 from tests.llm.corpus import ODD_ROWS, documents, whole_rows
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of, session_settings
 
 
-def test_draws_follow_the_hypergeometric_law():
-    random = np.random.default_rng(1)
-    seen = Counter(draw_hypergeometric(random, 7, 5, 8) for _ in range(5000))
+def drawn(spark, times, *urn):
+    return [hits for (hits,) in spark.range(times).select(draw_hypergeometric(*map(F.lit, urn), F.col("id"))).collect()]
+
+
+def matrix_of(spark, sizes, shards):
+    matrix = communication_matrix(literal_table(spark, enumerate(sizes), "partition INT, rows BIGINT"), shards, seed=1)
+    return np.diff([cuts for _, cuts in sorted(matrix.collect())])
+
+
+def test_draws_follow_the_hypergeometric_law(spark):
+    seen = Counter(drawn(spark, 5000, 7, 5, 8))
     law = {good: math.comb(7, good) * math.comb(5, 8 - good) / math.comb(12, 8) for good in range(3, 8)}
     assert {good: count / 5000 for good, count in seen.items()} == pytest.approx(law, abs=0.02)
 
 
-def test_draws_from_tens_of_billions_have_the_right_spread():
-    random = np.random.default_rng(2)
-    draws = [draw_hypergeometric(random, 10**10, 3 * 10**10, 40_000) for _ in range(1000)]
+def test_draws_from_tens_of_billions_have_the_right_spread(spark):
+    draws = drawn(spark, 1000, 10**10, 3 * 10**10, 40_000)
     assert (np.mean(draws), np.std(draws)) == pytest.approx((10_000, math.sqrt(7500)), abs=8)
 
 
-def test_the_matrix_has_exact_margins_and_no_bias():
-    matrices = np.array([communication_matrix([10, 0, 31, 1], 4, seed) for seed in range(300)])
-    assert (matrices.sum(axis=2) == [10, 0, 31, 1]).all() and (matrices.sum(axis=1) == [11, 11, 10, 10]).all()
-    assert matrices.mean(axis=0) == pytest.approx(np.outer([10, 0, 31, 1], [11, 11, 10, 10]) / 42, abs=0.25)
+def test_the_matrix_has_exact_margins_and_no_bias(spark):
+    sizes, room = [10, 0, 31, 1] * 301, np.array([3161, 3161, 3160, 3160])
+    matrix, shares = matrix_of(spark, sizes, 4), room / sum(sizes)
+    assert (matrix.sum(axis=1) == sizes).all() and (matrix.sum(axis=0) == room).all() and matrix.min() == 0
+    alike = matrix.reshape(301, 4, 4)
+    assert alike.mean(axis=0) == pytest.approx(np.outer(sizes[:4], shares), abs=0.25)
+    assert alike.var(axis=0) == pytest.approx(np.outer(sizes[:4], shares * (1 - shares)), rel=0.25)
+
+
+def test_the_matrix_scatters_as_much_as_a_uniform_permutation(spark):
+    matrix = matrix_of(spark, [3700] * 101, 37)
+    # The statistic has 3,600 degrees of freedom, and so a standard deviation of 85.
+    assert ((matrix - 100) ** 2 / 100).sum() == pytest.approx(3600, abs=260)
+
+
+def test_many_shards_keep_the_partitions_apart_and_the_rows_move_once(spark):
+    sharded = shuffle_into_shards(spark.range(25_000, numPartitions=120), 10_000)
+    placed = rows_of(sharded)
+    assert [row[:2] for row in placed] == sorted(divmod(number, 10_000)[::-1] for number in range(25_000))
+    assert sorted(row[2] for row in placed) == list(range(25_000))
+    assert len(sharded.inputFiles()) > 120
+    assert "Bucketed: true" in physical_plan(sharded) and "Bucketed: false" not in physical_plan(sharded)
+
+
+def test_a_limit_on_rows_per_file_changes_no_place(spark):
+    docs = spark.range(100, numPartitions=2)
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "7"}):
+        limited = rows_of(shuffle_into_shards(docs, 3))
+    assert_same_rows(shuffle_into_shards(docs, 3), limited)
+
+
+def test_a_single_shard_takes_all_rows(spark):
+    assert [row[:2] for row in rows_of(shuffle_into_shards(spark.range(9), 1))] == [(0, slot) for slot in range(9)]
 
 
 @pytest.mark.parametrize("rows, shards", [(ODD_ROWS + [(1, "hot")] * 50, 7), (ODD_ROWS[:3], 5)], ids=["odd", "few"])
