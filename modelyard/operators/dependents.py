@@ -4,6 +4,9 @@ The graph is cut into lines. Below its top, each node of a line reads only the n
 line follows the deepest branch, so a chain or a ring is one line and a tree has few above any leaf.
 Whatever reaches a node of a line reaches all nodes above it too. So pairs are formed only between
 lines, each is entered at the deepest node it reaches, and running totals carry the counts upwards.
+
+Where many nodes have several sources, lines are short and their pairs are many. Such parts of the
+graph are searched breadth first instead, which writes nothing but the counts.
 """
 
 from __future__ import annotations
@@ -11,12 +14,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelyard.operators.graphs import shortest_distances, subtree_heights, trace_tops
-from modelyard.operators.joins import join_many_to_many, join_many_to_one
+from modelyard.operators.graph_search import search_dependents
+from modelyard.operators.graphs import TooManyWays, connected_parts, shortest_distances, subtree_heights, trace_tops
+from modelyard.operators.joins import join_many_to_many, join_many_to_one, with_group_totals
 from modelyard.operators.ordered import with_running_totals
 from modelyard.operators.sets import union_all
 from modelyard.sources.scratch import materialize
 
+# A task holds all links of a part that it searches. A part with more than these is counted along its lines.
+MAX_SEARCHED_LINKS = 1_000_000
+
+# A rough price of one pair of lines, which every pass joins and writes, in steps of a search. It affects only speed.
+_STEPS_PER_PAIR = 10_000
+
+# Up to so many ways between lines, pairing them costs less than finding the graph's parts.
+_FEW_WAYS = 100_000
+_WAYS_PER_LINK = 4
+
 _PLACE = ["line", "depth"]
 
 
@@ -30,12 +44,12 @@ def _place_on_lines(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(nodes.join(traced, "node").select("node", "group", F.col("top").alias("line"), "depth"))
 
 
-def _entries(placed: DataFrame, links: DataFrame) -> DataFrame:
+def _entries(placed: DataFrame, links: DataFrame, max_ways: int | None) -> DataFrame:
     """Each place at which a ``reader`` line enters a line, maybe itself, and the ``distance`` from its top."""
     from_tops = links.join(placed.where(F.col("depth") == 0), "node", "left_semi")
     places = placed.select(F.col("node").alias("target"), *_PLACE)
     steps = materialize(join_many_to_one(from_tops, places, ["target"], "inner").select("node", *_PLACE))
-    between_tops = shortest_distances(steps.withColumnRenamed("line", "target"), F.col("depth") + 1)
+    between_tops = shortest_distances(steps.withColumnRenamed("line", "target"), F.col("depth") + 1, max_ways)
     indirect = join_many_to_many(between_tops.toDF("reader", "node", "distance"), steps, ["node"])
     direct = steps.withColumns({"reader": F.col("node"), "distance": F.lit(0)})
     nearest = union_all([direct, indirect]).groupBy("reader", *_PLACE).agg((F.min("distance") + 1).alias("distance"))
@@ -88,15 +102,9 @@ def _group_marks(placed: DataFrame, entries: DataFrame) -> DataFrame:
     return union_all([lasting.withColumn("groups", F.lit(1)), selves])
 
 
-def count_dependents(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """For each ``node`` with its ``group``, the other nodes that reach it over links from a ``node`` to a ``target``.
-
-    Returns their number as ``dependents``, the number of their distinct ``groups``, and as
-    ``farthest`` the greatest of their shortest distances. Links are distinct, and may form cycles.
-    """
-    links = links.where(F.col("node") != F.col("target"))
+def _count_along_lines(nodes: DataFrame, links: DataFrame, max_ways: int | None = None) -> DataFrame:
     placed = _place_on_lines(nodes, links)
-    entries, depth = _entries(placed, links), F.col("depth")
+    entries, depth = _entries(placed, links, max_ways), F.col("depth")
     own = placed.select("node", *_PLACE, F.lit(1).alias("nodes"), F.lit(-1).alias("nodes_here"), depth.alias("far"))
     counts = (F.zeroifnull(F.sum(name)).alias(name) for name in ("nodes", "nodes_here", "groups", "groups_here"))
     marks = union_all([own, _node_marks(placed, entries), _group_marks(placed, entries)])
@@ -109,3 +117,50 @@ def count_dependents(nodes: DataFrame, links: DataFrame) -> DataFrame:
         (F.col("groups_below") + F.col("groups_here")).alias("groups"),
         (F.greatest(-F.col("minus_far"), "far_here") - depth).alias("farthest"),
     )
+
+
+def _with_methods(nodes: DataFrame, links: DataFrame, max_searched_links: int) -> DataFrame:
+    """Add each node's ``part``, that part's ``size`` in nodes and links, and whether it ``is_searched``."""
+    reads = links.select("node", F.lit(1).alias("sources"))
+    read = links.select(F.col("target").alias("node"), F.lit(1).alias("readers"))
+    per_node = union_all([connected_parts(nodes, links), reads, read]).groupBy("node").agg(
+        *(F.max(name).alias(name) for name in ("group", "part")),
+        *(F.count(name).alias(name) for name in ("sources", "readers")),
+    )
+    node_count, link_count = F.count("*"), F.sum("sources")
+    junctions, leaves = F.count_if(F.col("sources") > 1) + 1.0, F.count_if(F.col("readers") == 0)
+    is_cheaper = node_count.cast("double") * link_count <= _STEPS_PER_PAIR * (junctions + leaves) * junctions
+    is_searched = (is_cheaper & (link_count <= max_searched_links)).alias("is_searched")
+    size = (node_count + link_count).alias("size")
+    return materialize(with_group_totals(materialize(per_node), ["part"], size, is_searched).drop("sources", "readers"))
+
+
+def _count_by_part(nodes: DataFrame, links: DataFrame, max_searched_links: int) -> DataFrame:
+    def with_links(some: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return some, materialize(join_many_to_one(links, some.select("node"), ["node"], "left_semi"))
+
+    nodes = _with_methods(nodes, links, max_searched_links)
+    searched, rest = search_dependents(*with_links(nodes.where("is_searched"))), nodes.where("NOT is_searched")
+    if rest.isEmpty():
+        return searched
+    return searched.unionByName(_count_along_lines(*with_links(rest.select("node", "group"))))
+
+
+def count_dependents(
+    nodes: DataFrame, links: DataFrame, max_ways: int | None = None, max_searched_links: int = MAX_SEARCHED_LINKS
+) -> DataFrame:
+    """For each ``node`` with its ``group``, the other nodes that reach it over links from a ``node`` to a ``target``.
+
+    Returns their number as ``dependents``, the number of their distinct ``groups``, and as
+    ``farthest`` the greatest of their shortest distances. Links are distinct, and may form cycles.
+
+    The graph is taken apart once a pass would form more than ``max_ways`` between lines, by default
+    a few for each link. ``max_searched_links`` bounds a task's memory. Neither changes the result.
+    """
+    links = links.where(F.col("node") != F.col("target"))
+    if max_ways is None:
+        max_ways = _FEW_WAYS + _WAYS_PER_LINK * links.count()
+    try:
+        return _count_along_lines(nodes, links, max_ways)
+    except TooManyWays:
+        return _count_by_part(nodes.select("node", "group"), links, max_searched_links)

@@ -236,7 +236,8 @@ def test_distances_equal_a_breadth_first_search(spark):
     )
 
 
-def test_dependents_equal_a_breadth_first_search(spark):
+@pytest.mark.parametrize("bounds", [{}, {"max_ways": 0, "max_searched_links": 15}], ids=["lines", "partly_searched"])
+def test_dependents_equal_a_breadth_first_search(spark, bounds):
     pick, targets = random.Random(8), tangled_graph()
     # Many small graphs of chains with branches, shortcuts and links back.
     for first in range(100, 1300, 12):
@@ -246,8 +247,9 @@ def test_dependents_equal_a_breadth_first_search(spark):
     groups, reaching = {node: pick.randrange(9) for node in targets}, {node: {} for node in targets}
     for node, target, distance in breadth_first_distances(targets):
         reaching[target][node] = distance
+    nodes = literal_table(spark, groups.items(), "node INT, group INT")
     assert_same_rows(
-        count_dependents(literal_table(spark, groups.items(), "node INT, group INT"), links_of(spark, targets)),
+        count_dependents(nodes, links_of(spark, targets), **bounds),
         [
             (node, len(own), len(set(map(groups.get, own))), max(own.values(), default=0))
             for node, own in reaching.items()
