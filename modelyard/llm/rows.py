@@ -7,7 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.llm.bloom import bloom_filter
 from modelyard.operators.joins import join_wide_to_narrow
+from modelyard.operators.sets import union_all
 from modelyard.sources.scratch import materialize
 
 
@@ -31,13 +33,29 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _packed(docs: DataFrame) -> DataFrame:
-    return docs.select(row_key(), F.struct("*").alias("row"))
+def _sift(docs: DataFrame, keys: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """The packed rows in two parts: those, if any, that surely have none of the keys, and those that need a join."""
+    packed = docs.select(row_key(), F.struct("*").alias("row"))
+    if (listed := bloom_filter(keys, "row_key")) is None:
+        return [], packed
+    cleared, suspects = listed.split(packed)
+    return [cleared], materialize(suspects)
 
 
-def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose key is not among the distinct ``row_key`` values."""
-    return join_wide_to_narrow(_packed(docs), keys.select("row_key"), ["row_key"], "left_anti").select("row.*")
+def without_rows(docs: DataFrame, keys: DataFrame, spare_one_of: DataFrame | None = None) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose key is not among the distinct ``row_key`` values.
+
+    Of the rows of a key that ``spare_one_of`` lists as well, one stays. Only the rows that pass a Bloom
+    filter of the keys are shuffled; with too many keys for a filter, all are. Both tables are read more than once.
+    """
+    key_type = docs.select(row_key()).schema[0].dataType.simpleString()
+    keys = keys.select(F.col("row_key").cast(key_type))
+    kept, suspects = _sift(docs, keys)
+    kept.append(join_wide_to_narrow(suspects, keys, ["row_key"], "left_anti"))
+    if spare_one_of is not None:
+        spared = join_wide_to_narrow(suspects, spare_one_of.select("row_key"), ["row_key"], "left_semi")
+        kept.append(spared.dropDuplicates(["row_key"]))
+    return union_all(part.select("row") for part in kept).select("row.*")
 
 
 def keep_chosen(docs: DataFrame, choices: DataFrame) -> DataFrame:
@@ -47,8 +65,5 @@ def keep_chosen(docs: DataFrame, choices: DataFrame) -> DataFrame:
     """
     per_key = choices.groupBy("row_key").agg(F.bool_or("kept").alias("some"), F.bool_and("kept").alias("every"))
     affected = materialize(per_key.where(~F.col("every")))
-    unaffected, repeated = without_rows(docs, affected), affected.where("some").select("row_key")
-    if repeated.isEmpty():
-        return unaffected
-    repeats = join_wide_to_narrow(_packed(docs), repeated, ["row_key"], "left_semi")
-    return unaffected.union(repeats.dropDuplicates(["row_key"]).select("row.*"))
+    repeated = affected.where("some")
+    return without_rows(docs, affected, None if repeated.isEmpty() else repeated)
