@@ -72,3 +72,10 @@ def test_the_ways_through_a_hub_are_counted_before_they_are_formed(spark):
     with watching_writes(lambda rows: sizes.append(rows.count())), pytest.raises(TooManyWays):
         shortest_distances(links, max_ways=999_999)
     assert sizes == [2000]
+
+
+def test_graphs_without_links_or_nodes(spark):
+    nodes = spark.range(3).selectExpr("id AS node", "id AS group")
+    no_links = nodes.selectExpr("node", "node AS target").limit(0)
+    assert_same_rows(count_dependents(nodes, no_links), [(node, 0, 0, 0) for node in range(3)])
+    assert count_dependents(nodes.limit(0), no_links).collect() == []
