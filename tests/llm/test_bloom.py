@@ -42,3 +42,11 @@ def test_few_texts_move_even_if_the_keys_have_narrower_ids(spark):
         kept = without_rows(docs, keys)
     assert kept.count() == 19_000
     assert 1_000 <= sum(moved) < 1_300
+
+
+def test_no_keys_remove_nothing_and_an_empty_table_stays_empty(spark):
+    docs = spark.range(5).selectExpr("id AS doc_id", "string(id) AS text", "map('id', id) AS tags", "null AS nothing")
+    keys = docs.select(row_key())
+    assert sorted(without_rows(docs, keys.limit(0)).collect()) == docs.collect()
+    assert sorted(without_rows(docs, keys.where("doc_id < 2")).collect()) == docs.collect()[2:]
+    assert without_rows(docs.limit(0), keys).collect() == []
