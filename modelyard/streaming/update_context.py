@@ -1,62 +1,85 @@
 """What a run was logging around each of its updates, from a join of both streams.
 
-Either side may come first, by any length of time, so Spark's join keeps both in its state store and
-reports each pair once, when its second row arrives. The pairs are added up where they are found.
+Either side may come first, by any length of time, so both are kept in tables that are committed with
+each batch. A batch joins its updates to all points so far, and its points to the earlier updates, so
+a match counts once, when its second row arrives. Matches are added up without ever being listed: a
+busy run has as many of them as its updates times its points.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.entry_points import entry_point
 from modelyard.errors import InvalidInput
-from modelyard.functions.numbers import is_finite, whole_quotient
-from modelyard.functions.times import HOUR_MILLIS, from_millis
+from modelyard.functions.numbers import is_finite
+from modelyard.functions.times import HOUR_MILLIS, MICROSECOND, from_millis
+from modelyard.operators.frames import Frame, with_trailing_frames
+from modelyard.operators.joins import join_many_to_one
 from modelyard.operators.sets import union_all
 from modelyard.operators.sweeps import Timeline
 from modelyard.plans.requests import is_action
-from modelyard.sources.folders import append, output_folder
+from modelyard.session import move_to
+from modelyard.sources.folders import Write, append, output_folder
+from modelyard.sources.scratch import materialize
 from modelyard.sources.tables import read_stream
 from modelyard.streaming.sinks import drain
 from modelyard.streaming.state import publish_snapshot, snapshots
 
 MATCHES = "matches"
+POINTS = "points"
+REQUESTS = "requests"
 UPDATES = "updates"
 
 _REQUEST = ("request_id", "run_id", "requested_at", "status")
+_POINT = ("run_id", "timestamp", "step", "is_broken")
 
 
-def join_nearby(anchors: Timeline, events: Timeline, before_micros: int, after_micros: int, lanes: int) -> DataFrame:
-    """Each ``anchor`` with each ``event`` of its key from so long before it to so long after it, both included.
+def join_nearby(
+    anchors: Timeline,
+    events: Timeline,
+    before_micros: int,
+    after_micros: int,
+    statistics: Mapping[str, tuple[str, Column]],
+) -> DataFrame:
+    """Each anchor with statistics of the events of its key from so long before it to so long after it, both included.
 
-    Time is cut into bins as long as that range, so a row is compared with its own stretch of a
-    key's history, not with all of it. Events are also dealt out to ``lanes``, in each of which the
-    anchors are repeated, so that a busy key is spread over many tasks at any moment.
+    ``statistics`` gives each new column's statistic and value, as in a ``Frame``. The work grows with
+    the rows of both sides, however many events an anchor reaches.
     """
-    width = F.lit(before_micros + after_micros + 1)
-    first, last = anchors.micros() - before_micros, anchors.micros() + after_micros
-    reaching = anchors.rows.select(
-        anchors.key(),
-        F.explode(F.sequence(whole_quotient(first, width), whole_quotient(last, width))).alias("bin"),
-        first.alias("first"),
-        last.alias("last"),
-        F.struct("*").alias("anchor"),
-    ).withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    placed = events.rows.select(
-        events.key(),
-        whole_quotient(events.micros(), width).alias("bin"),
-        F.pmod(F.hash("*"), F.lit(lanes)).alias("lane"),
-        events.micros().alias("time"),
-        F.struct("*").alias("event"),
-    )
-    met = reaching.join(placed, ["key", "bin", "lane"])
-    return met.where(F.col("time").between(F.col("first"), F.col("last"))).select("anchor", "event")
+    length = (before_micros + after_micros + 1) * MICROSECOND
+    ending = anchors.rows.withColumn("_end", F.timestamp_micros(F.try_add(anchors.micros(), F.lit(after_micros + 1))))
+    frames = {name: Frame(*statistic, length) for name, statistic in statistics.items()}
+    return with_trailing_frames(Timeline(ending, anchors.keys, "_end"), events, frames).drop("_end")
+
+
+def _of_same_runs(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return join_many_to_one(rows, materialize(others.select("run_id").distinct()), ["run_id"], "left_semi")
+
+
+def _with_point_totals(updates: DataFrame, points: DataFrame, before_micros: int, after_micros: int) -> DataFrame:
+    """Stored points that lie beyond the reach of all the updates are skipped by their files' statistics."""
+    anchors = Timeline(updates, ["run_id"], "requested_at")
+    first, last = updates.agg(F.min(anchors.micros()), F.max(anchors.micros())).first()
+    in_reach = F.lit(False)
+    if first is not None:
+        in_reach = F.col("timestamp").between((first - before_micros) // 1000, (last + after_micros) // 1000)
+    statistics = {
+        "points": ("count", F.lit(1)),
+        "broken_points": ("count", F.when(F.col("is_broken"), 1)),
+        "last_step": ("max", F.col("step")),
+        "last_logged_at": ("max", from_millis(F.col("timestamp"))),
+    }
+    events = Timeline(_of_same_runs(points.where(in_reach), updates), ["run_id"], "timestamp")
+    return join_nearby(anchors, events, before_micros, after_micros, statistics)
 
 
 def _add_up(matches: DataFrame) -> DataFrame:
     return matches.groupBy(*_REQUEST).agg(
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("points", "broken_points")),
+        *(F.sum(name).alias(name) for name in ("points", "broken_points")),
         *(F.max(name).alias(name) for name in ("last_step", "last_logged_at")),
     )
 
@@ -68,34 +91,35 @@ def stream_run_update_context(
     *,
     hours_before: float = 72,
     hours_after: float = 1,
-    lanes: int = 8,
     files_per_batch: int | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep a table of every run update with totals of the points logged around it, whichever arrives first."""
-    if min(hours_before, hours_after) < 0 or lanes < 1:
-        raise InvalidInput("the hours before and after an update must be 0 or more, and there must be a lane")
-    folder = output_folder(spark, output_dir, f"update_context_{hours_before:g}_{hours_after:g}_hours_{lanes}_lanes")
+    if min(hours_before, hours_after) < 0:
+        raise InvalidInput("the hours before and after an update must be 0 or more")
+    reach = [round(hours * HOUR_MILLIS * 1000) for hours in (hours_before, hours_after)]
+    folder = output_folder(spark, output_dir, f"update_context_{hours_before:g}_{hours_after:g}_hours")
     requests = read_stream(spark, data_dir, "write_requests", files_per_batch)
-    points = read_stream(spark, data_dir, "metric_points", files_per_batch)
-    updates = requests.where(is_action("update_run")).select(*_REQUEST)
-    pairs = join_nearby(
-        Timeline(updates.dropDuplicates(["request_id"]), ["run_id"], "requested_at"),
-        Timeline(points.drop("key"), ["run_id"], "timestamp"),
-        *(round(hours * HOUR_MILLIS * 1000) for hours in (hours_before, hours_after)),
-        lanes,
-    )
-    matches = pairs.select(
-        "anchor.*",
-        F.lit(1).alias("points"),
-        (~is_finite(F.col("event.value"))).cast("int").alias("broken_points"),
-        F.col("event.step").alias("last_step"),
-        from_millis(F.col("event.timestamp")).alias("last_logged_at"),
-    )
+    logged = read_stream(spark, data_dir, "metric_points", files_per_batch)
+    sides = {
+        True: requests.where(is_action("update_run")).select(*_REQUEST).dropDuplicates(["request_id"]),
+        False: logged.withColumn("is_broken", ~is_finite(F.col("value"))).select(*_POINT),
+    }
+
+    def match(batch: DataFrame) -> list[Write]:
+        # The stream's own session has no adaptive execution.
+        arrived = move_to(spark, materialize(batch))
+        updates, points = arrived.where("is_update").select(*_REQUEST), arrived.where("NOT is_update").select(*_POINT)
+        all_points = union_all([points, folder.read(POINTS)]) if folder.has(POINTS) else points
+        matches = [_with_point_totals(updates, all_points, *reach)]
+        if folder.has(REQUESTS) and not points.isEmpty():
+            earlier = materialize(_of_same_runs(folder.read(REQUESTS), points))
+            matches.append(_with_point_totals(earlier, points, *reach).where(F.col("points") > 0))
+        return [append(REQUESTS, updates), append(POINTS, points), append(MATCHES, union_all(matches))]
 
     def publish() -> None:
         publish_snapshot(folder, UPDATES, lambda: _add_up(folder.read(MATCHES)))
 
-    # An update is listed as it arrives, so one that never matches needs no watermark to appear.
-    drain(union_all([matches, updates]), folder, lambda batch: [append(MATCHES, _add_up(batch))], publish=publish)
+    arrivals = union_all(side.withColumn("is_update", F.lit(is_update)) for is_update, side in sides.items())
+    drain(arrivals, folder, match, publish=publish)
     return snapshots(folder).read(UPDATES)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 from datetime import datetime, timedelta
 
 from modelyard.expected_sql import expected_sql
@@ -93,3 +94,15 @@ def test_updates_and_points_meet_whichever_comes_first(spark, workspace, few_par
     requests = [first, a_moment_later, request(4, "update_run", run_id="other")]
     found = context_after(requests, [point(-72, step=9), *[point(1, value=math.nan, step=2)] * 2])
     assert_same_rows(found, [(1, 3, 2, 9, at(1)), (2, 0, 0, None, None), (3, 2, 2, 2, at(1)), (4, 1, 0, None, at(0))])
+
+
+def test_the_billions_of_matches_of_a_busy_run_are_counted_without_being_listed(spark, workspace, few_partitions):
+    size, started = 60_000, time.monotonic()
+    updates = (
+        {**request(number, "update_run", run_id="r"), "requested_at": at(72) + timedelta(milliseconds=number)}
+        for number in range(size)
+    )
+    workspace.add("write_requests", updates).add("metric_points", (point(0, millis=n, step=-n) for n in range(size)))
+    context = stream_run_update_context(spark, workspace.data)
+    assert_same_rows(context.select("request_id", "points", "last_step"), [(n, size - n, -n) for n in range(size)])
+    assert time.monotonic() - started < 240
