@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.operators.joins import hot_keys
+from modelyard.operators.partitions import partition_by, partitions_for
 
 
 def summarize_distinct(
@@ -21,15 +22,19 @@ def summarize_distinct(
     A plain ``distinct`` scatters every group over all tasks, and regrouping then shuffles all rows
     again. So the groups are counted first. An ordinary group is shuffled once, whole, and its copies
     are dropped in sorted order. Only the hot groups are scattered; as they are few, their partial
-    summaries are small.
+    summaries are small. Both shuffles get more partitions as the rows grow, so a task's share doesn't.
     """
     named = [extreme.alias(name) for name, extreme in extremes.items()]
     hot = hot_keys(rows.groupBy(*keys).agg(F.count("*").alias("count"), *named))
+    partitions = partitions_for(rows)
     if hot is None:
-        return summarize(_gathered(rows, keys, extremes))
+        return summarize(_gathered(partition_by(rows, partitions, *keys), keys, extremes))
     hot = F.broadcast(hot.select(*keys, *extremes))
-    ordinary = _gathered(rows.join(hot, list(keys), "left_anti"), keys, extremes)
-    return summarize(ordinary).unionByName(summarize(rows.join(hot, list(keys)).distinct()))
+    ordinary = _gathered(partition_by(rows.join(hot, list(keys), "left_anti"), partitions, *keys), keys, extremes)
+    # Spark normalizes floating-point numbers to group by them, and would repeat a shuffle by their own columns.
+    hashed = rows.withColumn("_hash", F.hash("*")).join(hot, list(keys))
+    scattered = partition_by(hashed, partitions, "_hash").distinct().drop("_hash")
+    return summarize(ordinary).unionByName(summarize(scattered))
 
 
 def _gathered(rows: DataFrame, keys: Sequence[str], extremes: dict[str, Column]) -> DataFrame:

@@ -15,6 +15,7 @@ from modelyard.errors import InvalidInput
 from modelyard.operators import graphs, joins, ordered
 from modelyard.operators.dependents import count_dependents
 from modelyard.operators.groups import summarize_distinct
+from modelyard.operators.partitions import ROWS_PER_TASK_SETTING
 from modelyard.sources.tables import literal_table
 from tests.support import assert_same_rows, physical_plan, session_settings, watching_writes
 
@@ -101,6 +102,15 @@ def test_distinct_rows_are_the_same_in_hot_and_ordinary_groups(spark, skewed, ro
         assert_same_rows(summarize_distinct(rows, ["key"], lambda same: same, lowest=F.min("amount")), expected)
 
 
+@pytest.mark.parametrize("key", ["id % 10000", "0", "greatest(id % 10000, 5000)"], ids=["ordinary", "hot", "mixed"])
+def test_a_task_summarizes_a_bounded_number_of_rows(spark, key):
+    rows = spark.range(60_000).selectExpr(f"{key} AS key", "if(id = 0, -0D, double(id % 30000)) AS amount")
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: "2000"}):
+        distinct = summarize_distinct(rows, ["key"], lambda same: same)
+        sizes = [size for _, size in distinct.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) <= 2000
+
+
 def test_running_totals_equal_a_window(skewed, either_size):
     keyed, order = skewed.dropna(), [F.desc("id")]
     so_far = Window.partitionBy("key").orderBy(*order)
