@@ -4,6 +4,7 @@ Probes and marks are merged into one order by a single shuffle, and no pair of t
 The time line of a hot key is cut into slices of similar size, each slice is swept alone, and what
 the other slices add is carried in as one row. A much-used instant gets slices of its own, one for
 its marks and one for its probes. Order plays no role within those, so they are spread out further.
+Partitions and slices become more as the rows do, so that a task sorts a bounded number of them.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from modelyard.functions.names import column
 from modelyard.functions.numbers import floor_to
 from modelyard.functions.times import to_micros
 from modelyard.operators.joins import SLICES, hot_keys, is_deterministic
+from modelyard.operators.partitions import partition_by, partitions_for
 from modelyard.operators.sets import union_all
 from modelyard.sources.scratch import materialize
 
@@ -74,9 +76,9 @@ def _is_placed() -> Column:
     return F.isnotnull("key") & F.isnotnull("position")
 
 
-def _cuts(events: DataFrame) -> DataFrame | None:
+def _cuts(events: DataFrame, partitions: int | None) -> DataFrame | None:
     """The ascending ``cuts`` of each hot key. ``hot_keys`` bounds their number, so they may be broadcast."""
-    hot = hot_keys(events.groupBy("key").count().withColumn("events", F.col("count")))
+    hot = hot_keys(events.groupBy("key").count().withColumn("events", F.col("count")), partitions)
     if hot is None:
         return None
     drawn = events.join(F.broadcast(hot), "key").where(F.rand(0) * F.col("events") < _DRAWS_PER_SLICE * F.col(SLICES))
@@ -117,7 +119,7 @@ def sweep(probes: DataFrame, marks: DataFrame, totals: Mapping[str, Total]) -> D
     """The probes, each with the totals of its key's marks; a total over no marks is null.
 
     Both have a ``key`` and a whole-number ``position``, and a null in either matches nothing. They
-    are read up to four times, of which only the last reads the probes' other columns.
+    are read up to five times, of which only the last reads the probes' other columns.
     """
     sides = {True: probes, False: marks.where(_is_placed())}
     events = union_all(side.withColumn("is_probe", F.lit(is_probe)) for is_probe, side in sides.items())
@@ -128,12 +130,13 @@ def sweep(probes: DataFrame, marks: DataFrame, totals: Mapping[str, Total]) -> D
         periods[period] = floor_to(F.col("position"), total.period) if total.period else F.lit(0)
         passes[period, total.ahead][name] = total
 
-    if (cuts := _cuts(events.where(_is_placed()).select("key", "position"))) is None:
+    partitions = partitions_for(events)
+    if (cuts := _cuts(events.where(_is_placed()).select("key", "position"), partitions)) is None:
         sliced = events.withColumns({"slice": F.lit(0), "is_instant": F.lit(False), **periods})
     else:
         sliced = _in_slices(events, cuts).withColumns(periods)
     lane = F.when(F.col("is_instant") | ~_is_placed(), F.spark_partition_id()).otherwise(-1)
-    swept = sliced.withColumn("lane", lane).repartition("key", "slice", "lane")
+    swept = partition_by(sliced.withColumn("lane", lane), partitions, "key", "slice", "lane")
     for (period, ahead), own in passes.items():
         order = map(F.desc if ahead else F.asc, ("position", "is_probe"))
         in_order = Window.partitionBy("key", "slice", "lane", period).orderBy(*order)

@@ -15,12 +15,13 @@ from modelyard.operators.as_of import as_of_join
 from modelyard.operators.frames import STATISTICS, Frame, with_trailing_frames
 from modelyard.operators.intervals import Intervals, interval_join, overlap_totals
 from modelyard.operators.lookups import Enrichment, FeatureLookup
+from modelyard.operators.partitions import ROWS_PER_TASK_SETTING
 from modelyard.operators.sweeps import Timeline
 from modelyard.plans.tracking.surroundings import run_job_overlap
 from modelyard.plans.training.history import point_in_time_training_set, trailing_features
 from modelyard.sources.tables import literal_table
 from tests.odd_workspace import SPRING_FORWARD
-from tests.support import assert_same_rows, physical_plan, run_record
+from tests.support import assert_same_rows, physical_plan, run_record, session_settings
 
 MILLISECOND = timedelta(milliseconds=1)
 
@@ -91,6 +92,16 @@ def test_no_task_gets_a_whole_hot_key_even_at_a_single_instant(spark, as_if_larg
     assert sum(task[2] for task in tasks) == (40_000 * 39_999 // 2 if time == "id" else 0)
 
 
+@pytest.mark.parametrize("keys", [1, 20_000], ids=["hot", "ordinary"])
+def test_a_task_sweeps_a_bounded_number_of_rows(spark, as_if_large, keys):
+    rows = Timeline(spark.range(20_000).selectExpr(f"id % {keys} AS key", "id AS at"), ["key"], "at")
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: "1000"}):
+        framed = with_trailing_frames(rows, rows, {"earlier": Frame("count", F.lit(1), timedelta(days=30))})
+    tasks = framed.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.sum("earlier")).collect()
+    assert max(task.rows for task in tasks) <= 1000
+    assert sum(task[2] for task in tasks) == 20_000 * (20_000 // keys - 1) // 2
+
+
 def visit(number, at, basket=None, channel=None, customer=1):
     return {
         "observation_id": number,
