@@ -6,6 +6,7 @@ import json
 import math
 
 import pytest
+from py4j.java_gateway import JavaMember
 from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
@@ -20,7 +21,9 @@ from modelyard.plans.training.exploration import sql_query
 from modelyard.plans.training.refresh import dataset_refresh
 from modelyard.plans.training.spines import nested_spines_materialize
 from modelyard.plans.training.stored_lookups import RecipeBuilder, registry_views, stored_lookup_training_set
+from modelyard.sources.catalog import Namespace
 from modelyard.sources.folders import TableFolder, replace
+from modelyard.sources.stored_sql import StoredSql
 from modelyard.sources.tables import read_table
 from tests.support import (
     assert_same_rows,
@@ -382,6 +385,29 @@ def test_a_chain_deeper_than_the_sessions_limit_is_published_in_few_jobs(spark,
     assert spark.table("chained.v24").count() == 60
 
 
+def test_a_view_is_parsed_and_published_in_few_calls_into_the_jvm(spark, registry, monkeypatch):
+    stored = StoredSql.over(spark, registry("thrifty", []).data, Namespace("spark_catalog", "shop"), ["observations"])
+    calls, call = [], JavaMember.__call__
+    monkeypatch.setattr(JavaMember, "__call__", lambda member, *values: calls.append(member) or call(member, *values))
+    for number in range(20):
+        text = f"SELECT observation_id FROM observations WHERE customer_id > {number}"
+        assert stored.views_read(text) == []
+        assert stored.publish(Namespace("spark_catalog", "thrifty"), f"v{number}", text) == ["observation_id"]
+    assert len(calls) < 15 * 20
+
+
+@pytest.mark.parametrize("printed", ["100000", "60"], ids=["whole", "cut_short"])
+def test_no_view_is_missed_or_imagined_however_plans_are_printed(spark, registry, printed):
+    stored = StoredSql.over(spark, registry("printed", []).data, Namespace("spark_catalog", "shop"), ["observations"])
+    base, lookalike = "spark_catalog.printed.base", "SELECT 'UnresolvedRelation [a] `printed`.`base`' FROM observations"
+    nested = f"SELECT (SELECT max(label) FROM {base}) AS most FROM observations"
+    stored.publish(Namespace("spark_catalog", "printed"), "Base", SPINE)
+    with session_settings(spark, {"spark.sql.maxPlanStringLength": printed}):
+        assert stored.views_read(nested) == [base] and stored.check(nested, base)
+        assert stored.views_read(lookalike) == [] and not stored.check(lookalike, base)
+        assert stored.views_read("WITH own AS (SELECT 1 AS one) FROM own") == []
+
+
 def change_in_place(spark, workspace, table, row_id, **values):
     rows, is_row = read_table(spark, workspace.data, table), F.col("id") == row_id
     changes = {name: F.when(is_row, F.lit(value)).otherwise(F.col(name)) for name, value in values.items()}
