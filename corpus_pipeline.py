@@ -44,8 +44,11 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One sampled SentencePiece encoding of each row, checked by decoding it. A null text has no pieces."""
-    return sample_segmentations(docs, tokenizer_file(PIECE_MODEL), samples=1)
+    """Two different sampled SentencePiece encodings of each row, each checked by decoding it.
+
+    A text that can be cut in only one way has one encoding; that of a null text has no pieces.
+    """
+    return sample_segmentations(docs, tokenizer_file(PIECE_MODEL))
 
 
 STAGES = [

@@ -122,7 +122,15 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, workspace):
             rows.remove(row)
         assert_same_rows(docs, whole_rows(rows))
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
-    assert_same_rows(encoded.select("doc_id", "round_trip"), [(doc_id, True) for doc_id, _ in rows])
+    expected = [(doc_id, True) for doc_id, text in rows for _ in range(2 if text else 1)]
+    assert_same_rows(encoded.select("doc_id", "round_trip"), expected)
+
+
+def test_the_pipeline_draws_different_encodings_without_replacement(spark, workspace):
+    encoded = corpus_pipeline.encode(spark, documents(spark, [(1, prose(1, 30))]), workspace.data)
+    first, second = encoded.orderBy("sample").collect()
+    assert first.ids != second.ids and first.perturbed >= second.perturbed
+    assert first.round_trip and second.round_trip
 
 
 @pytest.mark.parametrize(
