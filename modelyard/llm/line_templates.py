@@ -10,15 +10,19 @@ them, while a passage that only a few share stays in the first.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.errors import InvalidInput
+from modelyard.llm.bloom import bloom_filter
 from modelyard.llm.rows import keyed_texts, let
 from modelyard.operators.joins import hot_keys, join_many_to_many, join_wide_to_narrow
+from modelyard.operators.sets import union_all
 from modelyard.sources.scratch import materialize
 
 WILDCARD = "<*>"
@@ -27,6 +31,13 @@ WILDCARD = "<*>"
 _VALUE_MARK = "[0-9@]|://"
 _VALUE_TOKEN = rf"(?<!\S)(?=\S*?(?:{_VALUE_MARK}))\S++"
 
+# White space within a line, other than the plain space.
+_ODD_SPACES = "\t\x0b\f\r"
+
+# In a leaf of so few and so short wordings, each is compared with all. Others sort their tokens, for the same counts.
+_FEW_WORDINGS = 8
+_FEW_TOKENS = 500
+
 
 @dataclass(frozen=True)
 class TemplateTree:
@@ -50,26 +61,34 @@ class TemplateTree:
             raise InvalidInput(f"need passage_words >= 1: {self}")
 
 
-def _tokens(line: Column) -> Column:
-    """The tokens of a line, with values masked unless no letter would be left, as in a row of numbers."""
+def _masked(line: Column) -> Column:
+    """A line's tokens, one space apart, with values masked unless no letter would be left, as in a row of numbers."""
     masked = F.regexp_replace(line, _VALUE_TOKEN, WILDCARD)
-    generalised = F.split(F.when(masked.rlike(r"\p{L}"), masked).otherwise(line), r"\s+")
-    # Most lines have no values and only plain spaces, which are found without a regex.
-    return F.array_remove(F.when(line.rlike(r"[0-9@:\t-\r]"), generalised).otherwise(F.split(line, " ")), "")
+    rewritten = F.regexp_replace(F.when(masked.rlike(r"\p{L}"), masked).otherwise(line), r"\s{2,}|[\t-\r]", " ")
+    # Most lines have no values and only single spaces. Java tests a class without ranges by one look-up.
+    is_irregular = line.rlike(f"[0123456789@{_ODD_SPACES}]") | line.contains("://") | line.contains("  ")
+    return F.trim(F.when(is_irregular, rewritten).otherwise(line))
 
 
-def _parsed_lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line's place, ``length`` in tokens and ``masked`` text, and hashes of its ``wording`` and ``leaf``."""
+def _lines(texts: DataFrame) -> DataFrame:
+    """The ``row_key`` and ``line_number`` of each ``line`` that is not blank."""
     lines = texts.select("row_key", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
-    split = lines.where(F.col("line").rlike(r"\S")).withColumn("tokens", _tokens(F.col("line")))
-    tokens, length = F.col("tokens"), F.size("tokens")
-    return split.select(
+    return lines.where(F.ltrim("line", F.lit(f" {_ODD_SPACES}")) != "")
+
+
+def _parsed_lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each line's ``row_key``, ``line_number`` and ``length`` in tokens, and hashes of its ``wording`` and ``leaf``.
+
+    No line is split into tokens here: that is costly, and only those of busy leaves need it.
+    """
+    spaces = F.octet_length("masked") - F.octet_length(F.replace("masked", F.lit(" ")))
+    lines = _lines(texts).withColumn("masked", _masked(F.col("line"))).withColumn("length", spaces + 1)
+    return lines.select(
         "row_key",
         "line_number",
-        length.alias("length"),
-        F.concat_ws(" ", tokens).alias("masked"),
-        F.xxhash64(tokens).alias("wording"),
-        F.xxhash64(length, F.slice(tokens, 1, tree.depth)).alias("leaf"),
+        "length",
+        F.xxhash64("masked").alias("wording"),
+        F.xxhash64("length", F.substring_index("masked", " ", tree.depth)).alias("leaf"),
     )
 
 
@@ -78,94 +97,144 @@ def _in_different_texts() -> Column:
     return F.min("row_key.text_hash") != F.max("row_key.text_hash")
 
 
-def _busy_wordings(texts: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The distinct ``masked`` lines of each ``leaf`` in which a template could recur, with their ``count``."""
+def _place() -> Column:
+    """A hash of where a line stands."""
+    return F.xxhash64("row_key", "line_number")
+
+
+def _busy_wordings(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The distinct lines of each ``leaf`` in which a template could recur, with their ``count`` and one ``place``."""
     shared = (F.max("length") >= tree.passage_words) & _in_different_texts()
     sizes = lines.groupBy("leaf").agg(F.count("*").alias("count"), shared.alias("shared"))
     leaves = materialize(sizes.where((F.col("count") >= tree.min_documents) | F.col("shared")).drop("shared"))
-    spelled = _parsed_lines(texts, tree).select("leaf", "masked")
-    in_busy_leaves = join_wide_to_narrow(spelled, leaves.select("leaf"), ["leaf"], "left_semi", key_counts=leaves)
-    return in_busy_leaves.groupBy("leaf", "masked").count().withColumn("wording", F.xxhash64(F.split("masked", " ")))
+    placed = lines.withColumn("place", _place())
+    busy = join_wide_to_narrow(placed, leaves.select("leaf"), ["leaf"], "left_semi", key_counts=leaves)
+    return busy.groupBy("leaf", "wording", "length").agg(F.count("*").alias("count"), F.min("place").alias("place"))
+
+
+def _spelled_out(wordings: DataFrame, texts: DataFrame) -> DataFrame:
+    """The wordings with their ``masked`` text, for which only the line at each one's ``place`` is parsed again."""
+    lines = _lines(texts).select(_place().alias("place"), "line")
+    if (listed := bloom_filter(wordings, "place")) is not None:
+        _, lines = listed.split(lines)
+    found = join_wide_to_narrow(lines, wordings, ["place"], "inner", wordings.select("place", "count"))
+    # Rows with the same id and text have the same places.
+    return found.distinct().withColumn("masked", _masked(F.col("line"))).drop("place", "line")
 
 
 def _fields(wordings: DataFrame) -> DataFrame:
-    """A row per token, with its position as ``number`` and a hash of leaf, position and token as ``field``."""
-    split = wordings.withColumn("tokens", F.split("masked", " ")).withColumn("length", F.size("tokens"))
-    tokens = split.select("leaf", "wording", "length", "count", F.posexplode("tokens").alias("number", "token"))
-    described = {"field": F.xxhash64("leaf", "number", "token"), "is_word": F.col("token") != WILDCARD}
-    return tokens.withColumns(described).drop("token")
+    """A row per ``token``, with its position as ``number`` and a hash of leaf, position and token as ``field``."""
+    tokens = wordings.select("*", F.posexplode(F.split("masked", " ")).alias("number", "token")).drop("masked")
+    return tokens.withColumns({"field": F.xxhash64("leaf", "number", "token"), "is_word": F.col("token") != WILDCARD})
 
 
-def _frequent_fields(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each wording's ``known`` fields: those whose ``support``, in lines of the same leaf, could make them recur.
+def _compared_fields(wordings: DataFrame) -> DataFrame:
+    """The fields of whole leaves of at most ``_FEW_WORDINGS``, each with its ``support`` and ``block``."""
+    own = F.struct("count", "wording", F.split("masked", " ").alias("tokens"))
+    gathered = wordings.withColumn("peers", F.collect_list(own).over(Window.partitionBy("leaf")))
+    peers = {f"peer_{seat}": F.get("peers", seat) for seat in range(_FEW_WORDINGS)}
 
+    def of_holders(name: str) -> list[Column]:
+        number, token = F.col("number"), F.col("token")
+        return [F.when(peer["tokens"][number] == token, peer[name]).otherwise(0) for peer in map(F.col, peers)]
+
+    block = reduce(lambda some, more: some.bitwiseXOR(more), of_holders("wording"))
+    return _fields(gathered.withColumns(peers)).withColumns({"support": sum(of_holders("count")), "block": block})
+
+
+def _frequent_fields(wordings: DataFrame, tree: TemplateTree) -> list[DataFrame]:
+    """Each wording's fields whose ``support``, in lines of the same leaf, could make them recur.
+
+    Fields that stand in exactly the same wordings are constant or variable together, so they share a ``block``.
     A leaf is counted within one task, so its tokens need no shuffle. Those of crowded leaves are spread over all.
+    Each way of counting gives a table of its own, which keeps its partitioning.
     """
     is_frequent = F.col("support") >= F.when(F.col("length") >= tree.passage_words, 2).otherwise(tree.min_documents)
+    totals = {"support": F.sum("count"), "block": F.bit_xor("wording")}
 
-    def gathered(fields: DataFrame) -> DataFrame:
-        known = F.collect_list(F.struct("number", "field", "support", "is_word")).alias("known")
-        return fields.where(is_frequent).groupBy("leaf", "wording", "length").agg(known)
-
-    def by_leaf(some: DataFrame) -> DataFrame:
-        support = F.sum("count").over(Window.partitionBy("field", "leaf"))
-        return gathered(_fields(some.repartition("leaf")).withColumn("support", support))
+    def by_leaf(some: DataFrame) -> list[DataFrame]:
+        n_wordings = F.count("*").over(Window.partitionBy("leaf"))
+        sized = some.withColumn("is_small", (n_wordings <= _FEW_WORDINGS) & (F.col("length") <= _FEW_TOKENS))
+        per_field = {name: total.over(Window.partitionBy("field", "leaf")) for name, total in totals.items()}
+        counted = _compared_fields(sized.where("is_small")), _fields(sized.where("NOT is_small")).withColumns(per_field)
+        return [fields.where(is_frequent) for fields in counted]
 
     def by_field(some: DataFrame) -> DataFrame:
-        fields = _fields(some)
-        supports = fields.groupBy("field", "length").agg(F.sum("count").alias("support"), F.count("*").alias("count"))
+        fields, per_field = _fields(some), (total.alias(name) for name, total in totals.items())
+        supports = fields.groupBy("field", "length").agg(*per_field, F.count("*").alias("count"))
         frequent = materialize(supports.where(is_frequent).drop("length"))
-        places, sizes = fields.drop("count"), frequent.drop("support")
-        return gathered(join_wide_to_narrow(places, frequent.drop("count"), ["field"], "inner", key_counts=sizes))
+        places, sizes = fields.drop("count"), frequent.select("field", "count")
+        return join_wide_to_narrow(places, frequent.drop("count"), ["field"], "inner", key_counts=sizes)
 
-    tokens_per_leaf = wordings.groupBy("leaf").agg(F.sum(F.size(F.split("masked", " "))).alias("count"))
-    if (crowded := hot_keys(tokens_per_leaf)) is None:
+    if (crowded := hot_keys(wordings.groupBy("leaf").agg(F.sum("length").alias("count")))) is None:
         return by_leaf(wordings)
     few, many = (wordings.join(F.broadcast(crowded), "leaf", how) for how in ("left_anti", "left_semi"))
-    return by_leaf(few).unionByName(by_field(many))
+    return [*by_leaf(few), by_field(many)]
+
+
+def _similar_wordings(fields: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each ``wording`` with enough frequent ``fields``, and their ``known`` blocks, the best supported first."""
+    sizes = F.count("*").alias("n_tokens"), F.count_if("is_word").alias("n_words")
+    blocks = fields.groupBy("wording", "leaf", "length", "block", "support").agg(*sizes)
+    known = F.collect_list(F.struct("support", "block", "n_tokens", "n_words")).alias("known")
+    gathered = blocks.groupBy("wording", "leaf", "length").agg(known, F.sum("n_tokens").alias("n_known"))
+    similar = gathered.where(F.col("n_known") / F.col("length") >= tree.similarity)
+    return similar.select("wording", "length", F.sort_array("known", asc=False).alias("known"))
+
+
+def _support_reaching(blocks: Column, size: str, is_enough: Callable[[Column], Column]) -> Column:
+    """The support of the first block with which the running total of ``size`` is enough; null if it never is."""
+
+    def state(total: Column, support: Column) -> Column:
+        return F.struct(total.cast("bigint").alias("total"), support.cast("bigint").alias("support"))
+
+    def add(so_far: Column, block: Column) -> Column:
+        total = so_far["total"] + block[size]
+        return state(total, F.coalesce(so_far["support"], F.when(is_enough(total), block["support"])))
+
+    return F.aggregate(blocks, state(F.lit(0), F.lit(None)), add)["support"]
 
 
 def _templates(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` of each ``wording`` that has one: its constant ``fields``, their ``numbers``, the ``rarest``."""
-    known, descending = F.col("known"), F.sort_array("known.support", asc=False)
-    similar = _frequent_fields(wordings, tree).where(F.size(known) / F.col("length") >= tree.similarity)
+    """The ``template`` of each ``wording`` that has one: its constant ``blocks``, and the ``rarest`` of them."""
+    known = F.col("known")
+    similar = union_all(_similar_wordings(fields, tree) for fields in _frequent_fields(wordings, tree))
     # The level is how often the leaf holds the line's skeleton. Fields at most half as frequent are variable.
-    level = F.filter(descending, lambda _, rank: (rank + 1) / F.col("length") >= tree.similarity)[0]
+    level = _support_reaching(known, "n_tokens", lambda tokens: tokens / F.col("length") >= tree.similarity)
     # A skeleton that is too rare to recur by its count keeps enough words to recur as a passage, if it can.
-    of_words = F.sort_array(F.filter(known, lambda field: field["is_word"])["support"], asc=False)
-    as_passage = F.get(of_words, tree.passage_words - 1)
+    as_passage = _support_reaching(known, "n_words", lambda words: words >= tree.passage_words)
     level = let(level, lambda level: F.when(level < tree.min_documents, F.least(level, as_passage)).otherwise(level))
 
     def constant_at(level: Column) -> Column:
         # A value that a few lines happen to share must not split their template.
         fewest = F.greatest(F.floor(level / 2) + 1, F.least(level, F.lit(tree.min_documents)))
-        return F.sort_array(F.filter(known, lambda field: field["support"] >= fewest))
+        return F.filter(known, lambda block: block["support"] >= fewest)
 
+    n_words = F.aggregate("constant.n_words", F.lit(0).cast("bigint"), lambda total, words: total + words)
     return similar.withColumn("constant", let(level, constant_at)).select(
         "wording",
-        F.xxhash64("constant.field").alias("template"),
-        F.col("constant.field").alias("fields"),
-        F.col("constant.number").alias("numbers"),
-        F.array_min(F.arrays_zip("constant.support", "constant.field"))["field"].alias("rarest"),
-        (F.size(F.array_remove("constant.is_word", False)) >= tree.passage_words).alias("is_passage"),
+        F.xxhash64("constant.block").alias("template"),
+        F.col("constant.block").alias("blocks"),
+        F.element_at("constant", -1)["block"].alias("rarest"),
+        (n_words >= tree.passage_words).alias("is_passage"),
     )
 
 
 def _generalisations(templates: DataFrame, common: DataFrame) -> DataFrame:
     """The other templates whose constants all stand in a ``common`` one, so that they match its lines too.
 
-    A rare variant of a recurring line has such a template. It meets only those that have its rarest field.
+    A rare variant of a recurring line has such a template. It meets only those that have its rarest block.
     """
-    shapes = templates.select("template", "fields", "rarest").dropDuplicates(["template"])
+    shapes = templates.select("template", "blocks", "rarest").dropDuplicates(["template"])
     shapes = materialize(shapes.join(common.select("template", F.lit(True).alias("common")), "template", "left"))
     rare = shapes.where(F.isnull("common"))
-    narrow = shapes.where("common").select(F.col("template").alias("narrow"), F.col("fields").alias("narrow_fields"))
-    holders = narrow.select("narrow", F.explode("narrow_fields").alias("rarest"))
+    narrow = shapes.where("common").select(F.col("template").alias("narrow"), F.col("blocks").alias("narrow_blocks"))
+    holders = narrow.select("narrow", F.explode("narrow_blocks").alias("rarest"))
     pairs = materialize(join_many_to_many(holders, rare.select("template", "rarest"), ["rarest"]).drop("rarest"))
     sizes = pairs.groupBy("narrow").count()
-    compared = join_wide_to_narrow(pairs, rare.select("template", "fields"), ["template"], "inner")
+    compared = join_wide_to_narrow(pairs, rare.select("template", "blocks"), ["template"], "inner")
     compared = join_wide_to_narrow(compared, narrow, ["narrow"], "inner", key_counts=sizes)
-    return compared.where(F.size(F.array_except("fields", "narrow_fields")) == 0).select("template").distinct()
+    return compared.where(F.size(F.array_except("blocks", "narrow_blocks")) == 0).select("template").distinct()
 
 
 class _Mined(NamedTuple):
@@ -179,12 +248,12 @@ class _Mined(NamedTuple):
 
 def _mine(texts: DataFrame, tree: TemplateTree) -> _Mined:
     """Find the lines that have a template, and the recurring templates with ``n_documents`` and line ``count``."""
-    lines = materialize(_parsed_lines(texts, tree).drop("masked"))
-    wordings = materialize(_busy_wordings(texts, lines, tree))
+    lines = materialize(_parsed_lines(texts, tree))
+    wordings = materialize(_spelled_out(materialize(_busy_wordings(lines, tree)), texts))
     templates = materialize(_templates(wordings, tree))
     places = lines.select("wording", "row_key", "line_number")
-    assigned = templates.select("wording", "template", "is_passage")
-    matched = materialize(join_wide_to_narrow(places, assigned, ["wording"], "inner"))
+    assigned, sizes = templates.select("wording", "template", "is_passage"), wordings.select("wording", "count")
+    matched = materialize(join_wide_to_narrow(places, assigned, ["wording"], "inner", sizes))
     n_documents = F.count_distinct("row_key")
     recurs = (n_documents >= tree.min_documents) | (F.bool_or("is_passage") & _in_different_texts())
     totals = materialize(
@@ -235,8 +304,12 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """What ``drop_recurring_lines`` removes: each ``template`` as text, with its ``n_documents`` and ``n_lines``."""
     wordings, templates, _, recurring = _mine(keyed_texts(docs), tree)
-    one_each = templates.select("template", "wording", "numbers").dropDuplicates(["template"])
-    examples = recurring.join(one_each, "template").join(wordings.select("wording", "masked"), "wording")
+    one_each = templates.select("template", "wording", "blocks").dropDuplicates(["template"])
+    constants = one_each.select("template", "wording", F.explode("blocks").alias("block"))
+    fields = union_all(part.select("wording", "block", "number") for part in _frequent_fields(wordings, tree))
+    places = fields.join(constants, ["wording", "block"])
+    numbered = places.groupBy("template", "wording").agg(F.collect_list("number").alias("numbers"))
+    examples = recurring.join(numbered, "template").join(wordings.select("wording", "masked"), "wording")
 
     def shown(token: Column, number: Column) -> Column:
         return F.when(F.array_contains("numbers", number), token).otherwise(WILDCARD)

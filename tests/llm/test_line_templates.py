@@ -7,11 +7,13 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql.types import ArrayType
 
 from modelyard.errors import InvalidInput
+from modelyard.llm.bloom import MAX_WORDS_SETTING
 from modelyard.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_templates
 from tests.llm.corpus import ODD_ROWS, documents, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan, session_settings, watching_writes
 
 PASSAGE = prose(0, 60)
 
@@ -138,6 +140,35 @@ def test_a_random_corpus_equals_plain_python(spark):
     assert_same_rows(result.selectExpr("doc_id", "explode(dropped_lines)"), dropped_by_plain_python(texts, tree))
 
 
+@pytest.mark.parametrize("settings", [{}, {MAX_WORDS_SETTING: "1"}], ids=["sifted", "too_many_to_sift"])
+def test_leaves_of_any_size_equal_plain_python_however_their_lines_are_spaced(spark, settings):
+    pick, texts = random.Random(7), []
+    for seed, (n_wordings, length) in enumerate([(1, 20), (2, 20), (8, 20), (9, 20), (3, 500), (3, 501), (60, 100)]):
+        for number in range(n_wordings):
+            words = varied(prose(seed, length), pick.sample(range(2, length), 3), "x" * (number + 1)).split()
+            for space in pick.sample([" ", "  ", "\t", " \r", "\x0b", "\f"], 1 if number % 2 else 2):
+                texts.append(pick.choice(["", space]) + space.join(words) + pick.choice(["", space]) + f"\n{space}")
+    with session_settings(spark, settings):
+        result = drop_recurring_lines(documents(spark, enumerate(texts))).selectExpr("doc_id", "explode(dropped_lines)")
+        assert_same_rows(result, dropped_by_plain_python(texts, TemplateTree()))
+
+
+def test_the_corpus_is_not_split_into_tokens_and_no_table_lists_those_of_a_template(spark):
+    line, plans, sizes = prose(1, 300), [], []
+    docs = documents(spark, [(number, varied(line, (50, 150), "x" * (number + 1))) for number in range(6)])
+
+    def inspect(written):
+        plans.append(physical_plan(written))
+        lists = [field.name for field in written.schema if isinstance(field.dataType, ArrayType)]
+        sizes.extend(len(values) for name in lists for (values,) in written.select(name).collect())
+
+    with watching_writes(inspect):
+        assert_same_rows(drop_recurring_lines(docs).select("dropped_lines"), [([0],)] * 6)
+    of_texts = [plan for plan in plans if re.search(r"split\(text#", plan)]
+    assert of_texts and not any(",  , -1)" in plan for plan in of_texts)
+    assert max(sizes) == 1
+
+
 def test_a_template_of_one_document_cannot_recur():
     with pytest.raises(InvalidInput):
         TemplateTree(min_documents=1)
