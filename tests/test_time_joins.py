@@ -192,6 +192,41 @@ def test_overlapping_pairs_and_their_totals_equal_a_nested_loop(spark, as_if_lar
     assert_same_rows(summed, [(*a, totals(a, right), totals(a, [b for b in right if b[0] % 2])) for a in left])
 
 
+def spans(spark, count, start, end):
+    """Named intervals in a single partition."""
+    rows = spark.range(0, count, 1, 1).selectExpr("md5(string(id)) AS name", f"{start} AS start", f"{end} AS end")
+    return Intervals(rows, "start", "end")
+
+
+@pytest.mark.parametrize("order", [1, -1], ids=["long_left", "long_right"])
+def test_the_pairs_of_long_intervals_are_stored_in_under_half_a_byte_each(spark, tmp_path, order):
+    sides = spans(spark, 512, "id", "1000000000"), spans(spark, 3001, "1000 + id * 9973", "2000 + id * 9980")
+    pairs = interval_join(*sides[::order])
+    pairs = pairs.select("left.name", "right.name", F.greatest("left.start", "right.start"), "seconds")
+    pairs.toDF("left", "right", "start", "seconds").write.parquet(folder := str(tmp_path / "pairs"))
+    assert spark.read.parquet(folder).count() == 512 * 3001
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 512 * 3001 / 2
+
+
+def test_a_crowded_bin_is_divided_even_if_it_comes_from_one_partition(spark, as_if_large):
+    pairs = interval_join(spans(spark, 200, "id", "1000000"), spans(spark, 200, "1000 + id", "2000 + id"))
+    tasks = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 40_000
+    assert max(tasks) <= 10_000
+
+
+def test_no_pair_is_lost_or_repeated_among_several_tiles_of_a_bin(spark):
+    left, right = spans(spark, 900, "id % 700 * 10", "id % 700 * 10 + 1100"), spans(spark, 90, "id * 100", "id * 130")
+    ones, others = left.rows.collect(), right.rows.collect()
+    shared = [(a, b, min(a.end, b.end) - max(a.start, b.start)) for a in ones for b in others]
+    assert_same_rows(interval_join(left, right), [(a, b, millis / 1000) for a, b, millis in shared if millis > 0])
+
+
+def test_an_overlap_may_have_more_microseconds_than_a_whole_number_holds(spark):
+    ages = spans(spark, 1, -9 * 10**15, 9 * 10**15)
+    assert_same_rows(interval_join(ages, ages).select("seconds"), [(18e12,)])
+
+
 def test_only_running_runs_may_be_open_and_all_end_at_the_cut_off(spark, workspace):
     def run(run_id, status, start, end):
         return {**run_record(run_id), "info": {"status": status, "start_time": start, "end_time": end}}
