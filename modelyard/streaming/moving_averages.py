stream_metric_moving_average: skip points that cannot be late

Symptom: Every point was read twice, once for the windows and once to find late points and the stream's clock.
Evidence: On 4,567,500 points the job read 14,204,635 rows; the second scan read all points again and kept none.
Fix: Take the watermark from the stream's checkpoint. A run that takes all waiting files at once looks for late points only before that watermark, so Parquet skips row groups without older points.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 999 -> 866 s, shuffle 2.16 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 1.31 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4764 -> 3891 s, shuffle 12.89 -> 6.87 GB, spill 0.00 -> 0.00 GB, read 18.67 -> 7.72 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 993 -> 844 s, shuffle 2.14 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 1.30 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.entry_points import entry_point
@@ -21,8 +21,8 @@ from modelyard.plans.tracking.metric_log import CURVE
 from modelyard.sources.folders import TableFolder, Write, append, output_folder
 from modelyard.sources.scratch import materialize
 from modelyard.sources.tables import read_stream
-from modelyard.streaming.sinks import drain
-from modelyard.streaming.state import aggregation_state
+from modelyard.streaming.sinks import POLL_INTERVAL_SETTING, drain
+from modelyard.streaming.state import aggregation_state, batch_plans
 
 CLOSED_WINDOWS = "closed_windows"
 LATE_POINTS = "late_points"
@@ -62,21 +62,25 @@ def _flat(windows: DataFrame) -> DataFrame:
     return windows.select(*CURVE, start, "points", *_VALUE_TOTALS)
 
 
-def smooth(points: DataFrame, folder: TableFolder, windows: SlidingWindows) -> DataFrame:
+def smooth(points: DataFrame, folder: TableFolder, windows: SlidingWindows, *, in_one_batch: bool = False) -> DataFrame:
     """Run the stream into the folder's ``CLOSED_WINDOWS`` and ``LATE_POINTS``, and return the windows still open.
 
     A batch closes the windows up to the watermark of all batches before it. It refuses points only
-    for those that earlier batches have closed. Both limits are committed with each batch's rows.
+    for those that earlier batches have closed. That limit is committed with each batch's rows.
+
+    ``in_one_batch`` says that the stream takes all waiting files at once and then stops. Only points
+    before the watermark that it starts with can then be late, so the scan for them skips all others.
     """
-    limits = {name: folder.notes.get(name, 0) for name in ("closed_until", "closing_until")}
+    limits = {"closed_until": folder.notes.get("closed_until", 0)}
+    # A batch that was interrupted runs first, and closes windows before the waiting files are read.
+    watermark = max(plan.watermark for plan in batch_plans(folder))
+    maybe_late = points.where(F.col("timestamp") < watermark) if in_one_batch else points
 
     def sort_out(batch: DataFrame) -> list[Write]:
-        clock = Observation()
-        judged = batch.observe(clock, F.max("timestamp").alias("latest"))
-        judged = judged.withColumn("missed", windows.missed(limits["closed_until"]))
+        _, plan = batch_plans(folder)
+        judged = batch.withColumn("missed", windows.missed(limits["closed_until"]))
         kept = materialize(judged.where(F.isnotnull("window") | F.isnotnull("missed")))
-        watermark = max(limits["closing_until"], (clock.get.get("latest") or 0) - windows.lateness)
-        limits.update(closed_until=limits["closing_until"], closing_until=watermark)
+        limits.update(closed_until=plan.watermark)
         missed = F.transform("missed", from_millis).alias("missed_windows")
         return [
             append(CLOSED_WINDOWS, _flat(kept.where(F.isnotnull("window")))),
@@ -84,7 +88,7 @@ def smooth(points: DataFrame, folder: TableFolder, windows: SlidingWindows) -> D
         ]
 
     totals = windows.totals(points)
-    drain(union_all([totals, points]), folder, sort_out, notes=limits.copy)
+    drain(union_all([totals, maybe_late]), folder, sort_out, notes=limits.copy)
     return _flat(aggregation_state(folder, totals.schema))
 
 
@@ -125,5 +129,7 @@ def stream_metric_moving_average(
     windows = SlidingWindows(*(count * MINUTE_MILLIS for count in minutes))
     folder = output_folder(spark, output_dir, "moving_averages_{}_{}_{}_minutes".format(*minutes))
     points = read_stream(spark, data_dir, "metric_points", files_per_batch)
-    still_open = smooth(points.where(is_finite(F.col("value")) & is_event_time(F.col("timestamp"))), folder, windows)
+    usable = points.where(is_finite(F.col("value")) & is_event_time(F.col("timestamp")))
+    in_one_batch = not files_per_batch and not spark.conf.get(POLL_INTERVAL_SETTING, None)
+    still_open = smooth(usable, folder, windows, in_one_batch=in_one_batch)
     return with_late_points(folder.read(CLOSED_WINDOWS).unionByName(still_open), folder.read(LATE_POINTS))

@@ -7,7 +7,9 @@ stream ends, and at intervals while it runs, the state is published as a plain P
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,26 @@ from modelyard.streaming.sinks import checkpoint_path, drain
 UPSERTS = "upserts"
 
 
+class BatchPlan(NamedTuple):
+    """What Spark fixes before it runs a batch: its watermark in epoch milliseconds, and how far it reads."""
+
+    watermark: int = 0
+    offsets: tuple[str, ...] = ()
+
+
+def _plan(folder: TableFolder, batch_id: int) -> BatchPlan:
+    if not files.exists(folder.spark, path := f"{checkpoint_path(folder)}/offsets/{batch_id}"):
+        return BatchPlan()
+    _version, metadata, *offsets = files.read_text(folder.spark, path).splitlines()
+    return BatchPlan(json.loads(metadata)["batchWatermarkMs"], tuple(offsets))
+
+
+def batch_plans(folder: TableFolder) -> tuple[BatchPlan, BatchPlan]:
+    """The plans of the last batch that the folder holds, and of the next. One that doesn't exist is empty."""
+    last = folder.notes.get("batch_id", -1)
+    return _plan(folder, last), _plan(folder, last + 1)
+
+
 def _last_finished_batch(folder: TableFolder) -> int | None:
     names = files.list_names(folder.spark, f"{checkpoint_path(folder)}/commits")
     return max((int(name) for name in names if name.isdigit()), default=None)

@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import math
 import time
+from contextlib import nullcontext
 from datetime import datetime, timedelta
+from unittest import mock
+
+import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from modelyard.expected_sql import expected_sql
 from modelyard.functions.times import HOUR_MILLIS, parse_millis
@@ -20,7 +25,7 @@ from modelyard.streaming.moving_averages import (
 )
 from modelyard.streaming.silence import ALERT_EVENTS, stream_silent_run_alerts
 from modelyard.streaming.update_context import stream_run_update_context
-from tests.support import assert_same_rows, request, rows_of, run_duckdb, run_record
+from tests.support import assert_same_rows, request, rows_of, run_duckdb, run_record, stopping_at_commit
 
 START = datetime(2025, 7, 1)
 
@@ -63,6 +68,35 @@ def test_windows_close_once_state_stays_flat_and_late_points_are_kept(spark, wor
     assert whole.where("late_points = 1").count() == 7
 
 
+def test_points_that_cannot_be_late_are_read_once(spark, workspace, few_partitions):
+    def rows_read(*points):
+        workspace.add("metric_points", points)
+        with mock.patch.object(StreamingQuery, "stop", autospec=True, side_effect=StreamingQuery.stop) as stop:
+            stream_metric_moving_average(spark, workspace.data, output_dir=workspace.output)
+        return sum(batch.numInputRows for batch in stop.call_args.args[0].recentProgress)
+
+    assert rows_read(*map(point, range(10))) == 10
+    assert rows_read(*map(point, range(10, 30))) == 20
+
+
+@pytest.mark.parametrize("stop_at", [None, 1, 2], ids=["whole", "stopped_reading", "stopped_closing"])
+def test_late_points_are_found_whenever_the_last_run_stopped(spark, workspace, few_partitions, stop_at):
+    def averages_after(*points):
+        workspace.add("metric_points", points)
+        return stream_metric_moving_average(spark, workspace.data, output_dir=workspace.output)
+
+    odd = [point(1, None), {**point(1), "key": None}, {**point(1), "key": ""}, point(1), point(1)]
+    unusable = [point(1, value=None), point(99, value=math.nan), {**point(1), "timestamp": None}]
+    averages_after(*odd, *unusable, point(5))
+    with stopping_at_commit(stop_at) if stop_at else nullcontext():
+        averages_after(point(1), point(6), point(10))
+    result = averages_after(*odd, *unusable, point(2, "new"), point(6), point(8, millis=-1), point(8))
+    expected = run_duckdb(workspace.data, expected_sql(stream_metric_moving_average))
+    assert_same_rows(result.drop("late_points"), expected.drop_columns("late_points"))
+    # After a stop while reading, the windows that end from 3:00 to 8:00 are still open for the last file.
+    assert sum(row.late_points for row in result.collect()) == (28 if stop_at == 1 else 33)
+
+
 def test_a_silent_run_is_alerted_once_then_corrected_and_cleared(spark, workspace, few_partitions):
     def alerts_after(*points):
         workspace.add("metric_points", points)
