stream_metric_moving_average: write closed windows once

Symptom: Closed windows went to a scratch table, which was then read twice: to copy them out, and to look for late points.
Evidence: The batch that follows the last file holds no points, yet its 1,688,408 windows were written twice and read twice.
Fix: A batch without new files appends its windows straight to their table. Batches that may hold late points are set apart as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 999 -> 866 s, shuffle 2.16 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 1.31 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4764 -> 3891 s, shuffle 12.89 -> 6.87 GB, spill 0.00 -> 0.00 GB, read 18.67 -> 7.72 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 993 -> 844 s, shuffle 2.14 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 1.30 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -77,10 +77,13 @@ def smooth(points: DataFrame, folder: TableFolder, windows: SlidingWindows, *, i
     maybe_late = points.where(F.col("timestamp") < watermark) if in_one_batch else points
 
     def sort_out(batch: DataFrame) -> list[Write]:
-        _, plan = batch_plans(folder)
+        previous, plan = batch_plans(folder)
         judged = batch.withColumn("missed", windows.missed(limits["closed_until"]))
-        kept = materialize(judged.where(F.isnotnull("window") | F.isnotnull("missed")))
         limits.update(closed_until=plan.watermark)
+        if plan.offsets == previous.offsets and folder.has(LATE_POINTS):
+            # A batch without new files only closes windows, so there is nothing to set apart.
+            return [append(CLOSED_WINDOWS, _flat(batch))]
+        kept = materialize(judged.where(F.isnotnull("window") | F.isnotnull("missed")))
         missed = F.transform("missed", from_millis).alias("missed_windows")
         return [
             append(CLOSED_WINDOWS, _flat(kept.where(F.isnotnull("window")))),

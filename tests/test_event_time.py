@@ -25,7 +25,15 @@ from modelyard.streaming.moving_averages import (
 )
 from modelyard.streaming.silence import ALERT_EVENTS, stream_silent_run_alerts
 from modelyard.streaming.update_context import stream_run_update_context
-from tests.support import assert_same_rows, request, rows_of, run_duckdb, run_record, stopping_at_commit
+from tests.support import (
+    assert_same_rows,
+    request,
+    rows_of,
+    run_duckdb,
+    run_record,
+    stopping_at_commit,
+    watching_writes,
+)
 
 START = datetime(2025, 7, 1)
 
@@ -79,6 +87,16 @@ def test_points_that_cannot_be_late_are_read_once(spark, workspace, few_partitio
     assert rows_read(*map(point, range(10, 30))) == 20
 
 
+def test_windows_that_close_after_the_last_file_are_written_once(spark, workspace, few_partitions):
+    workspace.add("metric_points", map(point, range(10)))
+    rows_read_again = []
+    with watching_writes(lambda rows: rows_read_again.append(rows.count() if rows.inputFiles() else 0)):
+        stream_metric_moving_average(spark, workspace.data, output_dir=workspace.output)
+    folder = TableFolder(spark, f"{workspace.output}/moving_averages_60_15_120_minutes")
+    assert folder.read(CLOSED_WINDOWS).count() == 28
+    assert rows_read_again and not any(rows_read_again)
+
+
 @pytest.mark.parametrize("stop_at", [None, 1, 2], ids=["whole", "stopped_reading", "stopped_closing"])
 def test_late_points_are_found_whenever_the_last_run_stopped(spark, workspace, few_partitions, stop_at):
     def averages_after(*points):
