stream_metric_moving_average: regroup windows only for late points

Symptom: The result shuffled and aggregated all windows again to add their late points, even when there were none.
Evidence: That shuffle moved 1,692,819 rows (97 of 180 MB) and gave the same 1,692,819 rows back.
Fix: When the table of late points is empty, compute the means row by row. With late points the plan is as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 999 -> 866 s, shuffle 2.16 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 1.31 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4764 -> 3891 s, shuffle 12.89 -> 6.87 GB, spill 0.00 -> 0.00 GB, read 18.67 -> 7.72 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 993 -> 844 s, shuffle 2.14 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 1.30 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -96,7 +96,14 @@ def smooth(points: DataFrame, folder: TableFolder, windows: SlidingWindows, *, i
 
 
 def with_late_points(windows: DataFrame, late_points: DataFrame) -> DataFrame:
-    """The windows as they would be had no point been late, and how many of their points were."""
+    """The windows as they would be had no point been late, and how many of their points were.
+
+    ``windows`` has each window once, so only late points make it necessary to regroup them.
+    """
+    if late_points.isEmpty():
+        mean = (F.col("value_sum") / F.col("points")).alias("mean_value")
+        none_late = F.lit(0).cast("bigint").alias("late_points")
+        return windows.select(*CURVE, "window_start", "points", mean, "min_value", "max_value", none_late)
     missed = late_points.select(
         *CURVE,
         F.explode("missed_windows").alias("window_start"),

@@ -27,6 +27,7 @@ from modelyard.streaming.silence import ALERT_EVENTS, stream_silent_run_alerts
 from modelyard.streaming.update_context import stream_run_update_context
 from tests.support import (
     assert_same_rows,
+    physical_plan,
     request,
     rows_of,
     run_duckdb,
@@ -97,6 +98,13 @@ def test_windows_that_close_after_the_last_file_are_written_once(spark, workspac
     assert rows_read_again and not any(rows_read_again)
 
 
+def test_without_late_points_windows_are_not_regrouped(spark, workspace, few_partitions):
+    odd = [point(1, None), {**point(1), "key": None}, point(1, value=-0.0), point(1, value=None), point(9), point(9)]
+    result = stream_metric_moving_average(spark, workspace.add("metric_points", odd).data)
+    assert "Exchange" not in physical_plan(result)
+    assert_same_rows(result, run_duckdb(workspace.data, expected_sql(stream_metric_moving_average)))
+
+
 @pytest.mark.parametrize("stop_at", [None, 1, 2], ids=["whole", "stopped_reading", "stopped_closing"])
 def test_late_points_are_found_whenever_the_last_run_stopped(spark, workspace, few_partitions, stop_at):
     def averages_after(*points):
