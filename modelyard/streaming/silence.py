stream_silent_run_alerts: build cheaper pandas frames for each run

Symptom: The job took 826 CPU seconds per GB, 664 of them in Python, to raise 7,034 alerts.
Evidence: The two stateful stages took 45 of 55 task seconds on a few rows per run. Spark builds pandas frames for every run; an always-null timestamp column and the typed one-row result were the dearest parts.
Fix: Pass the blanked event time as a number, replace the step and its flag by one exact nullable column, and return plain object rows. Timers, events and the stored state stay the same.
Effect: at 1 GB of input CPU 1037 -> 689 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4028 -> 2504 s, shuffle 0.46 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 2.06 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 1 GB of input CPU 1049 -> 789 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -3,6 +3,9 @@
 The clock is the latest timestamp of any point, which Spark tracks as the watermark. Each watched run
 has one small state and one timer. So a batch costs what it holds, and a run that sends nothing is
 looked at only when its time is up.
+
+Spark builds pandas frames anew for each run that it looks at, which costs far more than judging the
+run. So the frames have few columns, of types that are cheap to convert.
 """
 
 from __future__ import annotations
@@ -27,14 +30,13 @@ from modelyard.streaming.sinks import drain
 
 ALERT_EVENTS = "alert_events"
 
-# A run's signs of life only ever rise. A missing step is a flag, since pandas would round a column with nulls.
+# A run's signs of life only ever rise. Until it has a step, ``step`` is the lowest there can be.
 _SIGNS = "latest BIGINT, has_step BOOLEAN, step BIGINT"
 
 
 def _signs_of_life(points: DataFrame) -> DataFrame:
-    """The highest ``_SIGNS`` per run within each Arrow batch, so that a busy run is few rows in any shuffle."""
-    step = F.coalesce("step", F.lit(-(2**63))).alias("step")
-    signs = points.select("run_id", F.col("timestamp").alias("latest"), F.isnotnull("step").alias("has_step"), step)
+    """The highest time and step per run within each Arrow batch, so that a busy run is few rows in any shuffle."""
+    signs = points.select("run_id", F.col("timestamp").alias("latest"), "step")
     names = signs.columns
 
     def reduce_per_run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,28 +44,37 @@ def _signs_of_life(points: DataFrame) -> DataFrame:
             runs = pa.table(batch).group_by("run_id", use_threads=False)
             yield from runs.aggregate([(name, "max") for name in names[1:]]).rename_columns(names).to_batches()
 
-    return signs.mapInArrow(reduce_per_run, f"run_id STRING, {_SIGNS}")
+    return signs.mapInArrow(reduce_per_run, "run_id STRING, latest BIGINT, step BIGINT")
 
 
 def _with_clock(signs: DataFrame) -> DataFrame:
     """Let the rows drive the watermark, and then blank their event time, so that none is dropped as late."""
     timed = signs.withColumn("event_time", F.timestamp_millis("latest")).withWatermark("event_time", "0 seconds")
-    timeless = F.lit(None).cast("timestamp")
+    # Spark knows the column by its metadata alone. As a timestamp it would be moved to the time zone for each run.
+    timeless = F.lit(None).cast("bigint")
     return timed.select(*signs.columns, timeless.alias("event_time", metadata=timed.schema["event_time"].metadata))
 
 
+def _risen(signs: list, rows: pd.DataFrame) -> list:
+    """A run's ``_SIGNS`` after some more of its rows."""
+    latest, has_step, step = signs
+    steps = [int(value) for value in rows["step"].tolist() if value is not None]
+    return [max([latest, *rows["latest"].tolist()]), has_step or bool(steps), max([step, *steps])]
+
+
 def alert_events(points: DataFrame, watched: DataFrame, silence_millis: int) -> DataFrame:
     """The stream of each watched run's alert being ``raised``, ``corrected`` and ``cleared``, numbered by ``revision``.
 
     A late point that leaves the run silent corrects its alert, and one that adds nothing is ignored.
     """
     schema = StructType.fromDDL(f"run_id STRING, experiment_id STRING, {_SIGNS}, event STRING, revision BIGINT")
+    columns = pd.Index(schema.names)
 
     def watch(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         *before, was_silent, revision = state.get if state.exists else (0, False, -(2**63), False, 0)
         signs = before
         for rows in () if state.hasTimedOut else arrivals:
-            signs = [max(old, rows[name].max().item()) for old, name in zip(signs, ("latest", "has_step", "step"))]
+            signs = _risen(signs, rows)
         due = signs[0] + silence_millis
         is_silent = state.getCurrentWatermarkMs() > due
         has_news = is_silent != was_silent or is_silent and signs != before
@@ -72,11 +83,13 @@ def alert_events(points: DataFrame, watched: DataFrame, silence_millis: int) ->
             state.setTimeoutTimestamp(due)
         if has_news:
             event = "cleared" if not is_silent else "corrected" if was_silent else "raised"
-            yield pd.DataFrame([(*key, *signs, event, revision + 1)], columns=schema.names)
+            yield pd.DataFrame([(*key, *signs, event, revision + 1)], columns=columns, dtype=object)
 
     events = (
         _with_clock(_signs_of_life(points))
         .join(watched, "run_id")
+        # In a column of integers with nulls, pandas would round the steps.
+        .withColumn("step", F.col("step").cast("decimal(19, 0)"))
         .groupBy("run_id", "experiment_id")
         .applyInPandasWithState(
             watch, schema, f"{_SIGNS}, is_silent BOOLEAN, revision BIGINT", "append", GroupStateTimeout.EventTimeTimeout

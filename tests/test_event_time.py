@@ -9,12 +9,13 @@ from datetime import datetime, timedelta
 from unittest import mock
 
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql.streaming import StreamingQuery
 
 from modelyard.expected_sql import expected_sql
 from modelyard.functions.times import HOUR_MILLIS, parse_millis
 from modelyard.sources.folders import TableFolder
-from modelyard.sources.tables import read_stream
+from modelyard.sources.tables import literal_table, read_stream
 from modelyard.streaming.moving_averages import (
     CLOSED_WINDOWS,
     LATE_POINTS,
@@ -23,7 +24,7 @@ from modelyard.streaming.moving_averages import (
     stream_metric_moving_average,
     with_late_points,
 )
-from modelyard.streaming.silence import ALERT_EVENTS, stream_silent_run_alerts
+from modelyard.streaming.silence import ALERT_EVENTS, alert_events, stream_silent_run_alerts
 from modelyard.streaming.update_context import stream_run_update_context
 from tests.support import (
     assert_same_rows,
@@ -141,6 +142,28 @@ def test_a_silent_run_is_alerted_once_then_corrected_and_cleared(spark, workspac
     assert_same_rows(events.select("run_id", "revision", "event"), expected)
 
 
+def test_runs_are_judged_on_few_columns_and_no_timestamp(spark, workspace):
+    points = read_stream(spark, workspace.add("metric_points", []).data, "metric_points")
+    apply = GroupedData.applyInPandasWithState
+    with mock.patch.object(GroupedData, "applyInPandasWithState", autospec=True, side_effect=apply) as applied:
+        alert_events(points, literal_table(spark, [], "run_id STRING, experiment_id STRING"), HOUR_MILLIS)
+    types = [kind for _, kind in applied.call_args.args[0]._df.dtypes]
+    assert len(types) == 5 and "timestamp" not in types
+
+
+def test_alerts_keep_exact_steps_among_nulls_and_repeats(spark, workspace, few_partitions):
+    steps = {"none": [None, None], "lowest": [None, -(2**63)], "huge": [2**63 - 2, None], "zero": [0, 0], None: [1, 2]}
+    runs = [run_record(run_id, status="RUNNING") for run_id in steps]
+    workspace.add("experiment_runs", [*runs, *runs, run_record("loose", None, "RUNNING")])
+    for turn in range(2):
+        workspace.add("metric_points", [point(0, run_id, step=own[turn]) for run_id, own in steps.items()])
+    timeless = {**point(0, "none", step=7), "timestamp": 0}
+    workspace.add("metric_points", [point(0, "loose"), point(25, "unknown"), timeless])
+    alerts = stream_silent_run_alerts(spark, workspace.data).select("run_id", "experiment_id", "last_step")
+    known = [("none", "1", None), ("lowest", "1", -(2**63)), ("huge", "1", 2**63 - 2), ("zero", "1", 0)]
+    assert_same_rows(alerts, [*known, ("loose", None, None)])
+
+
 def test_updates_and_points_meet_whichever_comes_first(spark, workspace, few_partitions):
     def context_after(requests, points):
         workspace.add("write_requests", requests).add("metric_points", points)
