@@ -15,6 +15,7 @@ from modelyard.functions.times import HOUR_MILLIS, MINUTE_MILLIS, from_millis
 from modelyard.plans.tracking.metric_log import CURVE, latest_points, received_points, store_points, unknown_runs
 from modelyard.plans.tracking.records import experiment_of_run
 from modelyard.sources.folders import Write, output_folder
+from modelyard.sources.scratch import materialize
 from modelyard.sources.tables import read_stream, read_table
 from modelyard.streaming.sinks import drain
 from modelyard.streaming.state import keep_current
@@ -78,12 +79,14 @@ def stream_metric_ingest(
     runs = read_table(spark, data_dir, "experiment_runs")
     points = read_stream(spark, data_dir, "metric_points", files_per_batch)
 
-    def store_new_points(fresh: DataFrame) -> list[Write]:
-        return [store_points(fresh.select(*points.columns), unknown_runs(fresh, runs))]
+    def store_new_points(batch: DataFrame) -> list[Write]:
+        # The batch may be computed only once, and its unknown runs must be known before a point is stored.
+        fresh = materialize(batch.select(*points.columns))
+        return [store_points(fresh, unknown_runs(fresh, runs))]
 
     # The state store compares bits, in which the two zeros differ, and so may two NaNs.
     compared = points.withColumn("plain_value", F.nanvl(F.col("value") + 0.0, F.lit(math.nan)))
-    drain(compared, folder, store_new_points, once_per=compared.drop("value").columns)
+    drain(compared.dropDuplicates(compared.drop("value").columns), folder, store_new_points)
     stored = F.isnull("reason")
     return (
         received_points(folder)

@@ -91,6 +91,19 @@ def test_late_and_timeless_repeats_of_points_are_stored_once(spark, workspace):
     assert stored_after((None, -math.nan), (1, -0.0), (None, 1.0), (2, 1.0), (2, 1.0)) == 5
 
 
+def test_only_the_columns_of_a_point_are_written_on_its_way_to_the_history(spark, workspace):
+    good = {"run_id": "r", "key": "k", "value": -0.0}
+    odd = [{**good, "key": None}, {**good, "key": ""}, {**good, "value": None}, {**good, "run_id": "unknown"}]
+    workspace.add("experiment_runs", [run_record("r")] * 2).add("metric_points", [good, *odd] * 2)
+    written = set()
+    with watching_writes(lambda rows: written.update(rows.columns)):
+        report = stream_metric_ingest(spark, workspace.data, output_dir=workspace.output)
+    assert_same_rows(report, [("r", 2, 2, 1, None), ("unknown", 0, 1, 0, None)])
+    history = TableFolder(spark, f"{workspace.output}/ingested_metrics").read("history")
+    assert [str(row.value) for row in history.collect()] == ["-0.0", "-0.0"]
+    assert written == {*history.columns, "routed_to"}
+
+
 def test_a_batch_of_many_updates_touches_only_its_own_runs_in_state_on_disk(spark, workspace):
     def summary_after(numbers, status):
         updates = [request(len(status) * 1000 + n, "update_run", run_id=f"r{n}", status=status) for n in numbers]
